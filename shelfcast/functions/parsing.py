@@ -30,20 +30,22 @@ def parse_strictly(text: Column, type_name: str, form: str | None = None) -> Col
     return F.when(well_formed, value)
 
 
-def parse_fields(texts: Mapping[str, Column], schema: StructType) -> list[Column]:
-    """One typed column per field of ``schema``, from the text under the field's name."""
-    return [
-        parse_strictly(texts[field.name], field.dataType.simpleString()).alias(field.name)
-        for field in schema
-    ]
+def parse_record(texts: Mapping[str, Column], schema: StructType) -> Column:
+    """A struct with each field of ``schema`` parsed from the text under the field's name."""
+    return F.struct(
+        *[
+            parse_strictly(texts[field.name], field.dataType.simpleString()).alias(field.name)
+            for field in schema
+        ]
+    )
 
 
-def first_bad_field(texts: Mapping[str, Column], schema: StructType) -> Column:
-    """Name the first column of `parse_fields` that is null although it may not be, if any."""
+def first_bad_field(record: Column, texts: Mapping[str, Column], schema: StructType) -> Column:
+    """Name the first field of a `parse_record` that is null although it may not be, if any."""
     return F.coalesce(
         *[
             F.when(
-                F.col(field.name).isNull() & ~_states_no_value(texts[field.name], field),
+                record[field.name].isNull() & ~_states_no_value(texts[field.name], field),
                 f"bad {field.name}",
             )
             for field in schema
@@ -51,10 +53,10 @@ def first_bad_field(texts: Mapping[str, Column], schema: StructType) -> Column:
     )
 
 
-def unquote(text: Column) -> Column:
-    """Remove one pair of enclosing double quotes."""
-    quoted = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
-    return F.when(quoted, F.substring(text, 2, F.length(text) - 2)).otherwise(text)
+def split_fields(line: Column, limit: int) -> Column:
+    """Split at commas into at most ``limit`` fields, taking enclosing double quotes off each."""
+    unquoted = F.regexp_replace(line, r'(?<![^,])"([^,]*)"(?![^,])', "$1")
+    return F.split(F.when(line.contains('"'), unquoted).otherwise(line), ",", limit)
 
 
 def _states_no_value(text: Column, field: StructField) -> Column:

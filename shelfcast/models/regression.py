@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # Fitting makes many short passes, so a task should have at least this many rows to work on.
 ROWS_PER_TASK = 20_000
 
+# Every task of a fit carries the lineage of its input. From this many trees on, cutting it pays.
+LONG_FIT_TREES = 50
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -100,12 +103,10 @@ def training_rows(
 
     Without any rows the result is a single row of zeros, from which a model learns to predict 0.
     """
-    shared_folder(train.sparkSession)
     n_rows = train.count()
     if n_rows == 0:
         log.warning("There are no training rows, so the model will predict 0")
-        zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
-        return train.sparkSession.range(1).select(zeros.alias("features"), F.lit(0.0).alias("label"))
+        train, label, n_rows = train.sparkSession.range(1).select(), F.lit(0.0), 1
     vectors = feature_vector(train, features).alias("features")
     rows = train.select(vectors, label.alias("label"), *keep)
     return rows.coalesce(math.ceil(n_rows / ROWS_PER_TASK))
@@ -119,7 +120,10 @@ def fit_model(
     Fitting reads its input several times, so ``train`` should come from a stored table. Boosting
     cuts its own lineage with checkpoints in the shared folder.
     """
+    shared_folder(train.sparkSession)
     rows = training_rows(train, features, F.col("units") if label is None else label)
+    if isinstance(estimator, GBTRegressor) and estimator.getMaxIter() >= LONG_FIT_TREES:
+        rows = rows.checkpoint()
     return DemandModel(estimator.fit(rows), tuple(features))
 
 

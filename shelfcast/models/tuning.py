@@ -66,21 +66,18 @@ def random_search(
 
     Folds are unshuffled blocks of the day rows in store, item and date order. A fold's own rows
     play no part in its fit, not even in stopping it. Every fit is distributed, and
-    ``parallel_fits`` of them share the cluster and one cached copy of the rows. With too few rows
+    ``parallel_fits`` of them share the cluster and one stored copy of the rows. With too few rows
     to fill the folds, no candidate gets an error and they stay in the order drawn.
     """
     folded = materialize(row_folds(train, n_folds))
     if folded.count() < n_folds:
         return [Trial(settings, None, 1) for settings in candidates]
     watched = (F.pmod(F.xxhash64(*SERIES_DAY), WATCHED_ONE_IN) == 0).alias("watched")
-    rows = training_rows(folded, features, F.col("units"), keep=["fold", watched]).persist()
-    try:
-        fits = list(itertools.product(candidates, range(n_folds)))
-        scores = map_concurrently(
-            train.sparkSession, lambda fit: _score_fold(rows, *fit), fits, parallel_fits
-        )
-    finally:
-        rows.unpersist()
+    rows = training_rows(folded, features, F.col("units"), keep=["fold", watched]).checkpoint()
+    fits = itertools.product(candidates, range(n_folds))
+    scores = map_concurrently(
+        train.sparkSession, lambda fit: _score_fold(rows, *fit), fits, parallel_fits
+    )
     trials = []
     for number, settings in enumerate(candidates):
         errors, tree_counts = zip(*scores[number * n_folds : (number + 1) * n_folds])

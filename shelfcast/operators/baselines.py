@@ -11,7 +11,6 @@ from shelfcast.functions.dates import month_start
 from shelfcast.operators.filters import filter_dates, split_by_time
 from shelfcast.operators.history import HISTORY_ROWS, add_lags
 from shelfcast.operators.ordering import first_rows, lag_in_order
-from shelfcast.operators.series import collect_days
 
 
 def weekday_profile(train: DataFrame, keys: Sequence[str], value: str = "units") -> DataFrame:
@@ -92,30 +91,26 @@ def booking_lag_baseline(sales: DataFrame, cutoff: date, lag: int = HISTORY_ROWS
 def croston(daily: DataFrame, keys: Sequence[str] = SERIES, weight: float = 0.1) -> DataFrame:
     """Croston's method: smooth the sizes of demands and the days between them separately.
 
-    ``daily_forecast`` is the smoothed size over the smoothed interval. Series that never have
-    demand give no row.
+    ``daily_forecast`` is the smoothed size over the smoothed interval, which starts at 1. Series
+    that never have demand give no row. Exponential smoothing is a sum in which each value fades
+    by ``1 - weight`` with every later one, so no loop over the demands is needed.
     """
-
-    def state(day: Column, size: Column, interval: Column) -> Column:
-        return F.struct(
-            day["date"].alias("last_demand"),
-            size.alias("demand_size"),
-            interval.alias("demand_interval"),
-        )
-
-    def smooth(known: Column, day: Column) -> Column:
-        waited = F.datediff(day["date"], known["last_demand"])
-        size = (1 - weight) * known["demand_size"] + weight * day["units"]
-        return state(day, size, (1 - weight) * known["demand_interval"] + weight * waited)
-
-    days = F.col("days")
-    start = state(days[0], days[0]["units"], F.lit(1.0))
-    final = F.aggregate(F.slice(days, 2, F.size(days)), start, smooth)
-    return (
-        collect_days(daily.where(F.col("units") > 0), keys)
-        .select(*keys, F.size(days).cast("bigint").alias("n_demands"), final.alias("final"))
-        .select(*keys, "n_demands", "final.*")
-        .withColumn("daily_forecast", F.col("demand_size") / F.col("demand_interval"))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("date"))
+    demands = daily.where(F.col("units") > 0).withColumns(
+        {
+            "waited": F.datediff("date", F.lead("date").over(newest_first)),
+            "n_later": F.row_number().over(newest_first) - 1,
+        }
+    )
+    share = F.when(F.isnull("waited"), 1.0).otherwise(weight) * F.pow(1.0 - weight, "n_later")
+    size = F.sum(share * F.col("units"))
+    interval = F.sum(share * F.coalesce("waited", F.lit(1)))
+    return demands.groupBy(*keys).agg(
+        F.count("*").alias("n_demands"),
+        F.max("date").alias("last_demand"),
+        size.alias("demand_size"),
+        interval.alias("demand_interval"),
+        (size / interval).alias("daily_forecast"),
     )
 
 

@@ -32,6 +32,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed exactly once per row, at this point of the plan.
+
+    Spark copies an ordinary column's expression into every filter on it and moves the filter
+    towards the scan. It does not move a filter past the explosion of a one-element array.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def normalize_columns(df: DataFrame, aliases: Mapping[str, str] = HEADER_ALIASES) -> DataFrame:
     """Trim the column names and replace aliases by canonical names."""
     names = [aliases.get(name.strip(), name.strip()) for name in df.columns]

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import EPSILON, bias, error, mae, percentage_error, rmse
-from shelfcast.operators.profiling import side_by_side
-from shelfcast.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from shelfcast.operators.quantiles import SKETCH_ACCURACY, Quantile, exact_quantiles
 from shelfcast.sources.storage import materialize
 
 # The six measures as the run store names them. Their columns are the same names in lower case.
@@ -49,22 +48,17 @@ def regression_metrics(
     scored pairs are stored first, so that whatever produced them runs only once.
     """
     pairs = materialize(scored.select(*by, "y_true", "y_pred").where(error().isNotNull()))
-    means = pairs.groupBy(*by).agg(
+    sizes = pairs.withColumns({"abs_error": F.abs(error()), "abs_actual": F.abs("y_true")})
+    medians = {"mad": Quantile("abs_error", 0.5), "typical": Quantile("abs_actual", 0.5)}
+    means = [
         F.count("*").alias("n_scored"),
         mae().alias("mae"),
         rmse().alias("rmse"),
         bias().alias("bias"),
         F.avg(percentage_error(eps)).alias("mape"),
-    )
-    sizes = pairs.select(*by, F.abs(error()).alias("mad"), F.abs("y_true").alias("typical"))
-    stacked = sizes.unpivot(list(by), ["mad", "typical"], "measure", "size")
-    medians = exact_quantiles(stacked, [*by, "measure"], "size", {"median": 0.5}).select(
-        *by,
-        F.when(F.col("measure") == "mad", F.col("median")).alias("mad"),
-        F.when(F.col("measure") == "typical", F.col("median")).alias("typical"),
-    )
+    ]
     rmad = (F.col("mad") / (F.col("typical") + eps)).alias("rmad")
-    measures = side_by_side([means, medians], by)
+    measures = exact_quantiles(sizes, by, medians, means)
     return measures.select(*by, "n_scored", "mae", "rmse", "bias", "mad", rmad, "mape")
 
 

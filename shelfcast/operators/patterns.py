@@ -76,7 +76,7 @@ def autocorrelation(
     """
     values, n_values = F.col("values"), F.col("n_values")
     series = (
-        collect_days(daily.dropna(subset=value), keys, value)
+        collect_days(daily.dropna(subset=value), keys, [value])
         .select(*keys, F.col("days")[value].alias("values"), F.size("days").alias("n_values"))
         .where(n_values >= min_values)
         .withColumn("mean", F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / n_values)

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES
 from shelfcast.operators.columns import named
-from shelfcast.operators.filters import split_side
-from shelfcast.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
+from shelfcast.operators.filters import side_by_side, split_side
+from shelfcast.operators.quantiles import QUARTILES, SKETCH_ACCURACY, Quantile, exact_quantiles
+from shelfcast.sources.storage import materialize
 
 # How column types are called in reports. Any other type is text.
 KINDS = {"bigint": "integer", "int": "integer", "double": "decimal", "date": "date"}
@@ -100,7 +100,10 @@ def describe_numeric(df: DataFrame, column: str, by: Sequence[str] = ()) -> Data
         F.min(column).alias("min"),
         F.max(column).alias("max"),
     )
-    described = side_by_side([moments, exact_quantiles(df, by, column, QUARTILES)], by)
+    counts = materialize(df.groupBy(*by, column).agg(F.count("*").alias("copies")))
+    wanted = {name: Quantile(column, share) for name, share in QUARTILES.items()}
+    quartiles = exact_quantiles(counts, by, wanted, copies=F.col("copies"))
+    described = side_by_side([moments, quartiles], by)
     return described.select(*by, "n_null", "count", "mean", "std", "min", *QUARTILES, "max")
 
 
@@ -113,10 +116,3 @@ def approx_quartiles(df: DataFrame, column: str, by: Sequence[str] = ()) -> Data
         *[sketch[place].alias(name) for place, name in enumerate(QUARTILES)],
         F.max(column).alias("max"),
     )
-
-
-def side_by_side(summaries: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """Combine summaries that have at most one row per group. Groups may be null, or absent."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)
-    values = [F.max(name).alias(name) for name in stacked.columns if name not in by]
-    return stacked.groupBy(*by).agg(*values)

@@ -1,50 +1,93 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here equal values
-are counted first, the counts are cut into range slices, and only the slices in which a wanted rank
-falls are sorted.
+Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it is used only
+on a table that has been counted and found small. Otherwise equal values are counted, the counts
+are cut into range slices, and only the slices in which a wanted rank falls are sorted.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.filters import side_by_side
 from shelfcast.operators.ordering import weight_before, weighted_slices
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The largest table whose values may be gathered in one task.
+MOST_ROWS_IN_MEMORY = 500_000
+
 # Approximate quantiles are off by at most one part in this many of a group's values.
 SKETCH_ACCURACY = 1_000
 
 
+class Quantile(NamedTuple):
+    """The value at position ``share`` * (n - 1) among a column's n sorted non-null values.
+
+    Between two positions it is interpolated linearly.
+    """
+
+    column: str
+    share: float
+
+
 def exact_quantiles(
-    df: DataFrame, by: Sequence[str], column: str, shares: Mapping[str, float]
+    stored: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    others: Sequence[Column] = (),
+    copies: Column | None = None,
 ) -> DataFrame:
-    """One column per entry of ``shares``, for each group that has a non-null value.
+    """Per group, the aggregates ``others`` followed by one column for each of the ``quantiles``.
 
-    Share q lies at position q * (n - 1) among the n sorted values and is interpolated linearly.
+    A row stands for ``copies`` values, by default one. ``stored`` is read several times, so it
+    should come from a stored table.
     """
-    copies = F.col("copies")
-    counts = df.dropna(subset=column).groupBy(*by, column).agg(F.count("*").alias("copies"))
-    positions = {name: share * (F.col("total") - 1) for name, share in shares.items()}
+    copies = F.lit(1) if copies is None else copies
+    if stored.count() <= MOST_ROWS_IN_MEMORY:
+        exact = [F.percentile(*quantile, copies).alias(name) for name, quantile in quantiles.items()]
+        return stored.groupBy(*by).agg(*others, *exact)
+    selected = _select_from_slices(stored, by, quantiles, copies)
+    return side_by_side([stored.groupBy(*by).agg(*others), selected], by) if others else selected
+
+
+def _select_from_slices(
+    stored: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile], copies: Column
+) -> DataFrame:
+    columns = sorted({quantile.column for quantile in quantiles.values()})
+    values = F.array(*[F.col(column).cast("double") for column in columns])
+    keys, order, weight = [*by, "column_no"], ["value"], F.col("copies")
+    counts = (
+        stored.select(*by, copies.alias("copies"), F.posexplode(values).alias("column_no", "value"))
+        .where(F.isnotnull("value"))
+        .groupBy(*keys, "value")
+        .agg(F.sum(weight).alias("copies"))
+    )
+    # A position is null on the rows of other columns, which therefore never match it.
+    positions = {
+        name: F.when(F.col("column_no") == columns.index(column), share * (F.col("total") - 1))
+        for name, (column, share) in quantiles.items()
+    }
     in_slice = [
         (F.ceil(position) >= F.col("slice_start")) & (F.floor(position) < F.col("slice_end"))
         for position in positions.values()
     ]
-    ranked = (
-        weighted_slices(counts, by, [column], copies)
-        .where(reduce(or_, in_slice))
-        .withColumn("before", weight_before(by, [column], copies))
-    )
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("before") <= rank, F.col(column).cast("double")))
+        return F.max(F.when(F.col("before") <= rank, F.col("value")))
 
     def interpolate(position: Column) -> Column:
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
-    return ranked.groupBy(*by).agg(*[interpolate(at).alias(name) for name, at in positions.items()])
+    return (
+        weighted_slices(counts, keys, order, weight)
+        .where(reduce(or_, in_slice))
+        .withColumn("before", weight_before(keys, order, weight))
+        .groupBy(*by)
+        .agg(*[interpolate(position).alias(name) for name, position in positions.items()])
+    )

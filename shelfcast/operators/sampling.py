@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SAMPLE_SIZE, SEED
+from shelfcast.operators.columns import with_costly_column
 from shelfcast.operators.ordering import weight_before, weighted_slices
 from shelfcast.sources.storage import materialize
 
@@ -48,11 +49,12 @@ def sample_by_key(
     if n_rows <= n:
         return df
     draw = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    draws = with_costly_column(df, "draw", draw)
 
     def candidates(share: float) -> DataFrame:
         bound = f"{math.ceil(share * 2**128) - 1:032x}"
-        counted = df.where(draw <= bound).groupBy(*df.columns).agg(F.count("*").alias("copies"))
-        return counted.withColumn("draw", draw)
+        lowest = draws.where(F.col("draw") <= bound)
+        return lowest.groupBy(*draws.columns).agg(F.count("*").alias("copies"))
 
     return _each_copy(_lowest_draws(candidates, key, n, n_rows)).select(*df.columns)
 

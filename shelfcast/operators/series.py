@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import SERIES
+from shelfcast.defaults import SERIES, SERIES_DAY
 from shelfcast.functions.dates import date_literal
 from shelfcast.functions.sales import demand, promoted
 from shelfcast.operators.columns import UNKNOWN_FAMILY, ensure_columns
@@ -44,34 +44,46 @@ def daily_totals(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def day_rows(sales: DataFrame) -> DataFrame:
-    """One row per store, item and date: its ``units``, and ``onpromotion`` if any booking is.
+def aggregate_by_day(sales: DataFrame, function: str, value: Column, packed: Column) -> DataFrame:
+    """Apply an SQL aggregate ``function`` to a non-null ``value`` per store, item and date.
 
     The result is partitioned and sorted by series, so that windows and aggregates over a series
-    need no further shuffle. Bookings are summed before the first shuffle, which keeps a flood of
-    bookings for one series off any single task. Packing several days into a row makes the two
-    shuffles together cheaper than one shuffle of plain day rows.
+    need no further shuffle. Bookings are aggregated before the first shuffle, which keeps a flood
+    of bookings for one series off any single task. Packing several days into one row makes the two
+    shuffles together cheaper than a single shuffle of plain day rows.
+
+    ``packed`` is a further aggregate, taken over all days of such a row. Both it and the result
+    can refer to ``slot``, the place of a day within the row.
     """
-    slots = [f"units_{slot}" for slot in range(PACKED_DAYS)]
     slot = F.pmod(F.unix_date("date"), PACKED_DAYS)
-    bookings = sales.select(
-        *SERIES,
-        F.date_sub("date", slot).alias("first_day"),
-        slot.alias("slot"),
-        demand().alias("units"),
-        promoted().cast("int").alias("promoted"),
+    bookings = sales.where(" AND ".join(f"{key} IS NOT NULL" for key in SERIES_DAY)).withColumns(
+        {"first_day": F.date_sub("date", slot), "slot": slot, "value": value}
     )
-    packed = bookings.groupBy(*SERIES, "first_day").agg(
-        F.bit_or(F.expr("shiftleft(promoted, slot)")).alias("promoted"),
-        *[F.expr(f"sum(if(slot = {slot}, units, NULL)) AS {name}") for slot, name in enumerate(slots)],
+    slots = {
+        f"value_{place}": F.expr(f"{function}(if(slot = {place}, value, NULL))")
+        for place in range(PACKED_DAYS)
+    }
+    return (
+        bookings.groupBy(*SERIES, "first_day")
+        .agg(packed.alias("packed"), *[total.alias(name) for name, total in slots.items()])
+        .repartition(*SERIES)
+        .sortWithinPartitions(*SERIES, "first_day")
+        .select("*", F.posexplode(F.array(*slots)).alias("slot", "value"))
+        .where(F.isnotnull("value"))
+        .select(*SERIES, F.date_add("first_day", "slot").alias("date"), "value", "packed", "slot")
     )
-    by_series = packed.repartition(*SERIES).sortWithinPartitions(*SERIES, "first_day")
-    days = by_series.select("*", F.posexplode(F.array(*slots)).alias("slot", "units"))
-    return days.where(F.col("units").isNotNull()).select(
-        *SERIES,
-        F.date_add("first_day", "slot").alias("date"),
-        "units",
-        (F.getbit("promoted", "slot") == 1).alias("onpromotion"),
+
+
+def day_rows(sales: DataFrame) -> DataFrame:
+    """One row per store, item and date: its ``units``, and ``onpromotion`` if any booking is.
+
+    The rows are partitioned by series, as `aggregate_by_day` describes.
+    """
+    promoted_slots = F.bit_or(F.when(promoted(), F.expr("shiftleft(1, slot)")).otherwise(0))
+    return aggregate_by_day(sales, "sum", demand(), promoted_slots).select(
+        *SERIES_DAY,
+        F.col("value").alias("units"),
+        (F.getbit("packed", "slot") == 1).alias("onpromotion"),
     )
 
 
@@ -130,9 +142,9 @@ def densify_calendar(
     )
 
 
-def collect_days(daily: DataFrame, keys: Sequence[str], value: str = "units") -> DataFrame:
-    """One row per series, whose ``days`` lists each ``date`` with its value, oldest first."""
-    days = F.sort_array(F.collect_list(F.struct("date", value)))
+def collect_days(daily: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per series, whose ``days`` lists each ``date`` with its columns, oldest first."""
+    days = F.sort_array(F.collect_list(F.struct("date", *columns)))
     return daily.groupBy(*keys).agg(days.alias("days"))
 
 
@@ -157,6 +169,6 @@ def series_vectors(
         F.flatten(F.transform(days, with_gap_before)),
         F.array_repeat(F.lit(0.0), F.datediff(last, last_seen)),
     )
-    return collect_days(daily, keys).select(
+    return collect_days(daily, keys, ["units"]).select(
         *keys, first.alias("first_date"), last.alias("last_date"), values.alias("values")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SERIES_DAY
+from shelfcast.operators.series import aggregate_by_day
 from shelfcast.sources.storage import materialize
 
 RULES = (
@@ -70,14 +71,15 @@ def count_violations(findings: DataFrame) -> DataFrame:
 
 
 def _irregular_days(sales: DataFrame) -> DataFrame:
-    """The few days with several bookings or a late one, and the ids to judge their rows by."""
-    days = sales.groupBy(*SERIES_DAY).agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n_rows")
+    """The few days that may have several bookings or a late one, and the ids to judge them by."""
+    more_bookings_than_days = F.count("*") > F.bit_count(F.bit_or(F.expr("shiftleft(1, slot)")))
+    days = aggregate_by_day(sales, "min", F.col("id"), more_bookings_than_days).select(
+        *SERIES_DAY, F.col("value").alias("first_id"), F.col("packed").alias("near_a_repeat")
     )
     later_days = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
     later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.withColumn("first_later_id", F.min("first_id").over(later_days))
-        .where((F.col("n_rows") > 1) | (F.col("last_id") > F.col("first_later_id")))
-        .select(*SERIES_DAY, "first_id", "first_later_id")
+        .where(F.col("near_a_repeat") | (F.col("first_id") > F.col("first_later_id")))
+        .drop("near_a_repeat")
     )

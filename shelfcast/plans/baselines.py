@@ -93,7 +93,8 @@ def compare_aggregation_levels(
     sales, items = read_sales(spark, data_dir), read_items(spark, data_dir)
 
     def score(level: str, keys: tuple[str, ...]) -> DataFrame:
-        scored = baselines.weekday_baseline(level_totals(sales, items, level), keys, cutoff)
+        totals = day_rows(sales) if keys == SERIES else level_totals(sales, items, level)
+        scored = baselines.weekday_baseline(totals, keys, cutoff)
         return scored.groupBy(F.lit(level).alias("series_level")).agg(
             F.count_distinct(*keys).alias("n_series"),
             F.count("*").alias("n_scored"),

@@ -96,15 +96,15 @@ LOG_BASELINE_RUNS = " UNION ALL ".join(
     }.items()
 )
 
+_SMOOTH = "lambda so_far, latest: 0.9 * so_far + 0.1 * latest"
+
 CROSTON_FORECAST = f"""
-    WITH weighted AS (
-        SELECT *, coalesce(date - lag(date) OVER w, 1) AS waited,
-               if(row_number() OVER w = 1, 1, 0.1::DOUBLE) * power(
-                   0.9, count(*) OVER (PARTITION BY store_nbr, item_nbr) - row_number() OVER w
-               ) AS weight
+    WITH demands AS (
+        SELECT *, coalesce(date - lag(date) OVER w, 1)::DOUBLE AS waited
         FROM ({DAY_ROWS}) WHERE units > 0 {SERIES_WINDOW})
     SELECT store_nbr, item_nbr, count(*) AS n_demands, max(date) AS last_demand,
-           sum(weight * units) AS demand_size, sum(weight * waited) AS demand_interval,
+           list_reduce(list(units ORDER BY date), {_SMOOTH}) AS demand_size,
+           list_reduce(list(waited ORDER BY date), {_SMOOTH}) AS demand_interval,
            demand_size / demand_interval AS daily_forecast
-    FROM weighted GROUP BY store_nbr, item_nbr
+    FROM demands GROUP BY store_nbr, item_nbr
 """

@@ -8,7 +8,7 @@ from shelfcast.defaults import SERIES
 from shelfcast.functions.dates import month_start
 from shelfcast.operators import coverage, profiling
 from shelfcast.operators.cleaning import clean, clean_promotion
-from shelfcast.operators.filters import filter_region, union_batches
+from shelfcast.operators.filters import filter_region, side_by_side, union_batches
 from shelfcast.operators.lookups import in_families, top_families
 from shelfcast.operators.ordering import first_and_last_rows
 from shelfcast.operators.patterns import promotion_means, units_by_weekday
@@ -103,7 +103,7 @@ def snapshot_quality_report(
     days = profiling.describe_numeric(series, "n_days").select(
         F.col("count").alias("n_series"), *[F.col(name).alias(f"days_{name}") for name in STATISTICS]
     )
-    return profiling.side_by_side(
+    return side_by_side(
         [
             snapshot.agg(
                 F.count("*").alias("n_rows"), F.count_if(F.isnull("unit_sales")).alias("null_units")

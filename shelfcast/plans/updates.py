@@ -33,7 +33,7 @@ def merge_sales_updates(
     Returns the days that are not voided, with their ``origin``: base, updated or inserted.
     """
     folder = output_folder(spark, output_dir, "merge_sales_updates")
-    table = KeyedTable(spark, f"{folder}/day_rows", DAY_ROWS, SERIES_DAY)
+    table = KeyedTable(spark, f"{folder}/day_rows", DAY_ROWS, SERIES_DAY, by_month=True)
     if not table.exists():
         never_updated = {
             "origin": F.lit("base"),

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.parsing import (
     FORMS,
     first_bad_field,
-    parse_fields,
+    parse_record,
     parse_strictly,
-    unquote,
+    split_fields,
 )
-from shelfcast.operators.columns import named
+from shelfcast.operators.columns import named, with_costly_column
 from shelfcast.sources.published import publish
 from shelfcast.sources.schemas import SALES
 
@@ -61,23 +61,22 @@ def check_sales_csv(
     schema = StructType.fromDDL(SALES)
     line, fields = F.col("line"), F.col("fields")
     lines = spark.read.schema("line string").text(paths, lineSep=line_separator)
-    # Exploding a single value keeps Spark from splitting the line anew for every later filter.
-    split = lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        line,
-        F.explode(F.array(F.split(line, ",", len(schema) + 1))).alias("fields"),
-    )
-    texts = {name: unquote(F.get(fields, place)) for place, name in enumerate(schema.names)}
+    texts = {name: F.get(fields, place) for place, name in enumerate(schema.names)}
     reason = F.when(F.size(fields) != len(schema), "wrong number of fields").otherwise(
-        first_bad_field(texts, schema)
+        first_bad_field(F.col("record"), texts, schema)
     )
     status = (
         F.when(line.isin("", ",".join(schema.names)), "skipped")
         .when(F.col("reason").isNull(), "good")
         .otherwise("quarantined")
     )
-    parsed = split.select("*", *parse_fields(texts, schema))
-    return parsed.withColumn("reason", reason).withColumn("status", status).drop("fields")
+    return (
+        lines.select(F.col("_metadata.file_path").alias("source_file"), line)
+        .transform(with_costly_column, "fields", split_fields(line, len(schema) + 1))
+        .transform(with_costly_column, "record", parse_record(texts, schema))
+        .select("source_file", line, "record.*", reason.alias("reason"))
+        .withColumn("status", status)
+    )
 
 
 def read_table_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.parsing import first_bad_field, parse_fields
-from shelfcast.operators.columns import HEADER_ALIASES, UNKNOWN_FAMILY
+from shelfcast.functions.parsing import first_bad_field, parse_record
+from shelfcast.operators.columns import HEADER_ALIASES, UNKNOWN_FAMILY, with_costly_column
 from shelfcast.sources.schemas import SNAPSHOT
 
 LINE_BREAK = r"\r?\n"
+REQUIRED_COLUMNS = ("date", "store_nbr", "item_nbr", "unit_sales")
 
 
 def check_sheet_headers(sheets: DataFrame) -> DataFrame:
@@ -20,14 +21,10 @@ def check_sheet_headers(sheets: DataFrame) -> DataFrame:
         F.when(F.size(header) - F.size(F.array_remove(header, name)) > 1, f"{name} named twice")
         for name in schema.names
     ]
-    absent = [
-        F.when(~F.array_contains(header, field.name), f"no {field.name} column")
-        for field in schema
-        if not field.nullable
-    ]
+    absent = [F.when(~F.array_contains(header, name), f"no {name}") for name in REQUIRED_COLUMNS]
     reason = F.coalesce(F.when(F.col("csv_text").isNull(), "no text"), *doubled, *absent)
-    with_header = sheets.withColumn("header", F.transform(F.split(first_line, ","), _canonical))
-    return with_header.withColumn("reason", reason)
+    names = F.transform(F.split(first_line, ","), _canonical)
+    return with_costly_column(sheets, "header", names).withColumn("reason", reason)
 
 
 def check_sheet_lines(sheets: DataFrame) -> DataFrame:
@@ -46,20 +43,19 @@ def check_sheet_lines(sheets: DataFrame) -> DataFrame:
         .where((F.col("index") > 0) & (F.col("line") != ""))
         .drop("csv_text")
     )
-    # The lines of a very long sheet are spread over many tasks. Exploding a single value keeps
-    # Spark from splitting the line anew for every later filter.
-    split = lines.hint("rebalance").withColumn("fields", F.explode(F.array(F.split("line", ","))))
+    # Rebalancing spreads the lines of a very long sheet over many tasks.
+    split = with_costly_column(lines.hint("rebalance"), "fields", F.split("line", ","))
     texts = {name: F.get("fields", F.col("place")[name] - 1) for name in schema.names}
     texts["onpromotion"] = F.coalesce(texts["onpromotion"], F.lit(""))
     texts["family"] = F.coalesce(texts["family"], F.lit(UNKNOWN_FAMILY))
     reason = F.when(F.size("fields") != F.col("width"), "wrong number of fields").otherwise(
-        first_bad_field(texts, schema)
+        first_bad_field(F.col("record"), texts, schema)
     )
-    return split.select("*", *parse_fields(texts, schema)).select(
+    return with_costly_column(split, "record", parse_record(texts, schema)).select(
         "sheet_id",
         (F.col("index").cast("bigint") + 1).alias("line_no"),
         "line",
-        *schema.names,
+        "record.*",
         reason.alias("reason"),
     )
 
