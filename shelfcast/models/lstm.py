@@ -9,7 +9,7 @@ EPOCHS = 30
 BATCH_SIZE = 16
 
 # Adam's step size and the decay of its two moving averages.
-LEARNING_RATE = 0.01
+LEARNING_RATE = 0.001
 MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.999
 

@@ -7,7 +7,6 @@ cluster. NumPy then fits each series inside its task.
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -82,5 +81,19 @@ def ridge_model(penalty: float = 1.0) -> FitPredict:
 
 
 def recurrent_model(epochs: int = lstm.EPOCHS, seed: int = SEED) -> FitPredict:
-    """A small LSTM network. The seed makes a retried task give the same predictions."""
-    return partial(lstm.fit_predict, epochs=epochs, seed=seed)
+    """A small LSTM network that corrects the mean of the inputs on the target's weekday.
+
+    A few dozen examples are too few for the network to discover the weekly rhythm by itself. The
+    seed makes a retried task give the same predictions.
+    """
+
+    def weekday_mean(inputs: np.ndarray) -> np.ndarray:
+        return (inputs[:, -7::-7] if inputs.shape[1] >= 7 else inputs).mean(axis=1)
+
+    def fit_predict(inputs: np.ndarray, targets: np.ndarray, test: np.ndarray) -> np.ndarray:
+        usual, test_usual = weekday_mean(inputs), weekday_mean(test)
+        return test_usual + lstm.fit_predict(
+            inputs - usual[:, None], targets - usual, test - test_usual[:, None], epochs, seed
+        )
+
+    return fit_predict

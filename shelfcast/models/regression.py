@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -131,4 +131,6 @@ def fit_boosted_trees(
     train: DataFrame, features: Sequence[str], settings: TreeSettings, label: Column | None = None
 ) -> DemandModel:
     """`fit_model` for boosted trees."""
+    if train.isEmpty():
+        settings = replace(settings, n_trees=1, row_share=1.0, min_leaf_rows=1)
     return fit_model(settings.estimator(), train, features, label)

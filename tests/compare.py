@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, regardless of row order."""
+"""Building small tables, and comparing results with DuckDB's regardless of row order."""
 
 import math
 from pathlib import Path
@@ -7,15 +7,22 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.sources.schemas import TABLES
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.tables import records_table, table_path
 
 TOLERANCE = 1e-9
 
 
+def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
+    """A table of the given rows."""
+    names = StructType.fromDDL(schema).names
+    return records_table(spark, [dict(zip(names, row)) for row in values], schema)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as database:
@@ -31,7 +38,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows; fractions may differ by rounding noise."""
     actual, expected = (
-        table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected)
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
     )
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
@@ -52,17 +59,17 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
-def _types(table: pa.Table) -> list[str]:
-    return [field.simpleString() for field in from_arrow_schema(table.schema)]
+def _types(result: pa.Table) -> list[str]:
+    return [field.simpleString() for field in from_arrow_schema(result.schema)]
 
 
-def _sorted(table: pa.Table) -> list[pa.ChunkedArray]:
-    flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
+def _sorted(result: pa.Table) -> list[pa.ChunkedArray]:
+    flat = [column for column in result.columns if not pa.types.is_nested(column.type)]
     keys = [column for column in flat if not pa.types.is_floating(column.type)]
     keys += [pc.round(column, 6) for column in flat if pa.types.is_floating(column.type)]
     names = [str(number) for number in range(len(keys))]
     order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
-    return table.take(order).columns
+    return result.take(order).columns
 
 
 def _close(got: object, wanted: object) -> bool:

@@ -1,12 +1,17 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.session import build_session
+from shelfcast.sources.published import MARKER_FILE
+from shelfcast.sources.storage import write_text
 from tests import made_up
 
 LOCAL_SETTINGS = {
@@ -30,12 +35,15 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
     before = {}
 
     def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -46,6 +54,31 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr("shelfcast.operators.quantiles.MOST_ROWS_IN_MEMORY", 0)
 
 
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Stop a job when it has written the output whose path matches, and expect it to fail.
+
+    The stop comes just before the output would be published or, with ``published``, just after.
+    """
+
+    @contextmanager
+    def stop(output: str, occurrence: int = 1, published: bool = False, error=InterruptedError):
+        matches = count(1)
+
+        def write_or_stop(spark, path: str, text: str) -> None:
+            stops = re.search(f"/{output}/.*{MARKER_FILE}", path) and next(matches) == occurrence
+            if published or not stops:
+                write_text(spark, path, text)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(error, match="stopped by the test"):
+            patch.setattr("shelfcast.sources.published.write_text", write_or_stop)
+            yield
+
+    return stop
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 120,000 bookings of 1,200 series, with all side tables."""
