@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES
 from shelfcast.functions.dates import month_start
-from shelfcast.operators.filters import filter_dates, split_by_time
+from shelfcast.operators.filters import filter_dates, split_by_time, split_side
 from shelfcast.operators.history import HISTORY_ROWS, add_lags
 from shelfcast.operators.ordering import first_rows, lag_in_order
 
@@ -37,6 +37,13 @@ def weekday_baseline(
     return scored.withColumnRenamed(value, "y_true")
 
 
+def series_weekday_baseline(daily: DataFrame, keys: Sequence[str], cutoff: date) -> DataFrame:
+    """`weekday_baseline` in one pass and without a join, for one row per keys and date."""
+    earlier_units = F.when(split_side(cutoff) == "train", F.col("units"))
+    mean = F.avg(earlier_units).over(Window.partitionBy(*keys, F.weekday("date")))
+    return _scored(filter_dates(daily.withColumn("mean", mean), cutoff), "mean")
+
+
 def monthly_weekday_baseline(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Predict every day row by `weekday_baseline` with the first of its month as ``cutoff``.
 
@@ -53,9 +60,11 @@ def lag_baseline(
 ) -> DataFrame:
     """Predict the day rows from ``cutoff`` on by the units ``lag`` rows earlier in their series.
 
-    ``unmatched`` marks the rows without such a row, which are predicted as 0.
+    ``unmatched`` marks the rows without such a row, which are predicted as 0. A lag column that
+    `add_lags` has already added is used as it is.
     """
-    return _scored(filter_dates(add_lags(daily, keys, [lag]), cutoff), f"lag_{lag}")
+    lagged = daily if f"lag_{lag}" in daily.columns else add_lags(daily, keys, [lag])
+    return _scored(filter_dates(lagged, cutoff), f"lag_{lag}")
 
 
 def booking_lag_baseline(sales: DataFrame, cutoff: date, lag: int = HISTORY_ROWS) -> DataFrame:

@@ -75,8 +75,17 @@ def indicator(column: str, category: str) -> Column:
 
 
 def one_hot(df: DataFrame, column: str, categories: Sequence[str]) -> DataFrame:
-    """Replace ``column`` by one ``<column>_<category>`` indicator per sorted category."""
-    indicators = [indicator(column, each).alias(f"{column}_{each}") for each in sorted(categories)]
+    """Replace ``column`` by one ``<column>_<category>`` indicator per sorted category.
+
+    Spark's column names ignore case, so a name that repeats an earlier one but for its case gets
+    ``#2``, ``#3`` and so on appended.
+    """
+    uses: Counter[str] = Counter()
+    indicators = []
+    for category in sorted(categories):
+        uses[category.lower()] += 1
+        suffix = f"#{uses[category.lower()]}" if uses[category.lower()] > 1 else ""
+        indicators.append(indicator(column, category).alias(f"{column}_{category}{suffix}"))
     return df.select("*", *indicators).drop(column)
 
 

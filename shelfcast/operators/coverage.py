@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import MIN_DAYS, SERIES
+from shelfcast.functions.dates import calendar_days
 from shelfcast.operators.ordering import first_rows, number_rows
 from shelfcast.operators.series import in_date_order
 from shelfcast.sources.storage import materialize
@@ -42,29 +43,38 @@ def days_per_series(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def missing_runs(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Every unbroken run of missing days between two observed dates of a series."""
-    seen = F.col("seen")
-    bit = F.explode(F.lit(list(range(DAYS_PER_WORD))))
-    # A day with both neighbours observed borders no gap, so it need not be unpacked.
-    bordering = seen.bitwiseAND(F.bitwise_not(F.shiftleft(seen, 1).bitwiseAND(F.expr("seen >>> 1"))))
-    days = (
+    # A gap runs from the end of one stretch of observed days to the start of the next, so only
+    # the bits at which a stretch starts or ends are unpacked.
+    starts, ends = F.expr("seen & ~(seen << 1)"), F.expr("seen & ~(seen >>> 1)")
+    edges = (
         _observed_words(df, keys)
         .repartition(*keys)
-        .select(*keys, "word_start", seen, bordering.alias("bordering"))
-        .withColumn("bit", bit)
-        .where(F.getbit("bordering", "bit") == 1)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_WORD - 1))))
+        .where(F.getbit(starts.bitwiseOR(ends), "bit") == 1)
         .select(
             *keys,
             F.date_add("word_start", "bit").alias("date"),
-            (F.getbit(F.expr("seen >>> 1"), "bit") == 1).alias("next_day_seen"),
+            (F.getbit(ends, "bit") == 1).alias("is_end"),
         )
     )
-    runs = days.select(
-        "*",
+    next_edge = F.lead("date").over(in_date_order(keys))
+    gaps = edges.withColumn("n_days", F.datediff(next_edge, "date") - 1)
+    return gaps.where(F.col("is_end") & (F.col("n_days") > 0)).select(
+        *keys,
         F.date_add("date", 1).alias("gap_start"),
-        F.date_sub(F.lead("date").over(in_date_order(keys)), 1).alias("gap_end"),
-    ).withColumn("n_days", F.datediff("gap_end", "date"))
-    gaps = runs.where(~F.col("next_day_seen") & (F.col("n_days") > 0))
-    return gaps.select(*keys, "gap_start", "gap_end", "n_days")
+        F.date_add("date", "n_days").alias("gap_end"),
+        "n_days",
+    )
+
+
+def closed_days(sales: DataFrame) -> DataFrame:
+    """Each store's missing days, marked ``chain_wide`` if every store lacks them."""
+    open_days = materialize(sales.select("store_nbr", "date").distinct())
+    every_day = F.explode(calendar_days(F.col("gap_start"), F.col("gap_end")))
+    closed = missing_runs(open_days, ["store_nbr"]).select("store_nbr", every_day.alias("date"))
+    trading = open_days.groupBy("date").agg(F.count("*").alias("n_open"))
+    marked = closed.join(trading, "date", "left")
+    return marked.select("store_nbr", "date", F.isnull("n_open").alias("chain_wide"))
 
 
 def eligible_series(

@@ -1,11 +1,12 @@
 """Error measures of scored rows, which carry ``y_true`` and ``y_pred``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import EPSILON, bias, error, mae, percentage_error, rmse
+from shelfcast.operators.filters import union_batches
 from shelfcast.operators.quantiles import SKETCH_ACCURACY, Quantile, exact_quantiles
 from shelfcast.sources.storage import materialize
 
@@ -25,6 +26,14 @@ def add_errors(scored: DataFrame, eps: float = EPSILON) -> DataFrame:
     )
 
 
+def stack_scores(scored: Mapping[str, DataFrame], label: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The scored rows of several methods in one table, with the method's name in ``label``."""
+    return union_batches(
+        rows.select(*keep, F.lit(name).alias(label), "y_true", "y_pred")
+        for name, rows in scored.items()
+    )
+
+
 def mean_errors(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_scored``, ``mae`` and ``rmse``."""
     return scored.groupBy(*by).agg(

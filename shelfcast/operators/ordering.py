@@ -93,6 +93,11 @@ def number_rows(
     return counted.withColumn(output, F.col("before") + 1).drop("before", "total")
 
 
+def order_series(df: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    """Sort by series and date, numbering each series' rows in ``row_no`` however many they are."""
+    return number_rows(df, keys, ["date", *ties]).orderBy(*keys, "row_no")
+
+
 def lag_in_order(
     df: DataFrame, keys: Sequence[str], order: Order, value: str, offset: int, output: str
 ) -> DataFrame:

@@ -44,6 +44,20 @@ def promotion_means(sales: DataFrame, by: Sequence[Column | str] = ()) -> DataFr
     )
 
 
+def series_uplift(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Each series' ``promo_days`` and its mean units on them and on its regular days.
+
+    Only series that have both kinds of day give a row.
+    """
+    units, on_offer = F.col("units"), F.col("onpromotion")
+    means = days.groupBy(*keys).agg(
+        F.count_if(on_offer).alias("promo_days"),
+        F.avg(F.when(on_offer, units)).alias("promo_mean"),
+        F.avg(F.when(~on_offer, units)).alias("regular_mean"),
+    )
+    return means.dropna(subset=["promo_mean", "regular_mean"])
+
+
 def intermittency(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """How seldom each series has demand, and how much the demand varies when it does."""
     size = F.when(F.col("units") > 0, F.col("units"))

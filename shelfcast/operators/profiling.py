@@ -1,6 +1,6 @@
 """Summaries for a first look at a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,3 +116,22 @@ def approx_quartiles(df: DataFrame, column: str, by: Sequence[str] = ()) -> Data
         *[sketch[place].alias(name) for place, name in enumerate(QUARTILES)],
         F.max(column).alias("max"),
     )
+
+
+def feature_drift(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's mean on both sides, and their distance in training deviations as ``drift``."""
+
+    def measure(df: DataFrame, **statistics: Callable[[Column], Column]) -> DataFrame:
+        rows = [
+            F.struct(
+                F.lit(number).alias("feature_no"),
+                F.lit(feature).alias("feature"),
+                *[statistic(named(feature)).alias(name) for name, statistic in statistics.items()],
+            )
+            for number, feature in enumerate(features, start=1)
+        ]
+        return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    sides = measure(train, train_mean=F.avg, train_std=F.stddev), measure(test, test_mean=F.avg)
+    drift = F.try_divide(F.col("test_mean") - F.col("train_mean"), "train_std")
+    return side_by_side(sides, ["feature_no", "feature"]).withColumn("drift", drift)

@@ -39,12 +39,14 @@ def find_violations(sales: DataFrame, stores: DataFrame, items: DataFrame) -> Da
         "repeated_day": F.col("id") > F.col("first_id"),
         "late_row": F.col("id") > F.col("first_later_id"),
     }
-    breaks_any = F.greatest(*row_rules) | F.isnotnull("first_id")
+    suspect = F.greatest(*row_rules) | F.isnotnull("first_id")
+    # Grouping by id alone keeps the joins' partitioning free, so Spark may split a hot day or item.
+    shared = [F.any_value(name).alias(name) for name in [*sales.columns, *row_rules] if name != "id"]
     counted = (
         marked.withColumns(row_rules)
-        .where(breaks_any)
-        .groupBy(*sales.columns, *row_rules)
-        .agg(F.count("*").alias("copies"))
+        .where(suspect)
+        .groupBy("id")
+        .agg(*shared, F.count("*").alias("copies"))
         .withColumn("repeated_row", F.col("copies") > 1)
     )
     broken = F.array_compact(F.array(*[F.when(F.col(rule), rule) for rule in RULES]))

@@ -11,13 +11,13 @@ from shelfcast.models.run_store import Run, RunStore, stable_run_id
 from shelfcast.operators import baselines
 from shelfcast.operators.cleaning import clip_returns
 from shelfcast.operators.filters import split_by_time, union_batches
-from shelfcast.operators.history import HISTORY_ROWS
-from shelfcast.operators.metrics import named_metrics, regression_metrics
+from shelfcast.operators.history import HISTORY_ROWS, add_lags
+from shelfcast.operators.metrics import named_metrics, regression_metrics, stack_scores
 from shelfcast.operators.profiling import split_sizes
 from shelfcast.operators.series import LEVEL_KEYS, day_rows, level_totals
 from shelfcast.sources.published import publish
-from shelfcast.sources.storage import fingerprint, output_folder
-from shelfcast.sources.tables import read_items, read_sales, read_table, table_path
+from shelfcast.sources.storage import materialize, output_folder
+from shelfcast.sources.tables import read_items, read_sales, read_table, table_fingerprint
 
 STORE = ("store_nbr",)
 
@@ -94,7 +94,7 @@ def compare_aggregation_levels(
 
     def score(level: str, keys: tuple[str, ...]) -> DataFrame:
         totals = day_rows(sales) if keys == SERIES else level_totals(sales, items, level)
-        scored = baselines.weekday_baseline(totals, keys, cutoff)
+        scored = baselines.series_weekday_baseline(totals, keys, cutoff)
         return scored.groupBy(F.lit(level).alias("series_level")).agg(
             F.count_distinct(*keys).alias("n_series"),
             F.count("*").alias("n_scored"),
@@ -121,20 +121,18 @@ def log_baseline_runs(
     """
     store = RunStore(spark, f"{output_folder(spark, output_dir, 'log_baseline_runs')}/runs")
     store.import_runs(read_table(spark, data_dir, "model_runs"))
-    days = day_rows(read_sales(spark, data_dir))
+    lagged = add_lags(day_rows(read_sales(spark, data_dir)), SERIES, [HISTORY_ROWS])
+    days = materialize(lagged.drop("item_nbr", "onpromotion"))
     scored = {
         "series_lag_7": baselines.lag_baseline(days, SERIES, cutoff),
         "store_weekday_mean": baselines.weekday_baseline(days, STORE, cutoff),
     }
-    sales_state = fingerprint(spark, table_path(data_dir, "daily_sales"))
+    sales_state = table_fingerprint(spark, data_dir, "daily_sales")
     runs = [
         Run(experiment, name, stable_run_id(experiment, name, str(cutoff), sales_state))
         for name in scored
     ]
-    pairs = union_batches(
-        rows.select(F.lit(name).alias("run_name"), "y_true", "y_pred")
-        for name, rows in scored.items()
-    )
+    pairs = stack_scores(scored, "run_name")
     measured = {row.run_name: row for row in regression_metrics(pairs, ["run_name"]).collect()}
     for run in runs:
         params = {"method": run.name, "cutoff": cutoff}

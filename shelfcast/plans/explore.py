@@ -59,6 +59,29 @@ def promo_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.promotion_means(sales, ["family"])
 
 
+def promo_uplift_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the extra units of a promotion day, comparing each series only with itself.
+
+    Raw means flatter promotions if the best sellers are promoted most often. Here each promotion
+    day is set against the regular mean of its own store and item.
+    """
+    per_series = patterns.series_uplift(series.day_rows(read_sales(spark, data_dir)))
+    n_days = F.sum("promo_days")
+    promo = F.sum(F.col("promo_days") * F.col("promo_mean")) / n_days
+    regular = F.sum(F.col("promo_days") * F.col("regular_mean")) / n_days
+    return (
+        with_known_family(per_series, read_items(spark, data_dir))
+        .groupBy("family")
+        .agg(
+            F.count("*").alias("n_series"),
+            n_days.alias("promo_days"),
+            regular.alias("regular_units"),
+            (promo - regular).alias("uplift_units"),
+            F.try_divide(promo, regular).alias("uplift_ratio"),
+        )
+    )
+
+
 def approx_family_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of cleaned unit sales per family and promotion state, in one pass."""
     known = read_sales(spark, data_dir).dropna(subset="unit_sales")

@@ -60,6 +60,17 @@ PROMO_BY_FAMILY = f"""
     WHERE family IS NOT NULL GROUP BY ALL
 """
 
+PROMO_UPLIFT_BY_FAMILY = f"""
+    WITH compared AS (
+        SELECT *, avg(units) FILTER (NOT onpromotion) OVER series AS regular
+        FROM ({DAY_ROWS}) WINDOW series AS (PARTITION BY store_nbr, item_nbr))
+    SELECT family, count(DISTINCT (store_nbr, item_nbr)) AS n_series, count(*) AS promo_days,
+           avg(regular) AS regular_units, avg(units - regular) AS uplift_units,
+           sum(units) / nullif(sum(regular), 0) AS uplift_ratio
+    FROM compared JOIN item_catalog USING (item_nbr)
+    WHERE onpromotion AND regular IS NOT NULL AND family IS NOT NULL GROUP BY family
+"""
+
 INTERMITTENCY_PROFILE = f"""
     WITH days AS ({DAY_ROWS}),
     demands AS (

@@ -11,13 +11,20 @@ from shelfcast.functions.dates import week_start
 from shelfcast.functions.sales import demand
 from shelfcast.models.run_store import latest_manifest
 from shelfcast.operators import external, features
-from shelfcast.operators.columns import feature_values, indicator
-from shelfcast.operators.filters import split_side
+from shelfcast.operators.columns import (
+    align_features,
+    feature_values,
+    indicator,
+    one_hot,
+    select_features,
+)
+from shelfcast.operators.filters import split_by_time, split_side
 from shelfcast.operators.history import add_calendar_history, make_sequences
 from shelfcast.operators.lookups import sold_families, top_families
+from shelfcast.operators.profiling import feature_drift
 from shelfcast.operators.series import day_rows, series_vectors
 from shelfcast.sources.manifest import manifest_table, save_manifest
-from shelfcast.sources.published import new_version
+from shelfcast.sources.published import new_version, publish_all
 from shelfcast.sources.storage import output_folder
 from shelfcast.sources.tables import read_items, read_sales, read_stores, read_table
 
@@ -71,6 +78,33 @@ def align_to_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.where(F.lit(bool(manifest))).select(*SERIES_DAY, values.alias("features"))
 
 
+def export_training_matrices(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cutoff: date = defaults.HISTORY_CUTOFF,
+    n_families: int = defaults.N_FAMILIES,
+) -> DataFrame:
+    """Store numeric ``train`` and ``test`` matrices with their ``manifest``, and compare them.
+
+    The matrices let other tools learn from the same features. The result has each feature's mean
+    on both sides and the ``drift`` between them in training deviations: a feature that drifts far
+    shows a model test values that it has hardly seen.
+    """
+    folder = output_folder(spark, output_dir, "export_training_matrices")
+    items = read_items(spark, data_dir)
+    table = features.make_features(day_rows(read_sales(spark, data_dir)), items)
+    inputs = table.select("date", "units", *features.ITEM_FEATURES, "family")
+    encoded = one_hot(inputs, "family", top_families(items, n_families))
+    manifest = select_features(encoded).columns
+    train, test = split_by_time(align_features(encoded, manifest, ["date", "units"]), cutoff)
+    stored = publish_all({"train": train, "test": test}, folder)
+    with new_version(spark, f"{folder}/manifest") as version:
+        save_manifest(spark, manifest, version)
+    return feature_drift(stored["train"], stored["test"], manifest)
+
+
 def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build history features that mean yesterday and last week even in a series with gaps."""
     return add_calendar_history(day_rows(read_sales(spark, data_dir)).drop("onpromotion"))

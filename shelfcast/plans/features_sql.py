@@ -59,6 +59,31 @@ ALIGN_TO_MANIFEST = f"""
     FROM known WHERE manifest IS NOT NULL
 """
 
+_MATRIX_COLUMNS = """
+    store_nbr item_nbr onpromotion weekday month is_weekend perishable lag_1 lag_7 roll_mean_7
+    family_1 family_2 family_3
+""".split()
+
+EXPORT_TRAINING_MATRICES = f"""
+    WITH cells AS (
+        SELECT date < '2017-07-01' AS is_train, unnest(range(1, 14))::INTEGER AS feature_no,
+               unnest([{", ".join(f"{name}::DOUBLE" for name in _MATRIX_COLUMNS)}]) AS cell
+        FROM ({MODEL_FEATURES})),
+    indicators AS (
+        SELECT 10 + row_number() OVER (ORDER BY family) AS feature_no, family,
+               row_number() OVER (PARTITION BY lower(family) ORDER BY family) AS use_no
+        FROM ({TOP_FAMILIES})),
+    manifest AS (
+        SELECT unnest(range(1, 11)) AS feature_no, unnest({_MATRIX_COLUMNS[:10]}) AS feature
+        UNION ALL
+        SELECT feature_no, 'family_' || family || if(use_no > 1, '#' || use_no, '') FROM indicators)
+    SELECT feature_no::INTEGER AS feature_no, feature, avg(cell) FILTER (is_train) AS train_mean,
+           stddev_samp(cell) FILTER (is_train) AS train_std,
+           avg(cell) FILTER (NOT is_train) AS test_mean,
+           (test_mean - train_mean) / nullif(train_std, 0) AS drift
+    FROM manifest LEFT JOIN cells USING (feature_no) GROUP BY 1, 2
+"""
+
 CALENDAR_LAG_FEATURES = f"""
     SELECT store_nbr, item_nbr, date, units, {HISTORY}
     FROM ({DENSIFY_ITEM_SERIES}) {SERIES_WINDOW} QUALIFY observed

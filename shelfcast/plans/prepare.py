@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast import defaults
 from shelfcast.functions.dates import weekday_label
 from shelfcast.operators.cleaning import calendar_parts, clean
-from shelfcast.operators.filters import filter_equals, filter_region, split_by_time, union_batches
+from shelfcast.operators.dataset import prepare_dataset
+from shelfcast.operators.filters import filter_equals, split_by_time, union_batches
 from shelfcast.operators.lookups import (
     in_families,
     join_items,
@@ -18,7 +19,7 @@ from shelfcast.operators.lookups import (
     with_known_family,
 )
 from shelfcast.operators.profiling import distinct_values, split_profile, value_counts
-from shelfcast.operators.sampling import sample_by_key, sample_rows
+from shelfcast.operators.sampling import sample_rows
 from shelfcast.sources.published import publish, publish_all
 from shelfcast.sources.schemas import SNAPSHOT, conform
 from shelfcast.sources.snapshots import read_snapshot, write_snapshot
@@ -66,11 +67,9 @@ def prepare_region_snapshot(
     """
     folder = output_folder(spark, output_dir, "prepare_region_snapshot")
     stores, items = read_stores(spark, data_dir), read_items(spark, data_dir)
-    sales = clean(filter_region(read_sales(spark, data_dir), stores, state))
-    if sample_size is not None:
-        sales = sample_by_key(sales, sample_size, seed)
-    families = top_families(items, n_families)
-    snapshot = publish(in_families(sales, items, families), f"{folder}/snapshot")
+    sales, families = read_sales(spark, data_dir), top_families(items, n_families)
+    dataset = prepare_dataset(sales, stores, items, state, families, sample_size, seed)
+    snapshot = publish(dataset, f"{folder}/snapshot")
     chosen = records_table(spark, [{"family": family} for family in families], "family string")
     reports = {
         "stores": filter_equals(stores, state=state).drop("state"),

@@ -7,9 +7,10 @@ from shelfcast import defaults
 from shelfcast.defaults import SERIES
 from shelfcast.functions.dates import month_start
 from shelfcast.operators import coverage, profiling
-from shelfcast.operators.cleaning import clean, clean_promotion
-from shelfcast.operators.filters import filter_region, side_by_side, union_batches
-from shelfcast.operators.lookups import in_families, top_families
+from shelfcast.operators.cleaning import clean_promotion
+from shelfcast.operators.dataset import prepare_dataset
+from shelfcast.operators.filters import side_by_side, union_batches
+from shelfcast.operators.lookups import top_families
 from shelfcast.operators.ordering import first_and_last_rows
 from shelfcast.operators.patterns import promotion_means, units_by_weekday
 from shelfcast.operators.series import daily_totals
@@ -85,9 +86,9 @@ def snapshot_quality_report(
     per weekday and per family) and the history of its sparsest series.
     """
     folder = output_folder(spark, output_dir, "snapshot_quality_report")
-    items = read_items(spark, data_dir)
-    region = filter_region(read_sales(spark, data_dir), read_stores(spark, data_dir), state)
-    snapshot = materialize(in_families(clean(region), items, top_families(items, n_families)))
+    stores, items = read_stores(spark, data_dir), read_items(spark, data_dir)
+    sales, families = read_sales(spark, data_dir), top_families(items, n_families)
+    snapshot = materialize(prepare_dataset(sales, stores, items, state, families))
     series = materialize(coverage.days_per_series(snapshot))
     sparsest = coverage.sparsest_series(series)
     reports = {
@@ -131,6 +132,15 @@ def missing_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_runs(read_sales(spark, data_dir))
 
 
+def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which a store booked nothing at all, between its first and last sale.
+
+    Such days are closures or lost deliveries, not days without demand, and filling them with zeros
+    misleads a model. ``chain_wide`` tells whether no other store booked anything either.
+    """
+    return coverage.closed_days(read_sales(spark, data_dir))
+
+
 def eligible_items(
     spark: SparkSession, data_dir: str, *, min_days: int = defaults.MIN_DAYS
 ) -> DataFrame:

@@ -92,6 +92,15 @@ MISSING_DAY_RUNS = f"""
     {SERIES_WINDOW} QUALIFY n_days > 0
 """
 
+STORE_CLOSURES = """
+    WITH calendar AS (
+        SELECT store_nbr,
+               unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        FROM daily_sales GROUP BY store_nbr)
+    SELECT store_nbr, date, date NOT IN (SELECT date FROM daily_sales) AS chain_wide
+    FROM calendar ANTI JOIN daily_sales USING (store_nbr, date)
+"""
+
 ELIGIBLE_ITEMS = f"""
     SELECT *, row_number() OVER (PARTITION BY store_nbr ORDER BY n_days DESC, item_nbr) AS item_rank
     FROM ({_DAYS_PER_SERIES}) WHERE n_days >= 20

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast import defaults
 from shelfcast.defaults import SERIES, SERIES_DAY
@@ -10,12 +11,18 @@ from shelfcast.models import lstm
 from shelfcast.models.per_series import forecast_each_series, recurrent_model, ridge_model
 from shelfcast.models.regression import COMPACT_TREES, TreeSettings, fit_boosted_trees
 from shelfcast.models.sequence import recursive_forecast, sequence_forecast
+from shelfcast.operators.cleaning import calendar_parts
 from shelfcast.operators.features import make_series_features
-from shelfcast.operators.filters import filter_dates
+from shelfcast.operators.filters import filter_dates, split_by_time
 from shelfcast.operators.forecasts import add_actuals, check_horizon
-from shelfcast.operators.history import HISTORY_FEATURES, HISTORY_ROWS, make_sequences
+from shelfcast.operators.history import (
+    HISTORY_FEATURES,
+    HISTORY_ROWS,
+    history_after,
+    make_sequences,
+)
 from shelfcast.operators.lookups import with_known_family
-from shelfcast.operators.metrics import mean_errors
+from shelfcast.operators.metrics import mean_errors, stack_scores
 from shelfcast.operators.series import daily_totals, day_rows, densify_calendar, series_vectors
 from shelfcast.sources.published import publish
 from shelfcast.sources.storage import materialize, output_folder
@@ -63,13 +70,40 @@ def family_recurrent_forecast(
     The test days themselves are stored as ``predictions``.
     """
     folder = output_folder(spark, output_dir, "family_recurrent_forecast")
-    # A family is a small row but a long fit, so the rows are dealt out rather than sized by bytes.
-    vectors = _family_vectors(spark, data_dir, start, end)
-    vectors = vectors.repartition(spark.sparkContext.defaultParallelism, *FAMILY)
+    vectors = _dealt_out(_family_vectors(spark, data_dir, start, end))
     scored = forecast_each_series(vectors, FAMILY, cutoff, recurrent_model(epochs, seed), window)
     return _holdout_errors(publish(scored, f"{folder}/predictions"), FAMILY)
 
 
+def compare_family_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = defaults.QUARTER_START,
+    end: date = defaults.QUARTER_END,
+    cutoff: date = defaults.QUARTER_CUTOFF,
+    trees: TreeSettings = COMPACT_TREES,
+) -> DataFrame:
+    """Score the sequence models, boosted trees and last week's total on the same family days.
+
+    Errors of family totals and of single items have different scales, so only a test on the same
+    rows says which kind of model suits a family.
+    """
+    vectors = materialize(_family_vectors(spark, data_dir, start, end))
+    sequences = make_sequences(vectors, FAMILY)
+    days = sequences.withColumnsRenamed({"target_date": "date", "target": "units"})
+    table = calendar_parts(days.withColumns(history_after(F.col("inputs"))))
+    train, test = split_by_time(table, cutoff)
+    boosted = fit_boosted_trees(train, ["weekday", *HISTORY_FEATURES], trees)
+    scored = {
+        "last_week": test.withColumnsRenamed({"units": "y_true", "lag_7": "y_pred"}),
+        "linear": sequence_forecast(sequences, FAMILY, cutoff),
+        "recurrent": forecast_each_series(_dealt_out(vectors), FAMILY, cutoff, recurrent_model()),
+        "boosted_trees": boosted.score(test, FAMILY),
+    }
+    return mean_errors(stack_scores(scored, "model_kind", FAMILY), [*FAMILY, "model_kind"])
+
+
 def series_autoregression(
     spark: SparkSession,
     data_dir: str,
@@ -117,5 +151,10 @@ def _family_vectors(spark: SparkSession, data_dir: str, start: date, end: date)
     return series_vectors(totals, FAMILY, start, end)
 
 
+def _dealt_out(vectors: DataFrame) -> DataFrame:
+    """A family is a small row but a long fit, so spread the rows regardless of their size."""
+    return vectors.repartition(vectors.sparkSession.sparkContext.defaultParallelism, *FAMILY)
+
+
 def _holdout_errors(scored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return mean_errors(scored, [*keys, "n_train"]).withColumnRenamed("n_scored", "n_test")

@@ -20,8 +20,8 @@ from shelfcast.operators.lookups import in_families, top_families
 from shelfcast.operators.series import day_rows
 from shelfcast.sources.csv_files import export_forecast_csv
 from shelfcast.sources.published import current_version, new_version, publish_once
-from shelfcast.sources.storage import fingerprint, output_folder, read_text, write_text
-from shelfcast.sources.tables import read_table, table_path
+from shelfcast.sources.storage import output_folder, read_text, write_text
+from shelfcast.sources.tables import read_table, table_fingerprint
 
 INPUT_TABLES = ("daily_sales", "store_master", "item_catalog")
 
@@ -49,7 +49,7 @@ def run_all_stages(
     sales, stores, items = (read_table(spark, data_dir, name) for name in INPUT_TABLES)
     folder = output_folder(spark, output_dir, "run_all_stages")
     settings = {
-        "inputs": [fingerprint(spark, table_path(data_dir, name)) for name in INPUT_TABLES],
+        "inputs": [table_fingerprint(spark, data_dir, name) for name in INPUT_TABLES],
         "state": state,
         "n_families": n_families,
         "period": [start, end],

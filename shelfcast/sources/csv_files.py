@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfcast.functions.parsing import (
     FORMS,
@@ -13,7 +13,7 @@ from shelfcast.functions.parsing import (
     parse_strictly,
     split_fields,
 )
-from shelfcast.operators.columns import named, with_costly_column
+from shelfcast.operators.columns import ensure_columns, named, normalize_columns, with_costly_column
 from shelfcast.sources.published import publish
 from shelfcast.sources.schemas import SALES
 
@@ -36,15 +36,28 @@ INFERRED_FORMS = {
 }
 
 
+def read_declared_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:
+    """Read well-formed files that share one header, taking the columns of ``schema`` by name.
+
+    Header aliases are understood and other columns ignored. A value that does not fit its type
+    fails the job that reads it; `check_sales_csv` is for files that cannot be trusted.
+    """
+    options = {**CSV_DIALECT, "multiLine": "false", "enforceSchema": "false", "mode": "FAILFAST"}
+    texts = ensure_columns(normalize_columns(spark.read.options(**options).csv(paths)))
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name).cast(field.dataType)
+        return F.nanvl(value, F.lit(None)) if field.dataType == DoubleType() else value
+
+    present = [field for field in StructType.fromDDL(schema) if field.name in texts.columns]
+    return texts.select(*[typed(field).alias(field.name) for field in present])
+
+
 def read_sales_csv(
     spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read well-formed sales files, failing on a wrong header or a malformed line.
-
-    A CSV schema binds by position, so all columns are declared and ``columns`` selected after.
-    """
-    sales = spark.read.csv(paths, SALES, header=True, enforceSchema=False, mode="FAILFAST")
-    sales = sales.withColumn("unit_sales", F.nanvl("unit_sales", F.lit(None)))
+    """`read_declared_csv` for sales. Only the chosen ``columns`` are parsed."""
+    sales = read_declared_csv(spark, paths, SALES)
     return sales.select(*columns) if columns else sales
 
 

@@ -1,4 +1,4 @@
-"""The input tables: one Parquet file or folder per table, side by side in a data folder."""
+"""The input tables: a file or folder ``<name>.parquet`` or ``<name>.csv`` in a data folder."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -8,17 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.csv_files import read_declared_csv
 from shelfcast.sources.schemas import TABLES, conform
+from shelfcast.sources.storage import exists, fingerprint
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies as Parquet."""
     return f"{data_dir}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path that an input table is read from."""
+    for path in (table_path(data_dir, name), f"{data_dir}/{name}.csv"):
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, after checking that it has the declared columns and types."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
+    path, schema = locate_table(spark, data_dir, name), TABLES[name]
+    is_csv = path.endswith(".csv")
+    found = read_declared_csv(spark, path, schema) if is_csv else spark.read.parquet(path)
+    return conform(found, schema, name)
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when an input table is rewritten or added to."""
+    return fingerprint(spark, locate_table(spark, data_dir, name))
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:

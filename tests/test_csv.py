@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.plans import evaluation, ingest
+from shelfcast.plans import evaluation, explore, ingest, prepare
 from shelfcast.sources.csv_files import read_sales_csv, read_table_csv
 from shelfcast.sources.published import current_version, read_published
 from tests import made_up
@@ -23,6 +23,17 @@ def test_a_column_subset_is_read_from_several_files(spark, tmp_path):
     assert rows(sales) == [(date(2014, 1, 2), None, None), (date(2014, 1, 3), -1.5, True)]
 
 
+def test_jobs_run_on_csv_tables_with_any_known_header(spark, tmp_path):
+    (tmp_path / "daily_sales.csv").write_text(
+        "note, Stückzahlen ,Artikelnr.,Filialnr.,Datum,id\nx,2,10,1,2014-01-02,1\n,-1,10,1,2014-01-03,2\n",
+        encoding="utf-8",
+    )
+    (tmp_path / "item_catalog.csv").write_text('item_nbr,family,class\n10,"MILK, CHEESE",7\n')
+    assert rows(explore.promo_by_family(spark, str(tmp_path))) == [("MILK, CHEESE", False, 2, 2, 1)]
+    with pytest.raises(FileNotFoundError, match="store_master.parquet"):
+        prepare.enrich_sales(spark, str(tmp_path))
+
+
 def test_inference_picks_the_narrowest_type_that_fits_every_value(spark, tmp_path):
     (tmp_path / "t.csv").write_text(
         "whole,mixed,day,padded,code,no.value\n9007199254740993,1,2014-01-02, 7,1D,\n,2.5E3,,8,2F,\n"

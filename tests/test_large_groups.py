@@ -73,6 +73,16 @@ def test_lag_reaches_across_any_number_of_slices(df, groups, offset):
     assert Counter(rows(lagged, "grp", "pos", "earlier")) == Counter(expected)
 
 
+def test_series_are_sorted_and_numbered_by_date(spark, odd_dir):
+    sales = read_sales(spark, odd_dir).select("store_nbr", "date", "id")
+    expected = [
+        (*row, row_no)
+        for _, members in groupby(rows(sales), lambda row: row[0])
+        for row_no, row in enumerate(members, start=1)
+    ]
+    assert ordering.order_series(sales, ["store_nbr"], ["id"]).collect() == expected
+
+
 def test_preview_shows_either_end_in_ascending_order(df):
     hot = df.where("grp = 'hot'")
     assert [row.pos for row in ordering.preview(hot, ["pos"], 2).collect()] == [0, 1]

@@ -180,6 +180,16 @@ def test_family_models_beat_repeating_the_previous_day(spark, sample_dir, tmp_pa
     assert errors.mae.mean() < naive_mae and recurrent.mae.mean() < naive_mae
 
 
+def test_family_models_are_compared_on_the_same_days(spark, odd_dir):
+    compared = sequences.compare_family_models(spark, odd_dir, trees=ONE_STUMP).toPandas()
+    errors = compared.pivot(index="family", columns="model_kind", values="mae")
+    assert errors.shape == (4, 4) and errors.notna().all(axis=None)
+    assert set(compared.n_scored) == {31}
+    totals = run_sql(odd_dir, f"FROM ({DENSE_FAMILY_TOTALS}) WHERE {IN_QUARTER}").to_pandas()
+    by_day = totals.pivot(index="date", columns="family", values="units")
+    np.testing.assert_allclose(errors.last_week, by_day.diff(7).abs().tail(31).mean())
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_autoregression_equals_a_direct_solution(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
