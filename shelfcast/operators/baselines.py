@@ -11,6 +11,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.operators.filters import filter_dates, split_by_time, split_side
 from shelfcast.operators.history import HISTORY_ROWS, add_lags
 from shelfcast.operators.ordering import first_rows, lag_in_order
+from shelfcast.sources.storage import materialize
 
 
 def weekday_profile(train: DataFrame, keys: Sequence[str], value: str = "units") -> DataFrame:
@@ -31,10 +32,14 @@ def join_profile(
 def weekday_baseline(
     df: DataFrame, keys: Sequence[str], cutoff: date, value: str = "units"
 ) -> DataFrame:
-    """Predict the rows from ``cutoff`` on by the earlier mean for their keys and weekday."""
+    """Predict the rows from ``cutoff`` on by the earlier mean for their keys and weekday.
+
+    The profile is stored first. Spark then knows its size and, for keys as few as stores,
+    broadcasts it instead of shuffling a large store's rows to seven tasks.
+    """
     train, test = split_by_time(df, cutoff)
-    scored = join_profile(test, weekday_profile(train, keys, value), keys)
-    return scored.withColumnRenamed(value, "y_true")
+    profile = materialize(weekday_profile(train, keys, value))
+    return join_profile(test, profile, keys).withColumnRenamed(value, "y_true")
 
 
 def series_weekday_baseline(daily: DataFrame, keys: Sequence[str], cutoff: date) -> DataFrame:

@@ -12,13 +12,16 @@ from shelfcast.sources.published import publish, read_published
 MONTH = "sales_month"
 
 
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
+def write_snapshot(df: DataFrame, path: str, regroup: bool = False) -> DataFrame:
     """Replace the snapshot at ``path`` and return it as read back.
 
-    Rebalancing gives each month few files while spreading a large month over many tasks.
+    Bookings arrive roughly by date, so each task meets few months and nothing is shuffled. Rows in
+    another order would give every task a small file for every month; ``regroup`` gathers them by
+    month first, splitting a large month over several tasks.
     """
     dated = df.withColumn("date", parse_date("date")).withColumn(MONTH, month_start("date"))
-    return publish(dated.hint("rebalance", MONTH), path, partition_by=[MONTH]).drop(MONTH)
+    grouped = dated.hint("rebalance", MONTH) if regroup else dated
+    return publish(grouped, path, partition_by=[MONTH]).drop(MONTH)
 
 
 def read_snapshot(
