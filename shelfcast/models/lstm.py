@@ -45,8 +45,9 @@ def fit_predict(
 
 def initial_layers(random: np.random.Generator) -> Layers:
     """Glorot-uniform weights and zero biases, but for a forget gate that starts open."""
+    shapes = (1 + LSTM_UNITS, 4 * LSTM_UNITS), (LSTM_UNITS, DENSE_UNITS), (DENSE_UNITS, 1)
     layers = []
-    for rows, columns in (1 + LSTM_UNITS, 4 * LSTM_UNITS), (LSTM_UNITS, DENSE_UNITS), (DENSE_UNITS, 1):
+    for rows, columns in shapes:
         weights = random.uniform(-1, 1, (rows, columns)) * np.sqrt(6 / (rows + columns))
         layers.append(np.vstack([weights, np.zeros(columns)]))
     layers[0][-1, LSTM_UNITS : 2 * LSTM_UNITS] = 1.0

@@ -92,7 +92,7 @@ def rank_by_coverage(series: DataFrame, output: str) -> DataFrame:
 def sparsest_series(
     series: DataFrame, keys: Sequence[str] = SERIES, within: Sequence[str] = (), k: int = 1
 ) -> DataFrame:
-    """The ``k`` rows of `days_per_series` with the fewest days, overall or ``within`` each group."""
+    """The ``k`` rows of `days_per_series` with the fewest days, overall or ``within`` groups."""
     order = ["n_days", *[key for key in keys if key not in within]]
     return first_rows(series, within, order, k).drop("row_no")
 

@@ -52,7 +52,7 @@ def make_series_features(daily: DataFrame, keys: Sequence[str] = SERIES) -> Data
 
 
 def make_features(days: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the `ITEM_FEATURES` to item day rows, and the ``family`` that indicators are read from."""
+    """Add the `ITEM_FEATURES` to item day rows, and the ``family`` that gives the indicators."""
     features = join_items(make_series_features(days), items, ["perishable", "family"])
     return fill_missing(features, ["perishable"])
 

@@ -26,7 +26,9 @@ def add_errors(scored: DataFrame, eps: float = EPSILON) -> DataFrame:
     )
 
 
-def stack_scores(scored: Mapping[str, DataFrame], label: str, keep: Sequence[str] = ()) -> DataFrame:
+def stack_scores(
+    scored: Mapping[str, DataFrame], label: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """The scored rows of several methods in one table, with the method's name in ``label``."""
     return union_batches(
         rows.select(*keep, F.lit(name).alias(label), "y_true", "y_pred")

@@ -49,7 +49,9 @@ def exact_quantiles(
     """
     copies = F.lit(1) if copies is None else copies
     if stored.count() <= MOST_ROWS_IN_MEMORY:
-        exact = [F.percentile(*quantile, copies).alias(name) for name, quantile in quantiles.items()]
+        exact = [
+            F.percentile(*quantile, copies).alias(name) for name, quantile in quantiles.items()
+        ]
         return stored.groupBy(*by).agg(*others, *exact)
     selected = _select_from_slices(stored, by, quantiles, copies)
     return side_by_side([stored.groupBy(*by).agg(*others), selected], by) if others else selected

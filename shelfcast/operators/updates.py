@@ -26,7 +26,8 @@ def newer_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """
     known = stored.select(*SERIES_DAY, F.struct("*").alias("stored"))
     paired = latest_updates(updates).join(known, list(SERIES_DAY), "left")
-    is_newer = F.struct("changed_at", "update_id") > F.struct("stored.changed_at", "stored.update_id")
+    stored_version = F.struct("stored.changed_at", "stored.update_id")
+    is_newer = F.struct("changed_at", "update_id") > stored_version
     return paired.where(F.isnull("stored.changed_at") | is_newer)
 
 

@@ -41,7 +41,9 @@ def find_violations(sales: DataFrame, stores: DataFrame, items: DataFrame) -> Da
     }
     suspect = F.greatest(*row_rules) | F.isnotnull("first_id")
     # Grouping by id alone keeps the joins' partitioning free, so Spark may split a hot day or item.
-    shared = [F.any_value(name).alias(name) for name in [*sales.columns, *row_rules] if name != "id"]
+    shared = [
+        F.any_value(name).alias(name) for name in [*sales.columns, *row_rules] if name != "id"
+    ]
     counted = (
         marked.withColumns(row_rules)
         .where(suspect)

@@ -83,7 +83,9 @@ def series_lag_baseline(
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest each series' weekday mean from every month's start, per store and month."""
     scored = baselines.monthly_weekday_baseline(day_rows(read_sales(spark, data_dir)))
-    return scored.groupBy(*STORE, "cutoff").agg(*_counts(), mae().alias("mae"), rmse().alias("rmse"))
+    return scored.groupBy(*STORE, "cutoff").agg(
+        *_counts(), mae().alias("mae"), rmse().alias("rmse")
+    )
 
 
 def compare_aggregation_levels(

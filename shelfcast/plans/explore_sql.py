@@ -22,9 +22,9 @@ DENSE_FAMILY_TOTALS = f"""
     WITH totals AS (
         SELECT family, date, sum({DEMAND}) AS units
         FROM daily_sales JOIN item_catalog USING (item_nbr) WHERE family IS NOT NULL GROUP BY ALL),
+    dates AS (SELECT {_EVERY_DAY} AS date FROM daily_sales),
     calendar AS (
-        SELECT family, unnest((SELECT list(date) FROM (SELECT {_EVERY_DAY} AS date FROM daily_sales)))
-               AS date
+        SELECT family, unnest((SELECT list(date) FROM dates)) AS date
         FROM (SELECT DISTINCT family FROM totals))
     SELECT family, date, coalesce(totals.units, 0) AS units, totals.units IS NOT NULL AS observed
     FROM calendar LEFT JOIN totals USING (family, date)

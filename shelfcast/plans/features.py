@@ -64,8 +64,9 @@ def feature_manifest(
     """Store the ordered feature list, with an indicator per family sold, and read it back."""
     folder = output_folder(spark, output_dir, "feature_manifest")
     families = sold_families(read_sales(spark, data_dir), read_items(spark, data_dir))
+    manifest = [*features.ITEM_FEATURES, *features.family_features(families)]
     with new_version(spark, f"{folder}/manifest") as version:
-        save_manifest(spark, [*features.ITEM_FEATURES, *features.family_features(families)], version)
+        save_manifest(spark, manifest, version)
     return manifest_table(spark, version)
 
 

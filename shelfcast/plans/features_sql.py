@@ -142,6 +142,7 @@ STORE_TRAFFIC_FEATURES = f"""
     traffic AS (SELECT DISTINCT * FROM store_traffic)
     SELECT *, units / nullif(receipts, 0) AS units_per_receipt
     FROM weeks LEFT JOIN traffic USING (store_nbr, week_start)
-    LEFT JOIN (SELECT store_nbr, week_start + 7 AS week_start, receipts AS prev_receipts FROM traffic)
-    USING (store_nbr, week_start)
+    LEFT JOIN (
+        SELECT store_nbr, week_start + 7 AS week_start, receipts AS prev_receipts FROM traffic
+    ) USING (store_nbr, week_start)
 """

@@ -77,7 +77,9 @@ def import_planner_sheets(
     lines = check_sheet_lines(sheets)
     faulty = F.col("reason").isNotNull()
     good = clean_promotion(lines.where(~faulty).drop("line", "reason"))
-    bad_lines = lines.where(faulty).select("sheet_id", "line_no", F.col("line").alias("text"), "reason")
+    bad_lines = lines.where(faulty).select(
+        "sheet_id", "line_no", F.col("line").alias("text"), "reason"
+    )
     bad_sheets = sheets.where(faulty).select("sheet_id", F.col("csv_text").alias("text"), "reason")
     quarantine = bad_lines.unionByName(bad_sheets, allowMissingColumns=True)
     return publish_all({"sales": good, "quarantine": quarantine}, folder)["sales"]

@@ -134,7 +134,10 @@ def forecast_report(
     scored = model.score(rows, keys)
     shown = scored if window.show_actuals else scored.drop("y_true")
     exported = export_forecast_csv(shown, keys, f"{folder}/forecast_csv")
-    reports = {"summary": forecast_summary(exported, keys), "missing_days": calendar_gaps(table, keys)}
+    reports = {
+        "summary": forecast_summary(exported, keys),
+        "missing_days": calendar_gaps(table, keys),
+    }
     publish_all(reports, folder)
     return exported
 

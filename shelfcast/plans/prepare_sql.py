@@ -18,7 +18,8 @@ CLEAN_SALES = f"""
 
 ENRICH_SALES = """
     SELECT daily_sales.*, city, type, cluster, family, class, perishable
-    FROM daily_sales LEFT JOIN store_master USING (store_nbr) LEFT JOIN item_catalog USING (item_nbr)
+    FROM daily_sales
+    LEFT JOIN store_master USING (store_nbr) LEFT JOIN item_catalog USING (item_nbr)
 """
 
 PREPARE_REGION_SNAPSHOT = f"""
@@ -50,7 +51,8 @@ FAMILY_RANKING = """
         SELECT family, count(DISTINCT item_nbr) AS n_items, count(id) AS n_sales_rows
         FROM item_catalog LEFT JOIN daily_sales USING (item_nbr)
         WHERE family IS NOT NULL GROUP BY family)
-    SELECT family, n_items, row_number() OVER (ORDER BY n_items DESC, family)::INTEGER AS family_rank,
+    SELECT family, n_items,
+           row_number() OVER (ORDER BY n_items DESC, family)::INTEGER AS family_rank,
            family_rank <= 3 AS is_top, n_sales_rows
     FROM sizes
 """

@@ -102,7 +102,8 @@ def snapshot_quality_report(
     }
     dates = publish_all(reports, folder)["daily_totals"]
     days = profiling.describe_numeric(series, "n_days").select(
-        F.col("count").alias("n_series"), *[F.col(name).alias(f"days_{name}") for name in STATISTICS]
+        F.col("count").alias("n_series"),
+        *[F.col(name).alias(f"days_{name}") for name in STATISTICS],
     )
     return side_by_side(
         [
@@ -169,7 +170,9 @@ def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def estimate(values: Column) -> Column:
         return F.approx_count_distinct(values, DISTINCT_COUNT_ERROR)
 
-    months = read_sales(spark, data_dir).groupBy("store_nbr", month_start("date").alias("month_start"))
+    months = read_sales(spark, data_dir).groupBy(
+        "store_nbr", month_start("date").alias("month_start")
+    )
     return months.agg(
         F.count("*").alias("n_rows"),
         estimate(F.col("item_nbr")).alias("approx_items"),

@@ -21,7 +21,8 @@ RAW_SALES_OVERVIEW = f"""
     UNION ALL
     SELECT 'oil', unnest(['count', 'mean', 'std', 'min', 'p25', 'p50', 'p75', 'max']),
            unnest([count(price), avg(price), stddev_samp(price), min(price),
-                   quantile_cont(price, 0.25), median(price), quantile_cont(price, 0.75), max(price)])
+                   quantile_cont(price, 0.25), median(price), quantile_cont(price, 0.75),
+                   max(price)])
     FROM oil_prices
 """
 

@@ -65,11 +65,14 @@ def run_all_stages(
     def stage(name: str, actuals: str, build: Callable[[], DataFrame]) -> DataFrame:
         stored = publish_once(spark, f"{folder}/{name}", build)
         units = F.coalesce(F.sum(actuals), F.lit(0.0)).alias("units")
-        summaries.append(stored.agg(F.lit(name).alias("stage"), F.count("*").alias("n_rows"), units))
+        summaries.append(
+            stored.agg(F.lit(name).alias("stage"), F.count("*").alias("n_rows"), units)
+        )
         return stored
 
     def score_test_rows() -> DataFrame:
-        return store.load_model(run_id).score(forecast_window(test, SERIES, cutoff, horizon), SERIES)
+        windows = forecast_window(test, SERIES, cutoff, horizon)
+        return store.load_model(run_id).score(windows, SERIES)
 
     region = stage("region", "unit_sales", lambda: clean(filter_region(sales, stores, state)))
     snapshot = stage("snapshot", "unit_sales", lambda: in_families(region, items, families))

@@ -14,6 +14,7 @@ RUN_ALL_STAGES = f"""
     test_rows AS (SELECT * FROM features_rows WHERE date >= '2014-03-01'),
     forecast_rows AS (SELECT * FROM test_rows {SERIES_WINDOW} QUALIFY row_number() OVER w <= 7)
 """ + " UNION ALL ".join(
-    f"SELECT '{name}' AS stage, count(*) AS n_rows, coalesce(sum(units), 0) AS units FROM {name}_rows"
+    f"SELECT '{name}' AS stage, count(*) AS n_rows, coalesce(sum(units), 0) AS units "
+    f"FROM {name}_rows"
     for name in ("region", "snapshot", "quarter", "features", "train", "test", "forecast")
 )

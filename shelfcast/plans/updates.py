@@ -45,7 +45,8 @@ def merge_sales_updates(
     feed = read_table(spark, data_dir, "sales_updates")
     for batch in split_by_arrival(feed, "update_id", n_batches):
         table.upsert(updated_day_rows(batch, table.lookup(batch, SERIES_DAY)))
-    return table.read().where(~F.col("voided")).select(*SERIES_DAY, "units", "onpromotion", "origin")
+    merged = table.read().where(~F.col("voided"))
+    return merged.select(*SERIES_DAY, "units", "onpromotion", "origin")
 
 
 def refresh_changed_features(

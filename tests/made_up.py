@@ -14,7 +14,13 @@ Tables = dict[str, list[tuple]]
 
 LONG, INT, REAL, TEXT, FLAG = pa.int64(), pa.int32(), pa.float64(), pa.string(), pa.bool_()
 DAY, MOMENT = pa.date32(), pa.timestamp("us", tz="UTC")
-BOOKING = {"date": DAY, "store_nbr": LONG, "item_nbr": LONG, "unit_sales": REAL, "onpromotion": FLAG}
+BOOKING = {
+    "date": DAY,
+    "store_nbr": LONG,
+    "item_nbr": LONG,
+    "unit_sales": REAL,
+    "onpromotion": FLAG,
+}
 
 COLUMNS = {
     "daily_sales": {"id": LONG, **BOOKING},
@@ -23,7 +29,13 @@ COLUMNS = {
     "planner_sheets": {"sheet_id": LONG, "csv_text": TEXT},
     "item_catalog": {"item_nbr": LONG, "family": TEXT, "class": INT, "perishable": INT},
     "store_master": {"store_nbr": LONG, "city": TEXT, "state": TEXT, "type": TEXT, "cluster": INT},
-    "forecast_log": {"run_id": TEXT, "store_nbr": LONG, "item_nbr": LONG, "date": DAY, "y_pred": REAL},
+    "forecast_log": {
+        "run_id": TEXT,
+        "store_nbr": LONG,
+        "item_nbr": LONG,
+        "date": DAY,
+        "y_pred": REAL,
+    },
     "oil_prices": {"date": DAY, "price": REAL},
     "holiday_calendar": {"date": DAY, "reach": TEXT, "place": TEXT, "title": TEXT, "moved": FLAG},
     "store_traffic": {"store_nbr": LONG, "week_start": DAY, "receipts": LONG},
@@ -179,7 +191,9 @@ def planted_tables() -> Tables:
             for index, (item, *_) in enumerate(ITEMS[:6]):
                 promoted = chance.random() < 0.25
                 units = 10 + index + 4 * (day.weekday() >= 5) + 12 * promoted
-                sales.append((len(sales), day, store, item, units + chance.uniform(-1, 1), promoted))
+                sales.append(
+                    (len(sales), day, store, item, units + chance.uniform(-1, 1), promoted)
+                )
     return {"daily_sales": sales, "item_catalog": ITEMS, "store_master": STORES}
 
 
@@ -223,7 +237,9 @@ def _odd_sales(chance: random.Random) -> list[tuple]:
 
 def _odd_updates(chance: random.Random, sales: list[tuple]) -> list[tuple]:
     booked = sorted({row[1:4] for row in sales})
-    concerned = chance.sample(booked, 40) + [(day, 8, 10) for day in days("2015-01-01", "2015-01-09")]
+    concerned = chance.sample(booked, 40) + [
+        (day, 8, 10) for day in days("2015-01-01", "2015-01-09")
+    ]
     concerned += [(day, 1, 10) for day in days("2015-05-01", "2015-05-05")]
     updates = [
         (
@@ -245,7 +261,9 @@ def _odd_runs() -> list[tuple]:
     def run(run_id, experiment, status, hour, metrics, features=None) -> tuple:
         started = datetime(2017, 1, 1, hour, tzinfo=timezone.utc)
         params = [{"name": "depth", "setting": None}, None]
-        entries = metrics and [{"name": name, "amount": amount} for name, amount in metrics] + [None]
+        entries = metrics and [{"name": name, "amount": amount} for name, amount in metrics] + [
+            None
+        ]
         return run_id, experiment, None, status, started, params, entries, features, None
 
     manifest = ["lag_7", None, "family_Tea", "family_TEA ", "units", "year", "LAG_1", "family_"]

@@ -25,7 +25,8 @@ def test_a_column_subset_is_read_from_several_files(spark, tmp_path):
 
 def test_jobs_run_on_csv_tables_with_any_known_header(spark, tmp_path):
     (tmp_path / "daily_sales.csv").write_text(
-        "note, Stückzahlen ,Artikelnr.,Filialnr.,Datum,id\nx,2,10,1,2014-01-02,1\n,-1,10,1,2014-01-03,2\n",
+        "note, Stückzahlen ,Artikelnr.,Filialnr.,Datum,id\n"
+        "x,2,10,1,2014-01-02,1\n,-1,10,1,2014-01-03,2\n",
         encoding="utf-8",
     )
     (tmp_path / "item_catalog.csv").write_text('item_nbr,family,class\n10,"MILK, CHEESE",7\n')
@@ -36,7 +37,8 @@ def test_jobs_run_on_csv_tables_with_any_known_header(spark, tmp_path):
 
 def test_inference_picks_the_narrowest_type_that_fits_every_value(spark, tmp_path):
     (tmp_path / "t.csv").write_text(
-        "whole,mixed,day,padded,code,no.value\n9007199254740993,1,2014-01-02, 7,1D,\n,2.5E3,,8,2F,\n"
+        "whole,mixed,day,padded,code,no.value\n"
+        "9007199254740993,1,2014-01-02, 7,1D,\n,2.5E3,,8,2F,\n"
     )
     typed = read_table_csv(spark, str(tmp_path))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "date"] + ["string"] * 3

@@ -42,7 +42,9 @@ def test_family_quartiles(spark, data_dir):
     assert len(estimated) == groups.ngroups
     for row in estimated:
         values = groups.get_group((row.family, row.onpromotion))
-        assert (row.n_values, row.units_min, row.units_max) == (len(values), min(values), max(values))
+        assert (row.n_values, row.units_min, row.units_max) == (
+            len(values), min(values), max(values)
+        )
         for percent in (25, 50, 75):
             assert_near_quantile(values, row[f"units_p{percent}"], percent / 100)
 

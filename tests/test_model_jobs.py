@@ -55,21 +55,27 @@ def first_week(keys):
 
 
 def test_metadata_model_and_its_diagnostics(spark, sample_dir, tmp_path):
-    result = training.train_metadata_model(spark, sample_dir, output_dir=str(tmp_path), trees=FEW_TREES)
+    result = training.train_metadata_model(
+        spark, sample_dir, output_dir=str(tmp_path), trees=FEW_TREES
+    )
     assert_beats_training_mean(result, sample_dir, f"{ITEM_DAYS} AND {IN_QUARTER}", "2014-03-01")
     sizes = {"split": 2, "daily_error": 31, "importances": 12, "autocorrelation": 31}
     assert {name: read_published(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
 
 def test_standard_model_is_recorded(spark, sample_dir, tmp_path):
-    result = training.train_and_log_model(spark, sample_dir, output_dir=str(tmp_path), trees=FEW_TREES)
+    result = training.train_and_log_model(
+        spark, sample_dir, output_dir=str(tmp_path), trees=FEW_TREES
+    )
     assert_beats_training_mean(result, sample_dir, MAIN_FAMILY_DAYS, "2014-03-01")
     store = RunStore(spark, f"{tmp_path}/runs")
     (run,) = store.runs().collect()
     assert run.feature_cols[10:] == ["family_DRINKS", "family_DRY GOODS", "family_HOUSEHOLD"]
     assert tuple(dict(run.metrics)) == METRIC_NAMES
     assert dict(run.metrics)["MAE"] == pytest.approx(mean_errors(result).first().mae)
-    assert rows(read_published(spark, store.artifact_path(run.run_id, "excerpt"))) == rows(result)[:200]
+    assert rows(read_published(spark, store.artifact_path(run.run_id, "excerpt"))) == rows(result)[
+        :200
+    ]
 
 
 def test_tuning_ranks_candidates_and_records_the_best(spark, planted_dir, tmp_path):
@@ -89,7 +95,9 @@ def test_the_whole_history_is_scored_by_run_id(spark, sample_dir, tmp_path):
     later, since_2014 = scores.where("date >= '2014-03-01'"), f"{ITEM_DAYS} AND year(date) >= 2014"
     assert_beats_training_mean(later, sample_dir, since_2014, "2014-03-01")
     run_id = RunStore(spark, f"{out}/runs").runs().first().run_id
-    assert_same_rows(training.score_full_history(spark, sample_dir, output_dir=out, run_id=run_id), scores)
+    assert_same_rows(
+        training.score_full_history(spark, sample_dir, output_dir=out, run_id=run_id), scores
+    )
     with pytest.raises(RunNotFoundError, match="unheard-of"):
         training.score_full_history(spark, sample_dir, output_dir=out, run_id="unheard-of")
 
@@ -152,7 +160,9 @@ def test_planner_windows(spark, sample_dir, tmp_path, job, days, keys, min_days)
 def test_a_planner_can_ask_a_stored_model_for_another_window(spark, planted_dir, tmp_path):
     def ask(**request):
         window = WindowRequest(**request)
-        return planning.forecast_store_totals(spark, planted_dir, output_dir=str(tmp_path), window=window)
+        return planning.forecast_store_totals(
+            spark, planted_dir, output_dir=str(tmp_path), window=window
+        )
 
     week = ask(trees=ONE_STUMP)
     store = RunStore(spark, f"{tmp_path}/runs")

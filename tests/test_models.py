@@ -76,10 +76,14 @@ def test_without_training_rows_the_model_predicts_zero(train, march):
 def test_a_reloaded_model_predicts_identically_from_rearranged_columns(store, model, march):
     run_id = store.log_run(Run("e", "trees"), {"depth": 4}, {"MAE": 0.5, "RMSE": None}, model)
     rearranged = march.select(*reversed(march.columns))
-    assert rows(store.load_model(run_id).score(rearranged, SERIES)) == rows(model.score(march, SERIES))
+    assert rows(store.load_model(run_id).score(rearranged, SERIES)) == rows(
+        model.score(march, SERIES)
+    )
     (record,) = store.runs().collect()
     assert (record.status, record.feature_cols) == ("FINISHED", list(SALES_FEATURES))
-    assert (dict(record.params), dict(record.metrics)) == ({"depth": "4"}, {"MAE": 0.5, "RMSE": None})
+    assert (dict(record.params), dict(record.metrics)) == (
+        {"depth": "4"}, {"MAE": 0.5, "RMSE": None}
+    )
 
 
 def test_a_stopped_run_is_neither_listed_nor_loadable(store, model, stopped_at):

@@ -86,7 +86,9 @@ def test_alignment_adds_drops_and_orders_but_never_shows_the_label(spark):
 
 def test_periods_may_be_closed_or_half_open(sales):
     assert rows(filters.filter_dates(sales, JAN_2, JAN_3), "date") == [(JAN_2,), (JAN_3,)]
-    assert rows(filters.filter_dates(sales, JAN_2, JAN_3, inclusive_end=False), "date") == [(JAN_2,)]
+    assert rows(filters.filter_dates(sales, JAN_2, JAN_3, inclusive_end=False), "date") == [
+        (JAN_2,)
+    ]
 
 
 def test_the_cutoff_belongs_to_the_test_side(sales):
@@ -102,7 +104,9 @@ def test_all_equalities_must_hold(sales):
 @pytest.mark.parametrize("n_batches", [1, 2, 5])
 def test_arrival_batches_hold_every_row_once(spark, n_batches):
     feed = table(spark, "id long", (-(2**63),), (0,), (0,), (1,), (2**63 - 1,))
-    assert rows(filters.union_batches(filters.split_by_arrival(feed, "id", n_batches))) == rows(feed)
+    assert rows(filters.union_batches(filters.split_by_arrival(feed, "id", n_batches))) == rows(
+        feed
+    )
 
 
 def test_joining_items_again_adds_only_what_is_missing(sales, items):

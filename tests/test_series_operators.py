@@ -70,7 +70,9 @@ def test_a_given_calendar_pads_both_ends(spark):
     period = CUTOFF, CUTOFF + timedelta(5)
     dense = series.densify_calendar(days, SERIES, {"units": 0.0}, *period)
     assert in_series_order(dense, "units") == [0, 5, 0, 7, 0, 0]
-    assert rows(series.series_vectors(days, SERIES, *period)) == [(1, 1, *period, [0, 5, 0, 7, 0, 0])]
+    assert rows(series.series_vectors(days, SERIES, *period)) == [
+        (1, 1, *period, [0, 5, 0, 7, 0, 0])
+    ]
 
 
 def test_a_quarter_gives_45_training_and_31_test_sequences(sales):
@@ -82,7 +84,9 @@ def test_a_quarter_gives_45_training_and_31_test_sequences(sales):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)
-@given(start=st.dates(date(1969, 6, 1), date(1970, 6, 1)), seen=st.lists(st.booleans(), min_size=140))
+@given(
+    start=st.dates(date(1969, 6, 1), date(1970, 6, 1)), seen=st.lists(st.booleans(), min_size=140)
+)
 def test_missing_runs_are_exactly_the_unobserved_days(spark, start, seen):
     observed = {start + timedelta(n) for n, is_seen in enumerate([True, *seen, True]) if is_seen}
     dates = table(spark, "store_nbr long, date date", *[(1, day) for day in observed] * 2)
@@ -102,7 +106,12 @@ def test_store_baselines(sales):
     cleaned = clip_returns(sales)
     by_weekday = baselines.weekday_baseline(cleaned, ["store_nbr"], CUTOFF, "unit_sales")
     assert in_series_order(by_weekday, "y_pred") == [2, 0, 2, 0]
-    assert in_series_order(baselines.booking_lag_baseline(cleaned, CUTOFF), "y_pred") == [0, 8, 4, 0]
+    assert in_series_order(baselines.booking_lag_baseline(cleaned, CUTOFF), "y_pred") == [
+        0,
+        8,
+        4,
+        0,
+    ]
 
 
 def test_six_measures(spark):

@@ -25,15 +25,22 @@ def versions(folder):
 
 def test_a_sampled_snapshot_replaces_the_last_and_can_be_cut(spark, odd_dir, tmp_path):
     out = str(tmp_path)
-    prepare.prepare_region_snapshot(spark, odd_dir, output_dir=out, state="maravel", sample_size=None)
+    prepare.prepare_region_snapshot(
+        spark, odd_dir, output_dir=out, state="maravel", sample_size=None
+    )
     snapshot = prepare.prepare_region_snapshot(spark, odd_dir, output_dir=out, sample_size=300)
     sampled = prepare_sql.PREPARE_REGION_SNAPSHOT.replace("300000", "300")
     assert_same_rows(read_published(spark, f"{out}/snapshot"), run_sql(odd_dir, sampled))
-    assert rows(read_published(spark, f"{out}/stores"), "store_nbr", "cluster") == [(1, 1), (2, None)]
+    assert rows(read_published(spark, f"{out}/stores"), "store_nbr", "cluster") == [
+        (1, 1),
+        (2, None),
+    ]
     families = dict(rows(read_published(spark, f"{out}/families")))
     assert len(families) == 3 and sum(families.values()) == snapshot.count()
     quarter = prepare.cut_quarter_snapshot(spark, odd_dir, snapshot_dir=f"{out}/snapshot")
-    assert_same_rows(quarter, snapshot.where("date BETWEEN '2014-01-01' AND '2014-03-31'").drop("id"))
+    assert_same_rows(
+        quarter, snapshot.where("date BETWEEN '2014-01-01' AND '2014-03-31'").drop("id")
+    )
 
 
 def test_the_quality_report_stores_summaries_that_add_up(spark, odd_dir, tmp_path):
