@@ -59,7 +59,7 @@ class TreeSettings:
 # Every level of every tree is a pass over the training rows. Jobs that refit routinely, or on
 # the whole history, use this small model, whose error is close to the standard model's.
 COMPACT_TREES = TreeSettings(
-    n_trees=15, max_depth=5, learning_rate=0.25, row_share=1.0, column_share=1.0, min_leaf_rows=10
+    n_trees=8, max_depth=5, learning_rate=0.25, row_share=1.0, column_share=1.0, min_leaf_rows=10
 )
 
 

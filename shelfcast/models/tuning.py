@@ -10,9 +10,11 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import SEED, SERIES_DAY
+from shelfcast.defaults import SEED
+from shelfcast.functions.dates import date_literal
 from shelfcast.models.regression import TreeSettings, training_rows
 from shelfcast.operators.features import row_folds
+from shelfcast.operators.filters import date_range
 from shelfcast.session import map_concurrently
 from shelfcast.sources.storage import materialize
 
@@ -26,9 +28,9 @@ SEARCH_SPACE = {
     "min_leaf_rows": (1, 5, 10),
 }
 
-# A fit watches one in this many of its training rows instead of learning from them, and stops
-# once a further tree improves their squared error by less than the given share.
-WATCHED_ONE_IN = 5
+# A fit watches this last share of the training period instead of learning from it, and stops once
+# a further tree improves the squared error there by less than the given share.
+WATCHED_SHARE = 0.2
 LEAST_IMPROVEMENT = 0.001
 
 
@@ -72,7 +74,8 @@ def random_search(
     folded = materialize(row_folds(train, n_folds))
     if folded.count() < n_folds:
         return [Trial(settings, None, 1) for settings in candidates]
-    watched = (F.pmod(F.xxhash64(*SERIES_DAY), WATCHED_ONE_IN) == 0).alias("watched")
+    first, last = date_range(folded)
+    watched = (F.col("date") > date_literal(last - (last - first) * WATCHED_SHARE)).alias("watched")
     rows = training_rows(folded, features, F.col("units"), keep=["fold", watched]).checkpoint()
     fits = itertools.product(candidates, range(n_folds))
     scores = map_concurrently(

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES
 from shelfcast.functions.dates import month_start
-from shelfcast.operators.filters import filter_dates, split_by_time, split_side
+from shelfcast.operators.filters import (
+    distinct_dates,
+    filter_dates,
+    on_dates,
+    split_by_time,
+    split_side,
+)
 from shelfcast.operators.history import HISTORY_ROWS, add_lags
 from shelfcast.operators.ordering import first_rows, lag_in_order
 from shelfcast.sources.storage import materialize
@@ -82,8 +88,7 @@ def booking_lag_baseline(sales: DataFrame, cutoff: date, lag: int = HISTORY_ROWS
     store, order = ["store_nbr"], ["date", "item_nbr", "id"]
     train, test = split_by_time(sales.select(*store, *order, "unit_sales"), cutoff)
     last_dates = first_rows(train.select(*store, "date").distinct(), store, [F.desc("date")], lag)
-    # At most ``lag`` dates per store, and no more than the calendar has.
-    recent = train.join(F.broadcast(last_dates.select("date").distinct()), "date", "semi")
+    recent = on_dates(train, distinct_dates(last_dates))
     lead_in = first_rows(recent, store, [F.desc(name) for name in order], lag).drop("row_no")
     copies, copy_no = F.col("copies"), F.col("copy_no")
     rows = (

@@ -22,6 +22,12 @@ def filter_dates(
     return df
 
 
+def on_dates(df: DataFrame, dates: Iterable[date], column: str = "date") -> DataFrame:
+    """Keep the rows of the given dates."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(dates)))
+    return df.where(f"{column} IN ({listed})" if listed else "false")
+
+
 def filter_equals(df: DataFrame, **values: object) -> DataFrame:
     """Keep the rows in which every named column has the given value."""
     for column, value in values.items():
@@ -52,11 +58,19 @@ def split_side(cutoff: date, column: str = "date") -> Column:
 
 
 def date_range(df: DataFrame) -> tuple[date | None, date | None]:
-    """Fetch the first and last date, to be used as a filter that other scans can push down."""
+    """Fetch the first and last date."""
     first, last = df.agg(F.min("date"), F.max("date")).first()
     return first, last
 
 
+def distinct_dates(df: DataFrame) -> list[date]:
+    """Fetch the dates that occur, which the calendar bounds.
+
+    Unlike a join, `on_dates` with these lets the scan of another table skip whole files.
+    """
+    return sorted(row.date for row in df.select("date").distinct().collect())
+
+
 def split_by_arrival(df: DataFrame, serial: str, n_batches: int) -> list[DataFrame]:
     """Split into consecutive batches of equal ranges of the serial number ``serial``."""
     if n_batches < 1:

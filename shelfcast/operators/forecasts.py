@@ -24,11 +24,9 @@ def add_actuals(
 ) -> DataFrame:
     """Add the units sold in each forecast's store and item on its date, or ``days_earlier``.
 
-    Only the sales of dates that were forecast are summed and shuffled. Those dates are bounded by
-    the calendar, so they are broadcast.
+    All of ``sales`` is summed and shuffled, so cut it to the dates concerned first.
     """
-    dates = forecasts.select(F.date_sub("date", days_earlier).alias("date")).distinct()
-    sold = daily_totals(sales.join(F.broadcast(dates), "date", "semi"), SERIES).select(
+    sold = daily_totals(sales, SERIES).select(
         *SERIES, F.date_add("date", days_earlier).alias("date"), F.col("units").alias(output)
     )
     matched = forecasts.join(sold, list(SERIES_DAY), "left")

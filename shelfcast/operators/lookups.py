@@ -42,7 +42,10 @@ def in_families(df: DataFrame, items: DataFrame, families: Sequence[str]) -> Dat
 
 
 def rank_families(items: DataFrame) -> DataFrame:
-    """Each family's ``n_items`` and its ``family_rank``, largest first, ties by name."""
+    """Each family's ``n_items`` and its ``family_rank``, largest first, ties by name.
+
+    Only the counts are ranked in one task: a row per family, however large the catalogue is.
+    """
     named = items.where(F.col("family").isNotNull())
     sizes = named.groupBy("family").agg(F.count("*").alias("n_items"))
     largest_first = Window.orderBy(F.desc("n_items"), "family")

@@ -19,10 +19,10 @@ Z_95 = 1.959964
 NEGLIGIBLE_ACF = 1e-9
 
 
-def units_by_weekday(sales: DataFrame, units: Column | None = None) -> DataFrame:
-    """Total ``units`` and ``n_rows`` per weekday. By default returns and nulls count as 0."""
+def units_by_weekday(sales: DataFrame) -> DataFrame:
+    """Total ``units`` and ``n_rows`` per weekday. Returns and unknown units count as 0."""
     totals = sales.groupBy(F.weekday("date").alias("weekday")).agg(
-        F.sum(demand() if units is None else units).alias("units"), F.count("*").alias("n_rows")
+        F.sum(demand()).alias("units"), F.count("*").alias("n_rows")
     )
     name = weekday_label(F.col("weekday")).alias("weekday_name")
     return totals.select("weekday", name, "units", "n_rows")

@@ -50,15 +50,19 @@ def stack_columns(df: DataFrame, label: str, amount: str) -> DataFrame:
     return df.unpivot([], [named(name) for name in df.columns], label, amount)
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """The missing values of each column, as ``column_name`` and ``n_null``. NaN is missing."""
+def count_nulls(df: DataFrame) -> list[Column]:
+    """Aggregates that count each column's missing values under its own name. NaN is missing."""
 
     def missing(name: str, type_name: str) -> Column:
         is_null = named(name).isNull()
         return is_null | F.isnan(named(name)) if type_name in ("double", "float") else is_null
 
-    counts = df.agg(*[F.count_if(missing(name, kind)).alias(name) for name, kind in df.dtypes])
-    return stack_columns(counts, "column_name", "n_null")
+    return [F.count_if(missing(name, type_name)).alias(name) for name, type_name in df.dtypes]
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """The missing values of each column, as ``column_name`` and ``n_null``."""
+    return stack_columns(df.agg(*count_nulls(df)), "column_name", "n_null")
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -1,41 +1,58 @@
 """Repeatable samples of an exact size.
 
-Every row gets a draw from a seeded hash, and the sample is the rows with the lowest draws. So it
-does not depend on how the input is ordered or split, nor on tasks being retried. Rows that are
-equal in ``key`` must be copies of each other.
+Every row gets a draw between 0 and 1 from a seeded hash, and the sample is the rows with the lowest
+draws. So it does not depend on how the input is ordered or split, nor on tasks being retried. Rows
+that are equal in ``key`` must be copies of each other.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SAMPLE_SIZE, SEED
 from shelfcast.operators.columns import with_costly_column
-from shelfcast.operators.ordering import weight_before, weighted_slices
 from shelfcast.sources.storage import materialize
 
 # The copies of one row are generated in chunks of this size, which are spread over tasks.
 COPIES_PER_CHUNK = 100_000
 
+# The most distinct rows that `sample_rows` puts in order around one drawn place.
+MOST_KEYS_PER_BLOCK = 1_024
+
+# Low draws are counted in this many bands, of which only the one that fills the sample is sorted.
+N_BANDS = 1_000
+
 
 def sample_rows(
     df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED, key: str = "id"
 ) -> DataFrame:
-    """Draw ``n`` rows, or all if there are no more. Each copy of a row is drawn on its own."""
+    """Draw ``n`` rows, or all if there are no more. Each copy of a row is drawn on its own.
+
+    Copies can only be told apart by counting them. To spare a shuffle of every key, rows are
+    counted per block of neighbouring whole-number keys, and what is drawn is a place in a block.
+    Only the drawn blocks are then put in order to see which row stands there.
+    """
     n_rows = df.count()
     if n_rows <= n:
         return df
-    copies = _each_copy(df.groupBy(key).agg(F.count("*").alias("copies")))
-    draws = copies.select(key, F.xxhash64(F.lit(seed), key, "copy_no").alias("draw"))
-
-    def candidates(share: float) -> DataFrame:
-        bound = math.ceil(share * 2**64) - 2**63 - 1
-        return draws.where(F.col("draw") <= bound).withColumn("copies", F.lit(1))
-
-    drawn = _lowest_draws(candidates, key, n, n_rows).groupBy(key).agg(F.count("*").alias("copies"))
-    return _each_copy(df.join(materialize(drawn), key).distinct()).select(*df.columns)
+    keys_per_block = min(math.isqrt(n_rows // max(n, 1)), MOST_KEYS_PER_BLOCK)
+    blocked = df.withColumn("block", F.expr(f"`{key}` div {keys_per_block}"))
+    places = _each_copy(blocked.groupBy("block").agg(F.count("*").alias("copies")))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "block", "copy_no"), 12) / 2**52
+    draws = places.select("block", F.col("copy_no").alias("place"), draw.alias("draw"))
+    drawn = materialize(_lowest_draws(draws, ["block", "place"], n, n_rows))
+    copies, last_place = F.col("copies"), F.col("last_place")
+    return (
+        blocked.join(drawn, "block", "semi")
+        .groupBy(*blocked.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("last_place", F.sum(copies).over(Window.partitionBy("block").orderBy(key)))
+        .join(drawn, "block")
+        .where(F.col("place").between(last_place - copies + 1, last_place))
+        .select(*df.columns)
+    )
 
 
 def sample_by_key(
@@ -48,36 +65,44 @@ def sample_by_key(
     n_rows = df.count()
     if n_rows <= n:
         return df
-    draw = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    draws = with_costly_column(df, "draw", draw)
-
-    def candidates(share: float) -> DataFrame:
-        bound = f"{math.ceil(share * 2**128) - 1:032x}"
-        lowest = draws.where(F.col("draw") <= bound)
-        return lowest.groupBy(*draws.columns).agg(F.count("*").alias("copies"))
-
-    return _each_copy(_lowest_draws(candidates, key, n, n_rows)).select(*df.columns)
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    draw = F.conv(F.substring("digest", 1, 13), 16, 10).cast("bigint") / 16**13
+    draws = with_costly_column(df, "digest", digest).withColumn("draw", draw)
+    return _lowest_draws(draws, ["digest", key], n, n_rows).drop("digest")
 
 
-def _lowest_draws(
-    candidates: Callable[[float], DataFrame], key: str, n: int, n_rows: int
-) -> DataFrame:
-    """Cut ``copies`` down to the first ``n`` by ``draw``, sorting little more than ``n`` rows.
+def _lowest_draws(draws: DataFrame, ties: Sequence[str], n: int, n_rows: int) -> DataFrame:
+    """The ``n`` of ``n_rows`` rows with the lowest ``draw``, less that column.
 
-    ``candidates(share)`` gives the rows whose draw lies in that lowest share of all possible
-    draws. The first share nearly always holds enough rows, and is widened until it does.
+    Little more than ``n`` candidates are set aside, by a bound that nearly always admits enough
+    rows and is raised until it does.
     """
-    if n < 0:
-        raise ValueError(f"The sample size cannot be negative: {n}")
-    order, copies = ["draw", key], F.col("copies")
-    share = (n + 10 * math.sqrt(n) + 10) / n_rows
+    if n <= 0:
+        return draws.limit(0).drop("draw")
+    bound = (n + 10 * math.sqrt(n) + 10) / n_rows
     while True:
-        sliced = weighted_slices(candidates(min(share, 1.0)), [], order, copies)
-        if share >= 1 or (sliced.agg(F.sum(copies)).first()[0] or 0) >= n:
+        candidates = materialize(draws.where(F.col("draw") < bound))
+        band = F.floor(F.col("draw") / bound * N_BANDS)
+        sizes = dict(candidates.groupBy(band).count().collect())
+        if bound >= 1 or sum(sizes.values()) >= n:
+            break
+        bound *= 2
+    missing = n
+    for last_band in sorted(sizes):
+        if sizes[last_band] >= missing:
             break
-        share *= 2
-    wanted = F.least(copies, n - weight_before([], order, copies))
-    return sliced.withColumn("copies", wanted).where(copies > 0)
+        missing -= sizes[last_band]
+    copies = F.col("copies")
+    before = F.sum(copies).over(Window.orderBy("draw", *ties)) - copies
+    remainder = (
+        candidates.where(band == last_band)
+        .groupBy(*draws.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("copies", F.least(copies, missing - before))
+        .where(copies > 0)
+    )
+    whole_bands = candidates.where(band < last_band)
+    return whole_bands.unionByName(_each_copy(remainder).select(*draws.columns)).drop("draw")
 
 
 def _each_copy(counted: DataFrame) -> DataFrame:

@@ -134,10 +134,11 @@ def densify_calendar(
         }
     )
     observed = F.col("offset") == 0
+    filled = [F.when(observed, F.col(name)).otherwise(fill[name]).alias(name) for name in fill]
     return reach.withColumn("offset", F.explode(F.sequence("back", "ahead"))).select(
         *keys,
         F.date_add("date", "offset").alias("date"),
-        *[F.when(observed, F.col(name)).otherwise(value).alias(name) for name, value in fill.items()],
+        *filled,
         observed.alias("observed"),
     )
 

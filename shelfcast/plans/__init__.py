@@ -4,5 +4,6 @@ Every job takes ``(spark, data_dir)`` plus keyword settings and returns its main
 stores tables puts them under ``output_dir``, or in a new folder under ``spark.checkpoint.dir``.
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, without regard for scale. They
-are the definitions that the tests hold the jobs to.
+are the definitions that the tests hold the jobs to. For a model, ``<JOB>_DAYS`` states the rows it
+learns from and the rows it must score; for an estimate, the SQL gives the exact values.
 """

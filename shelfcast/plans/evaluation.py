@@ -3,7 +3,8 @@
 A day without a sale counts as an actual of 0, and a forecast that was exported twice counts once.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from shelfcast.defaults import HORIZON, LOGGED_WINDOW_START, SERIES, SERIES_DAY
 from shelfcast.functions.errors import mae
 from shelfcast.models.run_store import best_runs
 from shelfcast.operators import forecasts, metrics
+from shelfcast.operators.filters import distinct_dates, filter_dates, on_dates
 from shelfcast.operators.lookups import with_known_family
 from shelfcast.sources.csv_files import export_forecast_csv
-from shelfcast.sources.storage import output_folder
+from shelfcast.sources.storage import materialize, output_folder
 from shelfcast.sources.tables import read_forecasts, read_items, read_sales, read_table
 
 RUN = ("run_id",)
@@ -51,8 +53,9 @@ def actual_vs_predicted(
     spark: SparkSession, data_dir: str, *, n: int = forecasts.EXCERPT_ROWS
 ) -> DataFrame:
     """Cut each run's first ``n`` forecasts in series order, with actuals, for its report."""
-    first = forecasts.excerpt(read_forecasts(spark, data_dir), RUN, n)
-    scored = forecasts.add_actuals(first, read_sales(spark, data_dir))
+    first = materialize(forecasts.excerpt(read_forecasts(spark, data_dir), RUN, n))
+    sales = _sales_for(first, data_dir).join(first, list(SERIES_DAY), "semi")
+    scored = forecasts.add_actuals(first, sales)
     return scored.select(*RUN, "row_no", *SERIES_DAY, "y_true", "y_pred")
 
 
@@ -70,9 +73,10 @@ def export_forecast_windows(
     Here a day without a sale has an empty actual, since it may not have been booked yet.
     """
     folder = output_folder(spark, output_dir, "export_forecast_windows")
-    windows = forecasts.forecast_window(read_forecasts(spark, data_dir), RUN_SERIES, start, horizon)
+    log = filter_dates(read_forecasts(spark, data_dir), start)
+    windows = forecasts.forecast_window(log, RUN_SERIES, start, horizon)
     if show_actuals:
-        windows = forecasts.add_actuals(windows, read_sales(spark, data_dir), default=None)
+        windows = forecasts.add_actuals(windows, _sales_for(log, data_dir), default=None)
     return export_forecast_csv(windows, RUN_SERIES, f"{folder}/forecast_csv")
 
 
@@ -86,8 +90,9 @@ def forecast_window_summary(
 
 def forecast_skill_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which families each run beats repeating last week's sales: ``mae_ratio`` below 1."""
-    sales = read_sales(spark, data_dir)
-    scored = forecasts.add_actuals(read_forecasts(spark, data_dir), sales)
+    log = read_forecasts(spark, data_dir)
+    sales = _sales_for(log, data_dir, days_earlier=(0, 7))
+    scored = forecasts.add_actuals(log, sales)
     scored = forecasts.add_actuals(scored, sales, "last_week", days_earlier=7)
     naive_mae = F.avg(F.abs(F.col("last_week") - F.col("y_true")))
     skill = (
@@ -107,4 +112,11 @@ def forecast_skill_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.add_actuals(read_forecasts(spark, data_dir), read_sales(spark, data_dir))
+    log = read_forecasts(spark, data_dir)
+    return forecasts.add_actuals(log, _sales_for(log, data_dir))
+
+
+def _sales_for(log: DataFrame, data_dir: str, days_earlier: Sequence[int] = (0,)) -> DataFrame:
+    """The sales of the dates that were forecast. The rest of the history is not read."""
+    dates = [day - timedelta(days) for day in distinct_dates(log) for days in days_earlier]
+    return on_dates(read_sales(log.sparkSession, data_dir), dates)

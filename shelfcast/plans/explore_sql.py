@@ -60,6 +60,11 @@ PROMO_BY_FAMILY = f"""
     WHERE family IS NOT NULL GROUP BY ALL
 """
 
+FAMILY_UNIT_SALES = f"""
+    SELECT family, onpromotion, unit_sales FROM ({CLEANED}) JOIN item_catalog USING (item_nbr)
+    WHERE family IS NOT NULL AND unit_sales IS NOT NULL
+"""
+
 PROMO_UPLIFT_BY_FAMILY = f"""
     WITH compared AS (
         SELECT *, avg(units) FILTER (NOT onpromotion) OVER series AS regular

@@ -1,7 +1,5 @@
 """Jobs that turn delivered CSV text into typed tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,7 @@ from shelfcast.sources.csv_files import check_sales_csv, read_table_csv, write_t
 from shelfcast.sources.published import current_version, new_version, publish, publish_all
 from shelfcast.sources.sheets import check_sheet_headers, check_sheet_lines
 from shelfcast.sources.storage import output_folder
-from shelfcast.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from shelfcast.sources.tables import read_table, records_table
 
 LOOKUP_TABLES = ("store_master", "item_catalog", "oil_prices")
 
@@ -26,7 +22,8 @@ def ingest_sales_csv(
     """Load delivered sales files, set bad lines aside, and store the rest cleaned.
 
     The files are those in ``csv_dir``, or else the lines of ``sales_csv_lines`` laid out as files.
-    Stores ``sales``, which is returned, and ``quarantine``, with each bad line and its reason.
+    Stores ``sales``, which is returned, ``quarantine``, with each bad line and its reason, and the
+    ``line_counts`` of good, quarantined and skipped lines, which add up to the input.
     """
     folder = output_folder(spark, output_dir, "ingest_sales_csv")
     if csv_dir:
@@ -41,7 +38,8 @@ def ingest_sales_csv(
     good = filter_equals(counted, status="good").drop("source_file", "line", "status", "reason")
     bad = filter_equals(lines, status="quarantined").select("source_file", "line", "reason")
     stored = publish_all({"sales": clean(good), "quarantine": bad}, folder)
-    log.info("Lines read: %s", tally.get)
+    counts = [{"status": status, "n_lines": n_lines} for status, n_lines in tally.get.items()]
+    publish(records_table(spark, counts, "status string, n_lines bigint"), f"{folder}/line_counts")
     return stored["sales"]
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast import defaults
 from shelfcast.defaults import SERIES
 from shelfcast.functions.dates import month_start
+from shelfcast.functions.sales import promoted
 from shelfcast.operators import coverage, profiling
-from shelfcast.operators.cleaning import clean_promotion
 from shelfcast.operators.dataset import prepare_dataset
 from shelfcast.operators.filters import side_by_side, union_batches
 from shelfcast.operators.lookups import top_families
@@ -32,34 +32,41 @@ def raw_sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     units per weekday, and statistics of the oil price.
     """
 
-    def section(name: str, label: Column, amount: Column) -> Column:
-        return F.struct(
+    def section(name: str, table: DataFrame, label: Column, amount: Column) -> DataFrame:
+        return table.select(
             F.lit(name).alias("section"),
             label.cast("string").alias("label"),
             amount.cast("double").alias("amount"),
         )
 
-    def rows(table: DataFrame, *sections: Column) -> DataFrame:
-        return table.select(F.inline(F.array(*sections)))
+    def totals(name: str, label: Column, amount: str) -> DataFrame:
+        summed = cells.groupBy(label.alias("label")).agg(F.sum(amount).alias("amount"))
+        return section(name, summed, F.col("label"), F.col("amount"))
 
+    def columns(name: str, one_row: DataFrame) -> DataFrame:
+        stacked = profiling.stack_columns(one_row, "label", "amount")
+        return section(name, stacked, F.col("label"), F.col("amount"))
+
+    # The sales are read once, into at most two rows per date.
     sales = read_sales(spark, data_dir)
-    promotion = profiling.value_counts(clean_promotion(sales), "onpromotion")
-    weekdays = units_by_weekday(sales, F.coalesce("unit_sales", F.lit(0.0)))
+    cells = materialize(
+        sales.groupBy(F.col("date").alias("day"), promoted().alias("promoted")).agg(
+            F.count("*").alias("n_rows"),
+            F.coalesce(F.sum("unit_sales"), F.lit(0.0)).alias("units"),
+            *profiling.count_nulls(sales),
+        )
+    )
     oil = profiling.describe_numeric(read_table(spark, data_dir, "oil_prices"), "price")
-    oil = profiling.stack_columns(oil.drop("n_null"), "statistic", "amount")
-    parts = [
-        rows(
-            profiling.table_profile(sales),
-            section("rows", F.lit("all"), F.col("n_rows")),
-            section("first_date", F.col("first_date"), F.lit(None)),
-            section("last_date", F.col("last_date"), F.lit(None)),
-        ),
-        rows(profiling.null_counts(sales), section("nulls", F.col("column_name"), F.col("n_null"))),
-        rows(promotion, section("promotion", F.col("onpromotion"), F.col("n_rows"))),
-        rows(weekdays, section("weekday_units", F.col("weekday"), F.col("units"))),
-        rows(oil, section("oil", F.col("statistic"), F.col("amount"))),
+    sections = [
+        section("rows", cells, F.lit("all"), F.coalesce(F.sum("n_rows"), F.lit(0))),
+        columns("nulls", cells.agg(*[F.sum(name).alias(name) for name in sales.columns]).fillna(0)),
+        section("first_date", cells, F.min("day"), F.lit(None)),
+        section("last_date", cells, F.max("day"), F.lit(None)),
+        totals("promotion", F.col("promoted"), "n_rows"),
+        totals("weekday_units", F.weekday("day"), "units"),
+        columns("oil", oil.drop("n_null")),
     ]
-    return union_batches(parts)
+    return union_batches(sections)
 
 
 def validate_sales(

@@ -120,3 +120,9 @@ SERIES_FIRST_LAST_ROWS = """
     FROM daily_sales WINDOW series AS (PARTITION BY store_nbr, item_nbr)
     QUALIFY row_no <= 10 OR row_no > n_rows - 10
 """
+
+EXACT_COVERAGE_COUNTS = """
+    SELECT store_nbr, date_trunc('month', date)::DATE AS month_start, count(*) AS n_rows,
+           count(DISTINCT item_nbr) AS items, count(DISTINCT (item_nbr, date)) AS item_days
+    FROM daily_sales GROUP BY ALL
+"""

@@ -153,7 +153,7 @@ def _family_vectors(spark: SparkSession, data_dir: str, start: date, end: date)
 
 def _dealt_out(vectors: DataFrame) -> DataFrame:
     """A family is a small row but a long fit, so spread the rows regardless of their size."""
-    return vectors.repartition(vectors.sparkSession.sparkContext.defaultParallelism, *FAMILY)
+    return vectors.repartition(vectors.sparkSession.sparkContext.defaultParallelism)
 
 
 def _holdout_errors(scored: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -65,3 +65,9 @@ SIX_MEASURES = f"""
     median(abs(y_pred - y_true)) / (median(y_true) + 1e-9) AS rmad,
     100 * avg(abs(y_pred - y_true) / (y_true + 1e-9)) AS mape
 """
+
+IN_QUARTER = "date BETWEEN '2014-01-01' AND '2014-03-31'"
+
+# The label and side of a row when the modelling quarter, or the whole history, is split.
+QUARTER_LABEL = "units AS y_true, if(date < '2014-03-01', 'train', 'test') AS side"
+HISTORY_LABEL = "units AS y_true, if(date < '2017-07-01', 'train', 'test') AS side"

@@ -1,6 +1,5 @@
 """The whole way from raw sales to exported forecasts, as one job that can be restarted."""
 
-import json
 from collections.abc import Callable
 from datetime import date
 
@@ -19,8 +18,8 @@ from shelfcast.operators.forecasts import check_horizon, forecast_window
 from shelfcast.operators.lookups import in_families, top_families
 from shelfcast.operators.series import day_rows
 from shelfcast.sources.csv_files import export_forecast_csv
-from shelfcast.sources.published import current_version, new_version, publish_once
-from shelfcast.sources.storage import output_folder, read_text, write_text
+from shelfcast.sources.published import claim_folder, current_version, publish_once
+from shelfcast.sources.storage import output_folder
 from shelfcast.sources.tables import read_table, table_fingerprint
 
 INPUT_TABLES = ("daily_sales", "store_master", "item_catalog")
@@ -57,7 +56,7 @@ def run_all_stages(
         "horizon": horizon,
         "trees": trees,
     }
-    run_id = stable_run_id(_claim_folder(spark, folder, settings))
+    run_id = stable_run_id(claim_folder(spark, folder, settings))
     store = RunStore(spark, f"{folder}/runs")
     families = top_families(items, n_families)
     summaries = []
@@ -87,15 +86,3 @@ def run_all_stages(
     if not current_version(spark, f"{folder}/forecast_csv"):
         export_forecast_csv(forecast, SERIES, f"{folder}/forecast_csv")
     return union_batches(summaries)
-
-
-def _claim_folder(spark: SparkSession, folder: str, settings: dict) -> str:
-    """Note the settings in ``folder``, and refuse to build on stages made with other ones."""
-    text = json.dumps(settings, indent=2, default=str)
-    earlier = current_version(spark, f"{folder}/settings")
-    if earlier is None:
-        with new_version(spark, f"{folder}/settings") as version:
-            write_text(spark, f"{version}/settings.json", text)
-    elif read_text(spark, f"{earlier}/settings.json") != text:
-        raise ValueError(f"{folder} holds a run with other inputs or settings; use a new folder")
-    return text

@@ -11,9 +11,13 @@ MERGE_SALES_UPDATES = f"""
     FROM latest LEFT JOIN days USING (store_nbr, item_nbr, date) WHERE NOT voided
 """
 
+REBUILT_FEATURES = f"""
+    SELECT store_nbr, item_nbr, date, units, {HISTORY} FROM ({MERGE_SALES_UPDATES}) {SERIES_WINDOW}
+"""
+
 REFRESH_CHANGED_FEATURES = f"""
     WITH stale AS (SELECT *, {HISTORY} FROM ({DAY_ROWS}) {SERIES_WINDOW}),
-    fresh AS (SELECT *, {HISTORY} FROM ({MERGE_SALES_UPDATES}) {SERIES_WINDOW})
+    fresh AS ({REBUILT_FEATURES})
     SELECT store_nbr, item_nbr, date,
            CASE WHEN stale.units IS NULL THEN 'added' WHEN fresh.units IS NULL THEN 'removed'
                 WHEN greatest(abs(fresh.units - stale.units), abs(fresh.lag_1 - stale.lag_1),

@@ -81,6 +81,21 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return _load(spark, folder, json.loads(read_text(spark, f"{folder}/{LAYOUT_FILE}")))
 
 
+def claim_folder(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> str:
+    """Note a resumable job's settings in its folder, and refuse to resume with other ones.
+
+    Returns the settings as they were noted.
+    """
+    text = json.dumps(settings, indent=2, default=str)
+    earlier = current_version(spark, f"{folder}/settings")
+    if earlier is None:
+        with new_version(spark, f"{folder}/settings") as version:
+            write_text(spark, f"{version}/settings.json", text)
+    elif read_text(spark, f"{earlier}/settings.json") != text:
+        raise ValueError(f"{folder} holds a run with other inputs or settings; use a new folder")
+    return text
+
+
 def _load(spark: SparkSession, folder: str, layout: dict) -> DataFrame:
     schema = StructType.fromJson(layout)
     return spark.read.load(folder, layout["format"], schema, **layout["options"])

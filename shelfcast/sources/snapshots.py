@@ -1,12 +1,13 @@
 """Dated tables stored by month, so that reading a period touches only that period's files."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal, month_start, parse_date
-from shelfcast.operators.filters import filter_dates
+from shelfcast.operators.filters import filter_dates, on_dates
 from shelfcast.sources.published import publish, read_published
 
 MONTH = "sales_month"
@@ -34,3 +35,11 @@ def read_snapshot(
     if end and MONTH in rows.columns:
         rows = rows.where(F.col(MONTH) <= date_literal(end))
     return filter_dates(rows, start, end).drop(MONTH)
+
+
+def read_snapshot_days(spark: SparkSession, path: str, dates: Sequence[date]) -> DataFrame:
+    """Read the given dates of a snapshot or other published table."""
+    rows = read_published(spark, path)
+    if MONTH in rows.columns:
+        rows = on_dates(rows, [day.replace(day=1) for day in dates], MONTH)
+    return on_dates(rows, dates).drop(MONTH)

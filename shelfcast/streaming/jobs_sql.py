@@ -1,6 +1,13 @@
 """The final tables of the streaming `jobs`, stated in DuckDB SQL over all input at once."""
 
-from shelfcast.plans.shared_sql import CLEANED, DAY_ROWS, DEMAND, IN_REGION, LATEST_UPDATES
+from shelfcast.plans.shared_sql import (
+    CLEANED,
+    DAY_ROWS,
+    DEMAND,
+    HISTORY_LABEL,
+    IN_REGION,
+    LATEST_UPDATES,
+)
 
 STREAM_REGION_EXTRACT = f"""
     SELECT DISTINCT sales.*, family FROM ({CLEANED}) sales LEFT JOIN item_catalog USING (item_nbr)
@@ -32,3 +39,6 @@ STREAM_FORECAST_TRACKING = f"""
     FROM (SELECT DISTINCT * FROM forecast_log) JOIN ({DAY_ROWS}) USING (store_nbr, item_nbr, date)
     GROUP BY ALL
 """
+
+# Predictions cannot be stated in SQL, but the rows that the model learns from and scores can.
+STREAM_SCORED_SALES_DAYS = f"SELECT store_nbr, item_nbr, date, {HISTORY_LABEL} FROM ({DAY_ROWS})"

@@ -1,16 +1,20 @@
 """Building small tables, and comparing results with DuckDB's regardless of row order."""
 
 import math
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.catalog import JOBS
 from shelfcast.sources.schemas import TABLES
 from shelfcast.sources.tables import records_table, table_path
 
@@ -35,6 +39,38 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def definition(job: str, suffix: str = "") -> str | None:
+    """The SQL that stands beside a job under its name and ``suffix``, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper() + suffix, None) if find_spec(module) else None
+
+
+def labelled_days(data_dir: str, job: str) -> tuple[pa.Table, pa.Table]:
+    """The rows that a modelling job should learn from, and those that it should score."""
+    days = run_sql(data_dir, definition(job, "_DAYS"))
+    train, test = (days.filter(pc.field("side") == side).drop("side") for side in ("train", "test"))
+    return train, test
+
+
+def checked_mae(scored: pa.Table, expected: pa.Table) -> float:
+    """The mean absolute error, after asserting that exactly the expected days were scored."""
+    assert_same_rows(scored.select(expected.column_names), expected)
+    return np.abs(scored["y_pred"].to_numpy() - scored["y_true"].to_numpy()).mean()
+
+
+def training_mean_mae(train: pa.Table, test: pa.Table) -> float:
+    """The error of predicting the mean of the training rows for every test row."""
+    return np.abs(test["y_true"].to_numpy() - train["y_true"].to_numpy().mean()).mean()
+
+
+def family_lag_mae(data_dir: str, lag: int) -> pd.Series:
+    """Each family's test error when its total of ``lag`` days earlier is repeated."""
+    train, test = labelled_days(data_dir, "family_sequence_forecast")
+    totals = pa.concat_tables([train, test]).to_pandas()
+    by_day = totals.pivot(index="date", columns="family", values="y_true")
+    return by_day.diff(lag).abs().loc[pc.min(test["date"]).as_py() :].mean()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows; fractions may differ by rounding noise."""
     actual, expected = (

@@ -1,7 +1,6 @@
 """CSV sources and exports, and what the ingest jobs set aside."""
 
 import csv
-import logging
 from datetime import date
 from itertools import groupby
 from pathlib import Path
@@ -52,8 +51,7 @@ def test_lookups_come_back_from_csv_unchanged(spark, odd_dir, tmp_path):
     assert rows(read_published(spark, f"{tmp_path}/tables/item_catalog")) == made_up.ITEMS
 
 
-def test_every_line_is_accounted_for_and_a_rerun_doubles_none(spark, odd_dir, tmp_path, caplog):
-    caplog.set_level(logging.INFO, "shelfcast")
+def test_every_line_is_accounted_for_and_a_rerun_doubles_none(spark, odd_dir, tmp_path):
     for _ in range(2):
         sales = ingest.ingest_sales_csv(spark, odd_dir, output_dir=str(tmp_path))
     assert sales.count() == len(made_up.GOOD_LINES)
@@ -64,7 +62,7 @@ def test_every_line_is_accounted_for_and_a_rerun_doubles_none(spark, odd_dir, tm
         "quarantined": len(made_up.BAD_LINES),
         "skipped": len(made_up.SKIPPED_LINES),
     }
-    assert str(tally) in caplog.text
+    assert dict(rows(read_published(spark, f"{tmp_path}/line_counts"))) == tally
 
 
 def test_delivered_files_may_use_windows_line_breaks(spark, empty_dir, tmp_path):
@@ -82,7 +80,8 @@ def test_rejected_sheets_and_bad_lines_are_quarantined(spark, odd_dir, tmp_path)
         (2, 3, 1.5, False, "UNKNOWN"),
         (2, 4, 1.5, False, "UNKNOWN"),
     ]
-    assert rows(read_published(spark, f"{tmp_path}/quarantine"), "sheet_id", "line_no", "reason") == [
+    quarantine = read_published(spark, f"{tmp_path}/quarantine")
+    assert rows(quarantine, "sheet_id", "line_no", "reason") == [
         (1, 5, "bad onpromotion"),
         (2, 5, "wrong number of fields"),
         (3, None, "family named twice"),

@@ -5,7 +5,9 @@ import pytest
 
 from shelfcast.plans import evaluation, explore, prepare, quality
 from shelfcast.plans.evaluation_sql import FORECAST_ROW_ERRORS
-from shelfcast.plans.shared_sql import CLEANED
+from shelfcast.plans.explore_sql import FAMILY_UNIT_SALES
+from shelfcast.plans.quality_sql import EXACT_COVERAGE_COUNTS
+from shelfcast.sources.tables import read_sales
 from tests.compare import run_sql
 
 
@@ -20,12 +22,7 @@ def assert_near_quantile(values, estimate, share):
 
 
 def test_coverage_counts(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        """SELECT store_nbr, date_trunc('month', date)::DATE AS month_start, count(*) AS n_rows,
-                  count(DISTINCT item_nbr) AS items, count(DISTINCT (item_nbr, date)) AS item_days
-           FROM daily_sales GROUP BY ALL""",
-    ).to_pandas()
+    exact = run_sql(data_dir, EXACT_COVERAGE_COUNTS).to_pandas()
     estimated = quality.approx_coverage_counts(spark, data_dir).toPandas()
     both = exact.merge(estimated)
     assert len(both) == len(exact) == len(estimated)
@@ -36,8 +33,8 @@ def test_coverage_counts(spark, data_dir):
 
 
 def test_family_quartiles(spark, data_dir):
-    sales = run_sql(data_dir, f"FROM ({CLEANED}) JOIN item_catalog USING (item_nbr)").to_pandas()
-    groups = sales.dropna(subset="unit_sales").groupby(["family", "onpromotion"]).unit_sales
+    sales = run_sql(data_dir, FAMILY_UNIT_SALES).to_pandas()
+    groups = sales.groupby(["family", "onpromotion"]).unit_sales
     estimated = explore.approx_family_quartiles(spark, data_dir).collect()
     assert len(estimated) == groups.ngroups
     for row in estimated:
@@ -62,9 +59,11 @@ def test_median_errors(spark, data_dir):
 
 
 def test_sample_keeps_the_shares_of_stores_and_years(spark, sample_dir):
-    sales = run_sql(sample_dir, "SELECT store_nbr, year(date) AS year FROM daily_sales").to_pandas()
     sample = prepare.sample_sales(spark, sample_dir, sample_size=80_000)
-    drawn = sample.selectExpr("store_nbr", "year(date) AS year").toPandas()
+    sales, drawn = (
+        part.selectExpr("store_nbr", "year(date) AS year").toPandas()
+        for part in (read_sales(spark, sample_dir), sample)
+    )
     assert len(drawn) == 80_000
     for column in drawn:
         shares = [part[column].value_counts(normalize=True) for part in (sales, drawn)]

@@ -119,6 +119,23 @@ def test_keyed_sample_widens_its_search_when_copies_inflate_the_count(spark):
     assert len(sample) == len(set(sample)) == 60
 
 
+def test_keyed_sample_cuts_through_a_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "N_BANDS", 1)
+    monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 64)
+    order = sorted(range(5), key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest())
+    keys = table(spark, "id long", *[(key,) for key in range(5)] * 200)
+    assert Counter(rows(sampling.sample_by_key(keys, 333))) == {(order[0],): 200, (order[1],): 133}
+
+
+def test_sample_finds_the_drawn_places_in_wide_blocks(spark):
+    ids = spark.range(-20_000, 20_000).union(spark.range(20_000).selectExpr("7L AS id"))
+    sample = Counter(key for (key,) in rows(sampling.sample_rows(ids, 900)))
+    assert sample.total() == 900
+    assert sample.pop(7) == pytest.approx(300, abs=50)
+    assert set(sample.values()) == {1}
+    assert len({key % 8 for key in sample}) == 8
+
+
 def test_sample_is_exact_repeatable_and_fair_to_copies(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 64)
     sales = read_sales(spark, odd_dir)

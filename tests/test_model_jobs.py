@@ -8,57 +8,43 @@ from datetime import date
 import numpy as np
 import pytest
 
-from shelfcast.defaults import QUARTER_CUTOFF
+from shelfcast.catalog import JOBS
+from shelfcast.defaults import QUARTER_CUTOFF, QUARTER_END, QUARTER_START
 from shelfcast.models.regression import TreeSettings
 from shelfcast.models.run_store import RunNotFoundError, RunStore
 from shelfcast.operators.metrics import METRIC_NAMES, mean_errors
 from shelfcast.plans import planning, sequences, training
-from shelfcast.plans.explore_sql import DENSE_FAMILY_TOTALS
+from shelfcast.plans.explore_sql import BUILD_LEVEL_SERIES
 from shelfcast.plans.features_sql import ITEM_SEQUENCES
 from shelfcast.plans.planning import WindowRequest
-from shelfcast.plans.shared_sql import DAY_ROWS, LEVEL_SERIES, TOP_FAMILIES
+from shelfcast.plans.shared_sql import DAY_ROWS
 from shelfcast.sources.published import read_published
 from tests import made_up
-from tests.compare import assert_same_rows, rows, run_sql
+from tests.compare import (
+    assert_same_rows,
+    checked_mae,
+    family_lag_mae,
+    labelled_days,
+    rows,
+    run_sql,
+    training_mean_mae,
+)
 
 FEW_TREES = TreeSettings(n_trees=2, max_depth=5, column_share=1.0, min_leaf_rows=10)
 ONE_STUMP = TreeSettings(n_trees=1, max_depth=1)
 
-IN_QUARTER = "date BETWEEN '2014-01-01' AND '2014-03-31'"
-ITEM_DAYS = f"SELECT store_nbr, item_nbr, date, units AS y_true FROM ({DAY_ROWS}) WHERE true"
-STORE_DAYS = f"""
-    SELECT store_nbr, item_nbr, date, units AS y_true FROM ({LEVEL_SERIES})
-    WHERE series_level = 'store'
-"""
-FAMILY_DAYS = f"""
-    SELECT store_nbr, family, date, units AS y_true FROM ({LEVEL_SERIES})
-    WHERE series_level = 'store_family'
-"""
-MAIN_FAMILY_DAYS = f"""
-    {ITEM_DAYS} AND {IN_QUARTER}
-    AND item_nbr IN (SELECT item_nbr FROM item_catalog WHERE family IN ({TOP_FAMILIES}))
-"""
-
-
-def assert_beats_training_mean(result, data_dir, days, cutoff, qualify=""):
-    """The result scores just the expected days from the cutoff on, and clearly beats the mean."""
-    scored = result.toArrow()
-    expected = run_sql(data_dir, f"FROM ({days}) WHERE date >= '{cutoff}' {qualify}")
-    assert_same_rows(scored.select(expected.column_names), expected)
-    mean = run_sql(data_dir, f"FROM ({days}) WHERE date < '{cutoff}'")["y_true"].to_numpy().mean()
-    actual, predicted = scored["y_true"].to_numpy(), scored["y_pred"].to_numpy()
-    assert np.abs(predicted - actual).mean() <= 0.85 * np.abs(mean - actual).mean()
 
-
-def first_week(keys):
-    return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY date) <= 7"
+def assert_beats_training_mean(result, data_dir, job):
+    """The result scores just the days that the job should, and clearly beats the mean."""
+    train, test = labelled_days(data_dir, job)
+    assert checked_mae(result.toArrow(), test) <= 0.85 * training_mean_mae(train, test)
 
 
 def test_metadata_model_and_its_diagnostics(spark, sample_dir, tmp_path):
     result = training.train_metadata_model(
         spark, sample_dir, output_dir=str(tmp_path), trees=FEW_TREES
     )
-    assert_beats_training_mean(result, sample_dir, f"{ITEM_DAYS} AND {IN_QUARTER}", "2014-03-01")
+    assert_beats_training_mean(result, sample_dir, "train_metadata_model")
     sizes = {"split": 2, "daily_error": 31, "importances": 12, "autocorrelation": 31}
     assert {name: read_published(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
@@ -67,7 +53,7 @@ def test_standard_model_is_recorded(spark, sample_dir, tmp_path):
     result = training.train_and_log_model(
         spark, sample_dir, output_dir=str(tmp_path), trees=FEW_TREES
     )
-    assert_beats_training_mean(result, sample_dir, MAIN_FAMILY_DAYS, "2014-03-01")
+    assert_beats_training_mean(result, sample_dir, "train_and_log_model")
     store = RunStore(spark, f"{tmp_path}/runs")
     (run,) = store.runs().collect()
     assert run.feature_cols[10:] == ["family_DRINKS", "family_DRY GOODS", "family_HOUSEHOLD"]
@@ -91,9 +77,10 @@ def test_tuning_ranks_candidates_and_records_the_best(spark, planted_dir, tmp_pa
 def test_the_whole_history_is_scored_by_run_id(spark, sample_dir, tmp_path):
     out = str(tmp_path)
     scores = training.score_full_history(spark, sample_dir, output_dir=out, trees=FEW_TREES)
-    assert_same_rows(scores.drop("y_pred"), run_sql(sample_dir, ITEM_DAYS))
-    later, since_2014 = scores.where("date >= '2014-03-01'"), f"{ITEM_DAYS} AND year(date) >= 2014"
-    assert_beats_training_mean(later, sample_dir, since_2014, "2014-03-01")
+    actuals = scores.drop("y_pred").withColumnRenamed("y_true", "units")
+    assert_same_rows(actuals, run_sql(sample_dir, DAY_ROWS).drop("onpromotion"))
+    later = scores.where(scores.date >= QUARTER_CUTOFF)
+    assert_beats_training_mean(later, sample_dir, "score_full_history")
     run_id = RunStore(spark, f"{out}/runs").runs().first().run_id
     assert_same_rows(
         training.score_full_history(spark, sample_dir, output_dir=out, run_id=run_id), scores
@@ -106,14 +93,14 @@ def test_history_outweighs_the_calendar_in_importance(spark, sample_dir):
     ranked = training.feature_importance(spark, sample_dir, trees=FEW_TREES).toPandas()
     assert list(ranked.feature_rank) == list(range(1, 13))
     assert ranked.importance.is_monotonic_decreasing and ranked.importance.sum() == pytest.approx(1)
-    assert set(ranked.n_train) == {run_sql(sample_dir, ITEM_DAYS).num_rows}
+    assert set(ranked.n_train) == {run_sql(sample_dir, DAY_ROWS).num_rows}
     share = ranked.set_index("feature").importance
     assert share[["lag_1", "lag_7", "roll_mean_7"]].sum() > share[["month", "perishable"]].sum()
 
 
 def test_log_target_predicts_on_the_original_scale(spark, sample_dir):
     result = training.log_target_model(spark, sample_dir, trees=FEW_TREES)
-    assert_beats_training_mean(result, sample_dir, ITEM_DAYS, "2017-07-01")
+    assert_beats_training_mean(result, sample_dir, "log_target_model")
     scored = result.toPandas()
     np.testing.assert_allclose(scored.y_pred, np.expm1(scored.log_pred).clip(0))
 
@@ -121,7 +108,7 @@ def test_log_target_predicts_on_the_original_scale(spark, sample_dir):
 def test_external_features_model(spark, sample_dir, tmp_path):
     out = str(tmp_path)
     result = training.external_features_model(spark, sample_dir, output_dir=out, trees=FEW_TREES)
-    assert_beats_training_mean(result, sample_dir, FAMILY_DAYS, "2017-07-01")
+    assert_beats_training_mean(result, sample_dir, "external_features_model")
     assert_same_rows(read_published(spark, f"{out}/metrics"), mean_errors(result))
 
 
@@ -138,23 +125,23 @@ def test_every_kind_of_model_beats_the_mean(spark, planted_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "days", "keys", "min_days"),
+    ("job", "level"),
     [
-        (planning.forecast_store_totals, STORE_DAYS, "store_nbr", 1),
-        (planning.forecast_store_families, FAMILY_DAYS, "store_nbr, family", 1),
-        (planning.forecast_store_items, ITEM_DAYS, "store_nbr, item_nbr", 20),
+        ("forecast_store_totals", "store"),
+        ("forecast_store_families", "store_family"),
+        ("forecast_store_items", "store_item"),
     ],
-    ids=["store", "family", "item"],
 )
-def test_planner_windows(spark, sample_dir, tmp_path, job, days, keys, min_days):
-    result = job(spark, sample_dir, output_dir=str(tmp_path), window=WindowRequest(trees=FEW_TREES))
-    days = f"{days} AND {IN_QUARTER}"
-    eligible = f"SELECT ({keys}) FROM ({days}) GROUP BY ALL HAVING count(*) >= {min_days}"
-    windows = f"AND ({keys}) IN ({eligible}) {first_week(keys)}"
-    assert_beats_training_mean(result, sample_dir, days, "2014-03-01", windows)
-    assert read_published(spark, f"{tmp_path}/summary").toPandas().n_days.sum() == result.count()
+def test_planner_windows(spark, sample_dir, tmp_path, job, level):
+    window = WindowRequest(trees=FEW_TREES)
+    result = JOBS[job](spark, sample_dir, output_dir=str(tmp_path), window=window)
+    assert_beats_training_mean(result, sample_dir, job)
+    summary = read_published(spark, f"{tmp_path}/summary").toPandas()
+    assert summary.n_days.sum() == result.count()
     gaps = read_published(spark, f"{tmp_path}/missing_days").toPandas()
-    assert gaps.observed_days.sum() == run_sql(sample_dir, days).num_rows
+    days = run_sql(sample_dir, BUILD_LEVEL_SERIES).to_pandas()
+    in_quarter = days.date.between(QUARTER_START, QUARTER_END)
+    assert gaps.observed_days.sum() == (in_quarter & (days.series_level == level)).sum()
 
 
 def test_a_planner_can_ask_a_stored_model_for_another_window(spark, planted_dir, tmp_path):
@@ -173,16 +160,10 @@ def test_a_planner_can_ask_a_stored_model_for_another_window(spark, planted_dir,
 
 
 def test_family_models_beat_repeating_the_previous_day(spark, sample_dir, tmp_path):
-    expected = run_sql(
-        sample_dir,
-        f"""SELECT family, date, units AS y_true, abs(units - lag(units) OVER days) AS naive_error
-            FROM ({DENSE_FAMILY_TOTALS}) WHERE {IN_QUARTER}
-            WINDOW days AS (PARTITION BY family ORDER BY date)
-            QUALIFY month(date) = 3 AND bool_or(observed) OVER (PARTITION BY family)""",
-    )
-    naive_mae = expected["naive_error"].to_numpy().mean()
+    _, march = labelled_days(sample_dir, "family_sequence_forecast")
+    naive_mae = family_lag_mae(sample_dir, 1).mean()
     linear = sequences.family_sequence_forecast(spark, sample_dir, output_dir=str(tmp_path))
-    assert_same_rows(linear.drop("y_pred"), expected.drop("naive_error"))
+    assert_same_rows(linear.drop("y_pred"), march)
     errors = read_published(spark, f"{tmp_path}/metrics").toPandas()
     recurrent = sequences.family_recurrent_forecast(spark, sample_dir).toPandas()
     assert sorted(recurrent.family) == sorted(errors.family)
@@ -195,9 +176,7 @@ def test_family_models_are_compared_on_the_same_days(spark, odd_dir):
     errors = compared.pivot(index="family", columns="model_kind", values="mae")
     assert errors.shape == (4, 4) and errors.notna().all(axis=None)
     assert set(compared.n_scored) == {31}
-    totals = run_sql(odd_dir, f"FROM ({DENSE_FAMILY_TOTALS}) WHERE {IN_QUARTER}").to_pandas()
-    by_day = totals.pivot(index="date", columns="family", values="units")
-    np.testing.assert_allclose(errors.last_week, by_day.diff(7).abs().tail(31).mean())
+    np.testing.assert_allclose(errors.last_week, family_lag_mae(odd_dir, 7))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -221,15 +200,8 @@ def test_autoregression_equals_a_direct_solution(spark, request, folder):
 
 
 def test_recursive_forecast_beats_the_mean(spark, sample_dir):
-    filled = f"""
-        SELECT store_nbr, item_nbr, date, coalesce(units, 0) AS y_true
-        FROM (SELECT store_nbr, item_nbr, DATE '2014-01-01' + unnest(range(66))::INTEGER AS date
-              FROM (SELECT DISTINCT store_nbr, item_nbr FROM daily_sales
-                    WHERE date BETWEEN '2014-01-01' AND '2014-02-28'))
-        LEFT JOIN ({DAY_ROWS}) USING (store_nbr, item_nbr, date)
-    """
     result = sequences.recursive_week_forecast(spark, sample_dir, trees=FEW_TREES)
-    assert_beats_training_mean(result, sample_dir, filled, "2014-03-01")
+    assert_beats_training_mean(result, sample_dir, "recursive_week_forecast")
 
 
 def test_recursive_forecast_never_sees_the_days_it_forecasts(spark, planted_dir, tmp_path):

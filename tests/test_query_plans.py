@@ -7,6 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 
 from shelfcast.catalog import JOBS
+from shelfcast.operators.forecasts import excerpt
+from shelfcast.sources.tables import read_forecasts
 
 
 @pytest.fixture
@@ -59,13 +61,22 @@ def test_the_period_and_the_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<date:date,store_nbr:bigint,unit_sales:double>" in plan
 
 
+def test_only_the_forecast_dates_of_the_sales_are_read(plan_of):
+    assert "In(date, [2016-11-08," in plan_of("forecast_row_errors", "formatted")
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["enrich_sales", "model_features", "promo_by_family"])
 def test_a_large_catalogue_is_not_broadcast(plan_of, name):
     assert "Broadcast" not in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["actual_vs_predicted", "series_first_last_rows"])
+@pytest.mark.parametrize("name", ["forecast_window_summary", "series_first_last_rows"])
 def test_first_rows_are_cut_before_the_shuffle(plan_of, name):
     plan = plan_of(name)
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == plan.count("+- Window ") > 0
+
+
+def test_a_run_excerpt_is_cut_before_the_shuffle(spark, odd_dir, capsys):
+    excerpt(read_forecasts(spark, odd_dir), ["run_id"]).explain()
+    assert re.search("WindowGroupLimit .* 200, Partial", capsys.readouterr().out)

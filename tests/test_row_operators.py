@@ -25,10 +25,11 @@ def sales(spark):
 
 @pytest.fixture
 def items(spark):
+    families = ["b", "B", "a", "a", None, None, None]
     return table(
         spark,
         "item_nbr long, family string, class int, perishable int",
-        *[(10 + n, family, n, 0) for n, family in enumerate(["b", "B", "a", "a", None, None, None])],
+        *[(10 + n, family, n, 0) for n, family in enumerate(families)],
     )
 
 

@@ -117,9 +117,8 @@ def test_store_baselines(sales):
 def test_six_measures(spark):
     pairs = (0.0, 1.0), (2.0, 2.0), (4.0, 2.0), (10.0, 14.0), (None, 3.0)
     measured = metrics.regression_metrics(table(spark, "y_true double, y_pred double", *pairs))
-    assert metrics.named_metrics(measured.first()) == pytest.approx(
-        {"MAE": 1.75, "RMSE": 2.291288, "BIAS": 0.75, "MAD": 1.5, "rMAD": 0.5, "MAPE": 25000000022.5}
-    )
+    expected = dict(MAE=1.75, RMSE=2.291288, BIAS=0.75, MAD=1.5, rMAD=0.5, MAPE=25_000_000_022.5)
+    assert metrics.named_metrics(measured.first()) == pytest.approx(expected)
 
 
 def test_autocorrelation_and_its_band(spark):

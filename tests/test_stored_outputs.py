@@ -8,9 +8,8 @@ from shelfcast.defaults import SERIES_DAY
 from shelfcast.models.regression import TreeSettings
 from shelfcast.models.run_store import RunStore
 from shelfcast.plans import baselines, prepare, prepare_sql, quality, stages, updates
-from shelfcast.plans.shared_sql import HISTORY, SERIES_WINDOW
 from shelfcast.plans.stages_sql import RUN_ALL_STAGES
-from shelfcast.plans.updates_sql import MERGE_SALES_UPDATES
+from shelfcast.plans.updates_sql import MERGE_SALES_UPDATES, REBUILT_FEATURES
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.published import read_published
 from shelfcast.sources.schemas import SchemaError
@@ -96,11 +95,7 @@ def test_refreshed_features_equal_a_rebuild_and_then_rest(spark, odd_dir, tmp_pa
     assert not updates.refresh_changed_features(spark, odd_dir, output_dir=str(tmp_path)).isEmpty()
     assert updates.refresh_changed_features(spark, odd_dir, output_dir=str(tmp_path)).isEmpty()
     stored = KeyedTable(spark, f"{tmp_path}/features", updates.LAG_FEATURES, SERIES_DAY)
-    rebuilt = f"""
-        SELECT store_nbr, item_nbr, date, units, {HISTORY}
-        FROM ({MERGE_SALES_UPDATES}) {SERIES_WINDOW}
-    """
-    assert_same_rows(stored.read(), run_sql(odd_dir, rebuilt))
+    assert_same_rows(stored.read(), run_sql(odd_dir, REBUILT_FEATURES))
 
 
 def test_a_restart_skips_finished_stages_and_redoes_the_rest(spark, odd_dir, tmp_path, stopped_at):
