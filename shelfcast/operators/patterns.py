@@ -44,6 +44,15 @@ def promotion_means(sales: DataFrame, by: Sequence[Column | str] = ()) -> DataFr
     )
 
 
+def pool_promotion_means(means: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Combine `promotion_means` of small groups into those of the larger groups ``by``."""
+    return means.groupBy(*by, "onpromotion").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_values").alias("n_values"),
+        (F.sum(F.col("mean_units") * F.col("n_values")) / F.sum("n_values")).alias("mean_units"),
+    )
+
+
 def series_uplift(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Each series' ``promo_days`` and its mean units on them and on its regular days.
 

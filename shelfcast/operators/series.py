@@ -47,10 +47,10 @@ def daily_totals(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def aggregate_by_day(sales: DataFrame, function: str, value: Column, packed: Column) -> DataFrame:
     """Apply an SQL aggregate ``function`` to a non-null ``value`` per store, item and date.
 
-    The result is partitioned and sorted by series, so that windows and aggregates over a series
-    need no further shuffle. Bookings are aggregated before the first shuffle, which keeps a flood
-    of bookings for one series off any single task. Packing several days into one row makes the two
-    shuffles together cheaper than a single shuffle of plain day rows.
+    Bookings are aggregated before the first shuffle, which keeps a flood of them off any single
+    task. The result is partitioned by item, which has at most a row per store and date, so windows
+    and aggregates over a series need no further shuffle and neither does a join to the catalogue.
+    Packing several days into one row makes both shuffles together cheaper than one of plain rows.
 
     ``packed`` is a further aggregate, taken over all days of such a row. Both it and the result
     can refer to ``slot``, the place of a day within the row.
@@ -66,7 +66,7 @@ def aggregate_by_day(sales: DataFrame, function: str, value: Column, packed: Col
     return (
         bookings.groupBy(*SERIES, "first_day")
         .agg(packed.alias("packed"), *[total.alias(name) for name, total in slots.items()])
-        .repartition(*SERIES)
+        .repartition("item_nbr")
         .sortWithinPartitions(*SERIES, "first_day")
         .select("*", F.posexplode(F.array(*slots)).alias("slot", "value"))
         .where(F.isnotnull("value"))
@@ -77,7 +77,7 @@ def aggregate_by_day(sales: DataFrame, function: str, value: Column, packed: Col
 def day_rows(sales: DataFrame) -> DataFrame:
     """One row per store, item and date: its ``units``, and ``onpromotion`` if any booking is.
 
-    The rows are partitioned by series, as `aggregate_by_day` describes.
+    The rows are partitioned as `aggregate_by_day` describes.
     """
     promoted_slots = F.bit_or(F.when(promoted(), F.expr("shiftleft(1, slot)")).otherwise(0))
     return aggregate_by_day(sales, "sum", demand(), promoted_slots).select(

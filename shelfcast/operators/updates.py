@@ -1,6 +1,6 @@
 """Corrections to sales. An update states the whole day of a store and item anew, or voids it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SERIES_DAY
@@ -57,12 +57,25 @@ def feature_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     values = ("units", *HISTORY_FEATURES)
     before = stored.select(*SERIES_DAY, F.struct(*values).alias("old"))
     stated = latest_updates(updates).select(*SERIES_DAY, demand().alias("stated"), "voided")
+    # An update sorts right behind the stored row of its day and takes over its old values. Pairing
+    # them in a window, not a join, lets the history below use the same shuffle.
+    ordered = Window.partitionBy(*SERIES).orderBy("date", F.asc_nulls_first("voided"))
+    replaced = F.when(F.lag("date").over(ordered) == F.col("date"), F.lag("old").over(ordered))
+    is_valid = ~F.lead("date").over(ordered).eqNullSafe(F.col("date"))
     is_new, removed = F.isnull("old"), F.col("removed")
-    days = before.join(stated, list(SERIES_DAY), "full").withColumns(
-        {"units": F.coalesce("stated", "old.units"), "removed": F.col("voided").eqNullSafe(True)}
+    days = (
+        before.unionByName(stated, allowMissingColumns=True)
+        .withColumns({"old": F.coalesce("old", replaced), "is_valid": is_valid})
+        .where("is_valid")
+        .select(
+            *SERIES_DAY,
+            "old",
+            F.coalesce("stated", "old.units").alias("units"),
+            F.col("voided").eqNullSafe(True).alias("removed"),
+        )
     )
     # Removed rows form a series of their own, so they are reported without counting as history.
-    after = add_history(days.drop("stated", "voided"), [*SERIES, "removed"])
+    after = add_history(days, [*SERIES, "removed"])
 
     def moved(name: str) -> Column:
         return F.abs(F.col(name) - F.col("old")[name]) > CHANGE_TOLERANCE

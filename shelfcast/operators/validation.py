@@ -25,22 +25,19 @@ def find_violations(sales: DataFrame, stores: DataFrame, items: DataFrame) -> Da
     ``repeated_row`` means that the row was sent again, ``repeated_day`` that an earlier booking
     has the same store, item and date, and ``late_row`` that an earlier one has a later date.
     """
-    marked = (
-        sales.join(materialize(_irregular_days(sales)), list(SERIES_DAY), "left")
-        .join(stores.select("store_nbr", F.lit(True).alias("store_known")), "store_nbr", "left")
-        .join(items.select("item_nbr", F.lit(True).alias("item_known")), "item_nbr", "left")
-    )
+    irregular = materialize(_irregular_days(sales, stores, items))
+    marked = sales.join(irregular, list(SERIES_DAY), "left")
     row_rules = {
         "null_units": F.isnull("unit_sales"),
         "negative_units": F.col("unit_sales") < 0,
         "null_promotion": F.isnull("onpromotion"),
-        "unknown_store": F.isnull("store_known"),
-        "unknown_item": F.isnull("item_known"),
+        "unknown_store": F.col("unknown_store"),
+        "unknown_item": F.col("unknown_item"),
         "repeated_day": F.col("id") > F.col("first_id"),
         "late_row": F.col("id") > F.col("first_later_id"),
     }
     suspect = F.greatest(*row_rules) | F.isnotnull("first_id")
-    # Grouping by id alone keeps the joins' partitioning free, so Spark may split a hot day or item.
+    # Grouping by id alone leaves the join's partitioning free, so Spark may split a hot day.
     shared = [
         F.any_value(name).alias(name) for name in [*sales.columns, *row_rules] if name != "id"
     ]
@@ -74,16 +71,26 @@ def count_violations(findings: DataFrame) -> DataFrame:
     return per_series.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
-def _irregular_days(sales: DataFrame) -> DataFrame:
-    """The few days that may have several bookings or a late one, and the ids to judge them by."""
+def _irregular_days(sales: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:
+    """The few days that have an unknown key or may have several bookings or a late one.
+
+    They carry the ids to judge their rows by: the day's first, and the first of any later day.
+    """
     more_bookings_than_days = F.count("*") > F.bit_count(F.bit_or(F.expr("shiftleft(1, slot)")))
-    days = aggregate_by_day(sales, "min", F.col("id"), more_bookings_than_days).select(
-        *SERIES_DAY, F.col("value").alias("first_id"), F.col("packed").alias("near_a_repeat")
-    )
     later_days = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
     later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
+    is_late = F.col("first_id") > F.col("first_later_id")
     return (
-        days.withColumn("first_later_id", F.min("first_id").over(later_days))
-        .where(F.col("near_a_repeat") | (F.col("first_id") > F.col("first_later_id")))
-        .drop("near_a_repeat")
+        aggregate_by_day(sales, "min", F.col("id"), more_bookings_than_days)
+        .withColumnsRenamed({"value": "first_id", "packed": "near_a_repeat"})
+        .withColumn("first_later_id", F.min("first_id").over(later_days))
+        .transform(_mark_unknown, stores, "store_nbr", "unknown_store")
+        .transform(_mark_unknown, items, "item_nbr", "unknown_item")
+        .where(F.col("near_a_repeat") | is_late | F.col("unknown_store") | F.col("unknown_item"))
+        .select(*SERIES_DAY, "first_id", "first_later_id", "unknown_store", "unknown_item")
     )
+
+
+def _mark_unknown(df: DataFrame, lookup: DataFrame, key: str, output: str) -> DataFrame:
+    known = lookup.select(key, F.lit(False).alias(output))
+    return df.join(known, key, "left").fillna({output: True})

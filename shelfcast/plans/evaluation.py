@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON, LOGGED_WINDOW_START, SERIES, SERIES_DAY
-from shelfcast.functions.errors import mae
+from shelfcast.functions.errors import error
 from shelfcast.models.run_store import best_runs
 from shelfcast.operators import forecasts, metrics
 from shelfcast.operators.filters import distinct_dates, filter_dates, on_dates
@@ -94,15 +94,20 @@ def forecast_skill_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = _sales_for(log, data_dir, days_earlier=(0, 7))
     scored = forecasts.add_actuals(log, sales)
     scored = forecasts.add_actuals(scored, sales, "last_week", days_earlier=7)
-    naive_mae = F.avg(F.abs(F.col("last_week") - F.col("y_true")))
+    per_item = scored.groupBy(*RUN, "item_nbr").agg(
+        F.count("*").alias("n_scored"),
+        F.sum(F.abs(error())).alias("missed"),
+        F.sum(F.abs(F.col("last_week") - F.col("y_true"))).alias("naive_missed"),
+    )
+    n_scored, missed, naive_missed = map(F.sum, ("n_scored", "missed", "naive_missed"))
     skill = (
-        with_known_family(scored, read_items(spark, data_dir))
+        with_known_family(per_item, read_items(spark, data_dir))
         .groupBy(*RUN, "family")
         .agg(
-            F.count("*").alias("n_scored"),
-            mae().alias("mae"),
-            naive_mae.alias("naive_mae"),
-            F.try_divide(mae(), naive_mae).alias("mae_ratio"),
+            n_scored.alias("n_scored"),
+            (missed / n_scored).alias("mae"),
+            (naive_missed / n_scored).alias("naive_mae"),
+            F.try_divide(missed, naive_missed).alias("mae_ratio"),
         )
     )
     statuses = read_table(spark, data_dir, "model_runs").select(*RUN, "status")

@@ -54,9 +54,13 @@ def promo_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare mean sales with and without promotion in each family."""
-    sales = with_known_family(read_sales(spark, data_dir), read_items(spark, data_dir))
-    return patterns.promotion_means(sales, ["family"])
+    """Compare mean sales with and without promotion in each family.
+
+    The sales are reduced to items first, so that no booking is shuffled to meet the catalogue.
+    """
+    per_item = patterns.promotion_means(read_sales(spark, data_dir), ["item_nbr"])
+    with_family = with_known_family(per_item, read_items(spark, data_dir))
+    return patterns.pool_promotion_means(with_family, ["family"])
 
 
 def promo_uplift_by_family(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs that give planners a forecast window per store, store and family, or store and item.
 
 A window scores days that have already been booked, each from the true units before it. The jobs
-export the windows as ``forecast_csv`` and return them, and store each window's ``summary`` and
-each series' ``missing_days``.
+store and return the windows as ``forecast``, export them as ``forecast_csv``, and store each
+window's ``summary`` and each series' ``missing_days``.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,7 @@ from shelfcast.operators.forecasts import check_horizon, forecast_summary, forec
 from shelfcast.operators.lookups import family_names
 from shelfcast.operators.series import ALL_ITEMS, LEVEL_KEYS, daily_totals, day_rows, level_totals
 from shelfcast.sources.csv_files import export_forecast_csv
-from shelfcast.sources.published import publish_all
+from shelfcast.sources.published import publish, publish_all
 from shelfcast.sources.storage import materialize, output_folder
 from shelfcast.sources.tables import read_items, read_sales
 
@@ -118,28 +118,24 @@ def forecast_report(
 
     A new model takes ``features`` and an indicator for each family that it sees in training.
     """
-    store = RunStore(table.sparkSession, f"{folder}/runs")
+    table, store = materialize(table), RunStore(table.sparkSession, f"{folder}/runs")
     run_id = window.run_id
     if run_id is None:
-        run, table = Run(f"{level}-demand", "planner_trees"), materialize(table)
+        run = Run(f"{level}-demand", "planner_trees")
         train, test = split_by_time(table, window.cutoff)
         families = family_names(train) if "family" in train.columns else []
         manifest = [*features, *family_features(families)]
         train_and_record(store, run, train, test, manifest, window.trees, keys)
         run_id = run.run_id
-    model = store.load_model(run_id)
     rows = forecast_window(table, keys, window.first_day, window.horizon)
     if min_days:
         rows = rows.join(eligible_series(table, keys, min_days), list(keys), "semi")
-    scored = model.score(rows, keys)
+    scored = store.load_model(run_id).score(rows, keys)
     shown = scored if window.show_actuals else scored.drop("y_true")
-    exported = export_forecast_csv(shown, keys, f"{folder}/forecast_csv")
-    reports = {
-        "summary": forecast_summary(exported, keys),
-        "missing_days": calendar_gaps(table, keys),
-    }
-    publish_all(reports, folder)
-    return exported
+    stored = publish_all({"forecast": shown, "missing_days": calendar_gaps(table, keys)}, folder)
+    publish(forecast_summary(stored["forecast"], keys), f"{folder}/summary")
+    export_forecast_csv(stored["forecast"], keys, f"{folder}/forecast_csv")
+    return stored["forecast"]
 
 
 def _period_sales(spark: SparkSession, data_dir: str, window: WindowRequest) -> DataFrame:

@@ -4,6 +4,7 @@ Trees are kept few, since every tree costs several Spark jobs however small the
 """
 
 from datetime import date
+from inspect import signature
 
 import numpy as np
 import pytest
@@ -18,11 +19,13 @@ from shelfcast.plans.explore_sql import BUILD_LEVEL_SERIES
 from shelfcast.plans.features_sql import ITEM_SEQUENCES
 from shelfcast.plans.planning import WindowRequest
 from shelfcast.plans.shared_sql import DAY_ROWS
+from shelfcast.session import map_concurrently
 from shelfcast.sources.published import read_published
 from tests import made_up
 from tests.compare import (
     assert_same_rows,
     checked_mae,
+    definition,
     family_lag_mae,
     labelled_days,
     rows,
@@ -33,6 +36,12 @@ from tests.compare import (
 FEW_TREES = TreeSettings(n_trees=2, max_depth=5, column_share=1.0, min_leaf_rows=10)
 ONE_STUMP = TreeSettings(n_trees=1, max_depth=1)
 
+PLANNER_LEVELS = {
+    "forecast_store_totals": "store",
+    "forecast_store_families": "store_family",
+    "forecast_store_items": "store_item",
+}
+
 
 def assert_beats_training_mean(result, data_dir, job):
     """The result scores just the days that the job should, and clearly beats the mean."""
@@ -124,14 +133,7 @@ def test_every_kind_of_model_beats_the_mean(spark, planted_dir, tmp_path):
         assert (kind.n_train, kind.n_test, stored.count()) == (24 * 59, 24 * 31, 24 * 31)
 
 
-@pytest.mark.parametrize(
-    ("job", "level"),
-    [
-        ("forecast_store_totals", "store"),
-        ("forecast_store_families", "store_family"),
-        ("forecast_store_items", "store_item"),
-    ],
-)
+@pytest.mark.parametrize(("job", "level"), PLANNER_LEVELS.items())
 def test_planner_windows(spark, sample_dir, tmp_path, job, level):
     window = WindowRequest(trees=FEW_TREES)
     result = JOBS[job](spark, sample_dir, output_dir=str(tmp_path), window=window)
@@ -213,3 +215,36 @@ def test_recursive_forecast_never_sees_the_days_it_forecasts(spark, planted_dir,
     )
     assert seeing == blind
     assert {(day.day, step) for _, _, day, step, _ in blind} == {(n, n) for n in range(1, 8)}
+
+
+# The cheapest settings of every job that fits a model across series.
+SMALLEST_SETTINGS = {
+    **{name: {"trees": ONE_STUMP} for name in JOBS if "trees" in signature(JOBS[name]).parameters},
+    **{name: {"window": WindowRequest(trees=ONE_STUMP)} for name in PLANNER_LEVELS},
+    "tune_and_log_model": {"space": {"n_trees": [2], "max_depth": [1]}},
+    "family_sequence_forecast": {},
+}
+
+
+@pytest.mark.parametrize("case", ["odd", "empty", "lone_bookings"])
+def test_models_cope_with_odd_and_scant_sales(spark, tmp_path, case):
+    lone_days = date(2014, 2, 28), date(2014, 3, 1), date(2017, 7, 1)
+    lone_bookings = [(n, day, 1, 10, 2.0, None) for n, day in enumerate(lone_days)]
+    tables = {
+        "odd": made_up.odd_tables(),
+        "empty": {},
+        "lone_bookings": {**made_up.odd_tables(), "daily_sales": lone_bookings},
+    }
+    data_dir = made_up.write_tables(tmp_path, tables[case])
+
+    def check(name):
+        result = JOBS[name](spark, data_dir, **SMALLEST_SETTINGS[name])
+        if definition(name, "_DAYS"):
+            scored = result.where(result.date >= QUARTER_CUTOFF).toArrow()
+            expected = labelled_days(data_dir, name)[1]
+            assert_same_rows(scored.select(expected.column_names), expected)
+            assert np.isfinite(scored["y_pred"].to_numpy()).all(), name
+        else:
+            assert result.toArrow().num_rows > 0 or case == "empty", name
+
+    map_concurrently(spark, check, SMALLEST_SETTINGS)

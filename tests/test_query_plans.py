@@ -71,6 +71,12 @@ def test_a_large_catalogue_is_not_broadcast(plan_of, name):
     assert "Broadcast" not in plan_of(name)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_day_rows_meet_a_large_catalogue_without_moving(plan_of):
+    day_row_shuffles, catalogue_shuffles = 2, 1
+    assert shuffles(plan_of("model_features")) == day_row_shuffles + catalogue_shuffles
+
+
 @pytest.mark.parametrize("name", ["forecast_window_summary", "series_first_last_rows"])
 def test_first_rows_are_cut_before_the_shuffle(plan_of, name):
     plan = plan_of(name)
