@@ -25,27 +25,28 @@ from shelfcast.operators.features import (
     make_features,
     make_series_features,
 )
-from shelfcast.operators.filters import filter_dates, split_by_time
+from shelfcast.operators.filters import split_by_time
 from shelfcast.operators.forecasts import check_horizon, forecast_summary, forecast_window
 from shelfcast.operators.lookups import family_names
 from shelfcast.operators.series import ALL_ITEMS, LEVEL_KEYS, daily_totals, day_rows, level_totals
 from shelfcast.sources.csv_files import export_forecast_csv
 from shelfcast.sources.published import publish, publish_all
 from shelfcast.sources.storage import materialize, output_folder
-from shelfcast.sources.tables import read_items, read_sales
+from shelfcast.sources.tables import read_items, read_period_sales
 
 
 @dataclass(frozen=True)
 class WindowRequest:
     """What a planner asks for.
 
-    The series are built from the sales of ``start`` through ``end``. A window is the first
-    ``horizon`` rows from ``first_day`` on. It is scored by the model of ``run_id`` in the run
-    store ``runs``; without an id, a model is first trained at the same level on the days before
-    ``cutoff`` and recorded there.
+    The series are built from the sales of ``start`` through ``end``: all of them, or those of the
+    snapshot at ``snapshot_dir``. A window is the first ``horizon`` rows from ``first_day`` on. It
+    is scored by the model of ``run_id`` in the run store ``runs``; without an id, a model is first
+    trained at the same level on the days before ``cutoff`` and recorded there.
     """
 
     run_id: str | None = None
+    snapshot_dir: str | None = None
     start: date = defaults.QUARTER_START
     end: date = defaults.QUARTER_END
     cutoff: date = defaults.QUARTER_CUTOFF
@@ -139,4 +140,4 @@ def forecast_report(
 
 
 def _period_sales(spark: SparkSession, data_dir: str, window: WindowRequest) -> DataFrame:
-    return filter_dates(read_sales(spark, data_dir), window.start, window.end)
+    return read_period_sales(spark, data_dir, window.start, window.end, window.snapshot_dir)

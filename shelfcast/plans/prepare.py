@@ -21,10 +21,15 @@ from shelfcast.operators.lookups import (
 from shelfcast.operators.profiling import distinct_values, split_profile, value_counts
 from shelfcast.operators.sampling import sample_rows
 from shelfcast.sources.published import publish, publish_all
-from shelfcast.sources.schemas import SNAPSHOT, conform
-from shelfcast.sources.snapshots import read_snapshot, write_snapshot
+from shelfcast.sources.snapshots import write_snapshot
 from shelfcast.sources.storage import output_folder
-from shelfcast.sources.tables import read_items, read_sales, read_stores, records_table
+from shelfcast.sources.tables import (
+    read_items,
+    read_period_sales,
+    read_sales,
+    read_stores,
+    records_table,
+)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def cut_quarter_snapshot(
         snapshot_dir, items = f"{folder}/snapshot", read_items(spark, data_dir)
         sales = clean(read_sales(spark, data_dir)).drop("id")
         write_snapshot(in_families(sales, items, top_families(items, n_families)), snapshot_dir)
-    quarter = conform(read_snapshot(spark, snapshot_dir, start, end), SNAPSHOT, "snapshot")
+    quarter = read_period_sales(spark, data_dir, start, end, snapshot_dir)
     return publish(quarter, f"{folder}/quarter")
 
 

@@ -16,6 +16,7 @@ from shelfcast.operators.patterns import promotion_means, units_by_weekday
 from shelfcast.operators.series import daily_totals
 from shelfcast.operators.validation import count_violations, find_violations
 from shelfcast.sources.published import publish, publish_all
+from shelfcast.sources.snapshots import read_snapshot
 from shelfcast.sources.storage import materialize, output_folder
 from shelfcast.sources.tables import read_items, read_sales, read_stores, read_table
 
@@ -84,18 +85,22 @@ def snapshot_quality_report(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    snapshot_dir: str | None = None,
     state: str = defaults.STATE,
     n_families: int = defaults.N_FAMILIES,
 ) -> DataFrame:
-    """Sum up in one row how complete a state's unsampled snapshot is.
+    """Sum up in one row how complete a snapshot is: a stored one, or else a state's, unsampled.
 
     Also stores its null counts, its totals per date and weekday, its means by promotion (overall,
     per weekday and per family) and the history of its sparsest series.
     """
     folder = output_folder(spark, output_dir, "snapshot_quality_report")
-    stores, items = read_stores(spark, data_dir), read_items(spark, data_dir)
-    sales, families = read_sales(spark, data_dir), top_families(items, n_families)
-    snapshot = materialize(prepare_dataset(sales, stores, items, state, families))
+    if snapshot_dir:
+        snapshot = read_snapshot(spark, snapshot_dir)
+    else:
+        stores, items = read_stores(spark, data_dir), read_items(spark, data_dir)
+        sales, families = read_sales(spark, data_dir), top_families(items, n_families)
+        snapshot = materialize(prepare_dataset(sales, stores, items, state, families))
     series = materialize(coverage.days_per_series(snapshot))
     sparsest = coverage.sparsest_series(series)
     reports = {

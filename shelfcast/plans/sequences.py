@@ -1,4 +1,7 @@
-"""Jobs that forecast zero-filled series from their own last days."""
+"""Jobs that forecast zero-filled series from their own last days.
+
+The family jobs total all stores' sales, or only the snapshot at ``snapshot_dir``.
+"""
 
 from datetime import date, timedelta
 
@@ -26,7 +29,7 @@ from shelfcast.operators.metrics import mean_errors, stack_scores
 from shelfcast.operators.series import daily_totals, day_rows, densify_calendar, series_vectors
 from shelfcast.sources.published import publish
 from shelfcast.sources.storage import materialize, output_folder
-from shelfcast.sources.tables import read_items, read_sales
+from shelfcast.sources.tables import read_items, read_period_sales, read_sales
 
 FAMILY = ("family",)
 
@@ -36,6 +39,7 @@ def family_sequence_forecast(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    snapshot_dir: str | None = None,
     start: date = defaults.QUARTER_START,
     end: date = defaults.QUARTER_END,
     cutoff: date = defaults.QUARTER_CUTOFF,
@@ -46,7 +50,7 @@ def family_sequence_forecast(
     Returns the test predictions and stores each family's MAE and RMSE as ``metrics``.
     """
     folder = output_folder(spark, output_dir, "family_sequence_forecast")
-    vectors = _family_vectors(spark, data_dir, start, end)
+    vectors = _family_vectors(spark, data_dir, start, end, snapshot_dir)
     sequences = materialize(make_sequences(vectors, FAMILY, window))
     predictions = sequence_forecast(sequences, FAMILY, cutoff, window)
     publish(mean_errors(predictions, FAMILY), f"{folder}/metrics")
@@ -58,6 +62,7 @@ def family_recurrent_forecast(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    snapshot_dir: str | None = None,
     start: date = defaults.QUARTER_START,
     end: date = defaults.QUARTER_END,
     cutoff: date = defaults.QUARTER_CUTOFF,
@@ -70,7 +75,7 @@ def family_recurrent_forecast(
     The test days themselves are stored as ``predictions``.
     """
     folder = output_folder(spark, output_dir, "family_recurrent_forecast")
-    vectors = _dealt_out(_family_vectors(spark, data_dir, start, end))
+    vectors = _dealt_out(_family_vectors(spark, data_dir, start, end, snapshot_dir))
     scored = forecast_each_series(vectors, FAMILY, cutoff, recurrent_model(epochs, seed), window)
     return _holdout_errors(publish(scored, f"{folder}/predictions"), FAMILY)
 
@@ -79,6 +84,7 @@ def compare_family_models(
     spark: SparkSession,
     data_dir: str,
     *,
+    snapshot_dir: str | None = None,
     start: date = defaults.QUARTER_START,
     end: date = defaults.QUARTER_END,
     cutoff: date = defaults.QUARTER_CUTOFF,
@@ -89,7 +95,7 @@ def compare_family_models(
     Errors of family totals and of single items have different scales, so only a test on the same
     rows says which kind of model suits a family.
     """
-    vectors = materialize(_family_vectors(spark, data_dir, start, end))
+    vectors = materialize(_family_vectors(spark, data_dir, start, end, snapshot_dir))
     sequences = make_sequences(vectors, FAMILY)
     days = sequences.withColumnsRenamed({"target_date": "date", "target": "units"})
     table = calendar_parts(days.withColumns(history_after(F.col("inputs"))))
@@ -145,8 +151,10 @@ def recursive_week_forecast(
     return scored.select(*SERIES_DAY, "step", "y_true", "y_pred")
 
 
-def _family_vectors(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
-    sales = filter_dates(read_sales(spark, data_dir), start, end)
+def _family_vectors(
+    spark: SparkSession, data_dir: str, start: date, end: date, snapshot_dir: str | None
+) -> DataFrame:
+    sales = read_period_sales(spark, data_dir, start, end, snapshot_dir)
     totals = daily_totals(with_known_family(sales, read_items(spark, data_dir)), FAMILY)
     return series_vectors(totals, FAMILY, start, end)
 

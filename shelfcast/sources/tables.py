@@ -1,6 +1,7 @@
 """The input tables: a file or folder ``<name>.parquet`` or ``<name>.csv`` in a data folder."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 import pyarrow as pa
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.filters import filter_dates
 from shelfcast.sources.csv_files import read_declared_csv
-from shelfcast.sources.schemas import TABLES, conform
+from shelfcast.sources.schemas import SNAPSHOT, TABLES, conform
+from shelfcast.sources.snapshots import read_snapshot
 from shelfcast.sources.storage import exists, fingerprint
 
 
@@ -44,6 +47,15 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_sales")
 
 
+def read_period_sales(
+    spark: SparkSession, data_dir: str, start: date, end: date, snapshot_dir: str | None = None
+) -> DataFrame:
+    """The bookings from ``start`` through ``end``: those of a stored snapshot, or else all."""
+    if snapshot_dir:
+        return conform(read_snapshot(spark, snapshot_dir, start, end), SNAPSHOT, "snapshot")
+    return filter_dates(read_sales(spark, data_dir), start, end)
+
+
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item catalogue."""
     return read_table(spark, data_dir, "item_catalog")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from shelfcast.catalog import JOBS
-from shelfcast.defaults import QUARTER_CUTOFF, QUARTER_END, QUARTER_START
+from shelfcast.defaults import QUARTER_CUTOFF, QUARTER_END, QUARTER_START, SERIES_DAY
 from shelfcast.models.regression import TreeSettings
 from shelfcast.models.run_store import RunNotFoundError, RunStore
 from shelfcast.operators.metrics import METRIC_NAMES, mean_errors
@@ -161,6 +161,23 @@ def test_a_planner_can_ask_a_stored_model_for_another_window(spark, planted_dir,
     assert store.runs().count() == 1
 
 
+def test_each_step_can_build_on_what_the_last_one_stored(spark, odd_dir, tmp_path):
+    def run(job, **settings):
+        return JOBS[job](spark, odd_dir, output_dir=str(tmp_path), **settings)
+
+    snapshot_dir, quarter_dir = f"{tmp_path}/snapshot", f"{tmp_path}/quarter"
+    snapshot = run("prepare_region_snapshot", sample_size=400)
+    report = run("snapshot_quality_report", snapshot_dir=snapshot_dir)
+    assert report.first().n_rows == snapshot.count()
+    quarter = run("cut_quarter_snapshot", snapshot_dir=snapshot_dir)
+    march = run("train_and_log_model", snapshot_dir=quarter_dir, trees=FEW_TREES)
+    booked = set(rows(quarter.where(quarter.date >= QUARTER_CUTOFF), *SERIES_DAY))
+    assert booked and set(rows(march, *SERIES_DAY)) == booked
+    run_id = RunStore(spark, f"{tmp_path}/runs").runs().first().run_id
+    window = WindowRequest(run_id=run_id, snapshot_dir=quarter_dir, horizon=30)
+    assert_same_rows(run("forecast_store_items", window=window, min_days=1), march)
+
+
 def test_family_models_beat_repeating_the_previous_day(spark, sample_dir, tmp_path):
     _, march = labelled_days(sample_dir, "family_sequence_forecast")
     naive_mae = family_lag_mae(sample_dir, 1).mean()

@@ -120,3 +120,5 @@ class TestKeyedTable:
         assert rows(stock.read()) == [(JAN, 2), (FEB, 1), (MAR, 3)]
         read_from = {part for file in stock.read().inputFiles() for part in Path(file).parts}
         assert "base-3" in read_from and "changes-2" not in read_from
+        superseded = [Path(part).name for part in stock.superseded_parts()]
+        assert superseded == ["changes-2", "changes-1", "changes-0"]
