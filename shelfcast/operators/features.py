@@ -14,7 +14,7 @@ from shelfcast.operators.filters import split_side
 from shelfcast.operators.history import HISTORY_FEATURES, add_history
 from shelfcast.operators.lookups import join_items, join_stores
 from shelfcast.operators.ordering import running_total
-from shelfcast.operators.series import in_date_order
+from shelfcast.operators.series import BY_ITEM, day_rows, in_date_order
 
 CALENDAR_FEATURES = ("weekday", "month", "is_weekend")
 
@@ -51,21 +51,21 @@ def make_series_features(daily: DataFrame, keys: Sequence[str] = SERIES) -> Data
     return calendar_parts(add_history(daily, keys)).drop("year")
 
 
-def make_features(days: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the `ITEM_FEATURES` to item day rows, and the ``family`` that gives the indicators."""
-    features = join_items(make_series_features(days), items, ["perishable", "family"])
-    return fill_missing(features, ["perishable"])
+def make_features(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """The day rows of ``sales`` with the `ITEM_FEATURES`, and ``family`` for the indicators."""
+    features = make_series_features(day_rows(sales, BY_ITEM))
+    return fill_missing(join_items(features, items, ["perishable", "family"]), ["perishable"])
 
 
 def make_metadata_features(
-    days: DataFrame, stores: DataFrame, items: DataFrame, cutoff: date | None = None
+    sales: DataFrame, stores: DataFrame, items: DataFrame, cutoff: date | None = None
 ) -> DataFrame:
-    """Add the `METADATA_FEATURES` to item day rows. Unknown attributes stay null.
+    """The day rows of ``sales`` with the `METADATA_FEATURES`. Unknown attributes stay null.
 
     With a ``cutoff``, rows get their ``side`` and history starts afresh on the test side, so that
     no test row depends on a training row.
     """
-    keys = SERIES
+    days, keys = day_rows(sales, BY_ITEM), SERIES
     if cutoff:
         days, keys = days.withColumn("side", split_side(cutoff)), (*SERIES, "side")
     features = join_items(make_series_features(days, keys), items, ["perishable", "class"])

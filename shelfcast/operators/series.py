@@ -29,6 +29,10 @@ ALL_ITEMS = -1
 # Day rows cross the shuffles packed, with this many consecutive days side by side in one row.
 PACKED_DAYS = 8
 
+# Day rows that are partitioned by item can also join a large catalogue without moving again.
+# However much an item sells, it has at most one day row per store and date.
+BY_ITEM = ("item_nbr",)
+
 
 def in_date_order(keys: Sequence[str]) -> WindowSpec:
     """The rows of each series, oldest first."""
@@ -44,13 +48,15 @@ def daily_totals(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def aggregate_by_day(sales: DataFrame, function: str, value: Column, packed: Column) -> DataFrame:
+def aggregate_by_day(
+    sales: DataFrame, function: str, value: Column, packed: Column, partition_by: Sequence[str]
+) -> DataFrame:
     """Apply an SQL aggregate ``function`` to a non-null ``value`` per store, item and date.
 
     Bookings are aggregated before the first shuffle, which keeps a flood of them off any single
-    task. The result is partitioned by item, which has at most a row per store and date, so windows
-    and aggregates over a series need no further shuffle and neither does a join to the catalogue.
-    Packing several days into one row makes both shuffles together cheaper than one of plain rows.
+    task. A second shuffle partitions the result by series, or `BY_ITEM`, after which windows and
+    aggregates over a series need none. Packing several days into one row makes both shuffles
+    together cheaper than a single one of plain day rows.
 
     ``packed`` is a further aggregate, taken over all days of such a row. Both it and the result
     can refer to ``slot``, the place of a day within the row.
@@ -66,7 +72,7 @@ def aggregate_by_day(sales: DataFrame, function: str, value: Column, packed: Col
     return (
         bookings.groupBy(*SERIES, "first_day")
         .agg(packed.alias("packed"), *[total.alias(name) for name, total in slots.items()])
-        .repartition("item_nbr")
+        .repartition(*partition_by)
         .sortWithinPartitions(*SERIES, "first_day")
         .select("*", F.posexplode(F.array(*slots)).alias("slot", "value"))
         .where(F.isnotnull("value"))
@@ -74,13 +80,13 @@ def aggregate_by_day(sales: DataFrame, function: str, value: Column, packed: Col
     )
 
 
-def day_rows(sales: DataFrame) -> DataFrame:
+def day_rows(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
     """One row per store, item and date: its ``units``, and ``onpromotion`` if any booking is.
 
     The rows are partitioned as `aggregate_by_day` describes.
     """
     promoted_slots = F.bit_or(F.when(promoted(), F.expr("shiftleft(1, slot)")).otherwise(0))
-    return aggregate_by_day(sales, "sum", demand(), promoted_slots).select(
+    return aggregate_by_day(sales, "sum", demand(), promoted_slots, partition_by).select(
         *SERIES_DAY,
         F.col("value").alias("units"),
         (F.getbit("packed", "slot") == 1).alias("onpromotion"),

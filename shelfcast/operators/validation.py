@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES, SERIES_DAY
-from shelfcast.operators.series import aggregate_by_day
+from shelfcast.operators.series import BY_ITEM, aggregate_by_day
 from shelfcast.sources.storage import materialize
 
 RULES = (
@@ -81,7 +81,7 @@ def _irregular_days(sales: DataFrame, stores: DataFrame, items: DataFrame) -> Da
     later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
     is_late = F.col("first_id") > F.col("first_later_id")
     return (
-        aggregate_by_day(sales, "min", F.col("id"), more_bookings_than_days)
+        aggregate_by_day(sales, "min", F.col("id"), more_bookings_than_days, BY_ITEM)
         .withColumnsRenamed({"value": "first_id", "packed": "near_a_repeat"})
         .withColumn("first_later_id", F.min("first_id").over(later_days))
         .transform(_mark_unknown, stores, "store_nbr", "unknown_store")

@@ -124,7 +124,7 @@ def log_baseline_runs(
     store = RunStore(spark, f"{output_folder(spark, output_dir, 'log_baseline_runs')}/runs")
     store.import_runs(read_table(spark, data_dir, "model_runs"))
     lagged = add_lags(day_rows(read_sales(spark, data_dir)), SERIES, [HISTORY_ROWS])
-    days = materialize(lagged.drop("item_nbr", "onpromotion"))
+    days = materialize(lagged.drop("onpromotion"))
     scored = {
         "series_lag_7": baselines.lag_baseline(days, SERIES, cutoff),
         "store_weekday_mean": baselines.weekday_baseline(days, STORE, cutoff),

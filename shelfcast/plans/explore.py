@@ -69,7 +69,8 @@ def promo_uplift_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     Raw means flatter promotions if the best sellers are promoted most often. Here each promotion
     day is set against the regular mean of its own store and item.
     """
-    per_series = patterns.series_uplift(series.day_rows(read_sales(spark, data_dir)))
+    days = series.day_rows(read_sales(spark, data_dir), series.BY_ITEM)
+    per_series = patterns.series_uplift(days)
     n_days = F.sum("promo_days")
     promo = F.sum(F.col("promo_days") * F.col("promo_mean")) / n_days
     regular = F.sum(F.col("promo_days") * F.col("regular_mean")) / n_days

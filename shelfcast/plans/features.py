@@ -43,7 +43,7 @@ def model_features(
         for n in range(1, n_families + 1)
     ]
     inputs = [name for name in features.ITEM_FEATURES if name not in SERIES]
-    table = features.make_features(day_rows(read_sales(spark, data_dir)), items)
+    table = features.make_features(read_sales(spark, data_dir), items)
     return table.select(*SERIES_DAY, "units", *inputs, *indicators)
 
 
@@ -52,9 +52,8 @@ def metadata_features(
 ) -> DataFrame:
     """Build the features with store and item attributes; history restarts at the cutoff."""
     stores, items = read_stores(spark, data_dir), read_items(spark, data_dir)
-    days = day_rows(read_sales(spark, data_dir))
     inputs = [name for name in features.METADATA_FEATURES if name not in SERIES]
-    table = features.make_metadata_features(days, stores, items, cutoff)
+    table = features.make_metadata_features(read_sales(spark, data_dir), stores, items, cutoff)
     return table.select(*SERIES_DAY, "side", "units", *inputs)
 
 
@@ -73,8 +72,7 @@ def feature_manifest(
 def align_to_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every day row to the feature list of the latest finished run; no run gives no rows."""
     manifest = latest_manifest(read_table(spark, data_dir, "model_runs"))
-    days = day_rows(read_sales(spark, data_dir))
-    table = features.make_features(days, read_items(spark, data_dir))
+    table = features.make_features(read_sales(spark, data_dir), read_items(spark, data_dir))
     values = F.array(*feature_values(table, manifest)).cast("array<double>")
     return table.where(F.lit(bool(manifest))).select(*SERIES_DAY, values.alias("features"))
 
@@ -95,7 +93,7 @@ def export_training_matrices(
     """
     folder = output_folder(spark, output_dir, "export_training_matrices")
     items = read_items(spark, data_dir)
-    table = features.make_features(day_rows(read_sales(spark, data_dir)), items)
+    table = features.make_features(read_sales(spark, data_dir), items)
     inputs = table.select("date", "units", *features.ITEM_FEATURES, "family")
     encoded = one_hot(inputs, "family", top_families(items, n_families))
     manifest = select_features(encoded).columns

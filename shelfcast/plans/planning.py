@@ -28,7 +28,7 @@ from shelfcast.operators.features import (
 from shelfcast.operators.filters import split_by_time
 from shelfcast.operators.forecasts import check_horizon, forecast_summary, forecast_window
 from shelfcast.operators.lookups import family_names
-from shelfcast.operators.series import ALL_ITEMS, LEVEL_KEYS, daily_totals, day_rows, level_totals
+from shelfcast.operators.series import ALL_ITEMS, LEVEL_KEYS, daily_totals, level_totals
 from shelfcast.sources.csv_files import export_forecast_csv
 from shelfcast.sources.published import publish, publish_all
 from shelfcast.sources.storage import materialize, output_folder
@@ -101,8 +101,7 @@ def forecast_store_items(
 ) -> DataFrame:
     """Score, summarise and export the window of every store and item with ``min_days`` days."""
     folder = output_folder(spark, output_dir, "forecast_store_items")
-    days = day_rows(_period_sales(spark, data_dir, window))
-    table = make_features(days, read_items(spark, data_dir))
+    table = make_features(_period_sales(spark, data_dir, window), read_items(spark, data_dir))
     return forecast_report(table, SERIES, ITEM_FEATURES, "store_item", folder, window, min_days)
 
 

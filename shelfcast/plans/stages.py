@@ -16,7 +16,6 @@ from shelfcast.operators.features import ITEM_FEATURES, family_features, make_fe
 from shelfcast.operators.filters import filter_dates, filter_region, split_by_time, union_batches
 from shelfcast.operators.forecasts import check_horizon, forecast_window
 from shelfcast.operators.lookups import in_families, top_families
-from shelfcast.operators.series import day_rows
 from shelfcast.sources.csv_files import export_forecast_csv
 from shelfcast.sources.published import claim_folder, current_version, publish_once
 from shelfcast.sources.storage import output_folder
@@ -76,7 +75,7 @@ def run_all_stages(
     region = stage("region", "unit_sales", lambda: clean(filter_region(sales, stores, state)))
     snapshot = stage("snapshot", "unit_sales", lambda: in_families(region, items, families))
     quarter = stage("quarter", "unit_sales", lambda: filter_dates(snapshot, start, end))
-    features = stage("features", "units", lambda: make_features(day_rows(quarter), items))
+    features = stage("features", "units", lambda: make_features(quarter, items))
     train = stage("train", "units", lambda: split_by_time(features, cutoff)[0])
     test = stage("test", "units", lambda: split_by_time(features, cutoff)[1])
     if not store.has_run(run_id):

@@ -5,10 +5,12 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
 from shelfcast.operators.forecasts import excerpt
-from shelfcast.sources.tables import read_forecasts
+from shelfcast.operators.lookups import join_items
+from shelfcast.sources.tables import read_forecasts, read_items
 
 
 @pytest.fixture
@@ -86,3 +88,15 @@ def test_first_rows_are_cut_before_the_shuffle(plan_of, name):
 def test_a_run_excerpt_is_cut_before_the_shuffle(spark, odd_dir, capsys):
     excerpt(read_forecasts(spark, odd_dir), ["run_id"]).explain()
     assert re.search("WindowGroupLimit .* 200, Partial", capsys.readouterr().out)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_item_is_split_when_the_catalogue_is_shuffled(spark, odd_dir, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    n_hot = 90_000
+    sales = spark.range(0, 100_000, 1, 20).selectExpr("id", f"if(id < {n_hot}, 10, id) AS item_nbr")
+    joined = join_items(sales, read_items(spark, odd_dir))
+    per_task = joined.select("*", F.spark_partition_id().alias("task")).toPandas().task
+    assert len(per_task) == 100_000
+    assert per_task.value_counts().max() < n_hot / 4
