@@ -5,11 +5,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
@@ -80,15 +81,25 @@ class DemandModel:
         """The keys and date of each feature row, with its units as ``y_true``, and ``y_pred``."""
         return self.predict(df).select(*keys, "date", F.col("units").alias("y_true"), "y_pred")
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of a tree model's error reduction, ranked from the largest."""
-        shares = zip(self.features, self.regressor.featureImportances.toArray().tolist())
+    def importances(self, train: DataFrame) -> DataFrame:
+        """Each feature's share of the squared error that boosted trees removed from ``train``.
+
+        MLlib's own total overrates the later trees, whose corrections are only partly applied. So
+        each tree's shares are weighted here by how much that tree really lowered the error.
+        """
+        rows = training_rows(train, self.features, F.col("units"))
+        variance = rows.agg(F.var_pop("label")).first()[0]
+        errors = [variance, *self.regressor.evaluateEachIteration(rows, "squared")]
+        per_tree = np.array([tree.featureImportances.toArray() for tree in self.regressor.trees])
+        removed = np.maximum(-np.diff(errors), 0) @ per_tree
+        shares = zip(self.features, (removed / (removed.sum() or 1)).tolist())
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
         records = [
             {"feature": feature, "importance": share, "feature_rank": rank}
             for rank, (feature, share) in enumerate(ranked, start=1)
         ]
-        return records_table(spark, records, "feature string, importance double, feature_rank int")
+        schema = "feature string, importance double, feature_rank int"
+        return records_table(train.sparkSession, records, schema)
 
 
 def feature_vector(df: DataFrame, features: Sequence[str]) -> Column:

@@ -44,18 +44,22 @@ def ingest_sales_csv(
 
 
 def load_lookup_csvs(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Load the store, item and oil CSV files with inferred types and report their columns.
 
-    The three lookups are exported under ``csv``, read back from the text alone and stored under
-    ``tables``. The report shows whether types, nulls and distinct values came through.
+    The files are ``<table>.csv`` in ``csv_dir``, or else exports of the three lookups made under
+    ``csv``. They are read from their text alone and stored under ``tables``. The report shows
+    whether types, nulls and distinct values came through.
     """
     folder = output_folder(spark, output_dir, "load_lookup_csvs")
 
-    def load(name: str) -> DataFrame:
+    def export(name: str) -> str:
         write_table_csv(read_table(spark, data_dir, name), f"{folder}/csv/{name}")
-        typed = read_table_csv(spark, current_version(spark, f"{folder}/csv/{name}"))
+        return current_version(spark, f"{folder}/csv/{name}")
+
+    def load(name: str) -> DataFrame:
+        typed = read_table_csv(spark, f"{csv_dir}/{name}.csv" if csv_dir else export(name))
         stored = publish(typed, f"{folder}/tables/{name}")
         return column_profile(stored).select(F.lit(name).alias("table_name"), "*")
 

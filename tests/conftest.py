@@ -3,6 +3,7 @@
 import os
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 
@@ -13,10 +14,13 @@ from shelfcast.session import build_session
 from shelfcast.sources.published import MARKER_FILE
 from shelfcast.sources.storage import write_text
 from tests import made_up
+from tests.job_runs import Case, Done
 
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
+    # Small jobs are over before the JVM's optimising compiler pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -29,6 +33,29 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tmp_path_factory) -> Iterator[dict[Case, Future]]:
+    """Start the jobs of a module's selected tests. Such a module must not use ``configure``."""
+    cases = [
+        item.callspec.params["done"]
+        for item in request.session.items
+        if item.module is request.module and "done" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(8)
+    started = {}
+    for case in cases:
+        folders = request.getfixturevalue(case.folder), str(tmp_path_factory.mktemp(case.job))
+        started[case] = pool.submit(case.run, spark, *folders)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def done(request, started_jobs) -> Done:
+    """The outcome of the job that the test declared with `after`."""
+    return started_jobs[request.param].result()
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change Spark settings for one test."""
@@ -95,6 +122,11 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def scant_dir(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("scant"), made_up.scant_tables())
+
+
 @pytest.fixture(scope="session")
 def planted_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("planted"), made_up.planted_tables())

@@ -182,6 +182,13 @@ def odd_tables() -> Tables:
     }
 
 
+def scant_tables() -> Tables:
+    """The odd tables with a single booking to train on, and one after each standard cutoff."""
+    booked = date(2014, 2, 28), date(2014, 3, 1), date(2017, 7, 1)
+    sales = [(number, day, 1, 10, 2.0, None) for number, day in enumerate(booked)]
+    return {**odd_tables(), "daily_sales": sales}
+
+
 def planted_tables() -> Tables:
     """Gapless sales of one quarter: 10 + item + 4 on weekends + 12 on promotion, plus noise."""
     chance = random.Random(11)

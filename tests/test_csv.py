@@ -51,6 +51,16 @@ def test_lookups_come_back_from_csv_unchanged(spark, odd_dir, tmp_path):
     assert rows(read_published(spark, f"{tmp_path}/tables/item_catalog")) == made_up.ITEMS
 
 
+def test_delivered_lookups_keep_their_own_columns(spark, empty_dir, tmp_path):
+    for name in ingest.LOOKUP_TABLES:
+        (tmp_path / f"{name}.csv").write_text("day,quote\n2014-01-02,\n2014-01-03,93.5\n")
+    report = ingest.load_lookup_csvs(spark, empty_dir, csv_dir=str(tmp_path))
+    assert rows(report.where("table_name = 'oil_prices'").drop("table_name")) == [
+        ("day", 1, "date", 2, 0, 2),
+        ("quote", 2, "decimal", 2, 1, 1),
+    ]
+
+
 def test_every_line_is_accounted_for_and_a_rerun_doubles_none(spark, odd_dir, tmp_path):
     for _ in range(2):
         sales = ingest.ingest_sales_csv(spark, odd_dir, output_dir=str(tmp_path))

@@ -12,15 +12,13 @@ import pytest
 from shelfcast.catalog import JOBS
 from shelfcast.defaults import QUARTER_CUTOFF, QUARTER_END, QUARTER_START, SERIES_DAY
 from shelfcast.models.regression import TreeSettings
-from shelfcast.models.run_store import RunNotFoundError, RunStore
+from shelfcast.models.run_store import RunNotFoundError
 from shelfcast.operators.metrics import METRIC_NAMES, mean_errors
 from shelfcast.plans import planning, sequences, training
 from shelfcast.plans.explore_sql import BUILD_LEVEL_SERIES
 from shelfcast.plans.features_sql import ITEM_SEQUENCES
 from shelfcast.plans.planning import WindowRequest
 from shelfcast.plans.shared_sql import DAY_ROWS
-from shelfcast.session import map_concurrently
-from shelfcast.sources.published import read_published
 from tests import made_up
 from tests.compare import (
     assert_same_rows,
@@ -32,6 +30,7 @@ from tests.compare import (
     run_sql,
     training_mean_mae,
 )
+from tests.job_runs import Case, after, after_each
 
 FEW_TREES = TreeSettings(n_trees=2, max_depth=5, column_share=1.0, min_leaf_rows=10)
 ONE_STUMP = TreeSettings(n_trees=1, max_depth=1)
@@ -42,166 +41,171 @@ PLANNER_LEVELS = {
     "forecast_store_items": "store_item",
 }
 
+# The cheapest settings of every job that fits a model across series.
+SMALLEST_SETTINGS = {
+    **{name: {"trees": ONE_STUMP} for name in JOBS if "trees" in signature(JOBS[name]).parameters},
+    **{name: {"window": WindowRequest(trees=ONE_STUMP)} for name in PLANNER_LEVELS},
+    "tune_and_log_model": {"space": {"n_trees": [2], "max_depth": [1]}},
+    "family_sequence_forecast": {},
+}
 
-def assert_beats_training_mean(result, data_dir, job):
-    """The result scores just the days that the job should, and clearly beats the mean."""
-    train, test = labelled_days(data_dir, job)
-    assert checked_mae(result.toArrow(), test) <= 0.85 * training_mean_mae(train, test)
 
+def held_out(done):
+    return done.result.where(done.result.date >= QUARTER_CUTOFF).toArrow()
 
-def test_metadata_model_and_its_diagnostics(spark, sample_dir, tmp_path):
-    result = training.train_metadata_model(
-        spark, sample_dir, output_dir=str(tmp_path), trees=FEW_TREES
-    )
-    assert_beats_training_mean(result, sample_dir, "train_metadata_model")
+
+def assert_beats_training_mean(done):
+    """The job scored just the days that it should, and clearly beat the mean."""
+    train, test = labelled_days(done.data_dir, done.job)
+    assert checked_mae(held_out(done), test) <= 0.85 * training_mean_mae(train, test)
+
+
+@after("prepare_region_snapshot", "odd_dir", sample_size=400)
+def test_each_step_can_build_on_what_the_last_one_stored(spark, done):
+    def run(job, **settings):
+        return JOBS[job](spark, done.data_dir, output_dir=done.output_dir, **settings)
+
+    snapshot_dir, quarter_dir = f"{done.output_dir}/snapshot", f"{done.output_dir}/quarter"
+    report = run("snapshot_quality_report", snapshot_dir=snapshot_dir)
+    assert report.first().n_rows == done.rows.num_rows
+    quarter = run("cut_quarter_snapshot", snapshot_dir=snapshot_dir)
+    march = run("train_and_log_model", snapshot_dir=quarter_dir, trees=FEW_TREES)
+    booked = set(rows(quarter.where(quarter.date >= QUARTER_CUTOFF), *SERIES_DAY))
+    assert booked and set(rows(march, *SERIES_DAY)) == booked
+    run_id = done.run_store.runs().first().run_id
+    window = WindowRequest(run_id=run_id, snapshot_dir=quarter_dir, horizon=30)
+    assert_same_rows(run("forecast_store_items", window=window, min_days=1), march)
+
+
+@after("train_metadata_model", trees=FEW_TREES)
+def test_metadata_model_and_its_diagnostics(done):
+    assert_beats_training_mean(done)
     sizes = {"split": 2, "daily_error": 31, "importances": 12, "autocorrelation": 31}
-    assert {name: read_published(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
+    assert {name: done.stored(name).count() for name in sizes} == sizes
 
 
-def test_standard_model_is_recorded(spark, sample_dir, tmp_path):
-    result = training.train_and_log_model(
-        spark, sample_dir, output_dir=str(tmp_path), trees=FEW_TREES
-    )
-    assert_beats_training_mean(result, sample_dir, "train_and_log_model")
-    store = RunStore(spark, f"{tmp_path}/runs")
-    (run,) = store.runs().collect()
+@after("train_and_log_model", trees=FEW_TREES)
+def test_standard_model_is_recorded(done):
+    assert_beats_training_mean(done)
+    (run,) = done.run_store.runs().collect()
     assert run.feature_cols[10:] == ["family_DRINKS", "family_DRY GOODS", "family_HOUSEHOLD"]
     assert tuple(dict(run.metrics)) == METRIC_NAMES
-    assert dict(run.metrics)["MAE"] == pytest.approx(mean_errors(result).first().mae)
-    assert rows(read_published(spark, store.artifact_path(run.run_id, "excerpt"))) == rows(result)[
-        :200
-    ]
+    assert dict(run.metrics)["MAE"] == pytest.approx(mean_errors(done.result).first().mae)
+    assert rows(done.stored(f"runs/artifacts/{run.run_id}/excerpt")) == rows(done.result)[:200]
 
 
-def test_tuning_ranks_candidates_and_records_the_best(spark, planted_dir, tmp_path):
-    space = {"n_trees": [2], "max_depth": [1, 4], "column_share": [1.0]}
-    result = training.tune_and_log_model(spark, planted_dir, output_dir=str(tmp_path), space=space)
-    best, other = result.orderBy("candidate").collect()
+@after(
+    "tune_and_log_model",
+    "planted_dir",
+    space={"n_trees": [2], "max_depth": [1, 4], "column_share": [1.0]},
+)
+def test_tuning_ranks_candidates_and_records_the_best(done):
+    best, other = done.result.orderBy("candidate").collect()
     assert (best.candidate, best.max_depth, best.n_train, best.n_test) == (1, 4, 16 * 59, 16 * 31)
     assert best.holdout_mae < 1 and best.cv_mae < other.cv_mae and other.holdout_mae is None
-    (run,) = RunStore(spark, f"{tmp_path}/runs").runs().collect()
+    (run,) = done.run_store.runs().collect()
     assert (dict(run.params)["max_depth"], dict(run.metrics)["MAE"]) == ("4", best.holdout_mae)
 
 
-def test_the_whole_history_is_scored_by_run_id(spark, sample_dir, tmp_path):
-    out = str(tmp_path)
-    scores = training.score_full_history(spark, sample_dir, output_dir=out, trees=FEW_TREES)
-    actuals = scores.drop("y_pred").withColumnRenamed("y_true", "units")
-    assert_same_rows(actuals, run_sql(sample_dir, DAY_ROWS).drop("onpromotion"))
-    later = scores.where(scores.date >= QUARTER_CUTOFF)
-    assert_beats_training_mean(later, sample_dir, "score_full_history")
-    run_id = RunStore(spark, f"{out}/runs").runs().first().run_id
-    assert_same_rows(
-        training.score_full_history(spark, sample_dir, output_dir=out, run_id=run_id), scores
-    )
+@after("score_full_history", trees=FEW_TREES)
+def test_the_whole_history_is_scored_by_run_id(spark, done):
+    def score_with(run_id):
+        settings = {"output_dir": done.output_dir, "run_id": run_id}
+        return training.score_full_history(spark, done.data_dir, **settings)
+
+    actuals = done.result.drop("y_pred").withColumnRenamed("y_true", "units")
+    assert_same_rows(actuals, run_sql(done.data_dir, DAY_ROWS).drop("onpromotion"))
+    assert_beats_training_mean(done)
+    assert_same_rows(score_with(done.run_store.runs().first().run_id), done.rows)
     with pytest.raises(RunNotFoundError, match="unheard-of"):
-        training.score_full_history(spark, sample_dir, output_dir=out, run_id="unheard-of")
+        score_with("unheard-of")
 
 
-def test_history_outweighs_the_calendar_in_importance(spark, sample_dir):
-    ranked = training.feature_importance(spark, sample_dir, trees=FEW_TREES).toPandas()
+@after("feature_importance", trees=FEW_TREES)
+def test_history_outweighs_the_calendar_in_importance(done):
+    ranked = done.rows.to_pandas()
     assert list(ranked.feature_rank) == list(range(1, 13))
     assert ranked.importance.is_monotonic_decreasing and ranked.importance.sum() == pytest.approx(1)
-    assert set(ranked.n_train) == {run_sql(sample_dir, DAY_ROWS).num_rows}
+    assert set(ranked.n_train) == {run_sql(done.data_dir, DAY_ROWS).num_rows}
     share = ranked.set_index("feature").importance
     assert share[["lag_1", "lag_7", "roll_mean_7"]].sum() > share[["month", "perishable"]].sum()
 
 
-def test_log_target_predicts_on_the_original_scale(spark, sample_dir):
-    result = training.log_target_model(spark, sample_dir, trees=FEW_TREES)
-    assert_beats_training_mean(result, sample_dir, "log_target_model")
-    scored = result.toPandas()
+@after("log_target_model", trees=FEW_TREES)
+def test_log_target_predicts_on_the_original_scale(done):
+    assert_beats_training_mean(done)
+    scored = done.rows.to_pandas()
     np.testing.assert_allclose(scored.y_pred, np.expm1(scored.log_pred).clip(0))
 
 
-def test_external_features_model(spark, sample_dir, tmp_path):
-    out = str(tmp_path)
-    result = training.external_features_model(spark, sample_dir, output_dir=out, trees=FEW_TREES)
-    assert_beats_training_mean(result, sample_dir, "external_features_model")
-    assert_same_rows(read_published(spark, f"{out}/metrics"), mean_errors(result))
+@after("external_features_model", trees=FEW_TREES)
+def test_external_features_model(done):
+    assert_beats_training_mean(done)
+    assert_same_rows(done.stored("metrics"), mean_errors(done.result))
 
 
-def test_every_kind_of_model_beats_the_mean(spark, planted_dir, tmp_path):
-    ranking = training.compare_model_kinds(
-        spark, planted_dir, output_dir=str(tmp_path), cutoff=QUARTER_CUTOFF, trees=FEW_TREES
-    )
-    kinds = ranking.orderBy("mae").collect()
+@after("compare_model_kinds", "planted_dir", cutoff=QUARTER_CUTOFF, trees=FEW_TREES)
+def test_every_kind_of_model_beats_the_mean(done):
+    kinds = done.result.orderBy("mae").collect()
     assert [kind.model_rank for kind in kinds] == [1, 2, 3]
     for kind in kinds:
         assert kind.mae <= kind.rmse and kind.mae < 0.5 * kind.baseline_mae
-        stored = read_published(spark, f"{tmp_path}/predictions/{kind.model_kind}")
+        stored = done.stored(f"predictions/{kind.model_kind}")
         assert (kind.n_train, kind.n_test, stored.count()) == (24 * 59, 24 * 31, 24 * 31)
 
 
-@pytest.mark.parametrize(("job", "level"), PLANNER_LEVELS.items())
-def test_planner_windows(spark, sample_dir, tmp_path, job, level):
-    window = WindowRequest(trees=FEW_TREES)
-    result = JOBS[job](spark, sample_dir, output_dir=str(tmp_path), window=window)
-    assert_beats_training_mean(result, sample_dir, job)
-    summary = read_published(spark, f"{tmp_path}/summary").toPandas()
-    assert summary.n_days.sum() == result.count()
-    gaps = read_published(spark, f"{tmp_path}/missing_days").toPandas()
-    days = run_sql(sample_dir, BUILD_LEVEL_SERIES).to_pandas()
-    in_quarter = days.date.between(QUARTER_START, QUARTER_END)
-    assert gaps.observed_days.sum() == (in_quarter & (days.series_level == level)).sum()
-
-
-def test_a_planner_can_ask_a_stored_model_for_another_window(spark, planted_dir, tmp_path):
-    def ask(**request):
-        window = WindowRequest(**request)
-        return planning.forecast_store_totals(
-            spark, planted_dir, output_dir=str(tmp_path), window=window
-        )
-
-    week = ask(trees=ONE_STUMP)
-    store = RunStore(spark, f"{tmp_path}/runs")
-    run_id = store.runs().first().run_id
-    two_days = ask(run_id=run_id, first_day=date(2014, 3, 6), horizon=2, show_actuals=False)
-    assert_same_rows(two_days, week.where("date >= '2014-03-06'").drop("y_true"))
-    assert store.runs().count() == 1
+@after_each(
+    [Case(job, "sample_dir", {"window": WindowRequest(trees=FEW_TREES)}) for job in PLANNER_LEVELS]
+)
+def test_planner_windows(done):
+    assert_beats_training_mean(done)
+    assert_same_rows(done.stored("forecast_csv"), done.rows)
+    assert done.stored("summary").toPandas().n_days.sum() == done.rows.num_rows
+    days = run_sql(done.data_dir, BUILD_LEVEL_SERIES).to_pandas()
+    days = days[days.series_level == PLANNER_LEVELS[done.job]]
+    n_observed = days.date.between(QUARTER_START, QUARTER_END).sum()
+    assert done.stored("missing_days").toPandas().observed_days.sum() == n_observed
+
+
+@after("forecast_store_totals", "planted_dir", window=WindowRequest(trees=ONE_STUMP))
+def test_a_planner_can_ask_a_stored_model_for_another_window(spark, done):
+    run_id, first_day = done.run_store.runs().first().run_id, date(2014, 3, 6)
+    window = WindowRequest(run_id=run_id, first_day=first_day, horizon=2, show_actuals=False)
+    two_days = planning.forecast_store_totals(
+        spark, done.data_dir, output_dir=done.output_dir, window=window
+    )
+    assert_same_rows(two_days, done.result.where(done.result.date >= first_day).drop("y_true"))
+    assert done.run_store.runs().count() == 1
 
 
-def test_each_step_can_build_on_what_the_last_one_stored(spark, odd_dir, tmp_path):
-    def run(job, **settings):
-        return JOBS[job](spark, odd_dir, output_dir=str(tmp_path), **settings)
+@after("family_sequence_forecast")
+def test_the_linear_family_model_beats_repeating_the_previous_day(done):
+    _, march = labelled_days(done.data_dir, done.job)
+    mae = checked_mae(done.rows, march)
+    assert mae < family_lag_mae(done.data_dir, 1).mean()
+    assert done.stored("metrics").toPandas().mae.mean() == pytest.approx(mae)
 
-    snapshot_dir, quarter_dir = f"{tmp_path}/snapshot", f"{tmp_path}/quarter"
-    snapshot = run("prepare_region_snapshot", sample_size=400)
-    report = run("snapshot_quality_report", snapshot_dir=snapshot_dir)
-    assert report.first().n_rows == snapshot.count()
-    quarter = run("cut_quarter_snapshot", snapshot_dir=snapshot_dir)
-    march = run("train_and_log_model", snapshot_dir=quarter_dir, trees=FEW_TREES)
-    booked = set(rows(quarter.where(quarter.date >= QUARTER_CUTOFF), *SERIES_DAY))
-    assert booked and set(rows(march, *SERIES_DAY)) == booked
-    run_id = RunStore(spark, f"{tmp_path}/runs").runs().first().run_id
-    window = WindowRequest(run_id=run_id, snapshot_dir=quarter_dir, horizon=30)
-    assert_same_rows(run("forecast_store_items", window=window, min_days=1), march)
 
+@after("family_recurrent_forecast")
+def test_the_recurrent_family_model_beats_repeating_the_previous_day(done):
+    errors, naive = done.rows.to_pandas(), family_lag_mae(done.data_dir, 1)
+    assert sorted(errors.family) == sorted(naive.index)
+    assert set(zip(errors.n_train, errors.n_test)) == {(45, 31)}
+    assert errors.mae.mean() < naive.mean()
 
-def test_family_models_beat_repeating_the_previous_day(spark, sample_dir, tmp_path):
-    _, march = labelled_days(sample_dir, "family_sequence_forecast")
-    naive_mae = family_lag_mae(sample_dir, 1).mean()
-    linear = sequences.family_sequence_forecast(spark, sample_dir, output_dir=str(tmp_path))
-    assert_same_rows(linear.drop("y_pred"), march)
-    errors = read_published(spark, f"{tmp_path}/metrics").toPandas()
-    recurrent = sequences.family_recurrent_forecast(spark, sample_dir).toPandas()
-    assert sorted(recurrent.family) == sorted(errors.family)
-    assert set(zip(recurrent.n_train, recurrent.n_test)) == {(45, 31)}
-    assert errors.mae.mean() < naive_mae and recurrent.mae.mean() < naive_mae
 
-
-def test_family_models_are_compared_on_the_same_days(spark, odd_dir):
-    compared = sequences.compare_family_models(spark, odd_dir, trees=ONE_STUMP).toPandas()
+@after("compare_family_models", "odd_dir", trees=ONE_STUMP)
+def test_family_models_are_compared_on_the_same_days(done):
+    compared = done.rows.to_pandas()
     errors = compared.pivot(index="family", columns="model_kind", values="mae")
     assert errors.shape == (4, 4) and errors.notna().all(axis=None)
     assert set(compared.n_scored) == {31}
-    np.testing.assert_allclose(errors.last_week, family_lag_mae(odd_dir, 7))
+    np.testing.assert_allclose(errors.last_week, family_lag_mae(done.data_dir, 7))
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_autoregression_equals_a_direct_solution(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    examples = run_sql(data_dir, ITEM_SEQUENCES).to_pandas()
+@after_each([Case("series_autoregression", folder) for folder in ("sample_dir", "odd_dir")])
+def test_autoregression_equals_a_direct_solution(done):
+    examples = run_sql(done.data_dir, ITEM_SEQUENCES).to_pandas()
     expected = []
     for key, series in examples.groupby(["store_nbr", "item_nbr"]):
         is_train = (series.target_date < date(2017, 7, 1)).to_numpy()
@@ -215,53 +219,35 @@ def test_autoregression_equals_a_direct_solution(spark, request, folder):
         sizes = is_train.sum(), len(errors)
         expected.append((*key, *sizes, np.abs(errors).mean(), np.sqrt(np.mean(errors**2))))
     assert expected
-    np.testing.assert_allclose(rows(sequences.series_autoregression(spark, data_dir)), expected)
+    np.testing.assert_allclose(rows(done.result), expected)
 
 
-def test_recursive_forecast_beats_the_mean(spark, sample_dir):
-    result = sequences.recursive_week_forecast(spark, sample_dir, trees=FEW_TREES)
-    assert_beats_training_mean(result, sample_dir, "recursive_week_forecast")
+@after("recursive_week_forecast", trees=FEW_TREES)
+def test_recursive_forecast_beats_the_mean(done):
+    assert_beats_training_mean(done)
 
 
-def test_recursive_forecast_never_sees_the_days_it_forecasts(spark, planted_dir, tmp_path):
+@after("recursive_week_forecast", "planted_dir", trees=FEW_TREES)
+def test_recursive_forecast_never_sees_the_days_it_forecasts(spark, done, tmp_path):
     sales = [row for row in made_up.planted_tables()["daily_sales"] if row[1] < QUARTER_CUTOFF]
     blind_dir = made_up.write_tables(tmp_path, {"daily_sales": sales})
-    seeing, blind = (
-        rows(sequences.recursive_week_forecast(spark, folder, trees=FEW_TREES).drop("y_true"))
-        for folder in (planted_dir, blind_dir)
-    )
-    assert seeing == blind
-    assert {(day.day, step) for _, _, day, step, _ in blind} == {(n, n) for n in range(1, 8)}
+    blind = sequences.recursive_week_forecast(spark, blind_dir, trees=FEW_TREES).drop("y_true")
+    assert rows(blind) == rows(done.result.drop("y_true"))
+    steps = set(rows(done.result, "date", "step"))
+    assert steps == {(date(2014, 3, step), step) for step in range(1, 8)}
 
 
-# The cheapest settings of every job that fits a model across series.
-SMALLEST_SETTINGS = {
-    **{name: {"trees": ONE_STUMP} for name in JOBS if "trees" in signature(JOBS[name]).parameters},
-    **{name: {"window": WindowRequest(trees=ONE_STUMP)} for name in PLANNER_LEVELS},
-    "tune_and_log_model": {"space": {"n_trees": [2], "max_depth": [1]}},
-    "family_sequence_forecast": {},
-}
-
-
-@pytest.mark.parametrize("case", ["odd", "empty", "lone_bookings"])
-def test_models_cope_with_odd_and_scant_sales(spark, tmp_path, case):
-    lone_days = date(2014, 2, 28), date(2014, 3, 1), date(2017, 7, 1)
-    lone_bookings = [(n, day, 1, 10, 2.0, None) for n, day in enumerate(lone_days)]
-    tables = {
-        "odd": made_up.odd_tables(),
-        "empty": {},
-        "lone_bookings": {**made_up.odd_tables(), "daily_sales": lone_bookings},
-    }
-    data_dir = made_up.write_tables(tmp_path, tables[case])
-
-    def check(name):
-        result = JOBS[name](spark, data_dir, **SMALLEST_SETTINGS[name])
-        if definition(name, "_DAYS"):
-            scored = result.where(result.date >= QUARTER_CUTOFF).toArrow()
-            expected = labelled_days(data_dir, name)[1]
-            assert_same_rows(scored.select(expected.column_names), expected)
-            assert np.isfinite(scored["y_pred"].to_numpy()).all(), name
-        else:
-            assert result.toArrow().num_rows > 0 or case == "empty", name
-
-    map_concurrently(spark, check, SMALLEST_SETTINGS)
+@after_each(
+    [
+        Case(job, folder, settings)
+        for folder in ("odd_dir", "scant_dir", "empty_dir")
+        for job, settings in SMALLEST_SETTINGS.items()
+    ]
+)
+def test_models_cope_with_odd_and_scant_sales(done, empty_dir):
+    if definition(done.job, "_DAYS"):
+        scored, (_, expected) = held_out(done), labelled_days(done.data_dir, done.job)
+        assert_same_rows(scored.select(expected.column_names), expected)
+        assert np.isfinite(scored["y_pred"].to_numpy()).all()
+    else:
+        assert done.rows.num_rows > 0 or done.data_dir == empty_dir

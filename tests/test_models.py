@@ -4,16 +4,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from shelfcast.defaults import QUARTER_CUTOFF, SERIES
 from shelfcast.models import lstm, regression, tuning
-from shelfcast.models.regression import TreeSettings, fit_boosted_trees
+from shelfcast.models.regression import TreeSettings, fit_boosted_trees, fit_model
 from shelfcast.models.run_store import Run, RunNotFoundError, RunStore
+from shelfcast.models.sequence import recursive_forecast
 from shelfcast.operators.baselines import weekday_baseline
 from shelfcast.operators.features import SALES_FEATURES, make_series_features
 from shelfcast.operators.filters import split_by_time
+from shelfcast.operators.history import HISTORY_FEATURES
 from shelfcast.operators.metrics import mean_errors
-from shelfcast.operators.series import day_rows
+from shelfcast.operators.series import day_rows, series_vectors
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_sales
 from tests.compare import rows
@@ -54,12 +57,15 @@ def test_the_standard_settings_reach_the_estimator():
     assert (trees.getLossType(), trees.getSeed()) == ("squared", 42)
 
 
-def test_trees_beat_the_weekday_baseline_and_find_the_signal(spark, model, features, march):
+def test_trees_beat_the_weekday_baseline_and_find_the_signal(model, features, train, march):
     baseline = mean_errors(weekday_baseline(features, SERIES, QUARTER_CUTOFF)).first()
     assert mean_errors(model.score(march, SERIES)).first().mae < 0.2 * baseline.mae
-    importances = model.importances(spark).collect()
+    importances = model.importances(train).collect()
     assert (importances[0].feature, importances[0].feature_rank) == ("onpromotion", 1)
     assert sum(row.importance for row in importances) == pytest.approx(1)
+    promotion, weekend, item = 12**2 * 0.25 * 0.75, 4**2 * (2 / 7) * (5 / 7), np.var(range(6))
+    planted_share = promotion / (promotion + weekend + item)
+    assert importances[0].importance == pytest.approx(planted_share, abs=0.02)
 
 
 def test_cutting_the_lineage_of_a_long_fit_changes_nothing(model, train, march, monkeypatch):
@@ -73,6 +79,21 @@ def test_without_training_rows_the_model_predicts_zero(train, march):
     assert set(rows(untrained.predict(march), "y_pred")) == {(0.0,)}
 
 
+def test_recursion_equals_feeding_predictions_back_by_hand(train):
+    inputs = ["weekday", *HISTORY_FEATURES]
+    linear = fit_model(LinearRegression(regParam=0.01), train, inputs)
+    vectors = series_vectors(train, SERIES)
+    expected = []
+    for store, item, values in rows(vectors, *SERIES, "values"):
+        for step in range(1, 10):
+            weekday = (QUARTER_CUTOFF.weekday() + step - 1) % 7
+            row = [weekday, values[-1], values[-7], np.mean(values[-7:])]
+            values.append(linear.regressor.coefficients.dot(row) + linear.regressor.intercept)
+            expected.append((store, item, step, values[-1]))
+    forecasts = recursive_forecast(linear, vectors, SERIES, QUARTER_CUTOFF, horizon=9)
+    np.testing.assert_allclose(rows(forecasts, *SERIES, "step", "y_pred"), expected)
+
+
 def test_a_reloaded_model_predicts_identically_from_rearranged_columns(store, model, march):
     run_id = store.log_run(Run("e", "trees"), {"depth": 4}, {"MAE": 0.5, "RMSE": None}, model)
     rearranged = march.select(*reversed(march.columns))
