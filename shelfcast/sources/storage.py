@@ -7,7 +7,8 @@ import logging
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +44,25 @@ def materialize(df: DataFrame) -> DataFrame:
     The result survives the loss of executors, and Spark knows its true size when it decides on a
     broadcast. The scratch table is removed when the application ends.
     """
-    spark = df.sparkSession
-    folder = _new_folder(spark, "scratch")
-    df.write.parquet(folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _write_scratch(df, _new_folder(df.sparkSession, "scratch"))
+
+
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the scratch table is removed as soon as the block ends."""
+    folder = _new_folder(df.sparkSession, "scratch")
+    try:
+        yield _write_scratch(df, folder)
+    finally:
+        file_system, location = _locate(df.sparkSession, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -93,9 +107,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is never replaced."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
+
+
+def _write_scratch(df: DataFrame, folder: str) -> DataFrame:
+    spark = df.sparkSession
+    df.write.parquet(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def _new_folder(spark: SparkSession, label: str) -> str:
