@@ -11,6 +11,7 @@ from shelfcast.plans import (
     explore,
     features,
     ingest,
+    lifecycle,
     planning,
     prepare,
     quality,
@@ -31,6 +32,7 @@ JOB_MODULES = (
     training,
     sequences,
     planning,
+    lifecycle,
     evaluation,
     updates,
     stages,

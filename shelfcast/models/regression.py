@@ -3,18 +3,20 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
-from shelfcast.operators.columns import feature_values
+from shelfcast.operators.columns import FAMILY_PREFIX, feature_values
 from shelfcast.sources.storage import shared_folder
 from shelfcast.sources.tables import records_table
 
@@ -57,24 +59,48 @@ class TreeSettings:
         return trees.copy(self.param_map(trees))
 
 
-# Every level of every tree is a pass over the training rows. Jobs that refit routinely, or on
-# the whole history, use this small model, whose error is close to the standard model's.
-COMPACT_TREES = TreeSettings(
-    n_trees=8, max_depth=5, learning_rate=0.25, row_share=1.0, column_share=1.0, min_leaf_rows=10
+@dataclass(frozen=True)
+class ForestSettings:
+    """Settings of a random forest. Its trees grow side by side, so more cost no more passes."""
+
+    n_trees: int = 40
+    max_depth: int = 7
+    column_share: float = 0.5
+    seed: int = SEED
+
+    def estimator(self) -> RandomForestRegressor:
+        """An estimator with these settings."""
+        return RandomForestRegressor(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy=str(float(self.column_share)),
+            seed=self.seed,
+        )
+
+
+# The model of jobs that refit routinely. Its size is where the error on a validation month stops
+# falling, for store, family and item series alike.
+ROUTINE_TREES = TreeSettings(
+    n_trees=20, max_depth=5, learning_rate=0.25, row_share=1.0, column_share=1.0, min_leaf_rows=10
 )
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A fitted regressor together with the manifest of its inputs."""
+    """A fitted regressor, the manifest of its inputs, and the level of the series it learned.
+
+    If there were no rows to learn from, there is no regressor and every prediction is 0.
+    """
 
-    regressor: Model
+    regressor: Model | None
     features: tuple[str, ...]
+    level: str = "store_item"
 
     def predict(self, df: DataFrame, output: str = "y_pred") -> DataFrame:
         """Add the prediction, after aligning the rows to the manifest. This needs no shuffle."""
-        vectors = df.withColumn("features", feature_vector(df, self.features))
-        scored = self.regressor.transform(vectors)
+        if self.regressor is None:
+            return df.withColumn(output, F.lit(0.0))
+        scored = self.regressor.transform(with_feature_vector(df, self.features))
         return scored.select(*df.columns, F.col("prediction").alias(output))
 
     def score(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,11 +113,13 @@ class DemandModel:
         MLlib's own total overrates the later trees, whose corrections are only partly applied. So
         each tree's shares are weighted here by how much that tree really lowered the error.
         """
-        rows = training_rows(train, self.features, F.col("units"))
-        variance = rows.agg(F.var_pop("label")).first()[0]
-        errors = [variance, *self.regressor.evaluateEachIteration(rows, "squared")]
-        per_tree = np.array([tree.featureImportances.toArray() for tree in self.regressor.trees])
-        removed = np.maximum(-np.diff(errors), 0) @ per_tree
+        removed = np.zeros(len(self.features))
+        if self.regressor is not None:
+            rows = training_rows(train, self.features, F.col("units"))
+            variance = rows.agg(F.var_pop("label")).first()[0]
+            errors = [variance, *self.regressor.evaluateEachIteration(rows, "squared")]
+            per_tree = [tree.featureImportances.toArray() for tree in self.regressor.trees]
+            removed = np.maximum(-np.diff(errors), 0) @ np.array(per_tree)
         shares = zip(self.features, (removed / (removed.sum() or 1)).tolist())
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
         records = [
@@ -102,25 +130,30 @@ class DemandModel:
         return records_table(train.sparkSession, records, schema)
 
 
-def feature_vector(df: DataFrame, features: Sequence[str]) -> Column:
-    """The manifest's features as an MLlib vector."""
-    return array_to_vector(F.array(*feature_values(df, features)))
+def with_feature_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the manifest's features as the MLlib vector ``features``.
+
+    The family indicators that end a manifest become its sparse part. A row looks its family up
+    once, so neither the plan nor the vector grows with the number of families.
+    """
+    indicators = list(takewhile(lambda name: name.startswith(FAMILY_PREFIX), reversed(features)))
+    if not indicators or "family" not in df.columns:
+        return df.withColumn("features", array_to_vector(F.array(*feature_values(df, features))))
+    families = [name.removeprefix(FAMILY_PREFIX) for name in reversed(indicators)]
+    values = feature_values(df, features[: -len(families)])
+    numbers = {f"input_{place}": value for place, value in enumerate(values)}
+    encoder = CountVectorizerModel.from_vocabulary(families, "own_family", "indicators")
+    assembler = VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features")
+    inputs = df.withColumns({**numbers, "own_family": F.array_compact(F.array("family"))})
+    return assembler.transform(encoder.transform(inputs)).select(*df.columns, "features")
 
 
 def training_rows(
     train: DataFrame, features: Sequence[str], label: Column, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """``features`` and ``label`` for MLlib, in no more partitions than the rows can keep busy.
-
-    Without any rows the result is a single row of zeros, from which a model learns to predict 0.
-    """
-    n_rows = train.count()
-    if n_rows == 0:
-        log.warning("There are no training rows, so the model will predict 0")
-        train, label, n_rows = train.sparkSession.range(1).select(), F.lit(0.0), 1
-    vectors = feature_vector(train, features).alias("features")
-    rows = train.select(vectors, label.alias("label"), *keep)
-    return rows.coalesce(math.ceil(n_rows / ROWS_PER_TASK))
+    """``features`` and ``label`` for MLlib, in no more partitions than the rows can keep busy."""
+    rows = with_feature_vector(train, features).select("features", label.alias("label"), *keep)
+    return rows.coalesce(max(math.ceil(train.count() / ROWS_PER_TASK), 1))
 
 
 def fit_model(
@@ -131,6 +164,9 @@ def fit_model(
     Fitting reads its input several times, so ``train`` should come from a stored table. Boosting
     cuts its own lineage with checkpoints in the shared folder.
     """
+    if train.isEmpty():
+        log.warning("There are no training rows, so nothing is fitted and predictions are 0")
+        return DemandModel(None, tuple(features))
     shared_folder(train.sparkSession)
     rows = training_rows(train, features, F.col("units") if label is None else label)
     if isinstance(estimator, GBTRegressor) and estimator.getMaxIter() >= LONG_FIT_TREES:
@@ -142,6 +178,4 @@ def fit_boosted_trees(
     train: DataFrame, features: Sequence[str], settings: TreeSettings, label: Column | None = None
 ) -> DemandModel:
     """`fit_model` for boosted trees."""
-    if train.isEmpty():
-        settings = replace(settings, n_trees=1, row_share=1.0, min_leaf_rows=1)
     return fit_model(settings.estimator(), train, features, label)

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES
 from shelfcast.functions.dates import month_start
+from shelfcast.operators.columns import with_costly_column
 from shelfcast.operators.filters import (
     distinct_dates,
     filter_dates,
@@ -78,16 +79,20 @@ def lag_baseline(
     return _scored(filter_dates(lagged, cutoff), f"lag_{lag}")
 
 
-def booking_lag_baseline(sales: DataFrame, cutoff: date, lag: int = HISTORY_ROWS) -> DataFrame:
+def booking_lag_baseline(
+    sales: DataFrame, cutoff: date, lag: int = HISTORY_ROWS, store_days: DataFrame | None = None
+) -> DataFrame:
     """Predict each booking from ``cutoff`` on by its store's booking ``lag`` places earlier.
 
     A store's bookings are ordered by date, item and id. Only its last few before the cutoff can
     matter. Copies of a booking beyond the first ``lag`` all predict themselves, so one row stands
-    for them; ``weight`` says how many bookings a row stands for.
+    for them; ``weight`` says how many bookings a row stands for. Given ``store_days``, a row for
+    each store and date with sales, the history is not read to find the stores' last dates.
     """
     store, order = ["store_nbr"], ["date", "item_nbr", "id"]
     train, test = split_by_time(sales.select(*store, *order, "unit_sales"), cutoff)
-    last_dates = first_rows(train.select(*store, "date").distinct(), store, [F.desc("date")], lag)
+    days = sales.select(*store, "date").distinct() if store_days is None else store_days
+    last_dates = first_rows(split_by_time(days, cutoff)[0], store, [F.desc("date")], lag)
     recent = on_dates(train, distinct_dates(last_dates))
     lead_in = first_rows(recent, store, [F.desc(name) for name in order], lag).drop("row_no")
     copies, copy_no = F.col("copies"), F.col("copy_no")
@@ -133,6 +138,58 @@ def croston(daily: DataFrame, keys: Sequence[str] = SERIES, weight: float = 0.1)
     )
 
 
+def intermittent_holdout(
+    vectors: DataFrame, n_days: int, min_interval: float, weight: float = 0.1
+) -> DataFrame:
+    """Predict the last ``n_days`` of each intermittent row of `series_vectors` by three methods.
+
+    A series qualifies if it has a week of earlier days (``n_train``), with ``n_demands`` above 0
+    that are on average at least ``min_interval`` days apart. Each held-out day gives a row for
+    every ``method``: "croston", "weekday_mean" and "lag_7". Nothing is shuffled.
+    """
+    values, n_train, place = F.col("values"), F.col("n_train"), F.col("place")
+    train = F.slice(values, 1, n_train)
+
+    def weekday_mean(weekday: Column) -> Column:
+        days = F.sequence(weekday, n_train - 1, F.lit(7))
+        return F.aggregate(days, F.lit(0.0), lambda total, day: total + values[day]) / F.size(days)
+
+    def smoothed(day: Column, size: Column, interval: Column) -> Column:
+        return F.struct(day.alias("day"), size.alias("size"), interval.alias("interval"))
+
+    def after_demand(last: Column, day: Column) -> Column:
+        size = (1 - weight) * last["size"] + weight * values[day]
+        return smoothed(day, size, (1 - weight) * last["interval"] + weight * (day - last["day"]))
+
+    first, n_demands = F.col("demands")[0], F.size("demands")
+    rate = F.aggregate(
+        F.slice("demands", 2, n_demands),
+        smoothed(first, values[first], F.lit(1.0)),
+        after_demand,
+        lambda last: last["size"] / last["interval"],
+    )
+    long_enough = vectors.withColumn("n_train", F.size(values) - n_days).where(n_train >= 7)
+    demands = F.filter(F.sequence(F.lit(0), n_train - 1), lambda day: values[day] > 0)
+    fitted = (
+        with_costly_column(long_enough, "demands", demands)
+        .where(F.try_divide(n_train, n_demands) >= min_interval)
+        .withColumns({"rate": rate, "means": F.transform(F.lit(list(range(7))), weekday_mean)})
+        .withColumn("place", F.explode(F.sequence(n_train, n_train + n_days - 1)))
+    )
+    methods = F.create_map(
+        *(F.lit("croston"), "rate"),
+        *(F.lit("weekday_mean"), F.col("means")[place % 7]),
+        *(F.lit("lag_7"), values[place - 7]),
+    )
+    return fitted.select(
+        *SERIES,
+        n_train.cast("bigint"),
+        n_demands.cast("bigint").alias("n_demands"),
+        values[place].alias("y_true"),
+        F.explode(methods).alias("method", "y_pred"),
+    )
+
+
 def _scored(df: DataFrame, prediction: str) -> DataFrame:
     scores = {"y_pred": F.coalesce(prediction, F.lit(0.0)), "unmatched": F.isnull(prediction)}
     return df.withColumns(scores).withColumnRenamed("units", "y_true").drop(prediction)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,41 +75,52 @@ def indicator(column: str, category: str) -> Column:
     return F.col(column).eqNullSafe(category).cast("int")
 
 
+def column_names(features: Sequence[str | None]) -> list[str]:
+    """The column that stores each entry of a manifest.
+
+    Spark's column names ignore case, so a name that is already taken but for its case gets ``#2``,
+    ``#3`` and so on appended. The manifest itself keeps the exact names.
+    """
+    taken: dict[str, str] = {}
+    for feature in map(str, features):
+        choices = (feature if use == 1 else f"{feature}#{use}" for use in count(1))
+        name = next(choice for choice in choices if choice.lower() not in taken)
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
 def one_hot(df: DataFrame, column: str, categories: Sequence[str]) -> DataFrame:
-    """Replace ``column`` by one ``<column>_<category>`` indicator per sorted category.
+    """Replace ``column`` by an indicator per sorted category.
 
-    Spark's column names ignore case, so a name that repeats an earlier one but for its case gets
-    ``#2``, ``#3`` and so on appended.
+    They are the `column_names` of the features ``<column>_<category>``.
     """
-    uses: Counter[str] = Counter()
-    indicators = []
-    for category in sorted(categories):
-        uses[category.lower()] += 1
-        suffix = f"#{uses[category.lower()]}" if uses[category.lower()] > 1 else ""
-        indicators.append(indicator(column, category).alias(f"{column}_{category}{suffix}"))
+    ordered = sorted(categories)
+    names = column_names([f"{column}_{category}" for category in ordered])
+    indicators = [indicator(column, value).alias(name) for value, name in zip(ordered, names)]
     return df.select("*", *indicators).drop(column)
 
 
 def feature_values(df: DataFrame, features: Sequence[str | None]) -> list[Column]:
     """One number per entry of a feature manifest, in its order.
 
-    Names match exactly. ``family_<name>`` is read straight from the ``family`` column, so that
-    families which differ only in case stay apart although Spark's column names ignore case.
-    Unknown names and missing values give 0.
+    Names match exactly. ``family_<name>`` is read from the ``family`` column if there is one, and
+    otherwise, like any feature, from its entry of `column_names`. Unknown names and missing values
+    give 0.
     """
     available = set(df.columns).difference(NOT_FEATURES)
 
-    def value(name: str | None) -> Column:
-        if name in available:
-            return F.coalesce(named(name).cast("double"), F.lit(0.0))
+    def value(name: str | None, stored_as: str) -> Column:
         if name and name.startswith(FAMILY_PREFIX) and "family" in df.columns:
             return indicator("family", name.removeprefix(FAMILY_PREFIX)).cast("double")
+        for source in (stored_as, name):
+            if source in available:
+                return F.coalesce(named(source).cast("double"), F.lit(0.0))
         return F.lit(0.0)
 
-    return [value(name) for name in features]
+    return list(map(value, features, column_names(features)))
 
 
 def align_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Give ``df`` exactly the manifest's columns after ``keep``: absent ones as 0, extras gone."""
-    values = feature_values(df, features)
-    return df.select(*keep, *[value.alias(name) for name, value in zip(features, values)])
+    values, names = feature_values(df, features), column_names(features)
+    return df.select(*keep, *[value.alias(name) for name, value in zip(names, values)])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import MIN_DAYS, SERIES
 from shelfcast.functions.dates import calendar_days
+from shelfcast.operators.filters import date_range
 from shelfcast.operators.ordering import first_rows, number_rows
 from shelfcast.operators.series import in_date_order
 from shelfcast.sources.storage import materialize
@@ -68,13 +69,23 @@ def missing_runs(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def closed_days(sales: DataFrame) -> DataFrame:
-    """Each store's missing days, marked ``chain_wide`` if every store lacks them."""
+    """Each store's days without a booking, from its first sale to the chain's last.
+
+    ``kind`` is "gap" if the store sells again later, and "after_last_sale" if it does not.
+    ``chain_wide`` says that no store has the day.
+    """
     open_days = materialize(sales.select("store_nbr", "date").distinct())
-    every_day = F.explode(calendar_days(F.col("gap_start"), F.col("gap_end")))
-    closed = missing_runs(open_days, ["store_nbr"]).select("store_nbr", every_day.alias("date"))
+    chain_end = F.lit(date_range(open_days)[1]).cast("date")
+    spans = open_days.groupBy("store_nbr").agg(
+        F.min("date").alias("first_sale"), F.max("date").alias("last_sale")
+    )
+    calendar = spans.withColumn("date", F.explode(calendar_days(F.col("first_sale"), chain_end)))
+    closed = calendar.join(open_days, ["store_nbr", "date"], "anti")
     trading = open_days.groupBy("date").agg(F.count("*").alias("n_open"))
-    marked = closed.join(trading, "date", "left")
-    return marked.select("store_nbr", "date", F.isnull("n_open").alias("chain_wide"))
+    kind = F.when(F.col("date") < F.col("last_sale"), "gap").otherwise("after_last_sale")
+    return closed.join(trading, "date", "left").select(
+        "store_nbr", "date", kind.alias("kind"), F.isnull("n_open").alias("chain_wide")
+    )
 
 
 def eligible_series(

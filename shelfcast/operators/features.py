@@ -10,7 +10,7 @@ from shelfcast.defaults import SERIES
 from shelfcast.operators.cleaning import calendar_parts
 from shelfcast.operators.columns import FAMILY_PREFIX, fill_missing
 from shelfcast.operators.coverage import days_per_series
-from shelfcast.operators.filters import split_side
+from shelfcast.operators.filters import filter_families, split_side
 from shelfcast.operators.history import HISTORY_FEATURES, add_history
 from shelfcast.operators.lookups import join_items, join_stores
 from shelfcast.operators.ordering import running_total
@@ -51,10 +51,17 @@ def make_series_features(daily: DataFrame, keys: Sequence[str] = SERIES) -> Data
     return calendar_parts(add_history(daily, keys)).drop("year")
 
 
-def make_features(sales: DataFrame, items: DataFrame) -> DataFrame:
-    """The day rows of ``sales`` with the `ITEM_FEATURES`, and ``family`` for the indicators."""
-    features = make_series_features(day_rows(sales, BY_ITEM))
-    return fill_missing(join_items(features, items, ["perishable", "family"]), ["perishable"])
+def make_features(
+    sales: DataFrame, items: DataFrame, families: Sequence[str] | None = None
+) -> DataFrame:
+    """The day rows of ``sales`` with the `ITEM_FEATURES`, and ``family`` for the indicators.
+
+    With ``families``, other items are dropped before any history is computed for them.
+    """
+    days, attributes = day_rows(sales, BY_ITEM), ["perishable", "family"]
+    if families is not None:
+        days = filter_families(join_items(days, items, attributes), families)
+    return fill_missing(join_items(make_series_features(days), items, attributes), ["perishable"])
 
 
 def make_metadata_features(

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,18 @@ def distinct_dates(df: DataFrame) -> list[date]:
     return sorted(row.date for row in df.select("date").distinct().collect())
 
 
+def in_ranges_of(df: DataFrame, column: str, n_ranges: int = 32) -> Column:
+    """A condition of at most ``n_ranges`` ranges that holds for every value of ``column`` in ``df``.
+
+    Unlike a join, it lets the scan of a table that is sorted by the column skip most of it.
+    """
+    value = F.col(column)
+    lowest, highest = (df.agg(bound(value.cast("double"))).scalar() for bound in (F.min, F.max))
+    placed = df.select(value, F.width_bucket(value, lowest, highest, n_ranges - 1).alias("range"))
+    ranges = placed.groupBy("range").agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 def split_by_arrival(df: DataFrame, serial: str, n_batches: int) -> list[DataFrame]:
     """Split into consecutive batches of equal ranges of the serial number ``serial``."""
     if n_batches < 1:

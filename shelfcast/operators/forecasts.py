@@ -2,18 +2,24 @@
 
 from collections.abc import Sequence
 from datetime import date
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON, MAX_HORIZON, SERIES, SERIES_DAY
 from shelfcast.operators.filters import filter_dates
 from shelfcast.operators.ordering import first_rows
+from shelfcast.operators.quantiles import nearest_ranks
 from shelfcast.operators.series import daily_totals
+from shelfcast.sources.storage import materialize
 
 # Rows in the excerpt that is kept with a run.
 EXCERPT_ROWS = 200
 
+# An actual counts as inside its band if it is no further than this outside.
+BAND_TOLERANCE = 1e-9
+
 
 def add_actuals(
     forecasts: DataFrame,
@@ -59,5 +65,43 @@ def forecast_summary(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def excerpt(scored: DataFrame, by: Sequence[str] = (), n: int = EXCERPT_ROWS) -> DataFrame:
-    """The first ``n`` rows in store, item and date order, numbered in ``row_no``."""
-    return first_rows(scored, by, SERIES_DAY, n)
+    """The first ``n`` distinct rows in store, item and date order, numbered in ``row_no``.
+
+    Every task keeps only its own first ``n`` days before copies are dropped.
+    """
+    place = F.dense_rank().over(Window.partitionBy(*by).orderBy(*SERIES_DAY))
+    return scored.withColumn("row_no", place).where(F.col("row_no") <= n).distinct()
+
+
+def add_bands(
+    scored: DataFrame, by: Sequence[str], n_days: int, coverage: float, min_history: int
+) -> DataFrame:
+    """Add ``n_history``, a band from ``y_low`` to ``y_high``, and whether it ``covered`` the actual.
+
+    The band holds the middle share ``coverage`` of the group's residuals of the ``n_days`` before,
+    each relative to its forecast or to 1 if that is more. It never reaches below 0, and is null
+    with fewer than ``min_history`` residuals. These are ranked exactly, however many they are.
+    ``scored`` is read several times, so it should come from a stored table.
+    """
+    group_day, scale = [*by, "date"], F.greatest("y_pred", F.lit(1.0))
+    later_days = F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", n_days)))
+    residual = (F.col("y_true") - F.col("y_pred")) / scale
+    history = scored.select(*by, later_days.alias("date"), residual.alias("residual"))
+    tail = (1 - Fraction(str(coverage))) / 2
+    edges = nearest_ranks(history, group_day, "residual", {"low": tail, "high": 1 - tail})
+    daily_counts = scored.groupBy(*group_day).count().withColumn("date", later_days)
+    sizes = daily_counts.groupBy(*group_day).agg(F.sum("count").alias("n_history"))
+    low, high = (
+        F.when(
+            F.col("n_history") >= min_history,
+            F.greatest(F.col("y_pred") + scale * F.col(edge), F.lit(0.0)),
+        )
+        for edge in ("low", "high")
+    )
+    return scored.join(materialize(edges.join(sizes, group_day)), group_day, "left").select(
+        *scored.columns,
+        F.coalesce("n_history", F.lit(0)).alias("n_history"),
+        low.alias("y_low"),
+        high.alias("y_high"),
+        F.col("y_true").between(low - BAND_TOLERANCE, high + BAND_TOLERANCE).alias("covered"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEQUENCE_DAYS, SERIES
-from shelfcast.operators.columns import fill_missing
+from shelfcast.operators.columns import fill_missing, with_costly_column
 from shelfcast.operators.filters import split_by_time
 from shelfcast.operators.series import in_date_order
 
@@ -20,6 +20,9 @@ from shelfcast.operators.series import in_date_order
 HISTORY_FEATURES = ("lag_1", "lag_7", "roll_mean_7")
 HISTORY_ROWS = 7
 
+# Units are a peak if they exceed their limit by more than this.
+PEAK_TOLERANCE = 1e-9
+
 
 def add_lags(
     daily: DataFrame, keys: Sequence[str] = SERIES, lags: Sequence[int] = (1, HISTORY_ROWS)
@@ -75,6 +78,36 @@ def history_after(recent: Column) -> dict[str, Column]:
     }
 
 
+def damp_peaks(
+    daily: DataFrame, keys: Sequence[str] = SERIES, n_rows: int = 28, spreads: float = 5.0
+) -> DataFrame:
+    """Add ``usual_units``, ``peak_limit``, ``is_peak`` and ``damped_units``.
+
+    The usual units are the median of the previous ``n_rows`` rows. The limit lies ``spreads``
+    times their median absolute deviation above it, where a deviation counts as at least 1. Both
+    are null until there are seven earlier rows. A peak without promotion is cut to the limit.
+    """
+    ordered, n_known = in_date_order(keys), F.col("n_known")
+    earlier = {f"back_{k}": F.lag("units", k).over(ordered) for k in range(1, n_rows + 1)}
+
+    def median(values: Sequence[Column | str]) -> Column:
+        nulls_last = F.sort_array(F.array(*values), asc=False)
+        lower, upper = (F.get(nulls_last, F.shiftright(n, 1)) for n in (n_known - 1, n_known))
+        return (lower + upper) / 2
+
+    known = F.least(F.row_number().over(ordered) - 1, F.lit(n_rows))
+    recent = daily.withColumns({**earlier, "n_known": F.when(known >= HISTORY_ROWS, known)})
+    usual, limit = F.col("usual_units"), F.col("peak_limit")
+    spread = F.greatest(median([F.abs(F.col(name) - usual) for name in earlier]), F.lit(1.0))
+    levelled = with_costly_column(recent, "usual_units", median(list(earlier)))
+    limited = with_costly_column(levelled, "peak_limit", usual + spreads * spread)
+    is_peak = (F.col("units") - limit > PEAK_TOLERANCE).eqNullSafe(True)
+    damped = F.when(is_peak & ~F.col("onpromotion"), limit).otherwise(F.col("units"))
+    return limited.select(
+        *daily.columns, usual, limit, is_peak.alias("is_peak"), damped.alias("damped_units")
+    )
+
+
 def difference(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``units_change``, the change from the previous row; null on a series' first row."""
     previous = F.lag("units").over(in_date_order(keys))

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import N_FAMILIES
 from shelfcast.operators.filters import filter_families
 
-# Families become model inputs one by one. A catalogue with more than this is a mistake.
-MOST_FAMILIES = 100_000
-
 
 def join_items(
     df: DataFrame, items: DataFrame, columns: Sequence[str] = ("family", "class", "perishable")
@@ -64,11 +61,8 @@ def sold_families(sales: DataFrame, items: DataFrame) -> list[str]:
 
 
 def family_names(df: DataFrame) -> list[str]:
-    """Fetch the sorted names in the ``family`` column, failing if they are implausibly many."""
-    rows = df.select("family").dropna().distinct().orderBy("family").take(MOST_FAMILIES + 1)
-    if len(rows) > MOST_FAMILIES:
-        raise ValueError(f"More than {MOST_FAMILIES} families cannot be used as indicators")
-    return [row.family for row in rows]
+    """Fetch the distinct names in the ``family`` column, sorted, to list them in a manifest."""
+    return sorted(row.family for row in df.select("family").dropna().distinct().collect())
 
 
 def _attach(df: DataFrame, lookup: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

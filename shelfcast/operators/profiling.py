@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SERIES
-from shelfcast.operators.columns import named
+from shelfcast.operators.columns import column_names, named
 from shelfcast.operators.filters import side_by_side, split_side
 from shelfcast.operators.quantiles import QUARTILES, SKETCH_ACCURACY, Quantile, exact_quantiles
 from shelfcast.sources.storage import materialize
@@ -130,9 +130,9 @@ def feature_drift(train: DataFrame, test: DataFrame, features: Sequence[str]) ->
             F.struct(
                 F.lit(number).alias("feature_no"),
                 F.lit(feature).alias("feature"),
-                *[statistic(named(feature)).alias(name) for name, statistic in statistics.items()],
+                *[statistic(named(column)).alias(name) for name, statistic in statistics.items()],
             )
-            for number, feature in enumerate(features, start=1)
+            for number, (feature, column) in enumerate(zip(features, column_names(features)), 1)
         ]
         return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 

@@ -6,6 +6,7 @@ are cut into range slices, and only the slices in which a wanted rank falls are
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -53,14 +54,29 @@ def exact_quantiles(
             F.percentile(*quantile, copies).alias(name) for name, quantile in quantiles.items()
         ]
         return stored.groupBy(*by).agg(*others, *exact)
-    selected = _select_from_slices(stored, by, quantiles, copies)
+    positions = {
+        name: (column, share * (F.col("total") - 1)) for name, (column, share) in quantiles.items()
+    }
+    selected = _select_from_slices(stored, by, positions, copies)
     return side_by_side([stored.groupBy(*by).agg(*others), selected], by) if others else selected
 
 
+def nearest_ranks(
+    df: DataFrame, by: Sequence[str], column: str, shares: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per group and share, the value whose rank from 1 is that share of the count, rounded up."""
+    positions = {
+        name: (column, F.expr(f"({share.numerator} * total - 1) div {share.denominator}"))
+        for name, share in shares.items()
+    }
+    return _select_from_slices(df, by, positions, F.lit(1))
+
+
 def _select_from_slices(
-    stored: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile], copies: Column
+    stored: DataFrame, by: Sequence[str], wanted: Mapping[str, tuple[str, Column]], copies: Column
 ) -> DataFrame:
-    columns = sorted({quantile.column for quantile in quantiles.values()})
+    """``wanted`` gives each result's column, and its position from 0 in terms of the ``total``."""
+    columns = sorted({column for column, _ in wanted.values()})
     values = F.array(*[F.col(column).cast("double") for column in columns])
     keys, order, weight = [*by, "column_no"], ["value"], F.col("copies")
     counts = (
@@ -71,8 +87,8 @@ def _select_from_slices(
     )
     # A position is null on the rows of other columns, which therefore never match it.
     positions = {
-        name: F.when(F.col("column_no") == columns.index(column), share * (F.col("total") - 1))
-        for name, (column, share) in quantiles.items()
+        name: F.when(F.col("column_no") == columns.index(column), position)
+        for name, (column, position) in wanted.items()
     }
     in_slice = [
         (F.ceil(position) >= F.col("slice_start")) & (F.floor(position) < F.col("slice_end"))

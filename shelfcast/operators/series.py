@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import SERIES, SERIES_DAY
 from shelfcast.functions.dates import date_literal
 from shelfcast.functions.sales import demand, promoted
-from shelfcast.operators.columns import UNKNOWN_FAMILY, ensure_columns
+from shelfcast.operators.columns import UNKNOWN_FAMILY
 from shelfcast.operators.lookups import join_items, with_known_family
 
 # The levels at which demand is planned, with the keys of their series.
@@ -23,6 +23,9 @@ LEVEL_KEYS = {
     "store_item": SERIES,
 }
 
+# The keys of a series in a table that holds all levels.
+LEVEL_SERIES = ("series_level", "store_nbr", "family", "item_nbr")
+
 # The item number of a series that sums several items.
 ALL_ITEMS = -1
 
@@ -93,24 +96,38 @@ def day_rows(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFram
     )
 
 
-def level_totals(sales: DataFrame, items: DataFrame, level: str) -> DataFrame:
-    """`daily_totals` at one of the `LEVEL_KEYS`. The family level leaves out unknown families."""
-    if level not in LEVEL_KEYS:
-        raise ValueError(f"level must be one of {', '.join(LEVEL_KEYS)}, not {level!r}")
-    keys = LEVEL_KEYS[level]
-    return daily_totals(with_known_family(sales, items) if "family" in keys else sales, keys)
+def family_totals(sales: DataFrame, items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """`daily_totals` per keys and family, leaving out unknown families.
+
+    Bookings are summed per item first, so that none is shuffled to meet a large catalogue and a
+    hot item brings only one row per keys and date to the join.
+    """
+    if "family" in sales.columns:
+        return daily_totals(sales.where(F.isnotnull("family")), [*keys, "family"])
+    per_item = with_known_family(daily_totals(sales, [*keys, "item_nbr"]), items)
+    sums = [F.sum(name).alias(name) for name in ("units", "n_rows", "promo_rows")]
+    return per_item.groupBy(*keys, "family", "date").agg(*sums)
+
 
+def build_series(sales: DataFrame, items: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """The daily series of all `LEVEL_KEYS` in the same columns, from one scan and one join.
 
-def build_series(sales: DataFrame, items: DataFrame, level: str) -> DataFrame:
-    """The daily series of one level, in columns that are the same for all levels."""
-    totals = level_totals(sales, items, level)
-    if "item_nbr" in totals.columns:
-        totals = join_items(totals, items, ["family"]).fillna({"family": UNKNOWN_FAMILY})
-    return ensure_columns(totals, {"family": UNKNOWN_FAMILY, "item_nbr": ALL_ITEMS}).select(
-        F.lit(level).alias("series_level"),
+    Items without a family are left out of the family level, unless ``keep_unknown`` sums them as
+    one more family.
+    """
+    per_item = join_items(daily_totals(sales, SERIES), items, ["family"])
+    if keep_unknown:
+        per_item = per_item.fillna({"family": UNKNOWN_FAMILY})
+    keys = ["date", "store_nbr", "family", "item_nbr"]
+    level = F.lit(list(LEVEL_KEYS))[2 - F.grouping("family") - F.grouping("item_nbr")]
+    totals = per_item.groupingSets([keys[:2], keys[:3], keys], *keys).agg(
+        level.alias("series_level"), F.sum("units").alias("units"), F.sum("n_rows").alias("n_rows")
+    )
+    return totals.where(F.isnotnull("family") | (F.col("series_level") != "store_family")).select(
+        "series_level",
         "store_nbr",
-        "family",
-        F.col("item_nbr").cast("bigint"),
+        F.coalesce("family", F.lit(UNKNOWN_FAMILY)).alias("family"),
+        F.coalesce("item_nbr", F.lit(ALL_ITEMS)).alias("item_nbr"),
         "date",
         "units",
         "n_rows",

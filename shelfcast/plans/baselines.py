@@ -10,12 +10,11 @@ from shelfcast.functions.errors import error, mae, rmse
 from shelfcast.models.run_store import Run, RunStore, stable_run_id
 from shelfcast.operators import baselines
 from shelfcast.operators.cleaning import clip_returns
-from shelfcast.operators.filters import split_by_time, union_batches
+from shelfcast.operators.filters import split_by_time, split_side
 from shelfcast.operators.history import HISTORY_ROWS, add_lags
 from shelfcast.operators.metrics import named_metrics, regression_metrics, stack_scores
-from shelfcast.operators.profiling import split_sizes
-from shelfcast.operators.series import LEVEL_KEYS, day_rows, level_totals
-from shelfcast.sources.published import publish
+from shelfcast.operators.series import LEVEL_SERIES, build_series, day_rows, series_vectors
+from shelfcast.sources.published import publish, publish_all
 from shelfcast.sources.storage import materialize, output_folder
 from shelfcast.sources.tables import read_items, read_sales, read_table, table_fingerprint
 
@@ -48,11 +47,29 @@ def validate_baselines(
     """Score two store-level baselines on the bookings from the cutoff on.
 
     ``store_lag_7`` repeats the store's booking seven places earlier, and ``store_weekday_mean``
-    its earlier mean for the weekday. The size and dates of both sides are stored as ``split``.
+    its earlier mean for the weekday. The size and dates of both sides are stored as ``split``, and
+    those means as ``weekday_means``. One small sum per store and date serves all of this, so the
+    history is read once.
     """
     folder = output_folder(spark, output_dir, "validate_baselines")
     sales = clip_returns(read_sales(spark, data_dir))
-    split = publish(split_sizes(sales, cutoff), f"{folder}/split")
+    store_days = materialize(
+        sales.groupBy(*STORE, "date").agg(
+            F.count("*").alias("n_rows"),
+            F.count("unit_sales").alias("n_values"),
+            F.sum("unit_sales").alias("units"),
+        )
+    )
+    sides = store_days.groupBy(split_side(cutoff).alias("side")).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    weekdays = split_by_time(store_days, cutoff)[0].groupBy(
+        *STORE, F.weekday("date").alias("weekday")
+    )
+    means = weekdays.agg(F.try_divide(F.sum("units"), F.sum("n_values")).alias("mean_units"))
+    split, profile = publish_all({"split": sides, "weekday_means": means}, folder).values()
     sizes = {row.side: row.n_rows for row in split.collect()}
 
     def summary(name: str, scored: DataFrame, weight: Column) -> DataFrame:
@@ -65,8 +82,9 @@ def validate_baselines(
             (F.sum(F.abs(error()) * weight) / n_scored).alias("mae"),
         )
 
-    by_lag = baselines.booking_lag_baseline(sales, cutoff)
-    by_weekday = baselines.weekday_baseline(sales, STORE, cutoff, "unit_sales")
+    by_lag = baselines.booking_lag_baseline(sales, cutoff, store_days=store_days)
+    test = split_by_time(sales, cutoff)[1].withColumnRenamed("unit_sales", "y_true")
+    by_weekday = baselines.join_profile(test, profile, STORE)
     return summary("store_lag_7", by_lag, F.col("weight")).unionByName(
         summary("store_weekday_mean", by_weekday, F.lit(1))
     )
@@ -92,20 +110,15 @@ def compare_aggregation_levels(
     spark: SparkSession, data_dir: str, *, cutoff: date = HISTORY_CUTOFF
 ) -> DataFrame:
     """Test at which level the weekday baseline is steadiest, relative to the size of the totals."""
-    sales, items = read_sales(spark, data_dir), read_items(spark, data_dir)
-
-    def score(level: str, keys: tuple[str, ...]) -> DataFrame:
-        totals = day_rows(sales) if keys == SERIES else level_totals(sales, items, level)
-        scored = baselines.series_weekday_baseline(totals, keys, cutoff)
-        return scored.groupBy(F.lit(level).alias("series_level")).agg(
-            F.count_distinct(*keys).alias("n_series"),
-            F.count("*").alias("n_scored"),
-            mae().alias("mae"),
-            rmse().alias("rmse"),
-            F.try_divide(mae(), F.avg("y_true")).alias("relative_mae"),
-        )
-
-    return union_batches(score(level, keys) for level, keys in LEVEL_KEYS.items())
+    totals = build_series(read_sales(spark, data_dir), read_items(spark, data_dir))
+    scored = baselines.series_weekday_baseline(totals, LEVEL_SERIES, cutoff)
+    return scored.groupBy("series_level").agg(
+        F.count_distinct(*LEVEL_SERIES).alias("n_series"),
+        F.count("*").alias("n_scored"),
+        mae().alias("mae"),
+        rmse().alias("rmse"),
+        F.try_divide(mae(), F.avg("y_true")).alias("relative_mae"),
+    )
 
 
 def log_baseline_runs(
@@ -148,5 +161,39 @@ def croston_forecast(spark: SparkSession, data_dir: str, *, weight: float = 0.1)
     return baselines.croston(day_rows(read_sales(spark, data_dir)), SERIES, weight)
 
 
+def croston_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    holdout_days: int = 28,
+    min_interval: float = 1.32,
+    weight: float = 0.1,
+) -> DataFrame:
+    """Compare Croston's rate with two baselines on the last days of every intermittent series.
+
+    A series is filled with zeros over its own span, and is intermittent if its training demands
+    are on average ``min_interval`` days apart. Stores the ``errors`` per series and method, which
+    are returned, and each method's MAE and RMSE over all series as ``methods``.
+    """
+    folder = output_folder(spark, output_dir, "croston_backtest")
+    vectors = series_vectors(day_rows(read_sales(spark, data_dir)), SERIES)
+    scored = baselines.intermittent_holdout(vectors, holdout_days, min_interval, weight)
+    errors = scored.groupBy(*SERIES, "method", "n_train", "n_demands").agg(
+        F.sum("y_true").alias("actual_units"),
+        F.sum("y_pred").alias("forecast_units"),
+        mae().alias("mae"),
+        rmse().alias("rmse"),
+    )
+    stored = publish(errors, f"{folder}/errors")
+    methods = stored.groupBy("method").agg(
+        F.count("*").alias("n_series"),
+        F.avg("mae").alias("mae"),
+        F.sqrt(F.avg(F.pow("rmse", 2))).alias("rmse"),
+    )
+    publish(methods, f"{folder}/methods")
+    return stored
+
+
 def _counts() -> list[Column]:
     return [F.count("*").alias("n_scored"), F.count_if("unmatched").alias("n_unmatched")]

@@ -1,5 +1,6 @@
 """The results of `baselines`, stated in DuckDB SQL."""
 
+from shelfcast.plans.explore_sql import DENSIFY_ITEM_SERIES
 from shelfcast.plans.shared_sql import (
     CLEANED,
     DAY_ROWS,
@@ -108,3 +109,28 @@ CROSTON_FORECAST = f"""
            demand_size / demand_interval AS daily_forecast
     FROM demands GROUP BY store_nbr, item_nbr
 """
+
+CROSTON_BACKTEST = f"""
+    WITH days AS (
+        SELECT *, lead(date, 28) OVER w IS NOT NULL AS is_train, lag(units, 7) OVER w AS lag_7
+        FROM ({DENSIFY_ITEM_SERIES}) {SERIES_WINDOW}),
+    rates AS (
+        SELECT store_nbr, item_nbr, count(*) AS n_demands,
+               list_reduce(list(units ORDER BY date), {_SMOOTH})
+               / list_reduce(list(waited ORDER BY date), {_SMOOTH}) AS croston
+        FROM (SELECT *, coalesce(date - lag(date) OVER w, 1)::DOUBLE AS waited
+              FROM days WHERE is_train AND units > 0 {SERIES_WINDOW})
+        GROUP BY store_nbr, item_nbr),
+    fitted AS (
+        SELECT *, count(*) FILTER (is_train) OVER (PARTITION BY store_nbr, item_nbr) AS n_train,
+               avg(units) FILTER (is_train) OVER (PARTITION BY store_nbr, item_nbr, isodow(date))
+                   AS weekday_mean
+        FROM days JOIN rates USING (store_nbr, item_nbr)),
+    scored AS (
+        SELECT *, units AS y_true, unnest(['croston', 'weekday_mean', 'lag_7']) AS method,
+               unnest([croston, weekday_mean, lag_7]) AS y_pred
+        FROM fitted WHERE NOT is_train AND n_train >= 7 AND 100 * n_train >= 132 * n_demands)
+    SELECT store_nbr, item_nbr, method, n_train, n_demands, sum(y_true) AS actual_units,
+           sum(y_pred) AS forecast_units, {MAE} AS mae, {RMSE} AS rmse
+    FROM scored GROUP BY ALL
+"""

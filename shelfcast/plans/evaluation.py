@@ -16,6 +16,7 @@ from shelfcast.operators import forecasts, metrics
 from shelfcast.operators.filters import distinct_dates, filter_dates, on_dates
 from shelfcast.operators.lookups import with_known_family
 from shelfcast.sources.csv_files import export_forecast_csv
+from shelfcast.sources.published import publish
 from shelfcast.sources.storage import materialize, output_folder
 from shelfcast.sources.tables import read_forecasts, read_items, read_sales, read_table
 
@@ -53,7 +54,7 @@ def actual_vs_predicted(
     spark: SparkSession, data_dir: str, *, n: int = forecasts.EXCERPT_ROWS
 ) -> DataFrame:
     """Cut each run's first ``n`` forecasts in series order, with actuals, for its report."""
-    first = materialize(forecasts.excerpt(read_forecasts(spark, data_dir), RUN, n))
+    first = materialize(forecasts.excerpt(read_table(spark, data_dir, "forecast_log"), RUN, n))
     sales = _sales_for(first, data_dir).join(first, list(SERIES_DAY), "semi")
     scored = forecasts.add_actuals(first, sales)
     return scored.select(*RUN, "row_no", *SERIES_DAY, "y_true", "y_pred")
@@ -116,6 +117,33 @@ def forecast_skill_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    history_days: int = 14,
+    coverage: float = 0.8,
+    min_history: int = 10,
+) -> DataFrame:
+    """Put a band around every logged forecast from the recent errors of its run in its store.
+
+    Stores the ``bands``, which are returned, and each run's share of covered forecasts and mean
+    band width as ``coverage``.
+    """
+    folder = output_folder(spark, output_dir, "forecast_intervals")
+    scored = materialize(_scored_log(spark, data_dir).select(*RUN, *SERIES_DAY, "y_true", "y_pred"))
+    bands = forecasts.add_bands(scored, [*RUN, "store_nbr"], history_days, coverage, min_history)
+    stored = publish(bands, f"{folder}/bands")
+    per_run = stored.groupBy(*RUN).agg(
+        F.count("covered").alias("n_bands"),
+        F.avg(F.col("covered").cast("int")).alias("covered_share"),
+        F.avg(F.col("y_high") - F.col("y_low")).alias("mean_width"),
+    )
+    publish(per_run, f"{folder}/coverage")
+    return stored
+
+
 def _scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_forecasts(spark, data_dir)
     return forecasts.add_actuals(log, _sales_for(log, data_dir))

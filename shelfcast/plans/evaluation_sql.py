@@ -70,3 +70,17 @@ FORECAST_SKILL_BY_FAMILY = f"""
     JOIN item_catalog USING (item_nbr) LEFT JOIN model_runs USING (run_id)
     WHERE family IS NOT NULL GROUP BY run_id, family, status
 """
+
+FORECAST_INTERVALS = f"""
+    WITH scored AS (SELECT *, greatest(y_pred, 1) AS scale FROM ({_SCORED})),
+    histories AS (
+        SELECT days.*, list_sort(list((y_true - y_pred) / scale)) AS residuals, count(*) AS n
+        FROM (SELECT DISTINCT run_id, store_nbr, date FROM scored) days
+        JOIN scored past USING (run_id, store_nbr)
+        WHERE days.date - past.date BETWEEN 1 AND 14 GROUP BY ALL)
+    SELECT run_id, store_nbr, item_nbr, date, y_true, y_pred, coalesce(n, 0) AS n_history,
+           if(n >= 10, greatest(y_pred + scale * residuals[(n + 9) // 10], 0), NULL) AS y_low,
+           if(n >= 10, greatest(y_pred + scale * residuals[(9 * n + 9) // 10], 0), NULL) AS y_high,
+           y_true BETWEEN y_low - 1e-9 AND y_high + 1e-9 AS covered
+    FROM scored LEFT JOIN histories USING (run_id, store_nbr, date)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import MAX_LAG, SERIES
 from shelfcast.operators import patterns, series
 from shelfcast.operators.cleaning import clean
-from shelfcast.operators.filters import date_range, union_batches
+from shelfcast.operators.filters import date_range
 from shelfcast.operators.history import difference
 from shelfcast.operators.lookups import with_known_family
 from shelfcast.operators.profiling import approx_quartiles
@@ -15,14 +15,13 @@ from shelfcast.sources.tables import read_items, read_sales
 
 def build_level_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily series of every store, store and family, and store and item."""
-    sales, items = read_sales(spark, data_dir), read_items(spark, data_dir)
-    return union_batches(series.build_series(sales, items, level) for level in series.LEVEL_KEYS)
+    return series.build_series(read_sales(spark, data_dir), read_items(spark, data_dir))
 
 
 def dense_family_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each family's daily sales on the unbroken calendar of the whole sales table."""
     sales = read_sales(spark, data_dir)
-    totals = series.daily_totals(with_known_family(sales, read_items(spark, data_dir)), ["family"])
+    totals = series.family_totals(sales, read_items(spark, data_dir))
     return series.densify_calendar(totals, ["family"], {"units": 0.0}, *date_range(sales))
 
 

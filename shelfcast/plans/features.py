@@ -18,13 +18,13 @@ from shelfcast.operators.columns import (
     one_hot,
     select_features,
 )
-from shelfcast.operators.filters import split_by_time, split_side
-from shelfcast.operators.history import add_calendar_history, make_sequences
+from shelfcast.operators.filters import split_side
+from shelfcast.operators.history import add_calendar_history, damp_peaks, make_sequences
 from shelfcast.operators.lookups import sold_families, top_families
 from shelfcast.operators.profiling import feature_drift
 from shelfcast.operators.series import day_rows, series_vectors
 from shelfcast.sources.manifest import manifest_table, save_manifest
-from shelfcast.sources.published import new_version, publish_all
+from shelfcast.sources.published import new_version, publish
 from shelfcast.sources.storage import output_folder
 from shelfcast.sources.tables import read_items, read_sales, read_stores, read_table
 
@@ -85,23 +85,41 @@ def export_training_matrices(
     cutoff: date = defaults.HISTORY_CUTOFF,
     n_families: int = defaults.N_FAMILIES,
 ) -> DataFrame:
-    """Store numeric ``train`` and ``test`` matrices with their ``manifest``, and compare them.
+    """Store numeric train and test ``matrices`` with their ``manifest``, and compare the two.
 
-    The matrices let other tools learn from the same features. The result has each feature's mean
-    on both sides and the ``drift`` between them in training deviations: a feature that drifts far
-    shows a model test values that it has hardly seen.
+    The matrices let other tools learn from the same features. They are the folders ``side=train``
+    and ``side=test`` of one table. A row has its exact keys as ``store_id``, ``item_id`` and
+    ``date``, the label ``units``, and then the manifest's features in order.
+
+    The result has each feature's mean on both sides and the ``drift`` between them in training
+    deviations: a feature that drifts far shows a model test values that it has hardly seen.
     """
     folder = output_folder(spark, output_dir, "export_training_matrices")
     items = read_items(spark, data_dir)
+    families = top_families(items, n_families)
     table = features.make_features(read_sales(spark, data_dir), items)
     inputs = table.select("date", "units", *features.ITEM_FEATURES, "family")
-    encoded = one_hot(inputs, "family", top_families(items, n_families))
-    manifest = select_features(encoded).columns
-    train, test = split_by_time(align_features(encoded, manifest, ["date", "units"]), cutoff)
-    stored = publish_all({"train": train, "test": test}, folder)
+    manifest = [*select_features(inputs).columns, *features.family_features(families)]
+    encoded = one_hot(inputs, "family", families).withColumns(
+        {"store_id": F.col("store_nbr"), "item_id": F.col("item_nbr")}
+    )
+    aligned = align_features(encoded, manifest, ["store_id", "item_id", "date", "units"])
+    sided = aligned.withColumn("side", split_side(cutoff))
+    stored = publish(sided, f"{folder}/matrices", partition_by=["side"])
     with new_version(spark, f"{folder}/manifest") as version:
         save_manifest(spark, manifest, version)
-    return feature_drift(stored["train"], stored["test"], manifest)
+    return feature_drift(stored.where("side = 'train'"), stored.where("side = 'test'"), manifest)
+
+
+def damp_sales_peaks(
+    spark: SparkSession, data_dir: str, *, n_rows: int = 28, spreads: float = 5.0
+) -> DataFrame:
+    """Find rare peaks against each series' recent level, and cut those without a promotion.
+
+    ``damped_units`` can replace ``units`` in training, so that a single bulk order neither becomes
+    a target nor echoes through a week of lag features.
+    """
+    return damp_peaks(day_rows(read_sales(spark, data_dir)), SERIES, n_rows, spreads)
 
 
 def calendar_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,13 +70,12 @@ EXPORT_TRAINING_MATRICES = f"""
                unnest([{", ".join(f"{name}::DOUBLE" for name in _MATRIX_COLUMNS)}]) AS cell
         FROM ({MODEL_FEATURES})),
     indicators AS (
-        SELECT 10 + row_number() OVER (ORDER BY family) AS feature_no, family,
-               row_number() OVER (PARTITION BY lower(family) ORDER BY family) AS use_no
+        SELECT 10 + row_number() OVER (ORDER BY family) AS feature_no, family
         FROM ({TOP_FAMILIES})),
     manifest AS (
         SELECT unnest(range(1, 11)) AS feature_no, unnest({_MATRIX_COLUMNS[:10]}) AS feature
         UNION ALL
-        SELECT feature_no, 'family_' || family || if(use_no > 1, '#' || use_no, '') FROM indicators)
+        SELECT feature_no, 'family_' || family FROM indicators)
     SELECT feature_no::INTEGER AS feature_no, feature, avg(cell) FILTER (is_train) AS train_mean,
            stddev_samp(cell) FILTER (is_train) AS train_std,
            avg(cell) FILTER (NOT is_train) AS test_mean,
@@ -146,3 +145,17 @@ STORE_TRAFFIC_FEATURES = f"""
         SELECT store_nbr, week_start + 7 AS week_start, receipts AS prev_receipts FROM traffic
     ) USING (store_nbr, week_start)
 """
+
+DAMP_SALES_PEAKS = f"""
+    WITH recent AS (
+        SELECT *, list(units) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS history
+        FROM ({DAY_ROWS}) {SERIES_WINDOW}),
+    usual AS (SELECT *, if(len(history) >= 7, list_median(history), NULL) AS usual_units FROM recent),
+    limits AS (
+        SELECT * EXCLUDE (history), usual_units + 5 * greatest(
+            list_median(list_transform(history, lambda x: abs(x - usual_units))), 1) AS peak_limit
+        FROM usual)
+    SELECT *, coalesce(units - peak_limit > 1e-9, false) AS is_peak,
+           if(is_peak AND NOT onpromotion, peak_limit, units) AS damped_units
+    FROM limits
+"""

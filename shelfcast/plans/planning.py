@@ -1,22 +1,25 @@
 """Jobs that give planners a forecast window per store, store and family, or store and item.
 
-A window scores days that have already been booked, each from the true units before it. The jobs
-store and return the windows as ``forecast``, export them as ``forecast_csv``, and store each
-window's ``summary`` and each series' ``missing_days``.
+A window scores days that have already been booked, each from the true units before it. Every level
+has a folder of its own (``store``, ``store_family``, ``store_item``). There the jobs store the
+windows as ``forecast``, export them as ``forecast_csv``, and store each window's ``summary`` and
+each series' first date, last date and ``missing_days``.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
 from shelfcast.defaults import SERIES
-from shelfcast.models.experiments import train_and_record
-from shelfcast.models.regression import COMPACT_TREES, TreeSettings
-from shelfcast.models.run_store import Run, RunStore
+from shelfcast.functions.errors import mae
+from shelfcast.models.experiments import Outcome, stored_model, train_and_record
+from shelfcast.models.regression import ROUTINE_TREES, TreeSettings, fit_boosted_trees
+from shelfcast.models.run_store import Run, RunStore, stable_run_id
+from shelfcast.operators.columns import UNKNOWN_FAMILY, ensure_columns
 from shelfcast.operators.coverage import calendar_gaps, eligible_series
 from shelfcast.operators.features import (
     ITEM_FEATURES,
@@ -25,14 +28,31 @@ from shelfcast.operators.features import (
     make_features,
     make_series_features,
 )
-from shelfcast.operators.filters import split_by_time
+from shelfcast.operators.filters import filter_equals, split_by_time, union_batches
 from shelfcast.operators.forecasts import check_horizon, forecast_summary, forecast_window
 from shelfcast.operators.lookups import family_names
-from shelfcast.operators.series import ALL_ITEMS, LEVEL_KEYS, daily_totals, level_totals
+from shelfcast.operators.reconciliation import check_coherent, reconcile
+from shelfcast.operators.series import (
+    ALL_ITEMS,
+    LEVEL_KEYS,
+    LEVEL_SERIES,
+    build_series,
+    daily_totals,
+    family_totals,
+)
+from shelfcast.session import map_concurrently
 from shelfcast.sources.csv_files import export_forecast_csv
-from shelfcast.sources.published import publish, publish_all
+from shelfcast.sources.published import current_version, publish
 from shelfcast.sources.storage import materialize, output_folder
-from shelfcast.sources.tables import read_items, read_period_sales
+from shelfcast.sources.tables import read_items, read_period_sales, records_table, table_fingerprint
+
+# The keys that a level's windows show. A store's total has the item number -1.
+WINDOW_KEYS = {**LEVEL_KEYS, "store": SERIES}
+SELECTED_WINDOWS = """
+    series_level string, store_nbr bigint, family string, item_nbr bigint, date date,
+    y_true double, y_pred double
+"""
+MIN_DAYS_CHOICES = range(5, 61)
 
 
 @dataclass(frozen=True)
@@ -40,24 +60,36 @@ class WindowRequest:
     """What a planner asks for.
 
     The series are built from the sales of ``start`` through ``end``: all of them, or those of the
-    snapshot at ``snapshot_dir``. A window is the first ``horizon`` rows from ``first_day`` on. It
-    is scored by the model of ``run_id`` in the run store ``runs``; without an id, a model is first
-    trained at the same level on the days before ``cutoff`` and recorded there.
+    snapshot at ``snapshot_dir``. ``store_nbr``, ``family`` and ``item_nbr`` narrow them down. A
+    window is the first ``horizon`` rows from ``first_day`` on.
+
+    It is scored by the model of ``run_id``, which must have learned series of the same level.
+    Without an id, the model is one of the whole chain's days before ``cutoff``; it is trained and
+    recorded unless the run store already has it for these inputs and settings.
     """
 
     run_id: str | None = None
     snapshot_dir: str | None = None
+    store_nbr: int | None = None
+    family: str | None = None
+    item_nbr: int | None = None
     start: date = defaults.QUARTER_START
     end: date = defaults.QUARTER_END
     cutoff: date = defaults.QUARTER_CUTOFF
     first_day: date = defaults.QUARTER_CUTOFF
     horizon: int = defaults.HORIZON
     show_actuals: bool = True
-    trees: TreeSettings = COMPACT_TREES
+    trees: TreeSettings = ROUTINE_TREES
 
     def __post_init__(self) -> None:
         check_horizon(self.horizon)
 
+    @property
+    def selection(self) -> dict[str, object]:
+        """The columns that the planner has fixed, with their values."""
+        chosen = {"store_nbr": self.store_nbr, "family": self.family, "item_nbr": self.item_nbr}
+        return {column: value for column, value in chosen.items() if value is not None}
+
 
 STANDARD_WINDOW = WindowRequest()
 
@@ -67,13 +99,13 @@ def forecast_store_totals(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    runs_dir: str | None = None,
     window: WindowRequest = STANDARD_WINDOW,
 ) -> DataFrame:
     """Score, summarise and export the window of every store's daily total (``item_nbr`` -1)."""
     folder = output_folder(spark, output_dir, "forecast_store_totals")
-    totals = daily_totals(_period_sales(spark, data_dir, window), LEVEL_KEYS["store"])
-    table = make_series_features(totals.withColumn("item_nbr", F.lit(ALL_ITEMS).cast("bigint")))
-    return forecast_report(table, SERIES, STORE_FEATURES, "store", folder, window)
+    store = RunStore.of_job(spark, runs_dir, folder)
+    return forecast_report(store, data_dir, folder, "store", window)
 
 
 def forecast_store_families(
@@ -81,14 +113,13 @@ def forecast_store_families(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    runs_dir: str | None = None,
     window: WindowRequest = STANDARD_WINDOW,
 ) -> DataFrame:
     """Score, summarise and export the window of every store and family."""
     folder = output_folder(spark, output_dir, "forecast_store_families")
-    sales, keys = _period_sales(spark, data_dir, window), LEVEL_KEYS["store_family"]
-    totals = level_totals(sales, read_items(spark, data_dir), "store_family")
-    table = make_series_features(totals, keys)
-    return forecast_report(table, keys, STORE_FEATURES, "store_family", folder, window)
+    store = RunStore.of_job(spark, runs_dir, folder)
+    return forecast_report(store, data_dir, folder, "store_family", window)
 
 
 def forecast_store_items(
@@ -96,46 +127,174 @@ def forecast_store_items(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    runs_dir: str | None = None,
     window: WindowRequest = STANDARD_WINDOW,
     min_days: int = defaults.MIN_DAYS,
 ) -> DataFrame:
     """Score, summarise and export the window of every store and item with ``min_days`` days."""
     folder = output_folder(spark, output_dir, "forecast_store_items")
-    table = make_features(_period_sales(spark, data_dir, window), read_items(spark, data_dir))
-    return forecast_report(table, SERIES, ITEM_FEATURES, "store_item", folder, window, min_days)
+    store = RunStore.of_job(spark, runs_dir, folder)
+    return forecast_report(store, data_dir, folder, "store_item", window, min_days)
+
+
+def forecast_planner_selection(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    runs_dir: str | None = None,
+    level: str | None = None,
+    window: WindowRequest = STANDARD_WINDOW,
+    min_days: int = defaults.MIN_DAYS,
+) -> DataFrame:
+    """Answer a request for one store, family or item from stored models, scoring nothing else.
+
+    Without a ``level``, all three are answered. What the request leaves open is filled in with the
+    store that has the most bookings, its family with the most, and its item with the most days.
+    An item needs ``min_days`` days, and a selection without sales gives an empty window. The run
+    store is ``runs_dir``, or else a new one.
+    """
+    if level not in (None, *LEVEL_KEYS):
+        raise ValueError(f"level must be one of {', '.join(LEVEL_KEYS)}, not {level!r}")
+    if min_days not in MIN_DAYS_CHOICES:
+        raise ValueError(f"min_days must be from 5 to 60, not {min_days}")
+    folder = output_folder(spark, output_dir, "forecast_planner_selection")
+    store = RunStore(spark, output_folder(spark, runs_dir, "runs"))
+    sales, store_nbr = _period_sales(spark, data_dir, window), window.store_nbr
+    if store_nbr is None:
+        store_nbr = _leader(sales.groupBy("store_nbr").count())
+
+    def answer(level: str) -> DataFrame:
+        own, chosen = filter_equals(sales, store_nbr=store_nbr), dict(window.selection)
+        if level == "store_family" and window.family is None:
+            totals = family_totals(own, read_items(spark, data_dir))
+            chosen["family"] = _leader(totals.groupBy("family").sum("n_rows"))
+        if level == "store_item" and window.item_nbr is None:
+            chosen["item_nbr"] = _leader(eligible_series(own, ["item_nbr"], min_days))
+        keys = {key: chosen.get(key, store_nbr) for key in LEVEL_KEYS[level]}
+        if None in keys.values():
+            return records_table(spark, [], SELECTED_WINDOWS)
+        request = replace(window, **{"family": None, "item_nbr": None, **keys})
+        least = min_days if level == "store_item" else None
+        rows = forecast_report(store, data_dir, folder, level, request, least)
+        defaulted = {"series_level": level, "family": UNKNOWN_FAMILY, "item_nbr": ALL_ITEMS}
+        return ensure_columns(rows, {**defaulted, "y_true": None})
+
+    answers = map_concurrently(spark, answer, [level] if level else LEVEL_KEYS)
+    windows = union_batches([records_table(spark, [], SELECTED_WINDOWS), *answers])
+    return windows if window.show_actuals else windows.drop("y_true")
+
+
+def reconcile_forecast_levels(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    start: date = defaults.QUARTER_START,
+    first_day: date = defaults.QUARTER_CUTOFF,
+    horizon: int = defaults.HORIZON,
+    trees: TreeSettings = ROUTINE_TREES,
+) -> DataFrame:
+    """Make the store, family and item forecasts of ``horizon`` calendar days add up.
+
+    Each level has its own model of the days from ``start`` up to ``first_day``. Items without a
+    family form the family "UNKNOWN". Stores the ``forecasts``, which are returned, and for all
+    ``levels`` how far they had to move and their MAE before and after.
+    """
+    check_horizon(horizon)
+    folder = output_folder(spark, output_dir, "reconcile_forecast_levels")
+    sales = read_period_sales(spark, data_dir, start, first_day + timedelta(days=horizon - 1))
+    totals = build_series(sales, read_items(spark, data_dir), keep_unknown=True)
+    table = materialize(make_series_features(totals, LEVEL_SERIES))
+
+    def forecast(level: str) -> DataFrame:
+        train, test = split_by_time(filter_equals(table, series_level=level), first_day)
+        return fit_boosted_trees(train, STORE_FEATURES, trees).score(test, LEVEL_SERIES)
+
+    separate = union_batches(map_concurrently(spark, forecast, LEVEL_KEYS))
+    base = materialize(separate.withColumnRenamed("y_pred", "base_pred"))
+    reconciled = reconcile(base)
+    check_coherent(reconciled)
+    stored = publish(reconciled, f"{folder}/forecasts")
+    levels = stored.groupBy("series_level").agg(
+        F.avg(F.abs("adjustment")).alias("mean_adjustment"),
+        F.avg(F.abs(F.col("base_pred") - F.col("y_true"))).alias("mae_before"),
+        mae().alias("mae_after"),
+    )
+    publish(levels, f"{folder}/levels")
+    return stored
 
 
 def forecast_report(
-    table: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    level: str,
+    store: RunStore,
+    data_dir: str,
     folder: str,
+    level: str,
     window: WindowRequest,
     min_days: int | None = None,
 ) -> DataFrame:
-    """Answer a `WindowRequest` from one level's feature table.
+    """Answer a `WindowRequest` at one level, for the series with at least ``min_days`` days."""
+    spark, keys, outputs = store.spark, WINDOW_KEYS[level], f"{folder}/{level}"
+    selected = _level_features(spark, data_dir, level, window)
+    everything = replace(window, store_nbr=None, family=None, item_nbr=None)
+    whole_chain = cache(lambda: materialize(_level_features(spark, data_dir, level, everything)))
+    run = Run(f"{level}-demand", "planner_trees", _model_id(spark, data_dir, level, window))
 
-    A new model takes ``features`` and an indicator for each family that it sees in training.
-    """
-    table, store = materialize(table), RunStore(table.sparkSession, f"{folder}/runs")
-    run_id = window.run_id
-    if run_id is None:
-        run = Run(f"{level}-demand", "planner_trees")
-        train, test = split_by_time(table, window.cutoff)
-        families = family_names(train) if "family" in train.columns else []
-        manifest = [*features, *family_features(families)]
-        train_and_record(store, run, train, test, manifest, window.trees, keys)
-        run_id = run.run_id
+    def train() -> Outcome:
+        learned, test = split_by_time(whole_chain(), window.cutoff)
+        families = [] if level == "store" else family_features(family_names(learned))
+        features = [*(ITEM_FEATURES if level == "store_item" else STORE_FEATURES), *families]
+        return train_and_record(store, run, learned, test, features, window.trees, level)
+
+    if window.run_id:
+        model = store.load_model(window.run_id, level)
+    else:
+        model = stored_model(store, run, train)
+    table = materialize(selected) if window.selection else whole_chain()
+    gaps = publish(calendar_gaps(table, keys), f"{outputs}/missing_days")
     rows = forecast_window(table, keys, window.first_day, window.horizon)
     if min_days:
-        rows = rows.join(eligible_series(table, keys, min_days), list(keys), "semi")
-    scored = store.load_model(run_id).score(rows, keys)
-    shown = scored if window.show_actuals else scored.drop("y_true")
-    stored = publish_all({"forecast": shown, "missing_days": calendar_gaps(table, keys)}, folder)
-    publish(forecast_summary(stored["forecast"], keys), f"{folder}/summary")
-    export_forecast_csv(stored["forecast"], keys, f"{folder}/forecast_csv")
-    return stored["forecast"]
+        rows = rows.join(gaps.where(F.col("observed_days") >= min_days), list(keys), "semi")
+    scored = model.score(rows, keys)
+    shown = publish(scored if window.show_actuals else scored.drop("y_true"), f"{outputs}/forecast")
+    publish(forecast_summary(shown, keys), f"{outputs}/summary")
+    export_forecast_csv(shown, keys, f"{outputs}/forecast_csv")
+    return shown
+
+
+def _level_features(
+    spark: SparkSession, data_dir: str, level: str, window: WindowRequest
+) -> DataFrame:
+    """The feature rows of the selected series. A store or item is already chosen in the scan."""
+    if level != "store_item" and (foreign := window.selection.keys() - LEVEL_KEYS[level]):
+        raise ValueError(f"{level} series cannot be selected by {', '.join(sorted(foreign))}")
+    numbers = {key: value for key, value in window.selection.items() if key in SERIES}
+    sales = filter_equals(_period_sales(spark, data_dir, window), **numbers)
+    if level == "store":
+        totals = daily_totals(sales, LEVEL_KEYS[level])
+        return make_series_features(totals.withColumn("item_nbr", F.lit(ALL_ITEMS).cast("bigint")))
+    items, families = read_items(spark, data_dir), None if window.family is None else [window.family]
+    if level == "store_item":
+        return make_features(sales, items, families)
+    totals = family_totals(sales, items, ["store_nbr"])
+    chosen = filter_equals(totals, family=window.family) if families else totals
+    return make_series_features(chosen, LEVEL_KEYS[level])
+
+
+def _model_id(spark: SparkSession, data_dir: str, level: str, window: WindowRequest) -> str:
+    tables = [] if level == "store" else ["item_catalog"]
+    tables += [] if window.snapshot_dir else ["daily_sales"]
+    inputs = [table_fingerprint(spark, data_dir, name) for name in tables]
+    snapshot = window.snapshot_dir and current_version(spark, window.snapshot_dir)
+    period = window.start, window.cutoff, window.end
+    return stable_run_id(level, inputs, snapshot, period, window.trees)
+
+
+def _leader(counts: DataFrame) -> object:
+    """Of rows with a value and its count, the value with the highest; ties go to the lowest."""
+    value, count = counts.columns
+    best = counts.orderBy(F.desc(count), value).first()
+    return best[0] if best else None
 
 
 def _period_sales(spark: SparkSession, data_dir: str, window: WindowRequest) -> DataFrame:

@@ -68,13 +68,13 @@ def prepare_region_snapshot(
     """Build the modelling snapshot: a state's cleaned sales, sampled, in the largest families.
 
     The sample is drawn before the families are cut, and not at all if ``sample_size`` is None.
-    Stores ``snapshot``, which is returned, and the reports ``stores`` and ``families``.
+    Stores ``snapshot`` by month and returns it, and stores the reports ``stores`` and ``families``.
     """
     folder = output_folder(spark, output_dir, "prepare_region_snapshot")
     stores, items = read_stores(spark, data_dir), read_items(spark, data_dir)
     sales, families = read_sales(spark, data_dir), top_families(items, n_families)
     dataset = prepare_dataset(sales, stores, items, state, families, sample_size, seed)
-    snapshot = publish(dataset, f"{folder}/snapshot")
+    snapshot = write_snapshot(dataset, f"{folder}/snapshot", regroup=True)
     chosen = records_table(spark, [{"family": family} for family in families], "family string")
     reports = {
         "stores": filter_equals(stores, state=state).drop("state"),
@@ -102,7 +102,8 @@ def cut_quarter_snapshot(
     if not snapshot_dir:
         snapshot_dir, items = f"{folder}/snapshot", read_items(spark, data_dir)
         sales = clean(read_sales(spark, data_dir)).drop("id")
-        write_snapshot(in_families(sales, items, top_families(items, n_families)), snapshot_dir)
+        chosen = in_families(sales, items, top_families(items, n_families))
+        write_snapshot(chosen, snapshot_dir, regroup=True)
     quarter = read_period_sales(spark, data_dir, start, end, snapshot_dir)
     return publish(quarter, f"{folder}/quarter")
 

@@ -146,10 +146,11 @@ def missing_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which a store booked nothing at all, between its first and last sale.
+    """List the days on which a store booked nothing at all, from its first sale on.
 
     Such days are closures or lost deliveries, not days without demand, and filling them with zeros
-    misleads a model. ``chain_wide`` tells whether no other store booked anything either.
+    misleads a model. ``kind`` tells a "gap" from the days "after_last_sale" of a store that closed
+    for good or whose feed has died. ``chain_wide`` says that no other store booked anything either.
     """
     return coverage.closed_days(read_sales(spark, data_dir))
 

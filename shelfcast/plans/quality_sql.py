@@ -95,10 +95,11 @@ MISSING_DAY_RUNS = f"""
 
 STORE_CLOSURES = """
     WITH calendar AS (
-        SELECT store_nbr,
-               unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        SELECT store_nbr, max(date) AS last_sale, unnest(generate_series(
+            min(date), (SELECT max(date) FROM daily_sales), INTERVAL 1 DAY))::DATE AS date
         FROM daily_sales GROUP BY store_nbr)
-    SELECT store_nbr, date, date NOT IN (SELECT date FROM daily_sales) AS chain_wide
+    SELECT store_nbr, date, if(date < last_sale, 'gap', 'after_last_sale') AS kind,
+           date NOT IN (SELECT date FROM daily_sales) AS chain_wide
     FROM calendar ANTI JOIN daily_sales USING (store_nbr, date)
 """
 

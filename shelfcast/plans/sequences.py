@@ -12,21 +12,15 @@ from shelfcast import defaults
 from shelfcast.defaults import SERIES, SERIES_DAY
 from shelfcast.models import lstm
 from shelfcast.models.per_series import forecast_each_series, recurrent_model, ridge_model
-from shelfcast.models.regression import COMPACT_TREES, TreeSettings, fit_boosted_trees
+from shelfcast.models.regression import ROUTINE_TREES, TreeSettings, fit_boosted_trees
 from shelfcast.models.sequence import recursive_forecast, sequence_forecast
 from shelfcast.operators.cleaning import calendar_parts
 from shelfcast.operators.features import make_series_features
 from shelfcast.operators.filters import filter_dates, split_by_time
 from shelfcast.operators.forecasts import add_actuals, check_horizon
-from shelfcast.operators.history import (
-    HISTORY_FEATURES,
-    HISTORY_ROWS,
-    history_after,
-    make_sequences,
-)
-from shelfcast.operators.lookups import with_known_family
+from shelfcast.operators.history import HISTORY_FEATURES, history_after, make_sequences
 from shelfcast.operators.metrics import mean_errors, stack_scores
-from shelfcast.operators.series import daily_totals, day_rows, densify_calendar, series_vectors
+from shelfcast.operators.series import day_rows, densify_calendar, family_totals, series_vectors
 from shelfcast.sources.published import publish
 from shelfcast.sources.storage import materialize, output_folder
 from shelfcast.sources.tables import read_items, read_period_sales, read_sales
@@ -88,7 +82,7 @@ def compare_family_models(
     start: date = defaults.QUARTER_START,
     end: date = defaults.QUARTER_END,
     cutoff: date = defaults.QUARTER_CUTOFF,
-    trees: TreeSettings = COMPACT_TREES,
+    trees: TreeSettings = ROUTINE_TREES,
 ) -> DataFrame:
     """Score the sequence models, boosted trees and last week's total on the same family days.
 
@@ -132,7 +126,7 @@ def recursive_week_forecast(
     start: date = defaults.QUARTER_START,
     cutoff: date = defaults.QUARTER_CUTOFF,
     horizon: int = defaults.HORIZON,
-    trees: TreeSettings = COMPACT_TREES,
+    trees: TreeSettings = ROUTINE_TREES,
 ) -> DataFrame:
     """Forecast every series ``horizon`` calendar days from the cutoff, without seeing them.
 
@@ -143,8 +137,7 @@ def recursive_week_forecast(
     sales, eve = read_sales(spark, data_dir), cutoff - timedelta(days=1)
     days = day_rows(filter_dates(sales, start, eve))
     filled = make_series_features(densify_calendar(days, SERIES, {"units": 0.0}, start, eve))
-    train = materialize(filter_dates(filled, start + timedelta(days=HISTORY_ROWS)))
-    model = fit_boosted_trees(train, ["weekday", *HISTORY_FEATURES], trees)
+    model = fit_boosted_trees(materialize(filled), ["weekday", *HISTORY_FEATURES], trees)
     vectors = series_vectors(days, SERIES, start, eve)
     forecasts = recursive_forecast(model, vectors, SERIES, cutoff, horizon)
     scored = add_actuals(forecasts, filter_dates(sales, cutoff, eve + timedelta(days=horizon)))
@@ -155,7 +148,7 @@ def _family_vectors(
     spark: SparkSession, data_dir: str, start: date, end: date, snapshot_dir: str | None
 ) -> DataFrame:
     sales = read_period_sales(spark, data_dir, start, end, snapshot_dir)
-    totals = daily_totals(with_known_family(sales, read_items(spark, data_dir)), FAMILY)
+    totals = family_totals(sales, read_items(spark, data_dir))
     return series_vectors(totals, FAMILY, start, end)
 
 

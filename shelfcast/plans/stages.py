@@ -2,22 +2,24 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
 from shelfcast.defaults import SERIES
-from shelfcast.models.experiments import train_and_record
-from shelfcast.models.regression import COMPACT_TREES, TreeSettings
+from shelfcast.models.experiments import stored_model, train_and_record
+from shelfcast.models.regression import ROUTINE_TREES, TreeSettings
 from shelfcast.models.run_store import Run, RunStore, stable_run_id
 from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import ITEM_FEATURES, family_features, make_features
-from shelfcast.operators.filters import filter_dates, filter_region, split_by_time, union_batches
+from shelfcast.operators.filters import filter_region, split_by_time, union_batches
 from shelfcast.operators.forecasts import check_horizon, forecast_window
 from shelfcast.operators.lookups import in_families, top_families
 from shelfcast.sources.csv_files import export_forecast_csv
 from shelfcast.sources.published import claim_folder, current_version, publish_once
+from shelfcast.sources.snapshots import read_snapshot, write_snapshot_once
 from shelfcast.sources.storage import output_folder
 from shelfcast.sources.tables import read_table, table_fingerprint
 
@@ -29,17 +31,18 @@ def run_all_stages(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    runs_dir: str | None = None,
     state: str = defaults.STATE,
     n_families: int = defaults.N_FAMILIES,
     start: date = defaults.QUARTER_START,
     end: date = defaults.QUARTER_END,
     cutoff: date = defaults.QUARTER_CUTOFF,
     horizon: int = defaults.HORIZON,
-    trees: TreeSettings = COMPACT_TREES,
+    trees: TreeSettings = ROUTINE_TREES,
 ) -> DataFrame:
     """Go from raw sales through snapshot, features and a stored model to exported forecasts.
 
-    Each stage is stored under its name for the next, the model in the run store ``runs`` and the
+    Each stage is stored under its name for the next, the model in the run store and the
     export as ``forecast_csv``. Started again on the same ``output_dir``, the job skips what is
     finished and redoes what is half written. Returns each stage's rows and actual units.
     """
@@ -55,13 +58,14 @@ def run_all_stages(
         "horizon": horizon,
         "trees": trees,
     }
-    run_id = stable_run_id(claim_folder(spark, folder, settings))
-    store = RunStore(spark, f"{folder}/runs")
+    run = Run("region-demand", state, stable_run_id(claim_folder(spark, folder, settings)))
+    store = RunStore.of_job(spark, runs_dir, folder)
     families = top_families(items, n_families)
     summaries = []
 
     def stage(name: str, actuals: str, build: Callable[[], DataFrame]) -> DataFrame:
-        stored = publish_once(spark, f"{folder}/{name}", build)
+        store_once = write_snapshot_once if name == "snapshot" else publish_once
+        stored = store_once(spark, f"{folder}/{name}", build)
         units = F.coalesce(F.sum(actuals), F.lit(0.0)).alias("units")
         summaries.append(
             stored.agg(F.lit(name).alias("stage"), F.count("*").alias("n_rows"), units)
@@ -69,18 +73,20 @@ def run_all_stages(
         return stored
 
     def score_test_rows() -> DataFrame:
+        manifest = [*ITEM_FEATURES, *family_features(families)]
+        fit = partial(train_and_record, store, run, train, test, manifest, trees)
         windows = forecast_window(test, SERIES, cutoff, horizon)
-        return store.load_model(run_id).score(windows, SERIES)
+        return stored_model(store, run, fit).score(windows, SERIES)
+
+    def cut_quarter() -> DataFrame:
+        return read_snapshot(spark, f"{folder}/snapshot", start, end)
 
     region = stage("region", "unit_sales", lambda: clean(filter_region(sales, stores, state)))
-    snapshot = stage("snapshot", "unit_sales", lambda: in_families(region, items, families))
-    quarter = stage("quarter", "unit_sales", lambda: filter_dates(snapshot, start, end))
+    stage("snapshot", "unit_sales", lambda: in_families(region, items, families))
+    quarter = stage("quarter", "unit_sales", cut_quarter)
     features = stage("features", "units", lambda: make_features(quarter, items))
     train = stage("train", "units", lambda: split_by_time(features, cutoff)[0])
     test = stage("test", "units", lambda: split_by_time(features, cutoff)[1])
-    if not store.has_run(run_id):
-        manifest = [*ITEM_FEATURES, *family_features(families)]
-        train_and_record(store, Run("region-demand", state, run_id), train, test, manifest, trees)
     forecast = stage("forecast", "y_true", score_test_rows)
     if not current_version(spark, f"{folder}/forecast_csv"):
         export_forecast_csv(forecast, SERIES, f"{folder}/forecast_csv")

@@ -8,6 +8,7 @@ from shelfcast.operators.filters import split_by_arrival
 from shelfcast.operators.history import add_history
 from shelfcast.operators.series import day_rows
 from shelfcast.operators.updates import feature_changes, updated_day_rows
+from shelfcast.sources.bookmark import unapplied_rows
 from shelfcast.sources.keyed_table import DELETED, KeyedTable
 from shelfcast.sources.published import publish
 from shelfcast.sources.storage import output_folder
@@ -24,12 +25,20 @@ LAG_FEATURES = """
 
 
 def merge_sales_updates(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    n_batches: int = N_BATCHES,
+    compact: bool = True,
 ) -> DataFrame:
     """Merge the update feed, batch by batch, into the stored table ``day_rows``.
 
     The table is started from the sales if it does not exist. A batch reads only the months that it
     concerns and writes only what it changes, so replaying any part of the feed changes nothing.
+    A later run takes only the updates since. With ``compact``, a merge ends by folding its batches
+    into the table, so that readers need no join; frequent small merges should turn that off.
+
     Returns the days that are not voided, with their ``origin``: base, updated or inserted.
     """
     folder = output_folder(spark, output_dir, "merge_sales_updates")
@@ -43,8 +52,12 @@ def merge_sales_updates(
         }
         table.replace(day_rows(read_sales(spark, data_dir)).withColumns(never_updated))
     feed = read_table(spark, data_dir, "sales_updates")
-    for batch in split_by_arrival(feed, "update_id", n_batches):
-        table.upsert(updated_day_rows(batch, table.lookup(batch, SERIES_DAY)))
+    with unapplied_rows(feed, "update_id", f"{folder}/applied") as fresh:
+        if fresh is not None:
+            for batch in split_by_arrival(fresh, "update_id", n_batches):
+                table.upsert(updated_day_rows(batch, table.lookup(batch, SERIES_DAY)))
+            if compact:
+                table.compact()
     merged = table.read().where(~F.col("voided"))
     return merged.select(*SERIES_DAY, "units", "onpromotion", "origin")
 
@@ -54,14 +67,21 @@ def refresh_changed_features(
 ) -> DataFrame:
     """Refresh the stored lag ``features`` after corrections, and return the rows that changed.
 
-    The table is started from the sales if it does not exist. Only series with updates are
-    recomputed and only differing rows written, so a second refresh finds no ``changes``.
+    The table is started from the sales if it does not exist. Only series with updates since the
+    last refresh are recomputed, and only differing rows are written as ``changes``.
     """
     folder = output_folder(spark, output_dir, "refresh_changed_features")
-    table = KeyedTable(spark, f"{folder}/features", LAG_FEATURES, SERIES_DAY)
+    table = KeyedTable(spark, f"{folder}/features", LAG_FEATURES, SERIES_DAY, sorted_by="item_nbr")
     if not table.exists():
         table.replace(add_history(day_rows(read_sales(spark, data_dir))))
     feed = read_table(spark, data_dir, "sales_updates")
-    changes = publish(feature_changes(table.lookup(feed, SERIES), feed), f"{folder}/changes")
-    table.upsert(changes.withColumn(DELETED, F.col("change_kind") == "removed"))
-    return changes
+    with unapplied_rows(feed, "update_id", f"{folder}/applied") as fresh:
+        if fresh is None:
+            nothing = feature_changes(table.read().limit(0), feed.limit(0))
+            return publish(nothing, f"{folder}/changes")
+        # A new update may be older than one already applied, so all of its day's updates compete.
+        competing = feed.join(fresh, list(SERIES_DAY), "semi")
+        changes = feature_changes(table.lookup(fresh, SERIES), competing)
+        changes = publish(changes, f"{folder}/changes")
+        table.upsert(changes.withColumn(DELETED, F.col("change_kind") == "removed"))
+        return changes

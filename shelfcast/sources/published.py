@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.session import map_concurrently
-from shelfcast.sources.storage import exists, list_names, read_text, write_text
+from shelfcast.sources.storage import exists, find_paths, list_names, read_text, write_text
 
 MARKER_FILE = "_PUBLISHED"
 LAYOUT_FILE = "_layout.json"
@@ -37,6 +37,13 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in folders if exists(spark, f"{folder}/{MARKER_FILE}")), None)
 
 
+def current_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The `current_version` of every output in ``folder``, found by one search."""
+    markers = find_paths(spark, folder, f"*/v[0-9]*/{MARKER_FILE}")
+    versions = sorted((marker.rpartition("/")[0] for marker in markers), key=len)
+    return sorted({version.rpartition("/")[0]: version for version in versions}.values())
+
+
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:
     """The folders that are older than the current version, complete or not."""
     folders = [_version_folder(path, number) for number in _version_numbers(spark, path)]

@@ -1,6 +1,6 @@
 """Dated tables stored by month, so that reading a period touches only that period's files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal, month_start, parse_date
 from shelfcast.operators.filters import filter_dates, on_dates
-from shelfcast.sources.published import publish, read_published
+from shelfcast.sources.published import current_version, publish, read_published
 
 MONTH = "sales_month"
 
@@ -25,6 +25,13 @@ def write_snapshot(df: DataFrame, path: str, regroup: bool = False) -> DataFrame
     return publish(grouped, path, partition_by=[MONTH]).drop(MONTH)
 
 
+def write_snapshot_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Return the snapshot at ``path``, building and regrouping it unless an earlier run did."""
+    if current_version(spark, path):
+        return read_snapshot(spark, path)
+    return write_snapshot(build(), path, regroup=True)
+
+
 def read_snapshot(
     spark: SparkSession, path: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:

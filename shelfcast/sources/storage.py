@@ -85,6 +85,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under ``folder`` that match a glob ``pattern``."""
+    file_system, location = _locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + "/" + pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)

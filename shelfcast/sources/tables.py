@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.columns import FAMILY_PREFIX
 from shelfcast.operators.filters import filter_dates
+from shelfcast.operators.lookups import join_items, join_stores
 from shelfcast.sources.csv_files import read_declared_csv
 from shelfcast.sources.schemas import SNAPSHOT, TABLES, conform
 from shelfcast.sources.snapshots import read_snapshot
@@ -66,6 +68,18 @@ def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_master")
 
 
+def with_attributes(days: DataFrame, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """Attach the item and store attributes that a manifest names. Other lookups are not read."""
+    of_items = [name for name in ("perishable", "class") if name in features]
+    if any(name.startswith(FAMILY_PREFIX) for name in features):
+        of_items.append("family")
+    if of_items:
+        days = join_items(days, read_items(days.sparkSession, data_dir), of_items)
+    if "cluster" in features:
+        days = join_stores(days, read_stores(days.sparkSession, data_dir), ["cluster"])
+    return days
+
+
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged forecasts, each once however often it was exported."""
     return read_table(spark, data_dir, "forecast_log").distinct()

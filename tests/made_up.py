@@ -204,6 +204,28 @@ def planted_tables() -> Tables:
     return {"daily_sales": sales, "item_catalog": ITEMS, "store_master": STORES}
 
 
+def externally_driven_tables() -> Tables:
+    """A year of sales: 10, 8 more on holidays, 4 after dear oil and 2 after a busy week."""
+    chance, year = random.Random(5), days("2014-01-06", "2014-12-31")
+    holidays = chance.sample(year, 90)
+    prices = {day: chance.choice([50.0, 90.0]) for day in days("2014-01-01", "2014-12-31")}
+    weeks = {day: chance.choice([100, 900]) for day in days("2013-12-30", "2014-12-31")[::7]}
+    sales = []
+    for day in year:
+        dear = prices[day - timedelta(1)] > 50
+        busy = weeks[day - timedelta(day.weekday() + 7)] > 100
+        units = 10.0 + 8 * (day in holidays) + 4 * dear + 2 * busy
+        sales.append((len(sales), day, 1, 10, units, False))
+    return {
+        "daily_sales": sales,
+        "item_catalog": ITEMS,
+        "store_master": STORES,
+        "holiday_calendar": [(day, "national", None, "Feast", False) for day in holidays],
+        "oil_prices": list(prices.items()),
+        "store_traffic": [(1, *week) for week in weeks.items()],
+    }
+
+
 def _odd_sales(chance: random.Random) -> list[tuple]:
     calendar = [
         *days("2013-12-24", "2014-04-03"),

@@ -67,6 +67,9 @@ def test_every_line_is_accounted_for_and_a_rerun_doubles_none(spark, odd_dir, tm
     assert sales.count() == len(made_up.GOOD_LINES)
     quarantine = read_published(spark, f"{tmp_path}/quarantine")
     assert rows(quarantine, "line", "reason") == sorted(made_up.BAD_LINES.items())
+    delivery = {line: file_id for file_id, _, line in made_up.odd_tables()["sales_csv_lines"]}
+    traced = rows(quarantine, "line", "source_file")
+    assert all(f"/file_id={delivery[line]}/" in source for line, source in traced)
     tally = {
         "good": len(made_up.GOOD_LINES),
         "quarantined": len(made_up.BAD_LINES),

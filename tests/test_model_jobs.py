@@ -11,8 +11,8 @@ import pytest
 
 from shelfcast.catalog import JOBS
 from shelfcast.defaults import QUARTER_CUTOFF, QUARTER_END, QUARTER_START, SERIES_DAY
-from shelfcast.models.regression import TreeSettings
-from shelfcast.models.run_store import RunNotFoundError
+from shelfcast.models.regression import TreeSettings, fit_boosted_trees
+from shelfcast.models.run_store import RunNotFoundError, WrongLevelError
 from shelfcast.operators.metrics import METRIC_NAMES, mean_errors
 from shelfcast.plans import planning, sequences, training
 from shelfcast.plans.explore_sql import BUILD_LEVEL_SERIES
@@ -45,6 +45,7 @@ PLANNER_LEVELS = {
 SMALLEST_SETTINGS = {
     **{name: {"trees": ONE_STUMP} for name in JOBS if "trees" in signature(JOBS[name]).parameters},
     **{name: {"window": WindowRequest(trees=ONE_STUMP)} for name in PLANNER_LEVELS},
+    "forecast_planner_selection": {"window": WindowRequest(trees=ONE_STUMP)},
     "tune_and_log_model": {"space": {"n_trees": [2], "max_depth": [1]}},
     "family_sequence_forecast": {},
 }
@@ -159,12 +160,12 @@ def test_every_kind_of_model_beats_the_mean(done):
 )
 def test_planner_windows(done):
     assert_beats_training_mean(done)
-    assert_same_rows(done.stored("forecast_csv"), done.rows)
-    assert done.stored("summary").toPandas().n_days.sum() == done.rows.num_rows
+    level = PLANNER_LEVELS[done.job]
+    assert_same_rows(done.stored(f"{level}/forecast_csv"), done.rows)
+    assert done.stored(f"{level}/summary").toPandas().n_days.sum() == done.rows.num_rows
     days = run_sql(done.data_dir, BUILD_LEVEL_SERIES).to_pandas()
-    days = days[days.series_level == PLANNER_LEVELS[done.job]]
-    n_observed = days.date.between(QUARTER_START, QUARTER_END).sum()
-    assert done.stored("missing_days").toPandas().observed_days.sum() == n_observed
+    n_observed = days[days.series_level == level].date.between(QUARTER_START, QUARTER_END).sum()
+    assert done.stored(f"{level}/missing_days").toPandas().observed_days.sum() == n_observed
 
 
 @after("forecast_store_totals", "planted_dir", window=WindowRequest(trees=ONE_STUMP))
@@ -178,6 +179,93 @@ def test_a_planner_can_ask_a_stored_model_for_another_window(spark, done):
     assert done.run_store.runs().count() == 1
 
 
+@after("forecast_store_items", "planted_dir", window=WindowRequest(trees=FEW_TREES))
+def test_a_selection_equals_the_filtered_whole_and_levels_stay_apart(spark, done):
+    def run(job, **request):
+        window = WindowRequest(**{"trees": FEW_TREES, **request})
+        return job(spark, done.data_dir, output_dir=done.output_dir, window=window)
+
+    run_id = done.run_store.runs().first().run_id
+    with pytest.raises(WrongLevelError, match="learned store_item series, not store series"):
+        run(planning.forecast_store_totals, run_id=run_id)
+    with pytest.raises(ValueError, match="cannot be selected by item_nbr"):
+        run(planning.forecast_store_totals, item_nbr=10)
+    run(planning.forecast_store_totals, trees=ONE_STUMP)
+    assert_same_rows(done.stored("store_item/forecast"), done.rows)
+    assert set(rows(done.stored("store/forecast"), "item_nbr")) == {(-1,)}
+
+    tea = run(planning.forecast_store_items, store_nbr=2, family="TEA")
+    assert_same_rows(tea, done.result.where("store_nbr = 2 AND item_nbr IN (10, 11)"))
+    assert run(planning.forecast_store_items, store_nbr=77).isEmpty()
+    assert done.run_store.runs().count() == 2
+
+
+@after("forecast_planner_selection", "odd_dir", window=WindowRequest(trees=FEW_TREES))
+def test_an_open_request_gets_the_busiest_store_family_and_item(done):
+    series = run_sql(done.data_dir, BUILD_LEVEL_SERIES).drop("n_rows").sort_by("date").to_pandas()
+    series.loc[series.series_level == "store_item", "family"] = "UNKNOWN"
+    march = list(series[series.date >= QUARTER_CUTOFF].itertuples(index=False, name=None))
+    chosen = [
+        ("store", 1, "UNKNOWN", -1),
+        ("store_family", 1, "TEA", -1),
+        ("store_item", 1, "UNKNOWN", 10),
+    ]
+    expected = [row for keys in chosen for row in [r for r in march if r[:4] == keys][:7]]
+    assert rows(done.result.drop("y_pred")) == expected
+
+
+@after("reconcile_forecast_levels", "odd_dir", trees=FEW_TREES)
+def test_reconciled_levels_equal_weighted_least_squares(done):
+    forecasts = done.rows.to_pandas()
+    assert forecasts.date.nunique() == 7 and forecasts.adjustment.abs().max() > 0.1
+    for _, day in forecasts.groupby(["store_nbr", "date"]):
+        items = day[day.series_level == "store_item"]
+        covers = {
+            "store": lambda row: items.store_nbr == row.store_nbr,
+            "store_family": lambda row: items.family == row.family,
+            "store_item": lambda row: items.item_nbr == row.item_nbr,
+        }
+        sums = np.array([covers[row.series_level](row) for row in day.itertuples()], float)
+        weights = sums.sum(axis=1) ** -0.5
+        solution = np.linalg.lstsq(sums * weights[:, None], day.base_pred * weights)[0]
+        np.testing.assert_allclose(day.y_pred, sums @ solution, atol=1e-9)
+        np.testing.assert_allclose(day.y_true, sums @ items.y_true)
+
+
+@after("promotion_what_if", "planted_dir", cutoff=QUARTER_CUTOFF, trees=FEW_TREES)
+def test_the_planted_promotion_effect_comes_back_as_uplift(done):
+    scenarios = done.rows.to_pandas()
+    matching = scenarios.pred_promo.where(scenarios.onpromotion, scenarios.pred_regular)
+    assert len(scenarios) == 24 * 31 and (matching - scenarios.y_true).abs().mean() < 1
+    assert scenarios.uplift.mean() == pytest.approx(12, abs=0.3)
+    assert done.stored("uplift_by_family").count() == 5 * 7
+
+
+@after("train_and_log_model", "planted_dir", cutoff=QUARTER_START)
+def test_a_run_without_training_rows_is_recorded_as_failed(done):
+    (run,) = done.run_store.runs().collect()
+    assert (run.status, dict(run.params)["n_trees"], run.metrics) == ("FAILED", "0", None)
+    assert done.run_store.leading_runs(run.experiment) == []
+    with pytest.raises(RunNotFoundError):
+        done.run_store.load_model(run.run_id)
+
+
+def test_holidays_oil_and_traffic_each_reach_the_model(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, made_up.externally_driven_tables())
+    trees = TreeSettings(n_trees=1, max_depth=4, row_share=1.0, column_share=1.0)
+    scored = training.external_features_model(spark, data_dir, cutoff=date(2014, 10, 1), trees=trees)
+    assert mean_errors(scored).first().rmse < 0.01
+
+
+def test_training_teaches_the_network_a_rhythm_that_is_not_weekly(spark, tmp_path):
+    quarter = made_up.days("2014-01-01", "2014-03-31")
+    sales = [(n, day, 1, 10, 10.0 + 30 * (n % 3 == 0), None) for n, day in enumerate(quarter)]
+    data_dir = made_up.write_tables(tmp_path, {"daily_sales": sales, "item_catalog": made_up.ITEMS})
+    trained = sequences.family_recurrent_forecast(spark, data_dir).first()
+    untrained = sequences.family_recurrent_forecast(spark, data_dir, epochs=0).first()
+    assert trained.mae < 0.25 * untrained.mae
+
+
 @after("family_sequence_forecast")
 def test_the_linear_family_model_beats_repeating_the_previous_day(done):
     _, march = labelled_days(done.data_dir, done.job)
@@ -195,12 +283,16 @@ def test_the_recurrent_family_model_beats_repeating_the_previous_day(done):
 
 
 @after("compare_family_models", "odd_dir", trees=ONE_STUMP)
-def test_family_models_are_compared_on_the_same_days(done):
+def test_family_models_are_compared_on_the_same_days(spark, done):
     compared = done.rows.to_pandas()
     errors = compared.pivot(index="family", columns="model_kind", values="mae")
     assert errors.shape == (4, 4) and errors.notna().all(axis=None)
     assert set(compared.n_scored) == {31}
     np.testing.assert_allclose(errors.last_week, family_lag_mae(done.data_dir, 7))
+    linear = mean_errors(sequences.family_sequence_forecast(spark, done.data_dir), ["family"])
+    recurrent = sequences.family_recurrent_forecast(spark, done.data_dir)
+    for kind, alone in {"linear": linear, "recurrent": recurrent}.items():
+        assert errors[kind].to_dict() == pytest.approx(dict(rows(alone, "family", "mae")))
 
 
 @after_each([Case("series_autoregression", folder) for folder in ("sample_dir", "odd_dir")])
@@ -227,6 +319,19 @@ def test_recursive_forecast_beats_the_mean(done):
     assert_beats_training_mean(done)
 
 
+def test_recursive_forecast_learns_from_every_filled_day(spark, odd_dir, monkeypatch):
+    learned, marked = [], TreeSettings(n_trees=1, max_depth=1, seed=7)
+
+    def fit_and_note(train, features, trees):
+        if trees == marked:
+            learned.extend(rows(train.groupBy("store_nbr", "item_nbr").count(), "count"))
+        return fit_boosted_trees(train, features, trees)
+
+    monkeypatch.setattr(sequences, "fit_boosted_trees", fit_and_note)
+    sequences.recursive_week_forecast(spark, odd_dir, trees=marked)
+    assert set(learned) == {(59,)}
+
+
 @after("recursive_week_forecast", "planted_dir", trees=FEW_TREES)
 def test_recursive_forecast_never_sees_the_days_it_forecasts(spark, done, tmp_path):
     sales = [row for row in made_up.planted_tables()["daily_sales"] if row[1] < QUARTER_CUTOFF]

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 
 from shelfcast.defaults import QUARTER_CUTOFF, SERIES
 from shelfcast.models import lstm, regression, tuning
@@ -19,7 +19,7 @@ from shelfcast.operators.metrics import mean_errors
 from shelfcast.operators.series import day_rows, series_vectors
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_sales
-from tests.compare import rows
+from tests.compare import rows, table
 
 FEW_TREES = TreeSettings(n_trees=3, max_depth=4, learning_rate=0.4, column_share=1.0)
 
@@ -137,6 +137,27 @@ def test_the_search_prefers_the_better_candidate_and_stops_early(train):
     assert 1 < best.refit_settings.n_trees < 200
 
 
+def test_a_fold_fit_learns_from_all_rows_of_the_other_folds(train, monkeypatch):
+    learned, fit = [], GBTRegressor.fit
+
+    def fit_and_note(trees, marked):
+        taught = marked.where(~marked[trees.getValidationIndicatorCol()])
+        learned.append(rows(taught.groupBy("fold").count()))
+        return fit(trees, marked)
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit_and_note)
+    tuning.random_search(train, SALES_FEATURES, [replace(FEW_TREES, n_trees=1, max_depth=1)])
+    third = 24 * 59 // 3
+    assert sorted(learned) == [[(a, third), (b, third)] for a, b in ((0, 1), (0, 2), (1, 2))]
+
+
+def test_many_families_make_a_sparse_vector_in_manifest_order(spark):
+    manifest = ["lag_1", *(f"family_{number}" for number in range(2000)), "family_a", "family_A"]
+    days = table(spark, "lag_1 double, family string", (1.0, "A"), (2.0, "7"), (3.0, None))
+    vectors = rows(regression.with_feature_vector(days, manifest), "lag_1", "features")
+    assert [vector.indices.tolist() for _, vector in vectors] == [[0, 2002], [0, 8], [0]]
+
+
 def test_network_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     layers = lstm.initial_layers(chance)

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
+from shelfcast.operators.features import make_features
 from shelfcast.operators.forecasts import excerpt
 from shelfcast.operators.lookups import join_items
-from shelfcast.sources.tables import read_forecasts, read_items
+from shelfcast.operators.series import family_totals
+from shelfcast.plans import planning
+from shelfcast.sources.tables import read_items, read_sales, read_table
 
 
 @pytest.fixture
@@ -86,8 +89,38 @@ def test_first_rows_are_cut_before_the_shuffle(plan_of, name):
 
 
 def test_a_run_excerpt_is_cut_before_the_shuffle(spark, odd_dir, capsys):
-    excerpt(read_forecasts(spark, odd_dir), ["run_id"]).explain()
-    assert re.search("WindowGroupLimit .* 200, Partial", capsys.readouterr().out)
+    excerpt(read_table(spark, odd_dir, "forecast_log"), ["run_id"]).explain()
+    before_any_shuffle = capsys.readouterr().out.rpartition("Exchange ")[2]
+    assert re.search("WindowGroupLimit .* 200, Partial", before_any_shuffle)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["build_level_series", "compare_aggregation_levels"])
+def test_all_levels_come_from_one_scan_and_one_join(plan_of, name):
+    plan = plan_of(name)
+    assert len(re.findall("FileScan .*unit_sales", plan)) == plan.count("Join ") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_item_is_summed_by_many_tasks_before_it_meets_the_catalogue(spark, odd_dir, capsys):
+    family_totals(read_sales(spark, odd_dir), read_items(spark, odd_dir), ["store_nbr"]).explain()
+    sales_side = capsys.readouterr().out.partition("Join ")[2].partition("FileScan")[0]
+    first_shuffle = sales_side.rpartition("Exchange ")[2]
+    assert re.match(r"hashpartitioning\(store_nbr\S+ item_nbr\S+ date.*\n.*partial_sum", first_shuffle)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_other_families_are_dropped_below_the_window(spark, odd_dir, capsys):
+    make_features(read_sales(spark, odd_dir), read_items(spark, odd_dir), ["TEA"]).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Window ") < plan.index("Join ") and shuffles(plan) == 3
+
+
+@pytest.mark.parametrize("level", planning.LEVEL_KEYS)
+def test_a_selected_store_reaches_the_scan(spark, odd_dir, capsys, level):
+    window = planning.WindowRequest(store_nbr=2)
+    planning._level_features(spark, odd_dir, level, window).explain("formatted")
+    assert "EqualTo(store_nbr,2)" in capsys.readouterr().out
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -81,7 +81,7 @@ def test_alignment_adds_drops_and_orders_but_never_shows_the_label(spark):
     row = table(spark, "units double, lag_1 double, extra int, family string", (9.0, 2.0, 5, "Tea"))
     manifest = ["family_TEA", "lag_28", "lag_1", "units", "family_Tea"]
     aligned = columns.align_features(row, manifest)
-    assert aligned.columns == manifest
+    assert aligned.columns == [*manifest[:4], "family_Tea#2"]
     assert rows(aligned) == [(0.0, 0.0, 2.0, 0.0, 1.0)]
 
 
@@ -120,10 +120,9 @@ def test_top_families_ignore_nulls_and_break_ties_by_code_point(items):
     assert lookups.top_families(items, 2) == ["B", "a"]
 
 
-def test_implausibly_many_families_fail_instead_of_being_cut(items, monkeypatch):
-    monkeypatch.setattr(lookups, "MOST_FAMILIES", 2)
-    with pytest.raises(ValueError, match="families"):
-        lookups.family_names(items)
+def test_family_names_are_listed_however_many_they_are(spark):
+    families = spark.range(100_001).selectExpr("format_string('%06d', id) AS family")
+    assert lookups.family_names(families) == [f"{number:06d}" for number in range(100_001)]
 
 
 def test_nan_counts_as_missing(spark):

@@ -85,6 +85,25 @@ def test_manifest_keeps_order_and_spelling(spark, tmp_path):
     assert load_manifest(spark, str(tmp_path)) == features
 
 
+def test_a_lookup_pushes_the_wanted_ranges_into_the_scan(spark, tmp_path, capsys):
+    stock = KeyedTable(spark, str(tmp_path), "id long", ["id"], sorted_by="id")
+    stock.replace(spark.range(1000))
+    found = stock.lookup(table(spark, "id long", (3,), (5,), (900,)), ["id"])
+    assert rows(found) == [(3,), (5,), (900,)]
+    found.explain("formatted")
+    assert "And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,5))" in capsys.readouterr().out
+
+
+def test_current_versions_of_many_outputs_are_found_at_once(spark, tmp_path):
+    folder = tmp_path / "runs [a]"
+    for version in ("a/v00001", "a/v00002", "b/v00001"):
+        (folder / version).mkdir(parents=True)
+        (folder / version / published.MARKER_FILE).touch()
+    (folder / "b/v00002").mkdir()
+    found = published.current_versions(spark, str(folder))
+    assert [path[-8:] for path in found] == ["a/v00002", "b/v00001"]
+
+
 class TestKeyedTable:
     @pytest.fixture(params=[False, True], ids=["plain", "by_month"])
     def stock(self, request, spark, tmp_path):

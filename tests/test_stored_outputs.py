@@ -13,6 +13,7 @@ from shelfcast.plans.updates_sql import MERGE_SALES_UPDATES, REBUILT_FEATURES
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.published import read_published
 from shelfcast.sources.schemas import SchemaError
+from shelfcast.sources.snapshots import read_snapshot
 from shelfcast.sources.tables import read_table, table_path
 from tests import made_up
 from tests.compare import assert_same_rows, rows, run_sql
@@ -29,7 +30,7 @@ def test_a_sampled_snapshot_replaces_the_last_and_can_be_cut(spark, odd_dir, tmp
     )
     snapshot = prepare.prepare_region_snapshot(spark, odd_dir, output_dir=out, sample_size=300)
     sampled = prepare_sql.PREPARE_REGION_SNAPSHOT.replace("300000", "300")
-    assert_same_rows(read_published(spark, f"{out}/snapshot"), run_sql(odd_dir, sampled))
+    assert_same_rows(read_snapshot(spark, f"{out}/snapshot"), run_sql(odd_dir, sampled))
     assert rows(read_published(spark, f"{out}/stores"), "store_nbr", "cluster") == [
         (1, 1),
         (2, None),
@@ -88,14 +89,33 @@ def test_a_stopped_merge_can_be_rerun_in_other_batches(spark, odd_dir, tmp_path,
     updates.merge_sales_updates(spark, odd_dir, output_dir=out, n_batches=2)
     replayed = updates.merge_sales_updates(spark, odd_dir, output_dir=out, n_batches=1)
     assert_same_rows(replayed, run_sql(odd_dir, MERGE_SALES_UPDATES))
-    assert read_published(spark, f"{out}/day_rows/changes-3").isEmpty()
+    assert versions(tmp_path / "day_rows")[-1] == "changes-2"
+    assert all("/base-3/" in file for file in replayed.inputFiles())
 
 
-def test_refreshed_features_equal_a_rebuild_and_then_rest(spark, odd_dir, tmp_path):
-    assert not updates.refresh_changed_features(spark, odd_dir, output_dir=str(tmp_path)).isEmpty()
-    assert updates.refresh_changed_features(spark, odd_dir, output_dir=str(tmp_path)).isEmpty()
+def test_refreshed_features_equal_a_rebuild_and_then_rest(spark, tmp_path, monkeypatch):
+    def refresh(delivered):
+        feed = [update for update in tables["sales_updates"] if delivered(update[0])]
+        made_up.write_tables(tmp_path / "data", {**tables, "sales_updates": feed})
+        changes = updates.refresh_changed_features(spark, data_dir, output_dir=str(tmp_path))
+        assert_same_rows(stored.read(), run_sql(data_dir, REBUILT_FEATURES))
+        return changes
+
+    tables, data_dir = made_up.odd_tables(), str(tmp_path / "data")
     stored = KeyedTable(spark, f"{tmp_path}/features", updates.LAG_FEATURES, SERIES_DAY)
-    assert_same_rows(stored.read(), run_sql(odd_dir, REBUILT_FEATURES))
+    assert not refresh(lambda update_id: 40 < update_id < 120).isEmpty()
+    assert not refresh(lambda update_id: 40 < update_id).isEmpty()
+    assert not refresh(lambda _: True).isEmpty()
+    monkeypatch.setattr(KeyedTable, "lookup", lambda *_: pytest.fail("a series was recomputed"))
+    assert refresh(lambda _: True).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [prepare.cut_quarter_snapshot, prepare.prepare_region_snapshot])
+def test_the_files_of_a_snapshot_follow_its_months(spark, odd_dir, tmp_path, job):
+    job(spark, odd_dir, output_dir=str(tmp_path))
+    months = [file.parent.name for file in tmp_path.glob("snapshot/*/*/*.parquet")]
+    assert len(months) == len(set(months)) == 8
 
 
 def test_a_restart_skips_finished_stages_and_redoes_the_rest(spark, odd_dir, tmp_path, stopped_at):
