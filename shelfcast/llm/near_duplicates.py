@@ -5,10 +5,11 @@
    their leader, form a group, so a text travels once per leader and not once per band or pair.
 3. A task compares the members of a group: by band, then by the sketches' estimate, then exactly.
    It returns only enough links to connect them.
-4. A group too large for a task is cut into blocks, and each block is linked up together with the
-   leader. Only members that end outside the group's largest component are then compared with
-   all other blocks. A crowd of near copies thus costs linear work, each stray member one pass
-   over the crowd's sketches, and no link is lost.
+4. A group too large for a task, a crowd, is cut into blocks, and each block is linked up together
+   with the leader. For near copies of one text that is all, at linear cost.
+5. If a crowd stays in several components, links between blocks may be missing. Two linked sets
+   share one of their rarest shingles, so its members are grouped again by those. In such a group
+   only the strays, the members outside its largest component, are compared with other blocks.
 """
 
 from collections import defaultdict
@@ -21,11 +22,18 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import hyperminhash
-from shelfcast.llm.arrays import from_lists, matrix_to_lists, offsets_of, ranges, run_heads
+from shelfcast.llm.arrays import (
+    from_lists,
+    matrix_to_lists,
+    offsets_of,
+    ranges,
+    run_heads,
+    to_lists,
+)
 from shelfcast.llm.cluster import (
     Store,
     identified_texts,
@@ -97,18 +105,10 @@ def find_near_duplicates(
 
 def sketch_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add each text's ``n_shingles``, its 512 bytes of ``registers`` and the keys of ``bands``."""
-    size = similarity.shingle_words
     width = hyperminhash.band_width(similarity.threshold, similarity.max_miss)
 
     def describe(block: TextBlock) -> tuple:
-        words = block.ascii_lower().words(SPACED_WORDS)
-        counts = np.maximum(words.counts - size + 1, words.counts > 0)
-        starts, offsets = ranges(words.offsets[:-1], counts), offsets_of(counts).tolist()
-        rows, hashes = words.rows[starts], words.shingle_hashes(size)[starts]
-        for first, end in zip(offsets, offsets[1:]):
-            hashes[first:end].sort()
-        distinct = run_heads(rows, hashes)
-        rows, hashes = rows[distinct], hashes[distinct]
+        rows, hashes = _shingle_sets(block, similarity.shingle_words)
         sizes = np.bincount(rows, minlength=len(block))
 
         registers = hyperminhash.sketch(rows, hashes, len(block))
@@ -125,8 +125,7 @@ def _components(
     sketches: DataFrame, docs: DataFrame, similarity: Similarity, block_shingles: int, keep: Store
 ) -> list[DataFrame]:
     """Tables of `connected_components` that, applied in turn, lead a document to its group."""
-    weight = F.least(F.col("n_shingles") + hyperminhash.N_BUCKETS, F.lit(block_shingles))
-    banded = sketches.select("doc_id", weight.alias("weight"), F.explode("bands").alias("band"))
+    banded = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     members = keep(_with_smallest_id(banded, "band", "leader", keep).drop("band").distinct())
     contents = keep(
         sketches.join(members, "doc_id", "semi")
@@ -144,25 +143,69 @@ def _components(
     def n_blocks(total: Column) -> Column:
         return F.ceil(total / block_shingles)
 
-    sizes = members.groupBy("leader").agg(n_blocks(F.sum("weight")).alias("n_blocks"))
+    def in_divided_groups(grouped: DataFrame) -> DataFrame:
+        parts = grouped.groupBy("leader", "node").agg(
+            F.sum(weight).alias("weight"), F.min("n_shingles").alias("smallest")
+        )
+        groups = parts.groupBy("leader").agg(
+            F.min("smallest").alias("smallest"),
+            F.max_by("node", F.struct("weight", "node")).alias("main_node"),
+            n_blocks(F.max("weight")).alias("main_blocks"),
+            n_blocks(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+        )
+        return grouped.join(keep(groups.where(F.col("stray_blocks") > 0)), "leader")
+
+    weight = F.least(F.col("n_shingles") + hyperminhash.N_BUCKETS, F.lit(block_shingles))
+    sizes = members.groupBy("leader").agg(n_blocks(F.sum(weight)).alias("n_blocks"))
     crowds = keep(sizes.where(F.col("n_blocks") > 1))
     first = link(_own_tiles(members.join(crowds, "leader", "left").fillna(1, ["n_blocks"])))
     if crowds.isEmpty():
         return [first]
 
     crowded = members.join(crowds, "leader", "semi").withColumn("node", F.col("doc_id"))
-    crowded = keep(_renamed(crowded, first))
-    parts = crowded.groupBy("leader", "node").agg(F.sum("weight").alias("weight"))
-    divided = keep(
-        parts.groupBy("leader")
-        .agg(
-            F.max_by("node", F.struct("weight", "node")).alias("main_node"),
-            n_blocks(F.max("weight")).alias("main_blocks"),
-            n_blocks(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
-        )
-        .where(F.col("stray_blocks") > 0)
+    unsettled = (
+        in_divided_groups(_renamed(crowded, first))
+        .groupBy("doc_id", "node")
+        .agg(F.min("smallest").alias("smallest"))
+        .join(contents, "doc_id")
     )
-    return [first, link(_stray_tiles(crowded.join(divided, "leader")))]
+    rarest = keep(_rarest_shingles(unsettled, similarity, keep))
+    regrouped = _with_smallest_id(rarest, "shingle", "leader", keep).drop("shingle").distinct()
+    return [first, link(_stray_tiles(in_divided_groups(regrouped)))]
+
+
+def _rarest_shingles(members: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
+    """Each member's shingles that can be the rarest one it shares with a linked member.
+
+    Linked sets of sizes a and b share at least t * (a + b) / (1 + t) shingles, where b is at least
+    t * a and at least the ``smallest`` of the crowd. So that many must be no rarer than this one.
+    """
+
+    def hashed(block: TextBlock) -> list[pa.Array]:
+        rows, hashes = _shingle_sets(block, similarity.shingle_words)
+        return [to_lists(hashes.view(np.int64), np.searchsorted(rows, np.arange(len(block) + 1)))]
+
+    t, size = similarity.threshold, F.col("n_shingles")
+    needed = F.floor(t * (size + F.greatest("smallest", t * size)) / (1 + t)).alias("needed")
+    sets = with_text_columns(members, hashed, "shingles array<long>")
+    shingles = sets.select("doc_id", "node", size, needed, F.explode("shingles").alias("shingle"))
+    shingles = keep(shingles)
+    shared = keep(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    no_rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
+    ranked = shingles.join(shared, "shingle").withColumn("no_rarer", no_rarer)
+    return ranked.where("no_rarer >= needed").select("doc_id", "node", size, "shingle")
+
+
+def _shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the 64-bit hash of every distinct shingle, text by text."""
+    words = block.ascii_lower().words(SPACED_WORDS)
+    counts = np.maximum(words.counts - size + 1, words.counts > 0)
+    starts, offsets = ranges(words.offsets[:-1], counts), offsets_of(counts).tolist()
+    rows, hashes = words.rows[starts], words.shingle_hashes(size)[starts]
+    for first, end in zip(offsets, offsets[1:]):
+        hashes[first:end].sort()
+    distinct = run_heads(rows, hashes)
+    return rows[distinct], hashes[distinct]
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
