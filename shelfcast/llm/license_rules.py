@@ -69,7 +69,10 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
         "EPL-2.0": ("copyleft", r"(?:eclipse public license|epl) (?:version |v ?)?2"),
         "GFDL": ("copyleft", r"gnu free documentation license"),
         "CC0-1.0": ("public-domain", r"cc0|creative commons zero"),
-        "Unlicense": ("public-domain", r"free and unencumbered software|(?:the|identifier) unlicense"),
+        "Unlicense": (
+            "public-domain",
+            r"free and unencumbered software|(?:the|identifier) unlicense",
+        ),
         "Public-Domain": (
             "public-domain",
             r"(?:dedicated to|(?<!software )released into|placed in|work is in) the public domain",
@@ -100,7 +103,9 @@ SENTENCES = {
     ),
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "copyright notice and this permission notice shall be included in all copies",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscGrant": (
+        "permission to use copy modify and (?:or )?distribute this software for any purpose"
+    ),
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
     "BsdSource": "redistributions of source code must retain the (?:above )?copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
@@ -129,12 +134,12 @@ RULES = (
     Rule("ISC", "permissive", (*_HOLDER, "IscGrant", "AsIs?")),
     *(
         Rule(
-            f"{family}-{version}",
+            f"{family}-{v}",
             "copyleft",
-            (*_HOLDER, "GnuFreedom", f"Names:{family}-{version}", "GnuWarranty?", f"Names:{family}?"),
+            (*_HOLDER, "GnuFreedom", f"Names:{family}-{v}", "GnuWarranty?", f"Names:{family}?"),
         )
         for family, (_, versions) in _GNU.items()
-        for version in versions
+        for v in versions
     ),
     *(Rule(name, category, (*_HOLDER, f"Names:{name}")) for name, (category, _) in _NAMED.items()),
     Rule("All-Rights-Reserved", "proprietary", ("Copyright?", "RightsReserved")),

@@ -19,6 +19,13 @@ from shelfcast.llm.license_rules import CATEGORIES, DENIAL, LEGAL_FRAGMENTS, RUL
 UNKNOWN = "Unknown"
 # A sentence ends at its mark, unless that closes "v." as in "v. 2.0", or at an empty line.
 SENTENCE_END = r"[.!?](?<!\bv\.|!!)\s|\n[ \t\r#*/]*+\n"
+# One spelling, full stops only inside numbers, and one space for all else between words.
+NORMALISATION = (
+    ("licenc", "licens"),
+    ("©", " copyright "),
+    (r"(?<!\d)\.|\.(?!\d)", " "),
+    (r"[^\p{L}\p{N}.]+", " "),
+)
 
 
 def scan_licenses(
@@ -43,17 +50,15 @@ def _legal_sentences(text: Column) -> Column:
     def is_legal(passage: Column) -> Column:
         return reduce(or_, (passage.contains(fragment) for fragment in LEGAL_FRAGMENTS))
 
-    def normalised(sentence: Column) -> Column:
-        spelled = F.regexp_replace(F.regexp_replace(sentence, "licenc", "licens"), "©", " copyright ")
-        return F.trim(F.regexp_replace(_without_full_stops(spelled), r"[^\p{L}\p{N}.]+", " "))
-
     legal_text = F.filter(F.array(F.lower(text.cast("string"))), is_legal)
     all_sentences = F.flatten(F.transform(legal_text, lambda whole: F.split(whole, SENTENCE_END)))
-    return F.transform(F.filter(all_sentences, is_legal), normalised)
+    return F.transform(F.filter(all_sentences, is_legal), _normalised)
 
 
-def _without_full_stops(sentence: Column) -> Column:
-    return F.regexp_replace(sentence, r"(?<!\d)\.|\.(?!\d)", " ")
+def _normalised(sentence: Column) -> Column:
+    for pattern, replacement in NORMALISATION:
+        sentence = F.regexp_replace(sentence, pattern, replacement)
+    return F.trim(sentence)
 
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
@@ -82,7 +87,7 @@ def _findings(identifiers: Column, rules: Sequence[Rule]) -> Column:
             identifiers.alias("sentence_ids"),
         )
 
-    sequence = F.array_join(F.transform(identifiers, lambda name: F.format_string("<%s>", name)), "")
+    sequence = F.format_string("<%s>", F.array_join(identifiers, "><"))
     for rule in rules:
         verdict = f"[{CATEGORIES.index(rule.category)} {rule.license}]"
         sequence = F.regexp_replace(sequence, _sequence_pattern(rule), verdict)

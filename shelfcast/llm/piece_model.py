@@ -7,6 +7,10 @@ from enum import IntEnum
 
 SPACE_MARK = "▁".encode()
 
+# Wire types of Protocol Buffers. A field of any other type starts with its size.
+_VARINT = 0
+_FIXED_SIZES = {1: 8, 5: 4}
+
 
 class Kind(IntEnum):
     """The kinds of piece, numbered as in the file format."""
@@ -71,11 +75,12 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     place = 0
     while place < len(message):
         tag, place = _varint(message, place)
-        if tag & 7 == 0:
-            value, place = _varint(message, place)
+        if tag & 7 in _FIXED_SIZES:
+            value = _FIXED_SIZES[tag & 7]
         else:
-            size, place = _varint(message, place) if tag & 7 == 2 else ({1: 8, 5: 4}[tag & 7], place)
-            value, place = message[place : place + size], place + size
+            value, place = _varint(message, place)
+        if tag & 7 != _VARINT:
+            value, place = message[place : place + value], place + value
         yield tag >> 3, value
 
 

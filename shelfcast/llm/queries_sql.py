@@ -5,7 +5,8 @@ _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-
 
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+items AS (
+    SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 windows AS (
     SELECT item_id, size, unnest(list_transform(
         range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
@@ -36,7 +37,8 @@ shingles AS (
         range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
     )) AS shingle
     FROM docs WHERE len(words) > 0),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2),

@@ -63,7 +63,7 @@ class SuffixSorter:
         return ties.suffixes
 
     def _rank_sample(self) -> np.ndarray:
-        """Rank the cover suffixes by prefix doubling; a step of whole periods stays in the cover."""
+        """Rank the cover suffixes by prefix doubling; steps of whole periods stay in the cover."""
         positions = (np.arange(self.size // PERIOD + 2)[:, None] * PERIOD + COVER).ravel()
         # Beyond the end, ranks are negative and fall, so that a shorter suffix sorts first.
         ranks = (self.size - 1 - positions).astype(np.int32)

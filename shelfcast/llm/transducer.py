@@ -253,7 +253,8 @@ class Speller:
             Kind.UNKNOWN: lambda _: model.unknown_text,
         }
         entries = list(zip(model.pieces, model.kinds))
-        self.texts = pa.array([spellings[kind](piece) for piece, kind in entries], pa.large_binary())
+        texts = [spellings[kind](piece) for piece, kind in entries]
+        self.texts = pa.array(texts, pa.large_binary())
         strips = model.adds_leading_space or model.squeezes_spaces
         self.has_added_space = np.array([strips and piece[:1] == b" " for piece, _ in entries])
         self.unknown_id = model.kinds.index(Kind.UNKNOWN)

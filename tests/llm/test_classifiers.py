@@ -116,7 +116,8 @@ def test_quality_is_learned_and_not_there_without_training(spark):
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
-    vectors = fit_word_vectors(documents(spark, ["the cat sleeps", "the dog sleeps", "a tax rises"]))
+    texts = ["the cat sleeps", "the dog sleeps", "a tax rises"]
+    vectors = fit_word_vectors(documents(spark, texts))
     cat, dog, tax = quality.pool(block(["cat", "dog", "tax"]), vectors)[:, : quality.DIMENSIONS]
     assert cat @ dog == pytest.approx(1, abs=1e-5) and abs(cat @ tax) < 0.5
 

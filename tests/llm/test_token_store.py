@@ -16,7 +16,7 @@ from shelfcast.llm.word_cache import WordCache
 from tests.compare import rows
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, block, documents, prose, untidy
 
-SPACES = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", " ", " ", " ", "　"]
+SPACES = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", *map(chr, (0x1680, 0x2003, 0x205F, 0x3000))]
 FRAGMENTS = [*SPACES, "a", "the", "'s", "'", "à", "12", "!", "語", "<|endoftext|>"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 
@@ -78,7 +78,8 @@ def test_documents_come_back_in_order_of_their_ids(spark, as_if_large, tmp_path,
     manifest = spark.read.parquet(f"{folder}/manifest").orderBy("start").collect()
     shard = TokenShard(folder, manifest[-1].shard)
     flat = [np.fromfile(f"{folder}/{entry.shard}.ids", shard.id_type) for entry in manifest]
-    assert len(flat) > 1 and np.concatenate(flat).tolist() == [i for *_, ids in expected for i in ids]
+    assert len(flat) > 1
+    assert np.concatenate(flat).tolist() == [i for *_, ids in expected for i in ids]
     assert shard.document(expected[-1][0]).tolist() == expected[-1][-1]
     with pytest.raises(KeyError):
         shard.document(2)
