@@ -73,7 +73,7 @@ def distinct_dates(df: DataFrame) -> list[date]:
 
 
 def in_ranges_of(df: DataFrame, column: str, n_ranges: int = 32) -> Column:
-    """A condition of at most ``n_ranges`` ranges that holds for every value of ``column`` in ``df``.
+    """A condition of at most ``n_ranges`` ranges that covers all values of ``column`` in ``df``.
 
     Unlike a join, it lets the scan of a table that is sorted by the column skip most of it.
     """

@@ -76,7 +76,7 @@ def excerpt(scored: DataFrame, by: Sequence[str] = (), n: int = EXCERPT_ROWS) ->
 def add_bands(
     scored: DataFrame, by: Sequence[str], n_days: int, coverage: float, min_history: int
 ) -> DataFrame:
-    """Add ``n_history``, a band from ``y_low`` to ``y_high``, and whether it ``covered`` the actual.
+    """Add ``n_history``, a band from ``y_low`` to ``y_high``, and if it ``covered`` the actual.
 
     The band holds the middle share ``coverage`` of the group's residuals of the ``n_days`` before,
     each relative to its forecast or to 1 if that is more. It never reaches below 0, and is null

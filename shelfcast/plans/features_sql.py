@@ -150,7 +150,8 @@ DAMP_SALES_PEAKS = f"""
     WITH recent AS (
         SELECT *, list(units) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS history
         FROM ({DAY_ROWS}) {SERIES_WINDOW}),
-    usual AS (SELECT *, if(len(history) >= 7, list_median(history), NULL) AS usual_units FROM recent),
+    usual AS (
+        SELECT *, if(len(history) >= 7, list_median(history), NULL) AS usual_units FROM recent),
     limits AS (
         SELECT * EXCLUDE (history), usual_units + 5 * greatest(
             list_median(list_transform(history, lambda x: abs(x - usual_units))), 1) AS peak_limit

@@ -7,7 +7,14 @@ from shelfcast.operators.cleaning import clean, clean_promotion
 from shelfcast.operators.filters import filter_equals, union_batches
 from shelfcast.operators.profiling import column_profile
 from shelfcast.session import map_concurrently
-from shelfcast.sources.csv_files import check_sales_csv, read_table_csv, write_table_csv
+from shelfcast.sources.csv_files import (
+    check_sales_csv,
+    check_sales_lines,
+    read_bundles,
+    read_table_csv,
+    write_bundles,
+    write_table_csv,
+)
 from shelfcast.sources.published import current_version, new_version, publish, publish_all
 from shelfcast.sources.sheets import check_sheet_headers, check_sheet_lines
 from shelfcast.sources.storage import output_folder, scratch_table
@@ -15,30 +22,27 @@ from shelfcast.sources.tables import read_table, records_table
 
 LOOKUP_TABLES = ("store_master", "item_catalog", "oil_prices")
 
-# A delivery is laid out in files of at most this many consecutive lines.
-LINES_PER_FILE = 1_000_000
-
 
 def ingest_sales_csv(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Load delivered sales files, set bad lines aside, and store the rest cleaned.
 
-    The files are those in ``csv_dir``, or else the lines of ``sales_csv_lines`` laid out in order
-    under ``deliveries``, in a folder ``file_id=<id>`` each. Stores ``sales``, which is returned,
-    ``quarantine``, with each bad line, its reason and its ``source_file``, and the ``line_counts``
-    of good, quarantined and skipped lines, which add up to the input. A line is parsed once.
+    The files are those in ``csv_dir``, or else the lines of ``sales_csv_lines`` laid out as bundles
+    under ``deliveries``. Stores ``sales``, which is returned, the ``line_counts`` of good,
+    quarantined and skipped lines, which add up to the input, and ``quarantine``, with each bad
+    line, its reason, its ``delivery`` and, from a bundle, its ``line_no``. A line is parsed once.
     """
     folder = output_folder(spark, output_dir, "ingest_sales_csv")
     if csv_dir:
         lines = check_sales_csv(spark, csv_dir)
     else:
-        delivered = read_table(spark, data_dir, "sales_csv_lines")
         with new_version(spark, f"{folder}/deliveries") as deliveries:
-            _lay_out(delivered, deliveries)
-        lines = check_sales_csv(spark, deliveries, line_separator="\n")
+            write_bundles(read_table(spark, data_dir, "sales_csv_lines"), deliveries)
+        lines = check_sales_lines(read_bundles(spark, deliveries))
     tally, is_bad = Observation(), F.col("status") == "quarantined"
-    statuses, evidence = ("good", "quarantined", "skipped"), ("source_file", "line", "reason")
+    statuses = ("good", "quarantined", "skipped")
+    evidence = ("delivery", "line_no", "line", "reason")
     counted = lines.observe(tally, *[F.count_if(F.col("status") == s).alias(s) for s in statuses])
     slim = counted.withColumns({name: F.when(is_bad, F.col(name)) for name in evidence})
     with scratch_table(slim) as judged:
@@ -93,12 +97,3 @@ def import_planner_sheets(
     bad_sheets = sheets.where(faulty).select("sheet_id", F.col("csv_text").alias("text"), "reason")
     quarantine = bad_lines.unionByName(bad_sheets, allowMissingColumns=True)
     return publish_all({"sales": good, "quarantine": quarantine}, folder)["sales"]
-
-
-def _lay_out(lines: DataFrame, folder: str) -> None:
-    """Write each delivery's lines in order. Files cost more than rows, so all tasks take part."""
-    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / LINES_PER_FILE))
-    dealt = parts.repartition(n_tasks, "file_id", "part")
-    in_order = dealt.sortWithinPartitions("file_id", "part", "line_no").drop("line_no")
-    in_order.write.partitionBy("file_id", "part").text(folder)

@@ -273,7 +273,8 @@ def _level_features(
     if level == "store":
         totals = daily_totals(sales, LEVEL_KEYS[level])
         return make_series_features(totals.withColumn("item_nbr", F.lit(ALL_ITEMS).cast("bigint")))
-    items, families = read_items(spark, data_dir), None if window.family is None else [window.family]
+    items = read_items(spark, data_dir)
+    families = None if window.family is None else [window.family]
     if level == "store_item":
         return make_features(sales, items, families)
     totals = family_totals(sales, items, ["store_nbr"])

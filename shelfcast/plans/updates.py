@@ -25,19 +25,14 @@ LAG_FEATURES = """
 
 
 def merge_sales_updates(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    n_batches: int = N_BATCHES,
-    compact: bool = True,
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
     """Merge the update feed, batch by batch, into the stored table ``day_rows``.
 
     The table is started from the sales if it does not exist. A batch reads only the months that it
     concerns and writes only what it changes, so replaying any part of the feed changes nothing.
-    A later run takes only the updates since. With ``compact``, a merge ends by folding its batches
-    into the table, so that readers need no join; frequent small merges should turn that off.
+    A later run takes only the updates since. A merge ends by folding the batches into the table
+    unless they are small enough for readers to broadcast.
 
     Returns the days that are not voided, with their ``origin``: base, updated or inserted.
     """
@@ -56,8 +51,7 @@ def merge_sales_updates(
         if fresh is not None:
             for batch in split_by_arrival(fresh, "update_id", n_batches):
                 table.upsert(updated_day_rows(batch, table.lookup(batch, SERIES_DAY)))
-            if compact:
-                table.compact()
+            table.settle()
     merged = table.read().where(~F.col("voided"))
     return merged.select(*SERIES_DAY, "units", "onpromotion", "origin")
 

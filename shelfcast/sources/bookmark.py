@@ -21,9 +21,9 @@ def unapplied_rows(feed: DataFrame, serial: str, path: str) -> Iterator[DataFram
     has changed, because a row came in under an earlier number, the whole feed is given again. So
     applying a row twice must be harmless, as it must be after a stop.
     """
-    spark = feed.sparkSession
-    folder = current_version(spark, path)
-    last, n_applied = json.loads(read_text(spark, f"{folder}/{BOOKMARK_FILE}")) if folder else (0, 0)
+    spark, last, n_applied = feed.sparkSession, 0, 0
+    if folder := current_version(spark, path):
+        last, n_applied = json.loads(read_text(spark, f"{folder}/{BOOKMARK_FILE}"))
     is_old = F.col(serial) <= last
     highest, n_rows, n_old = feed.agg(F.max(serial), F.count("*"), F.count_if(is_old)).first()
     if n_rows == 0 or n_rows == n_old == n_applied:

@@ -61,19 +61,39 @@ def read_sales_csv(
     return sales.select(*columns) if columns else sales
 
 
-def check_sales_csv(
-    spark: SparkSession, paths: str | list[str], line_separator: str | None = None
-) -> DataFrame:
-    """Read sales files that may hold anything, and judge every line against the sales schema.
+def write_bundles(lines: DataFrame, folder: str) -> None:
+    """Write the lines of many small deliveries as few large CSV files, without a shuffle.
+
+    Each ``line`` stays unchanged behind two more fields, its ``file_id`` and its ``line_no``.
+    """
+    line = F.coalesce("line", F.lit(""))
+    lines.select(F.concat_ws(",", "file_id", "line_no", line)).write.text(folder)
+
+
+def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``delivery``, ``line_no`` and ``line`` of what `write_bundles` wrote."""
+    bundled = spark.read.schema("bundled string").text(folder, lineSep="\n")
+    fields = F.split("bundled", ",", 3)
+    parts = bundled.select(fields[0], fields[1].cast("bigint"), fields[2])
+    return parts.toDF("delivery", "line_no", "line")
+
+
+def check_sales_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """`check_sales_lines` for files that may hold anything. A file's path is its ``delivery``."""
+    lines = spark.read.schema("line string").text(paths)
+    delivery, line_no = F.col("_metadata.file_path"), F.lit(None).cast("bigint")
+    return check_sales_lines(lines.withColumns({"delivery": delivery, "line_no": line_no}))
+
+
+def check_sales_lines(lines: DataFrame) -> DataFrame:
+    """Judge every ``line`` against the sales schema.
 
-    Each line gives one row: its ``source_file``, the ``line`` unchanged, the typed sales columns,
-    a ``status`` (``good``, ``skipped`` for headers and empty lines, or ``quarantined``) and the
-    ``reason`` why it is not good. No good field holds a comma or a line break, so a broken quote
-    cannot swallow its neighbours and a large file is split over many tasks.
+    Adds the typed sales columns, a ``status`` (``good``, ``skipped`` for headers and empty lines,
+    or ``quarantined``) and the ``reason`` why it is not good. No good field holds a comma or a line
+    break, so a broken quote cannot swallow its neighbours and many tasks can share a large file.
     """
     schema = StructType.fromDDL(SALES)
     line, fields = F.col("line"), F.col("fields")
-    lines = spark.read.schema("line string").text(paths, lineSep=line_separator)
     texts = {name: F.get(fields, place) for place, name in enumerate(schema.names)}
     reason = F.when(F.size(fields) != len(schema), "wrong number of fields").otherwise(
         first_bad_field(F.col("record"), texts, schema)
@@ -84,10 +104,9 @@ def check_sales_csv(
         .otherwise("quarantined")
     )
     return (
-        lines.select(F.col("_metadata.file_path").alias("source_file"), line)
-        .transform(with_costly_column, "fields", split_fields(line, len(schema) + 1))
+        lines.transform(with_costly_column, "fields", split_fields(line, len(schema) + 1))
         .transform(with_costly_column, "record", parse_record(texts, schema))
-        .select("source_file", line, "record.*", reason.alias("reason"))
+        .select(*lines.columns, "record.*", reason.alias("reason"))
         .withColumn("status", status)
     )
 

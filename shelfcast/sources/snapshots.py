@@ -25,7 +25,9 @@ def write_snapshot(df: DataFrame, path: str, regroup: bool = False) -> DataFrame
     return publish(grouped, path, partition_by=[MONTH]).drop(MONTH)
 
 
-def write_snapshot_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+def write_snapshot_once(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame]
+) -> DataFrame:
     """Return the snapshot at ``path``, building and regrouping it unless an earlier run did."""
     if current_version(spark, path):
         return read_snapshot(spark, path)

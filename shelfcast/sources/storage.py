@@ -87,7 +87,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob ``pattern``."""
-    file_system, location = _locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + "/" + pattern)
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 

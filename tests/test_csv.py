@@ -67,9 +67,10 @@ def test_every_line_is_accounted_for_and_a_rerun_doubles_none(spark, odd_dir, tm
     assert sales.count() == len(made_up.GOOD_LINES)
     quarantine = read_published(spark, f"{tmp_path}/quarantine")
     assert rows(quarantine, "line", "reason") == sorted(made_up.BAD_LINES.items())
-    delivery = {line: file_id for file_id, _, line in made_up.odd_tables()["sales_csv_lines"]}
-    traced = rows(quarantine, "line", "source_file")
-    assert all(f"/file_id={delivery[line]}/" in source for line, source in traced)
+    delivered = made_up.odd_tables()["sales_csv_lines"]
+    assert rows(quarantine, "delivery", "line_no", "line") == sorted(
+        (str(file_id), *place) for file_id, *place in delivered if place[1] in made_up.BAD_LINES
+    )
     tally = {
         "good": len(made_up.GOOD_LINES),
         "quarantined": len(made_up.BAD_LINES),
@@ -80,8 +81,11 @@ def test_every_line_is_accounted_for_and_a_rerun_doubles_none(spark, odd_dir, tm
 
 def test_delivered_files_may_use_windows_line_breaks(spark, empty_dir, tmp_path):
     (tmp_path / "a.csv").write_bytes(f"{made_up.SALES_HEADER}\r\n1,2014-01-02,3,4,-1,\r\n".encode())
-    sales = ingest.ingest_sales_csv(spark, empty_dir, csv_dir=str(tmp_path))
+    (tmp_path / "b.csv").write_text("a line that is made up to be broken")
+    out = f"{tmp_path}/out"
+    sales = ingest.ingest_sales_csv(spark, empty_dir, csv_dir=str(tmp_path), output_dir=out)
     assert rows(sales) == [(1, date(2014, 1, 2), 3, 4, 0.0, False)]
+    assert read_published(spark, f"{out}/quarantine").first().delivery.endswith("/b.csv")
 
 
 def test_rejected_sheets_and_bad_lines_are_quarantined(spark, odd_dir, tmp_path):

@@ -72,6 +72,7 @@ def test_a_challenger_serves_only_if_it_wins_and_is_trained_once(spark, tmp_path
         (third, 1, 1, 1.0, 1.0, first, 11.0, True),
     ]
     names = dict(rows(RunStore(spark, f"{tmp_path}/runs").runs(), "run_id", "run_name"))
-    serving = rows(read_published(spark, f"{tmp_path}/decisions"), "quarter_start", "serving_run_id")
+    decisions = read_published(spark, f"{tmp_path}/decisions")
+    serving = rows(decisions, "quarter_start", "serving_run_id")
     assert len(names) == 3
     assert [names[run_id] for _, run_id in serving] == [f"from_{q}" for q in (first, first, third)]

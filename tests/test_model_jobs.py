@@ -253,7 +253,8 @@ def test_a_run_without_training_rows_is_recorded_as_failed(done):
 def test_holidays_oil_and_traffic_each_reach_the_model(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, made_up.externally_driven_tables())
     trees = TreeSettings(n_trees=1, max_depth=4, row_share=1.0, column_share=1.0)
-    scored = training.external_features_model(spark, data_dir, cutoff=date(2014, 10, 1), trees=trees)
+    autumn = date(2014, 10, 1)
+    scored = training.external_features_model(spark, data_dir, cutoff=autumn, trees=trees)
     assert mean_errors(scored).first().rmse < 0.01
 
 

@@ -105,8 +105,8 @@ def test_all_levels_come_from_one_scan_and_one_join(plan_of, name):
 def test_a_hot_item_is_summed_by_many_tasks_before_it_meets_the_catalogue(spark, odd_dir, capsys):
     family_totals(read_sales(spark, odd_dir), read_items(spark, odd_dir), ["store_nbr"]).explain()
     sales_side = capsys.readouterr().out.partition("Join ")[2].partition("FileScan")[0]
-    first_shuffle = sales_side.rpartition("Exchange ")[2]
-    assert re.match(r"hashpartitioning\(store_nbr\S+ item_nbr\S+ date.*\n.*partial_sum", first_shuffle)
+    first_shuffle = sales_side.rpartition("Exchange hashpartitioning(")[2]
+    assert re.match(r"store_nbr\S+ item_nbr\S+ date.*\n.*partial_sum", first_shuffle)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -65,7 +65,8 @@ def test_rows_aligned_to_the_exported_manifest_equal_the_matrices(spark, run, tm
     ]
     fresh = make_features(read_sales(spark, str(tmp_path)), read_items(spark, str(tmp_path)))
     stored = rows(matrices.drop("store_id", "item_id", "date", "units", "side"))
-    assert rows(align_features(fresh, manifest)) == rows(align_features(matrices, manifest)) == stored
+    assert rows(align_features(fresh, manifest)) == stored
+    assert rows(align_features(matrices, manifest)) == stored
 
 
 def test_holiday_features(run):
@@ -88,7 +89,8 @@ def test_holiday_features(run):
 def test_oil_price_features(run):
     prices = [(jan(2), 50.0), (jan(3), None), (jan(6), 60.0)]
     sales = [sale(day, 1) for day in (2, 6, 7)]
-    assert run("oil_price_features", sales, "date", "price_date", "oil_price", oil_prices=prices) == [
+    columns = "date", "price_date", "oil_price"
+    assert run("oil_price_features", sales, *columns, oil_prices=prices) == [
         (jan(2), None, None),
         (jan(6), jan(2), 50.0),
         (jan(7), jan(6), 60.0),
