@@ -83,6 +83,9 @@ def find_benchmark_overlap(
     inside an occurrence), ``item_ids`` (distinct, sorted as strings) and ``contaminated``. Texts
     without words match nothing, repeated items count once, and an item without an id makes hits
     but is not listed. The corpus is read twice for every ``max_index_bytes`` of benchmark text.
+
+    Other columns and rows without an id are ignored, rows that share an id count once, with their
+    greatest text, and an empty table gives no rows.
     """
     if window_words < 1 or not 0 < containment <= 1:
         raise ValueError("window_words must be positive and containment within (0, 1]")

@@ -104,6 +104,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, a text without a letter, and any text under a model without languages get "und"
     and 0. A tie goes to the language that sorts first. Nothing is shuffled.
+
+    Repeated rows stay, columns named like an output are replaced, and an empty table stays empty.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

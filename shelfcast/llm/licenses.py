@@ -37,6 +37,8 @@ def scan_licenses(
     pattern. ``licenses`` is sorted and distinct. ``license_category`` is the most restrictive of
     their categories, or "unknown" if legal sentences fit no rule, or "none". A null or empty
     text has no sentence.
+
+    Repeated rows stay, columns named like an output are replaced, and an empty table stays empty.
     """
     identifiers = F.flatten(
         F.transform(_legal_sentences(F.col("text")), lambda one: _identify(one, sentences))

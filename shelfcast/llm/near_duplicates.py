@@ -80,6 +80,9 @@ def find_near_duplicates(
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the group) and
     ``kept`` (true for that document). A task holds two blocks of about ``block_shingles``.
+
+    Other columns and rows without an id are ignored, rows that share an id count once, with their
+    greatest text, and an empty table gives no rows.
     """
     docs = identified_texts(docs)
     with workspace() as keep:

@@ -7,7 +7,7 @@ pages of consecutive numbers, so neither a dense cluster nor a crowd of copies m
 
 The window is measured, not guessed: some queries are answered by brute force, and it is made just
 wide enough to hold the wanted share of their true neighbours. On clustered vectors it stays narrow.
-On vectors without structure it grows with the table, and the search costs as much as brute force.
+On vectors without structure it grows with the table, and the search costs more than brute force.
 """
 
 from collections.abc import Iterator
@@ -66,7 +66,7 @@ def nearest_neighbours(
     Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
     number, or differ from the most common length. Repeated rows count once. The curves are scaled
     on at most ``max_sample`` vectors and the window is sized on at most ``max_probes`` queries,
-    but every vector is indexed and every query answered.
+    but every vector is indexed and every query answered. An empty table gives no rows.
     """
     if k < 1 or n_curves < 1 or not 0 < target_recall <= 1:
         raise ValueError("k and n_curves must be positive and target_recall within (0, 1]")

@@ -23,6 +23,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     text has none. ``round_trips`` says that decoding them gives the text back. It is false where
     the normaliser loses something: a literal space mark, or spaces that the model squeezes.
     Nothing is shuffled.
+
+    Repeated rows stay, columns named like an output are replaced, and an empty table stays empty.
     """
     content = _read_model(model_file)
 

@@ -97,6 +97,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the calibrated probability that the text is good, to every row.
 
     A null or empty text pools to zeros and gets the network's score for those. Nothing is shuffled.
+
+    Repeated rows stay, columns named like an output are replaced, and an empty table stays empty.
     """
     return with_text_columns(
         docs, lambda block: [sigmoid(model.logits(pool(block, model.word_vectors)))], "score double"

@@ -60,6 +60,9 @@ def remove_repeats(
     null text gives no run and no byte. With ``whole_characters``, ``kept`` also lacks the rest of
     any character that a run cuts through, and so is valid UTF-8. An anchor is crowded above
     ``crowd`` different excerpts; this changes the plan and never the result.
+
+    Rows without an id are ignored, rows that share an id count once, with their greatest text,
+    columns named like an output are replaced, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs)
     return spans.cut_out(docs, _repeated_spans(docs, min_bytes, crowd), whole_characters)

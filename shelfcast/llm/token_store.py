@@ -88,6 +88,9 @@ def write_token_store(
     No special tokens are added, but every document ends with ``end_id``; that is all there is
     of a null or empty text. A shard is closed once it has ``shard_tokens``. A folder that
     already holds a store is refused.
+
+    Other columns and rows without an id are ignored, rows that share an id count once, with their
+    greatest text, and an empty table gives a store without shards.
     """
     spark = docs.sparkSession
     prepare(spark)

@@ -86,6 +86,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     ``toxic_probability`` is the chance of a grade above 0, and ``toxic`` says that it reaches
     ``cutoff``. A null or empty text scores like any text without abusive terms. Nothing is
     shuffled.
+
+    Repeated rows stay, columns named like an output are replaced, and an empty table stays empty.
     """
 
     def predict(block: TextBlock) -> tuple[np.ndarray, ...]:
