@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,13 +40,20 @@ JOB_MODULES = (
     streams,
 )
 
-# A job is a public function of these modules that starts with a session and a data folder.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of these modules that start with a session and a data folder."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*JOB_MODULES)

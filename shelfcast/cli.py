@@ -13,17 +13,17 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from shelfcast.catalog import JOBS
+from shelfcast.catalog import JOBS, Jobs
 from shelfcast.session import build_session
 from shelfcast.sources.published import publish
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, store its result if asked to, and show the first rows."""
-    chosen = vars(build_parser().parse_args(arguments))
+    chosen = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    job = JOBS[chosen["job"]]
+    job = jobs[chosen["job"]]
     settings = _settings(_keyword_defaults(job), chosen)
     result = job(build_session(chosen["master"]), chosen["data_dir"], **settings)
     if chosen["save"]:
@@ -31,11 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(chosen["show"], truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Run a demand forecasting job.")
+    parser = argparse.ArgumentParser(prog="shelfcast", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")

@@ -107,9 +107,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -11,7 +11,7 @@ import pytest
 
 from shelfcast.catalog import JOBS
 from shelfcast.defaults import QUARTER_CUTOFF, QUARTER_END, QUARTER_START, SERIES_DAY
-from shelfcast.models.regression import TreeSettings, fit_boosted_trees
+from shelfcast.models.regression import ROUTINE_TREES, TreeSettings, fit_boosted_trees
 from shelfcast.models.run_store import RunNotFoundError, WrongLevelError
 from shelfcast.operators.metrics import METRIC_NAMES, mean_errors
 from shelfcast.plans import planning, sequences, training
@@ -95,6 +95,11 @@ def test_standard_model_is_recorded(done):
     assert rows(done.stored(f"runs/artifacts/{run.run_id}/excerpt")) == rows(done.result)[:200]
 
 
+@after("train_and_log_model", trees=ROUTINE_TREES)
+def test_the_routine_model_clearly_beats_the_mean(done):
+    assert_beats_training_mean(done)
+
+
 @after(
     "tune_and_log_model",
     "planted_dir",
