@@ -1,16 +1,18 @@
-"""Each corpus operator applied, with production settings, to the tables of a data folder.
-
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet.
-"""
+"""Each corpus operator applied, with production settings, to the tables of a data folder."""
 
 import logging
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import find_benchmark_overlap
+from shelfcast.llm.inputs import (
+    BYTE_TOKENIZER,
+    PIECE_MODEL,
+    read_corpus_table,
+    tokenizer_path,
+    toxicity_model,
+)
 from shelfcast.llm.language import fit_language_model, identify_language
 from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.near_duplicates import Similarity, find_near_duplicates
@@ -19,15 +21,11 @@ from shelfcast.llm.pieces import encode_pieces
 from shelfcast.llm.quality import fit_quality_model, score_quality
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.token_store import read_token_store, write_token_store
-from shelfcast.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from shelfcast.llm.toxicity import score_toxicity
 from shelfcast.sources.storage import output_folder
-from shelfcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A third is ``held_out`` and teaches the model nothing."""
@@ -55,7 +53,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document an expected severity from 0 (clean) to 3, and a verdict."""
+    """Give every document an expected severity from 0 (clean) to 3, and say if it is toxic."""
     docs = read_corpus_table(spark, data_dir, "documents")
     scored = score_toxicity(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", "severity", "grade", "toxic_probability", "toxic")
@@ -70,7 +68,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentencepiece_ids(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document into SentencePiece ids, and decode them again as a check."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -81,6 +79,7 @@ def sentencepiece_ids(
 def binary_token_shards(
     spark: SparkSession,
     data_dir: str,
+    *,
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
@@ -92,7 +91,7 @@ def binary_token_shards(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def quality_scores(spark: SparkSession, data_dir: str, cutoff: float = 0.3) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, *, cutoff: float = 0.3) -> DataFrame:
     """Score every document's quality. The labels of a ``held_out`` fifth are not learned."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _fold(5) == 0
@@ -121,22 +120,5 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_category", "sentence_ids")
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Learn toxicity from the folder's labels, ranking its flagged documents into three grades."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    flags = labels.select("doc_id", F.col("toxic").alias("label"))
-    return fit_toxicity_model(docs, flags, flag_grades=3)
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
-    """A vocabulary file in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

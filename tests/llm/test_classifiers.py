@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import language, quality
 from shelfcast.llm.language import Ftrl, fit_language_model, identify_language
 from shelfcast.llm.learning import fit_temperature, labelled_sample, sigmoid, softmax
+from shelfcast.llm.model_files import load_model, save_model
 from shelfcast.llm.quality import Training, fit_quality_model, fit_word_vectors, score_quality
 from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.compare import rows, table
@@ -138,6 +139,21 @@ def test_network_gradients_equal_finite_differences():
             layer[place] -= 1e-7
 
 
+def test_stored_models_score_like_the_fitted_ones(spark, tongues, tmp_path):
+    labels = tongues.select("doc_id", (F.col("lang") == "bb").alias("label"))
+    scorers = {
+        identify_language: fit_language_model(tongues),
+        score_toxicity: fit_toxicity_model(tongues, labels),
+        score_quality: fit_quality_model(tongues, labels, training=Training(steps=20)),
+    }
+    for score, model in scorers.items():
+        save_model(spark, model, str(tmp_path))
+        loaded = load_model(spark, type(model), str(tmp_path))
+        assert rows(score(tongues, loaded)) == rows(score(tongues, model))
+    with pytest.raises(FileNotFoundError, match="No LanguageModel"):
+        load_model(spark, language.LanguageModel, str(tmp_path))
+
+
 def test_models_without_examples_give_neutral_results(spark):
     docs = documents(spark, ["some text"]).withColumn("lang", F.lit(None).cast("string"))
     none = table(spark, LABELS)

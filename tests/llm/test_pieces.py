@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from shelfcast.llm.inputs import PIECE_MODEL, tokenizer_path
 from shelfcast.llm.piece_model import Kind, PieceModel
 from shelfcast.llm.pieces import decode_pieces, encode_block, encode_pieces
-from shelfcast.llm.queries import PIECE_MODEL, tokenizer_path
 from tests.compare import rows, table
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, block, documents, untidy
 

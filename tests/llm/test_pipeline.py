@@ -3,8 +3,8 @@
 import pytest
 
 import corpus_pipeline
+from shelfcast.llm.inputs import PIECE_MODEL, read_corpus_table, tokenizer_path
 from shelfcast.llm.pieces import decode_pieces
-from shelfcast.llm.queries import PIECE_MODEL, read_corpus_table, tokenizer_path
 from shelfcast.sources.storage import materialize
 from tests.compare import rows
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, edited, prose, untidy, write_corpus

@@ -13,24 +13,15 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfcast.llm import queries, queries_sql
+from shelfcast.catalog import jobs_in
+from shelfcast.cli import main
+from shelfcast.llm import inputs, queries, queries_sql
 from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.compare import assert_same_rows, rows
 from tests.llm import brute_force
 from tests.llm.made_up import SCHEMAS, write_corpus
 
-QUERIES = [
-    queries.near_duplicate_groups,
-    queries.embedding_neighbours,
-    queries.repeated_passages,
-    queries.document_languages,
-    queries.benchmark_contamination,
-    queries.toxicity_grades,
-    queries.sentencepiece_ids,
-    queries.binary_token_shards,
-    queries.quality_scores,
-    queries.document_licenses,
-]
+QUERIES = list(jobs_in(queries).values())
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +69,12 @@ def test_query_equals_its_sql(result, sample, query):
     assert_same_rows(result(query), expected)
 
 
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(1, "some text")])
+    main(["binary_token_shards", data_dir, "--output-dir", f"{tmp_path}/out"], jobs_in(queries))
+    assert len(list(tmp_path.glob("out/*.ids"))) == 1
+
+
 def test_held_out_languages(result, sample):
     scored = result(queries.document_languages).to_pandas().merge(sample["documents"])
     assert len(scored) == len(sample["documents"])
@@ -97,7 +94,7 @@ def test_held_out_quality(result, sample):
 
 def test_held_out_toxicity(spark):
     larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    docs, labels = (queries.read_corpus_table(spark, larger, t) for t in ("documents", "labels"))
+    docs, labels = (inputs.read_corpus_table(spark, larger, t) for t in ("documents", "labels"))
     labels = labels.selectExpr("doc_id", "toxic AS label")
     model = fit_toxicity_model(docs, labels.where("doc_id % 5 > 0"), flag_grades=3)
     scored = score_toxicity(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), model)
@@ -115,13 +112,13 @@ def test_neighbour_recall(result, sample):
 
 
 def test_piece_ids(result, texts):
-    library = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_MODEL))
+    library = SentencePieceProcessor(model_file=inputs.tokenizer_path(inputs.PIECE_MODEL))
     encoded = zip(texts, library.encode(list(texts.values())))
     assert by_id(result(queries.sentencepiece_ids)) == [(i, p, len(p), True) for i, p in encoded]
 
 
 def test_token_checksums(result, texts):
-    library = Tokenizer.from_file(queries.tokenizer_path(queries.BYTE_TOKENIZER))
+    library = Tokenizer.from_file(inputs.tokenizer_path(inputs.BYTE_TOKENIZER))
     expected, start = [], 0
     for doc_id, text in texts.items():
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import to_lists
 from shelfcast.llm.elias_fano import EliasFano
-from shelfcast.llm.queries import BYTE_TOKENIZER, tokenizer_path
+from shelfcast.llm.inputs import BYTE_TOKENIZER, tokenizer_path
 from shelfcast.llm.token_store import TokenShard, read_token_store, text_encoder, write_token_store
 from shelfcast.llm.word_cache import WordCache
 from tests.compare import rows
