@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.cluster import one_row_per_id, store, workspace
 from shelfcast.llm.decontamination import find_benchmark_overlap
+from shelfcast.llm.inputs import PIECE_MODEL, read_corpus_table, tokenizer_path, toxicity_model
 from shelfcast.llm.near_duplicates import Similarity, find_near_duplicates
 from shelfcast.llm.pieces import encode_pieces
-from shelfcast.llm.queries import PIECE_MODEL, read_corpus_table, tokenizer_path, toxicity_model
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.toxicity import score_toxicity
 
