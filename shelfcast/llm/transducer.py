@@ -36,6 +36,12 @@ class Arcs(NamedTuple):
     ends: np.ndarray
     ids: np.ndarray
 
+    def unbridged(self, n_bytes: int) -> np.ndarray:
+        """The positions from 0 to ``n_bytes`` that lie inside no arc."""
+        entered = np.bincount(self.starts + 1, minlength=n_bytes + 1)
+        left = np.bincount(self.ends, minlength=n_bytes + 1)
+        return np.flatnonzero(np.cumsum(entered - left) == 0)
+
 
 class Normaliser:
     """A deterministic transducer that adds the leading space and squeezes runs of spaces.
@@ -211,16 +217,22 @@ class Transducer:
         return is_space & ~np.roll(is_space, 1)
 
     def shortest_paths(self, normalised: TextBlock) -> pa.ListArray:
-        """The ids along the lightest path through the lattice of each normalised text."""
-        starts, ends, ids = self.lexicon.compose(normalised)
-        rows = row_numbers(normalised.lengths)[starts]
-        levels = ends - normalised.offsets[rows]
+        """The ids along the lightest path through the lattice of each normalised text.
+
+        The lattice falls into sections at the positions that no arc passes over. All sections are
+        searched side by side, so a script without spaces takes no more steps than short words.
+        """
+        starts, ends, ids = arcs = self.lexicon.compose(normalised)
+        cuts = arcs.unbridged(len(normalised.data))
+        lengths = np.diff(cuts)
+        sections = row_numbers(lengths)[starts]
+        levels = ends - cuts[sections]
         order = np.argsort(levels.astype(np.min_scalar_type(levels.max(initial=0))), kind="stable")
-        # Each text gets a state of its own for its end, apart from the start of the next.
-        sources, targets, ids = (starts + rows)[order], (ends + rows)[order], ids[order]
-        initial = normalised.offsets[:-1] + np.arange(len(normalised))
+        # Each section gets a state of its own for its end, apart from the start of the next.
+        sources, targets, ids = (starts + sections)[order], (ends + sections)[order], ids[order]
+        initial = cuts[:-1] + np.arange(len(lengths))
 
-        distances = np.full(len(normalised.data) + len(normalised), np.inf)
+        distances = np.full(len(normalised.data) + len(lengths), np.inf)
         distances[initial] = 0
         # Any piece may follow a byte, so a byte id stands for the acceptor's start state. One
         # last id per position is enough, because every prefix has only one BPE encoding.
@@ -234,12 +246,13 @@ class Transducer:
             best = np.flatnonzero(totals == distances[target])
             last_ids[target[best]], came_from[target[best]] = piece[best], source[best]
 
-        on_path, states = np.zeros(len(distances), bool), initial + normalised.lengths
+        on_path, states = np.zeros(len(distances), bool), initial + lengths
         while len(states := states[came_from[states] >= 0]):
             on_path[states] = True
             states = came_from[states]
         path = np.flatnonzero(on_path)
-        return to_lists(last_ids[path], np.searchsorted(path, np.append(initial, len(on_path))))
+        text_starts = normalised.offsets + np.searchsorted(cuts, normalised.offsets)
+        return to_lists(last_ids[path], np.searchsorted(path, text_starts))
 
 
 class Speller:

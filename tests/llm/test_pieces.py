@@ -4,6 +4,7 @@ import struct
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from shelfcast.llm.inputs import PIECE_MODEL, tokenizer_path
 from shelfcast.llm.piece_model import Kind, PieceModel
 from shelfcast.llm.pieces import decode_pieces, encode_block, encode_pieces
+from shelfcast.llm.transducer import Transducer
 from tests.compare import rows, table
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, block, documents, untidy
 
@@ -63,6 +65,14 @@ def test_every_piece_beside_another_is_encoded_like_the_library():
     assert encode_block(content, block(texts)).to_pylist() == expected.encode(texts)
 
 
+def test_a_long_text_without_spaces_is_searched_in_short_sections():
+    content, expected = library()
+    text = "".join(chr(0x4E00 + place * 7919 % 3000) for place in range(20_000))
+    lattice = Transducer(PieceModel.parse(content)).lexicon.compose(block([text]))
+    assert np.diff(lattice.unbridged(len(text.encode()))).max() <= 12
+    assert encode_block(content, block([text])).to_pylist() == expected.encode([text])
+
+
 @pytest.mark.parametrize("leading_space", [True, False])
 @pytest.mark.parametrize("squeeze", [True, False])
 def test_unigram_ids_equal_the_library(leading_space, squeeze):
