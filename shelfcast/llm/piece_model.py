@@ -2,10 +2,11 @@
 
 import struct
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 
 SPACE_MARK = "▁".encode()
+BYTE_PIECES = tuple(b"<0x%02X>" % byte for byte in range(256))
 
 # Wire types of Protocol Buffers. A field of any other type starts with its size.
 _VARINT = 0
@@ -25,31 +26,34 @@ class Kind(IntEnum):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces by id, with a plain space for the space mark, and the normaliser's switches."""
+    """The pieces by id, with a plain space for the space mark, and the normaliser's rules."""
 
     pieces: tuple[bytes, ...]
     scores: tuple[float, ...]
     kinds: tuple[Kind, ...]
     is_bpe: bool
+    character_map: bytes
     adds_leading_space: bool
     squeezes_spaces: bool
     unknown_text: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Read a unigram or BPE model with byte fallback, and refuse features beyond that."""
+        """Read a unigram or BPE model, and refuse one whose ids could not be reproduced."""
         # The numbers are the fields of the format's ModelProto, TrainerSpec and NormalizerSpec.
         fields = list(_fields(content))
         entries = [dict(_fields(value)) for number, value in fields if number == 1]
+        # A message that comes several times is merged, and its later fields win.
         trainer, normaliser, denormaliser = (
-            dict(_fields(dict(fields).get(number, b""))) for number in (2, 3, 5)
+            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+            for wanted in (2, 3, 5)
         )
         kinds = tuple(Kind(entry.get(3, Kind.NORMAL)) for entry in entries)
         unsupported = {
             "a word or character model": trainer.get(3, 1) > 2,
-            "no byte fallback": kinds.count(Kind.BYTE) != 256,
+            "an incomplete byte fallback": kinds.count(Kind.BYTE) not in (0, len(BYTE_PIECES)),
             "spaces as suffixes": trainer.get(24),
-            "a character map": normaliser.get(2) or denormaliser.get(2),
+            "a character map for decoding": denormaliser.get(2),
             "unescaped spaces": not normaliser.get(5, 1),
             "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds),
         }
@@ -60,6 +64,7 @@ class PieceModel:
             scores=tuple(struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries),
             kinds=kinds,
             is_bpe=trainer.get(3, 1) == 2,
+            character_map=normaliser.get(2, b""),
             adds_leading_space=bool(normaliser.get(3, 1)),
             squeezes_spaces=bool(normaliser.get(4, 1)),
             unknown_text=trainer.get(44, " ⁇ ".encode()),
@@ -69,6 +74,17 @@ class PieceModel:
         """The pieces of one kind with their ids."""
         return {piece: i for i, piece in enumerate(self.pieces) if self.kinds[i] == kind}
 
+    def with_byte_pieces(self) -> "PieceModel":
+        """The model with a piece for every byte. If it lacks them, they follow its own pieces."""
+        if Kind.BYTE in self.kinds:
+            return self
+        return replace(
+            self,
+            pieces=self.pieces + BYTE_PIECES,
+            scores=self.scores + (0.0,) * len(BYTE_PIECES),
+            kinds=self.kinds + (Kind.BYTE,) * len(BYTE_PIECES),
+        )
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a Protocol Buffers message."""

@@ -21,8 +21,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     The ids are those of the sentencepiece library, without start and end marks; a null or empty
     text has none. ``round_trips`` says that decoding them gives the text back. It is false where
-    the normaliser loses something: a literal space mark, or spaces that the model squeezes.
-    Nothing is shuffled.
+    the model loses something: a literal space mark, squeezed spaces, a character that its map
+    rewrites, or an unknown one if it has no byte fallback. Nothing is shuffled.
 
     Repeated rows stay, columns named like an output are replaced, and an empty table stays empty.
     """
@@ -57,7 +57,7 @@ def encode_block(content: bytes, block: TextBlock) -> pa.ListArray:
     """The ids of each text under the model with this file content."""
     transducer, cache = _compiled(content)
     normalised = transducer.normaliser.apply(block)
-    return cache.encode(normalised, transducer.word_starts(normalised))
+    return transducer.fold_unknown(cache.encode(normalised, transducer.word_starts(normalised)))
 
 
 def _read_model(model_file: str) -> bytes:

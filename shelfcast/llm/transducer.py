@@ -19,14 +19,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import GOLDEN, ranges, row_numbers, run_offsets, to_lists
-from shelfcast.llm.piece_model import SPACE_MARK, Kind, PieceModel
+from shelfcast.llm.arrays import GOLDEN, from_lists, offsets_of, row_numbers, run_offsets, to_lists
+from shelfcast.llm.normaliser import SPACE, Normaliser
+from shelfcast.llm.piece_model import BYTE_PIECES, Kind, PieceModel
 from shelfcast.llm.texts import TextBlock
 
-SPACE = ord(" ")
 PAIR_CACHE_BITS = 21
+# In a unigram model, an unknown character weighs this much more than the rarest piece.
+UNKNOWN_PENALTY = 10.0
 
 
 class Arcs(NamedTuple):
@@ -43,46 +44,6 @@ class Arcs(NamedTuple):
         return np.flatnonzero(np.cumsum(entered - left) == 0)
 
 
-class Normaliser:
-    """A deterministic transducer that adds the leading space and squeezes runs of spaces.
-
-    Its tables tell, by state and by whether the byte read is a space, if a space is written
-    first and if the byte is copied.
-    """
-
-    AT_START, IN_TEXT, AFTER_SPACE = range(3)
-
-    def __init__(self, model: PieceModel):
-        leads, self.squeezes = model.adds_leading_space, model.squeezes_spaces
-        self.writes_space = np.zeros((3, 2), bool)
-        self.writes_space[self.AT_START] = leads, leads and not self.squeezes
-        self.writes_space[self.AFTER_SPACE] = self.squeezes, False
-        self.copies = np.tile([True, not self.squeezes], (3, 1))
-
-    def apply(self, block: TextBlock) -> TextBlock:
-        """The output for each text. A space mark in the input is read as a space."""
-        if SPACE_MARK in block.data.tobytes():
-            block = TextBlock.of(pc.replace_substring(block.to_arrow(), SPACE_MARK, b" "))
-        is_space = block.data == SPACE
-        arcs = (2 * self._states(block, is_space) + is_space).tobytes()
-        inserted = np.flatnonzero(_look_up(self.writes_space, arcs))
-        dropped = np.flatnonzero(_look_up(~self.copies, arcs))
-        data = np.delete(block.data, dropped)
-        data = np.insert(data, inserted - np.searchsorted(dropped, inserted), SPACE)
-        growth = np.searchsorted(inserted, block.offsets) - np.searchsorted(dropped, block.offsets)
-        return TextBlock(data, block.offsets + growth)
-
-    def _states(self, block: TextBlock, is_space: np.ndarray) -> np.ndarray:
-        """The state in which each byte is read. Squeezed spaces do not leave the start state."""
-        states = np.roll(is_space, 1) + np.uint8(self.IN_TEXT)
-        starts, at_start = block.offsets[:-1], 1
-        if self.squeezes:
-            visible = np.flatnonzero(np.append(~is_space, True))
-            at_start = visible[np.searchsorted(visible, starts)] - starts + 1
-        states[ranges(starts, np.minimum(block.lengths, at_start))] = self.AT_START
-        return states
-
-
 class Lexicon:
     """The closure of a byte trie that writes piece ids, with a byte id for unknown characters."""
 
@@ -97,7 +58,7 @@ class Lexicon:
         self.is_character = np.zeros(len(model.pieces), bool)
         self.is_character[[i for piece, i in pieces.items() if len(piece.decode()) == 1]] = True
         fallback = model.ids_of(Kind.BYTE)
-        self.byte_ids = np.array([fallback[b"<0x%02X>" % byte] for byte in range(256)], np.int32)
+        self.byte_ids = np.array([fallback[piece] for piece in BYTE_PIECES], np.int32)
 
     def compose(self, block: TextBlock) -> Arcs:
         """The lattice of all ways to spell the block's texts."""
@@ -126,6 +87,11 @@ class UnigramWeights:
     def __init__(self, model: PieceModel):
         self.pieces = model.ids_of(Kind.NORMAL)
         self.costs = -np.array(model.scores)
+        unknown = self.costs[list(self.pieces.values())].max() + UNKNOWN_PENALTY
+        fallback = model.ids_of(Kind.BYTE)
+        for byte, piece in enumerate(BYTE_PIECES):
+            continues_character = byte >> 6 == 2
+            self.costs[fallback[piece]] = 0 if continues_character else unknown
 
     def weigh(self, _: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The weight of each piece, whatever came before."""
@@ -206,6 +172,8 @@ class Transducer:
     """The compiled cascade from text to piece ids."""
 
     def __init__(self, model: PieceModel):
+        self.n_pieces, self.unknown_id = len(model.pieces), model.kinds.index(Kind.UNKNOWN)
+        model = model.with_byte_pieces()
         self.normaliser = Normaliser(model)
         self.weights = MergeWeights(model) if model.is_bpe else UnigramWeights(model)
         self.lexicon = Lexicon(model, self.weights.pieces)
@@ -254,6 +222,17 @@ class Transducer:
         text_starts = normalised.offsets + np.searchsorted(cuts, normalised.offsets)
         return to_lists(last_ids[path], np.searchsorted(path, text_starts))
 
+    def fold_unknown(self, paths: pa.ListArray) -> pa.ListArray:
+        """Write one unknown id for each run of bytes, if the model itself has no byte pieces."""
+        ids, offsets = from_lists(paths)
+        unknown = ids >= self.n_pieces
+        if not unknown.any():
+            return paths
+        continues = np.append(False, unknown)
+        continues[offsets] = False
+        kept = ~(unknown & continues[:-1])
+        return to_lists(np.where(unknown, self.unknown_id, ids)[kept], offsets_of(kept)[offsets])
+
 
 class Speller:
     """The inverse transducer, from piece ids to text."""
@@ -281,7 +260,3 @@ class Speller:
         first_ids = ids[np.searchsorted(pieces.offsets, starts, "right") - 1]
         added = starts[self.has_added_space[first_ids]]
         return TextBlock(np.delete(pieces.data, added), bounds - np.searchsorted(added, bounds))
-
-
-def _look_up(table: np.ndarray, keys: bytes) -> np.ndarray:
-    return np.frombuffer(keys.translate(table.tobytes().ljust(256, b"\0")), bool)

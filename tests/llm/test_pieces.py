@@ -1,5 +1,6 @@
 """The transducer encodes and decodes exactly as the sentencepiece library does."""
 
+import random
 import struct
 from functools import cache
 from pathlib import Path
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from shelfcast.llm.inputs import PIECE_MODEL, tokenizer_path
 from shelfcast.llm.piece_model import Kind, PieceModel
@@ -28,10 +29,10 @@ def library() -> tuple[bytes, SentencePieceProcessor]:
 
 
 def field(number: int, value: int | float | bytes) -> bytes:
-    """One field of a Protocol Buffers message, for numbers below 16,384."""
+    """One field of a Protocol Buffers message."""
 
     def varint(n: int) -> bytes:
-        return bytes([n]) if n < 128 else bytes([n & 127 | 128, n >> 7])
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
 
     if isinstance(value, bytes):
         return varint(number << 3 | 2) + varint(len(value)) + value
@@ -40,14 +41,22 @@ def field(number: int, value: int | float | bytes) -> bytes:
     return varint(number << 3) + varint(value)
 
 
+@cache
+def standard_rules(name: str) -> bytes:
+    """The settings of one of the library's own normalisers, with its character map."""
+    return SentencePieceNormalizer(rule_name=name).serialized_model_proto()
+
+
 def unigram_model(leading_space: bool, squeeze: bool, n_bytes: int = 256) -> bytes:
     """A model file with a vocabulary that is made up for the test."""
     scores = {"▁": -2.1, "a": -3.2, "b": -3.45, "ab": -4.07, "▁a": -3.9, "abb": -9.5, "bab": -4.6}
+    scores["語a"] = -8.3
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(n_bytes)]
     pieces += [(piece, score, Kind.NORMAL) for piece, score in scores.items()]
     entries = (field(1, p.encode()) + field(2, score) + field(3, kind) for p, score, kind in pieces)
-    trainer, normaliser = field(3, 1) + field(35, 1), field(3, leading_space) + field(4, squeeze)
+    trainer = field(3, 1) + field(35, n_bytes > 0)
+    normaliser = field(3, leading_space) + field(4, squeeze) + field(5, True)
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normaliser)
 
 
@@ -82,9 +91,30 @@ def test_unigram_ids_equal_the_library(leading_space, squeeze):
     assert encode_block(content, block(texts)).to_pylist() == expected
 
 
-def test_a_model_without_byte_fallback_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        PieceModel.parse(unigram_model(True, True, n_bytes=0))
+@pytest.mark.parametrize("rules", ["identity", "nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("n_bytes", [0, 256])
+@pytest.mark.parametrize("leading_space", [True, False])
+@pytest.mark.parametrize("squeeze", [True, False])
+def test_mapped_and_unknown_characters_equal_the_library(rules, n_bytes, leading_space, squeeze):
+    content = standard_rules(rules) + unigram_model(leading_space, squeeze, n_bytes)
+    parts, draw = list("aab  ▁語\t\0\x01\xa0\u0301\u0323¨ＡﬁｶﾞΩ\u1100\u1161\u11a8"), random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(3000)]
+    expected = SentencePieceProcessor(model_proto=content).encode(texts)
+    assert encode_block(content, block(texts)).to_pylist() == expected
+
+
+def test_every_character_is_mapped_like_the_library():
+    content = library()[0] + standard_rules("nmt_nfkc_cf") + field(3, field(5, True))
+    characters = [chr(code) for code in range(0x30000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(characters[first : first + 64]) for first in range(0, len(characters), 64)]
+    expected = SentencePieceProcessor(model_proto=content)
+    assert expected.encode("Ｔhe") == expected.encode("the")
+    assert encode_block(content, block(texts)).to_pylist() == expected.encode(texts)
+
+
+def test_a_model_with_only_some_byte_pieces_is_refused():
+    with pytest.raises(ValueError, match="incomplete byte fallback"):
+        PieceModel.parse(unigram_model(True, True, n_bytes=100))
 
 
 def test_odd_rows_make_the_round_trip(spark):
