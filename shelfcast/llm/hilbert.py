@@ -6,6 +6,8 @@ import numpy as np
 
 AXES = 16
 AXIS_BITS = 12
+# On each axis, the middle of a cube is shifted to a random quantile between these two.
+SHIFT_QUANTILES = (0.25, 0.75)
 
 
 @dataclass(frozen=True)
@@ -19,11 +21,12 @@ class Curve:
     @classmethod
     def fit(cls, sample: np.ndarray, random: np.random.Generator) -> "Curve":
         """Draw orthogonal axes and a cube twice as wide as the sample, shifted at random."""
-        dimension = sample.shape[1]
-        projection = np.linalg.qr(random.normal(size=(dimension, min(dimension, AXES))))[0]
-        low, high = np.quantile(sample @ projection, [0.01, 0.99], axis=0, method="nearest")
+        projection = _leaning_axes(sample, random)
+        projected = sample @ projection
+        low, high = np.quantile(projected, [0.01, 0.99], axis=0, method="nearest")
         width = float((high - low).max()) or 1.0
-        return cls(projection, low - width * random.random(len(low)), 2 * width)
+        middle = [np.quantile(axis, random.uniform(*SHIFT_QUANTILES)) for axis in projected.T]
+        return cls(projection, np.array(middle) - width, 2 * width)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The place of each vector along the curve. Vectors outside the cube go to its surface."""
@@ -49,3 +52,16 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     levels = np.arange(bits - 1, -1, -1, dtype=axes.dtype)[:, None]
     gray = (axes.T[:, None, :] >> levels & 1).astype(np.uint8).reshape(len(cells), bits * len(axes))
     return np.packbits(np.bitwise_xor.accumulate(gray, axis=1), axis=1)
+
+
+def _leaning_axes(sample: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Random axes, turned by one power step towards the directions in which the sample varies.
+
+    More steps would give all curves the same axes. Rows are scaled alike, so no outlier leads.
+    """
+    dimension = sample.shape[1]
+    deviations = sample - np.median(sample, axis=0)
+    sizes = np.abs(deviations).max(axis=1, keepdims=True)
+    deviations /= np.where(sizes > 0, sizes, 1)
+    drawn = random.normal(size=(dimension, min(dimension, AXES)))
+    return np.linalg.qr(deviations.T @ (deviations @ drawn))[0]

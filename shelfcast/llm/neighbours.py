@@ -24,6 +24,7 @@ from shelfcast.llm.arrays import from_lists, ranges, row_numbers, to_lists
 from shelfcast.llm.cluster import prepare, sorted_runs, store, workspace
 from shelfcast.llm.hilbert import Curve
 from shelfcast.llm.texts import TextBlock
+from shelfcast.operators.filters import union_batches
 from shelfcast.operators.ordering import first_rows, number_rows
 from shelfcast.sources.tables import records_table
 
@@ -31,6 +32,8 @@ NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 MATCHES = "asker long, point long, vec_id long, score double"
 SMALLEST_PAGE, LARGEST_PAGE = 64, 4096
 DISTANCES_AT_ONCE = 1 << 18
+# Every curve shuffles a copy of the vectors. This many copies are on the disks at a time.
+CURVES_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -81,17 +84,25 @@ def nearest_neighbours(
     n_best = k + 1
 
     with workspace() as keep:
-        points = keep(_points(vectors, queries, n_best))
-        n_points, drawn = points.count(), points.orderBy(F.xxhash64("embedding", F.lit(seed)))
-        sample, random = _matrix(drawn.limit(max_sample).toArrow()), np.random.default_rng(seed)
-        places = keep(_places(points, [Curve.fit(sample, random) for _ in range(n_curves)]))
+        with workspace() as hold:
+            points, random = hold(_points(vectors, queries, n_best)), np.random.default_rng(seed)
+            n_points, drawn = points.count(), points.orderBy(F.xxhash64("embedding", F.lit(seed)))
+            sample = _matrix(drawn.limit(max_sample).toArrow())
+            places = hold(_places(points, [Curve.fit(sample, random) for _ in range(n_curves)]))
+
+            probes = drawn.where("asks").limit(max_probes).toArrow()
+            gaps = _curve_gaps(hold(_brute_force(points, probes, n_best)), places)
+            listed = F.collect_list(F.struct("curve", "place")).alias("places")
+            indexed = keep(points.join(places.groupBy("point").agg(listed), "point"))
 
-        probes = drawn.where("asks").limit(max_probes).toArrow()
-        gaps = _curve_gaps(keep(_brute_force(points, probes, n_best)), places)
         window = max(n_best, int(np.quantile(gaps, target_recall, method="higher")))
-        best = keep(_search_windows(places.join(points, "point"), n_points, window, n_best))
+        found = union_batches(
+            keep(_search_windows(placed, n_points, window, n_best))
+            for placed in _by_curves(indexed, n_curves)
+        )
+        best = keep(_best(found.distinct(), n_best))
 
-        askers = points.where("asks").select(F.col("point").alias("asker"), "embedding")
+        askers = indexed.where("asks").select(F.col("point").alias("asker"), "embedding")
         answers = (
             queries.withColumnRenamed("vec_id", "query_id")
             .join(askers, "embedding")
@@ -143,6 +154,13 @@ def _places(points: DataFrame, curves: list[Curve]) -> DataFrame:
     return numbered.select("curve", "point", "place")
 
 
+def _by_curves(indexed: DataFrame, n_curves: int) -> Iterator[DataFrame]:
+    """The points with their ``curve`` and ``place``, a few curves at a time."""
+    placed = indexed.select("*", F.inline("places")).drop("places")
+    for first in range(0, n_curves, CURVES_AT_ONCE):
+        yield placed.where(F.col("curve").between(first, first + CURVES_AT_ONCE - 1))
+
+
 def _brute_force(points: DataFrame, probes: pa.Table, n_best: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

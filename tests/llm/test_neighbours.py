@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from shelfcast.llm.hilbert import hilbert_keys
+from shelfcast.llm.hilbert import AXES, Curve, hilbert_keys
 from shelfcast.llm.neighbours import nearest_neighbours
 from tests.compare import rows, table
 from tests.llm import brute_force
@@ -22,6 +22,14 @@ def test_the_curve_visits_every_cell_by_steps_of_one(axes, bits):
     assert len(set(keys)) == len(cells) and (np.abs(np.diff(walk, axis=0)).sum(axis=1) == 1).all()
 
 
+def test_axes_keep_most_of_the_variance_despite_an_outlier():
+    draw = np.random.default_rng(0)
+    sample = draw.normal(size=(2000, 256)) / np.arange(1, 257)
+    projection = Curve.fit(np.vstack([sample, np.full(256, 1e12)]), draw).projection
+    assert projection.T @ projection == pytest.approx(np.eye(AXES))
+    assert (sample @ projection).var(axis=0).sum() > 0.9 * sample.var(axis=0).sum()
+
+
 def test_narrow_windows_reach_the_recall_on_clusters_with_a_crowd_of_copies(spark, as_if_large):
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(100, 32))[draw.integers(100, size=4500)]
