@@ -23,7 +23,7 @@ from shelfcast.sources.tables import records_table
 log = logging.getLogger(__name__)
 
 # Fitting makes many short passes, so a task should have at least this many rows to work on.
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 10_000
 
 # Every task of a fit carries the lineage of its input. From this many trees on, cutting it pays.
 LONG_FIT_TREES = 50
@@ -151,9 +151,17 @@ def with_feature_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def training_rows(
     train: DataFrame, features: Sequence[str], label: Column, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """``features`` and ``label`` for MLlib, in no more partitions than the rows can keep busy."""
+    """``features`` and ``label`` for MLlib, in no more partitions than the rows can keep busy.
+
+    Feature rows compress so well that a few files may hold them all. They are then dealt out
+    once, or every pass of the fit would leave most cores idle.
+    """
     rows = with_feature_vector(train, features).select("features", label.alias("label"), *keep)
-    return rows.coalesce(max(math.ceil(train.count() / ROWS_PER_TASK), 1))
+    parts = train.select(F.spark_partition_id().alias("part"))
+    n_rows, n_parts = parts.agg(F.count("*"), F.max("part") + 1).first()
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), 1)
+    n_busy = min(n_tasks, train.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_busy) if n_rows and n_parts < n_busy else rows.coalesce(n_tasks)
 
 
 def fit_model(

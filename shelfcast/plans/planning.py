@@ -40,7 +40,7 @@ from shelfcast.operators.series import (
     daily_totals,
     family_totals,
 )
-from shelfcast.session import map_concurrently
+from shelfcast.session import map_concurrently, run_concurrently
 from shelfcast.sources.csv_files import export_forecast_csv
 from shelfcast.sources.published import current_version, publish
 from shelfcast.sources.storage import materialize, output_folder
@@ -246,19 +246,23 @@ def forecast_report(
         features = [*(ITEM_FEATURES if level == "store_item" else STORE_FEATURES), *families]
         return train_and_record(store, run, learned, test, features, window.trees, level)
 
-    if window.run_id:
-        model = store.load_model(window.run_id, level)
-    else:
-        model = stored_model(store, run, train)
+    requested = store.load_model(window.run_id, level) if window.run_id else None
     table = materialize(selected) if window.selection else whole_chain()
-    gaps = publish(calendar_gaps(table, keys), f"{outputs}/missing_days")
+    model, gaps = run_concurrently(
+        spark,
+        lambda: requested or stored_model(store, run, train),
+        lambda: publish(calendar_gaps(table, keys), f"{outputs}/missing_days"),
+    )
     rows = forecast_window(table, keys, window.first_day, window.horizon)
     if min_days:
         rows = rows.join(gaps.where(F.col("observed_days") >= min_days), list(keys), "semi")
     scored = model.score(rows, keys)
     shown = publish(scored if window.show_actuals else scored.drop("y_true"), f"{outputs}/forecast")
-    publish(forecast_summary(shown, keys), f"{outputs}/summary")
-    export_forecast_csv(shown, keys, f"{outputs}/forecast_csv")
+    run_concurrently(
+        spark,
+        lambda: publish(forecast_summary(shown, keys), f"{outputs}/summary"),
+        lambda: export_forecast_csv(shown, keys, f"{outputs}/forecast_csv"),
+    )
     return shown
 
 

@@ -37,3 +37,8 @@ def map_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """`map_concurrently` for actions of different kinds. The results are in their order."""
+    return map_concurrently(spark, lambda action: action(), actions)

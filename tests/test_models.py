@@ -74,6 +74,15 @@ def test_cutting_the_lineage_of_a_long_fit_changes_nothing(model, train, march,
     assert rows(again.score(march, SERIES)) == rows(model.score(march, SERIES))
 
 
+def test_training_rows_of_one_partition_are_dealt_out_whole(spark, train, monkeypatch):
+    together = regression.training_rows(train.coalesce(1), SALES_FEATURES, train.units)
+    monkeypatch.setattr(regression, "ROWS_PER_TASK", train.count() // 2)
+    dealt = regression.training_rows(train.coalesce(1), SALES_FEATURES, train.units)
+    assert together.rdd.getNumPartitions() == 1
+    assert dealt.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+    assert rows(dealt, "label") == rows(train, "units")
+
+
 def test_without_training_rows_the_model_predicts_zero(train, march):
     untrained = fit_boosted_trees(train.limit(0), SALES_FEATURES, TreeSettings())
     assert set(rows(untrained.predict(march), "y_pred")) == {(0.0,)}
