@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
-from shelfcast.llm.arrays import from_lists, ranges, row_numbers, to_lists
+from shelfcast.llm.arrays import from_lists, ranges, to_lists
 from shelfcast.llm.cluster import prepare, sorted_runs, store, workspace
 from shelfcast.llm.hilbert import Curve
 from shelfcast.llm.texts import TextBlock
+from shelfcast.llm.vectors import Packing
 from shelfcast.operators.filters import union_batches
 from shelfcast.operators.ordering import first_rows, number_rows
 from shelfcast.sources.tables import records_table
@@ -31,7 +32,9 @@ from shelfcast.sources.tables import records_table
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 MATCHES = "asker long, point long, vec_id long, score double"
 SMALLEST_PAGE, LARGEST_PAGE = 64, 4096
-DISTANCES_AT_ONCE = 1 << 18
+NUMBERS_AT_ONCE = 1 << 18
+# A squared distance from a matrix product is off by less than this share of the squared norms.
+ROUNDING = 1e-12
 # Every curve shuffles a copy of the vectors. This many copies are on the disks at a time.
 CURVES_AT_ONCE = 2
 
@@ -67,37 +70,42 @@ def nearest_neighbours(
     double precision as ``score``.
 
     Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
-    number, or differ from the most common length. Repeated rows count once. The curves are scaled
-    on at most ``max_sample`` vectors and the window is sized on at most ``max_probes`` queries,
-    but every vector is indexed and every query answered. An empty table gives no rows.
+    number, or differ from the length that most distinct vectors have. Repeated rows count once.
+    The curves are scaled on at most ``max_sample`` vectors and the window is sized on at most
+    ``max_probes`` queries, but every vector is indexed and every query answered. An empty table
+    gives no rows.
     """
     if k < 1 or n_curves < 1 or not 0 < target_recall <= 1:
         raise ValueError("k and n_curves must be positive and target_recall within (0, 1]")
     spark = vectors.sparkSession
     prepare(spark)
-    vectors, queries = _usable(vectors), _usable(queries)
-    dimension = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    if dimension is None:
-        return Search(records_table(spark, [], NEIGHBOURS), 0, 0, 1.0)
-    vectors, queries = (df.where(F.size("embedding") == dimension) for df in (vectors, queries))
+    packing = Packing.of(vectors, queries)
     # One more than k, because a query may find itself.
     n_best = k + 1
+    ranker = _Ranker(packing, n_best)
 
     with workspace() as keep:
+        queries = keep(packing.usable_rows(queries))
         with workspace() as hold:
-            points, random = hold(_points(vectors, queries, n_best)), np.random.default_rng(seed)
-            n_points, drawn = points.count(), points.orderBy(F.xxhash64("embedding", F.lit(seed)))
-            sample = _matrix(drawn.limit(max_sample).toArrow())
-            places = hold(_places(points, [Curve.fit(sample, random) for _ in range(n_curves)]))
+            points = hold(_points(packing.usable_rows(vectors), queries, n_best))
+            points, n_points = _of_common_length(points)
+            if not n_points:
+                return Search(records_table(spark, [], NEIGHBOURS), 0, 0, 1.0)
+
+            drawn = points.orderBy(F.xxhash64("embedding", F.lit(seed)))
+            sample = packing.matrix(drawn.limit(max_sample).toArrow()["embedding"])
+            random = np.random.default_rng(seed)
+            curves = [Curve.fit(sample, random) for _ in range(n_curves)]
+            places = hold(_places(points, curves, packing))
 
             probes = drawn.where("asks").limit(max_probes).toArrow()
-            gaps = _curve_gaps(hold(_brute_force(points, probes, n_best)), places)
+            gaps = _curve_gaps(hold(_brute_force(points, probes, ranker)), places)
             listed = F.collect_list(F.struct("curve", "place")).alias("places")
             indexed = keep(points.join(places.groupBy("point").agg(listed), "point"))
 
         window = max(n_best, int(np.quantile(gaps, target_recall, method="higher")))
         found = union_batches(
-            keep(_search_windows(placed, n_points, window, n_best))
+            keep(_search_windows(placed, n_points, window, ranker))
             for placed in _by_curves(indexed, n_curves)
         )
         best = keep(_best(found.distinct(), n_best))
@@ -116,31 +124,80 @@ def nearest_neighbours(
     return Search(neighbours, n_points, window, float((gaps <= window).mean()))
 
 
-def _usable(df: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return df.where(usable).select(F.col("vec_id").cast("long"), "embedding")
+@dataclass(frozen=True)
+class _Ranker:
+    """Finds, within a task, the ``n_best`` points nearest to each asker."""
+
+    packing: Packing
+    n_best: int
+
+    def matches(self, askers: pa.Table, points: pa.Table) -> Iterator[pa.RecordBatch]:
+        """The exact distances to the ids of each asker's nearest points, ties included."""
+        if not len(askers):
+            return
+        wanted, vectors = (self.packing.matrix(rows["embedding"]) for rows in (askers, points))
+        ids, id_offsets = from_lists(points["ids"])
+        for rows, columns in self._shortlist(wanted, vectors):
+            scores = np.sqrt(((vectors[columns] - wanted[rows]) ** 2).cumsum(axis=1)[:, -1])
+            n_ids = np.diff(id_offsets)[columns]
+            yield pa.record_batch(
+                {
+                    "asker": np.repeat(askers["point"].to_numpy()[rows], n_ids),
+                    "point": np.repeat(points["point"].to_numpy()[columns], n_ids),
+                    "vec_id": ids[ranges(id_offsets[columns], n_ids)],
+                    "score": np.repeat(scores, n_ids),
+                }
+            )
+
+    def _shortlist(self, wanted: np.ndarray, vectors: np.ndarray) -> Iterator[tuple]:
+        """The pairs that a matrix product cannot rule out, with room for its rounding error.
+
+        Squared distances are compared without the asker's own square, which they all share.
+        """
+        squares, nth = (vectors**2).sum(axis=1), min(self.n_best, len(vectors)) - 1
+        n_askers, n_pairs = (max(1, NUMBERS_AT_ONCE // size) for size in vectors.shape)
+        for first in range(0, len(wanted), n_askers):
+            block = wanted[first : first + n_askers]
+            at_least = (-2 * block) @ vectors.T
+            at_most = at_least + (1 + ROUNDING) * squares
+            at_least += (1 - ROUNDING) * squares
+            at_most.partition(nth, axis=1)
+            limits = at_most[:, nth] + 2 * ROUNDING * (block**2).sum(axis=1)
+            pairs = np.flatnonzero(~(at_least > limits[:, None])) + first * len(vectors)
+            for start in range(0, len(pairs), n_pairs):
+                yield np.divmod(pairs[start : start + n_pairs], len(vectors))
 
 
 def _points(vectors: DataFrame, queries: DataFrame, n_best: int) -> DataFrame:
     """Each distinct vector, whether a query has it, and those of its ids that can win a tie."""
+    # A query's mark has no id and takes the first rank, so one shuffle ranks and groups all rows.
+    marked = vectors.unionByName(queries.select("embedding").distinct(), allowMissingColumns=True)
     by_id = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    winners = vectors.withColumn("by_id", by_id).where(F.col("by_id") <= n_best).drop("by_id")
-    asked = queries.select(F.lit(None).cast("long").alias("vec_id"), "embedding")
     return (
-        winners.unionByName(asked)
+        marked.withColumn("by_id", by_id)
+        .where(F.col("by_id") <= n_best + 1)
         .groupBy("embedding")
         .agg(F.collect_set("vec_id").alias("ids"), F.some(F.isnull("vec_id")).alias("asks"))
         .withColumn("point", F.monotonically_increasing_id())
     )
 
 
-def _places(points: DataFrame, curves: list[Curve]) -> DataFrame:
+def _of_common_length(points: DataFrame) -> tuple[DataFrame, int]:
+    """The points of the length that most candidates have, and their number."""
+    size = F.octet_length("embedding")
+    sizes = points.groupBy(size.alias("size")).agg(
+        F.count_if(F.size("ids") > 0).alias("n_candidates"), F.count("*").alias("n_points")
+    )
+    common = sizes.orderBy(F.desc("n_candidates"), "size").first()
+    return (points.where(size == common["size"]), common["n_points"]) if common else (points, 0)
+
+
+def _places(points: DataFrame, curves: list[Curve], packing: Packing) -> DataFrame:
     """Number the points along each ``curve``, from 1, as ``place``."""
 
     @F.arrow_udf("array<binary>")
     def curve_keys(embeddings: pa.Array) -> pa.Array:
-        vectors = _matrix(pa.table({"embedding": embeddings}))
+        vectors = packing.matrix(embeddings)
         keys = np.stack([curve.keys(vectors) for curve in curves], axis=1)
         flat = TextBlock(keys.ravel(), np.arange(0, keys.size + 1, keys.shape[2])).to_arrow()
         return to_lists(flat.cast(pa.binary()), np.arange(len(vectors) + 1) * len(curves))
@@ -161,12 +218,12 @@ def _by_curves(indexed: DataFrame, n_curves: int) -> Iterator[DataFrame]:
         yield placed.where(F.col("curve").between(first, first + CURVES_AT_ONCE - 1))
 
 
-def _brute_force(points: DataFrame, probes: pa.Table, n_best: int) -> DataFrame:
+def _brute_force(points: DataFrame, probes: pa.Table, ranker: _Ranker) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest(probes, pa.table(batch), n_best)
+            yield from ranker.matches(probes, pa.table(batch))
 
-    return _best(points.where(F.size("ids") > 0).mapInArrow(compare, MATCHES), n_best)
+    return _best(points.where(F.size("ids") > 0).mapInArrow(compare, MATCHES), ranker.n_best)
 
 
 def _curve_gaps(truth: DataFrame, places: DataFrame) -> np.ndarray:
@@ -181,7 +238,7 @@ def _curve_gaps(truth: DataFrame, places: DataFrame) -> np.ndarray:
     return np.array([row.gap for row in gaps.collect()] or [0])
 
 
-def _search_windows(placed: DataFrame, n_points: int, window: int, n_best: int) -> DataFrame:
+def _search_windows(placed: DataFrame, n_points: int, window: int, ranker: _Ranker) -> DataFrame:
     """Compare each query with all pages that its windows touch, and keep its best matches."""
     page_size, place = min(max(window // 2, SMALLEST_PAGE), LARGEST_PAGE), F.col("place")
     first = F.floor(F.greatest(place - window, F.lit(0)) / page_size)
@@ -199,48 +256,12 @@ def _search_windows(placed: DataFrame, n_points: int, window: int, n_best: int)
                 if not asks:
                     page.append(run)
                 elif page:
-                    yield from _closest(pa.table(run), pa.Table.from_batches(page), n_best)
+                    yield from ranker.matches(pa.table(run), pa.Table.from_batches(page))
 
     paged = held.unionByName(asking).repartition("curve", "page")
     matches = paged.sortWithinPartitions("curve", "page", "asks").mapInArrow(search, MATCHES)
-    return _best(matches.distinct(), n_best)
-
-
-def _closest(askers: pa.Table, points: pa.Table, n_best: int) -> Iterator[pa.RecordBatch]:
-    """The exact distances to each asker's nearest points, ties included.
-
-    A matrix product shortlists them, with room for its rounding error.
-    """
-    if not len(askers):
-        return
-    vectors, wanted = _matrix(points), _matrix(askers)
-    squares, (ids, id_offsets) = (vectors**2).sum(axis=1), from_lists(points["ids"])
-    nth, step = min(n_best, len(points)) - 1, max(1, DISTANCES_AT_ONCE // len(points))
-    for first in range(0, len(wanted), step):
-        block = wanted[first : first + step]
-        scale = (block**2).sum(axis=1)[:, None] + squares
-        rough, error = scale - 2 * block @ vectors.T, 1e-12 * scale
-        limit = np.partition(rough + error, nth, axis=1)[:, [nth]]
-        shortlists = [np.flatnonzero(~too_far) for too_far in rough - error > limit]
-        scores = [
-            np.sqrt(((vectors[shortlist] - vector) ** 2).cumsum(axis=1)[:, -1])
-            for vector, shortlist in zip(block, shortlists)
-        ]
-        rows, columns = row_numbers(list(map(len, shortlists))), np.concatenate(shortlists)
-        n_ids = np.diff(id_offsets)[columns]
-        yield pa.record_batch(
-            {
-                "asker": np.repeat(askers["point"].to_numpy()[first + rows], n_ids),
-                "point": np.repeat(points["point"].to_numpy()[columns], n_ids),
-                "vec_id": ids[ranges(id_offsets[columns], n_ids)],
-                "score": np.repeat(np.concatenate(scores), n_ids),
-            }
-        )
+    return _best(matches.distinct(), ranker.n_best)
 
 
 def _best(matches: DataFrame, n_best: int) -> DataFrame:
     return first_rows(matches, ["asker"], ["score", "vec_id"], n_best).drop("row_no")
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return from_lists(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)

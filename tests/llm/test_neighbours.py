@@ -7,11 +7,13 @@ import pytest
 
 from shelfcast.llm.hilbert import AXES, Curve, hilbert_keys
 from shelfcast.llm.neighbours import nearest_neighbours
+from shelfcast.llm.vectors import Packing
 from tests.compare import rows, table
 from tests.llm import brute_force
 from tests.llm.made_up import untidy
 
 VECTORS = "vec_id long, embedding array<double>"
+SINGLE_VECTORS = "vec_id long, embedding array<float>"
 
 
 @pytest.mark.parametrize(("axes", "bits"), [(1, 4), (2, 4), (3, 3), (5, 2)])
@@ -56,6 +58,24 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows(search.neighbours) == [(4, 1, 1, 0.0), (4, 2, 2, 2.0), (4, 3, 3, 2.0)]
 
 
+def test_single_precision_stays_small_and_both_zeros_pack_alike(spark):
+    df = table(spark, SINGLE_VECTORS, (1, [0.1, 0.0]), (2, [0.1, -0.0]), (3, [0.1, None]))
+    packed = np.array([0.1, 0], np.float32).tobytes()
+    assert rows(Packing.of(df).usable_rows(df)) == [(1, packed), (2, packed)]
+
+
+def test_queries_keep_a_higher_precision_than_the_vectors_have(spark):
+    vectors, queries = table(spark, SINGLE_VECTORS, (1, [0.1])), table(spark, VECTORS, (2, [0.1]))
+    (found,) = nearest_neighbours(vectors, queries).neighbours.collect()
+    assert tuple(found) == (2, 1, 1, float(np.float32(0.1)) - 0.1)
+
+
+def test_small_distances_far_from_the_origin_are_ranked_exactly(spark):
+    df = table(spark, VECTORS, *((40 - step, [1e9, 1e9 + step / 64]) for step in range(41)))
+    search = nearest_neighbours(df, df.where("vec_id = 40"), k=3)
+    assert rows(search.neighbours) == [(40, step, 40 - step, step / 64) for step in (1, 2, 3)]
+
+
 def test_no_queries_give_no_rows(spark):
     df = table(spark, VECTORS, (1, [1.0]))
     assert rows(nearest_neighbours(df, df.limit(0)).neighbours) == []
