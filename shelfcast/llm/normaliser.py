@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfcast.llm.arrays import offsets_of, ranges
-from shelfcast.llm.piece_model import SPACE_MARK, PieceModel
+from shelfcast.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from shelfcast.llm.texts import TextBlock
+from shelfcast.llm.trie import Arcs, Trie
 
 SPACE = ord(" ")
 
@@ -19,16 +20,21 @@ _LABEL_BITS = 0x800000FF
 _VALUE_BITS = 0x7FFFFFFF
 _HAS_LEAF = 1 << 8
 _FAR_OFFSET = 1 << 9
+# In place of a replacement's offset, this says that the bytes read stay as they are.
+_COPY = _VALUE_BITS
 
 
 class CharacterMap:
     """Replaces, from left to right, the longest string that has a rule, and copies all else.
 
     A model file holds the rules as a double-array trie (Aoe, 1989) whose leaves point into a list
-    of zero-terminated replacements. The trie is used as the transition table as it is.
+    of zero-terminated replacements. The trie is used as the transition table as it is. A
+    user-defined piece goes before any rule that starts at the same byte, and is copied.
     """
 
-    def __init__(self, content: bytes):
+    def __init__(self, model: PieceModel):
+        content, pieces = model.character_map, model.ids_of(Kind.USER_DEFINED)
+        self.protected = Trie({piece.replace(b" ", SPACE_MARK): _COPY for piece in pieces})
         size = int.from_bytes(content[:4], "little")
         self.units = np.frombuffer(content, "<u4", size // 4, 4).astype(np.int64)
         jumps = self.units >> 10 << np.where(self.units & _FAR_OFFSET, 8, 0)
@@ -38,9 +44,11 @@ class CharacterMap:
 
     def apply(self, block: TextBlock) -> TextBlock:
         """The output for each text."""
-        starts, ends, sources = self._longest_matches(block)
-        taken = _leftmost(starts, ends)
-        starts, read, sources = starts[taken], (ends - starts)[taken], sources[taken]
+        rules, protected = self._longest_matches(block), self.protected.matches(block)
+        rules = rules.select(~np.isin(rules.starts, protected.starts))
+        taken = Arcs.union(rules, protected).leftmost_longest()
+        starts, ends, sources = taken.select(taken.ids != _COPY)
+        read = ends - starts
         written = self.terminators[np.searchsorted(self.terminators, sources)] - sources
         data = np.insert(
             np.delete(block.data, ranges(starts, read)),
@@ -50,7 +58,7 @@ class CharacterMap:
         growth = offsets_of(written - read)[np.searchsorted(starts, block.offsets)]
         return TextBlock(data, block.offsets + growth)
 
-    def _longest_matches(self, block: TextBlock) -> tuple[np.ndarray, ...]:
+    def _longest_matches(self, block: TextBlock) -> Arcs:
         """Wherever a rule starts: that place, the end of the longest one, and its replacement."""
         limits = np.repeat(block.offsets[1:], block.lengths)
         ends, sources = np.zeros((2, len(block.data)), np.int64)
@@ -66,7 +74,7 @@ class CharacterMap:
             alive = starts + depth < limits[starts]
             starts, states = starts[alive], states[alive]
         matched = np.flatnonzero(ends)
-        return matched, ends[matched], sources[matched]
+        return Arcs(matched, ends[matched], sources[matched])
 
 
 class Normaliser:
@@ -79,7 +87,7 @@ class Normaliser:
     AT_START, IN_TEXT, AFTER_SPACE = range(3)
 
     def __init__(self, model: PieceModel):
-        self.characters = CharacterMap(model.character_map) if model.character_map else None
+        self.characters = CharacterMap(model) if model.character_map else None
         self.leads, self.squeezes = model.adds_leading_space, model.squeezes_spaces
         self.writes_space = np.zeros((3, 2), bool)
         self.writes_space[self.AT_START] = self.leads, self.leads and not self.squeezes
@@ -124,17 +132,5 @@ class Normaliser:
         return states
 
 
-def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Mark the matches that a reader meets who goes on from the end of each one."""
-    following = np.searchsorted(starts, ends)
-    # A match that no earlier one reaches into is always met, so all chains start at once.
-    reached = np.flatnonzero(starts >= np.maximum.accumulate(np.append(0, ends))[:-1])
-    taken = np.append(np.zeros(len(starts), bool), True)
-    while len(reached):
-        taken[reached] = True
-        reached = following[reached][~taken[following[reached]]]
-    return taken[:-1]
-
-
 def _look_up(table: np.ndarray, keys: bytes) -> np.ndarray:
     return np.frombuffer(keys.translate(table.tobytes().ljust(256, b"\0")), bool)

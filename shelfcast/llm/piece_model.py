@@ -54,8 +54,8 @@ class PieceModel:
             "an incomplete byte fallback": kinds.count(Kind.BYTE) not in (0, len(BYTE_PIECES)),
             "spaces as suffixes": trainer.get(24),
             "a character map for decoding": denormaliser.get(2),
-            "unescaped spaces": not normaliser.get(5, 1),
-            "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds),
+            "unescaped spaces": not normaliser.get(5, 1) or any(b" " in e[1] for e in entries),
+            "unused pieces": Kind.UNUSED in kinds,
         }
         if found := [feature for feature, is_used in unsupported.items() if is_used]:
             raise ValueError(f"Unsupported SentencePiece model: {', '.join(found)}")

@@ -11,50 +11,35 @@ pieces is the BPE encoding of its text exactly if each two neighbours are that o
 (Berglund and van der Merwe, 2023). So its weights come from an acceptor whose state is the last
 piece: the next one weighs 1 if it may follow, and is impossible otherwise.
 
+A user-defined piece, such as a tag or a line break, weighs next to nothing in a unigram model. In
+a BPE model it is the only arc over its bytes, and merges with nothing.
+
 Every step advances all texts of a block at once.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from shelfcast.llm.arrays import GOLDEN, from_lists, offsets_of, row_numbers, run_offsets, to_lists
 from shelfcast.llm.normaliser import SPACE, Normaliser
-from shelfcast.llm.piece_model import BYTE_PIECES, Kind, PieceModel
+from shelfcast.llm.piece_model import BYTE_PIECES, SPACE_MARK, Kind, PieceModel
 from shelfcast.llm.texts import TextBlock
+from shelfcast.llm.trie import Arcs, Trie
 
 PAIR_CACHE_BITS = 21
 # In a unigram model, an unknown character weighs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
-
-
-class Arcs(NamedTuple):
-    """The arcs of a lattice: the bytes that each one reads, and the id that it writes."""
-
-    starts: np.ndarray
-    ends: np.ndarray
-    ids: np.ndarray
-
-    def unbridged(self, n_bytes: int) -> np.ndarray:
-        """The positions from 0 to ``n_bytes`` that lie inside no arc."""
-        entered = np.bincount(self.starts + 1, minlength=n_bytes + 1)
-        left = np.bincount(self.ends, minlength=n_bytes + 1)
-        return np.flatnonzero(np.cumsum(entered - left) == 0)
+# A user-defined piece weighs this much less than nothing for each byte after its first.
+USER_PIECE_BONUS = 0.1
 
 
 class Lexicon:
     """The closure of a byte trie that writes piece ids, with a byte id for unknown characters."""
 
     def __init__(self, model: PieceModel, pieces: dict[bytes, int]):
-        states = {b"": 0}
-        for piece in pieces:
-            for size in range(1, len(piece) + 1):
-                states.setdefault(piece[:size], len(states))
-        # The n-th transition leads to state n + 1.
-        self.transitions = pd.Index([states[s[:-1]] << 8 | s[-1] for s in states if s], np.int64)
-        self.outputs = np.array([pieces.get(state, -1) for state in states], np.int32)
+        self.trie = Trie(pieces)
+        self.is_fixed = (np.array(model.kinds) == Kind.USER_DEFINED) & model.is_bpe
         self.is_character = np.zeros(len(model.pieces), bool)
         self.is_character[[i for piece, i in pieces.items() if len(piece.decode()) == 1]] = True
         fallback = model.ids_of(Kind.BYTE)
@@ -62,23 +47,21 @@ class Lexicon:
 
     def compose(self, block: TextBlock) -> Arcs:
         """The lattice of all ways to spell the block's texts."""
-        limits = np.repeat(block.offsets[1:], block.lengths)
-        starts, depth = np.arange(len(block.data)), 0
-        states, found = np.zeros_like(starts), []
-        while len(starts) or not found:
-            states = self.transitions.get_indexer(states << 8 | block.data[starts + depth]) + 1
-            depth, ids = depth + 1, self.outputs[states]
-            final = np.flatnonzero(ids >= 0)
-            found.append(Arcs(starts[final], starts[final] + depth, ids[final]))
-            alive = np.flatnonzero((states > 0) & (starts + depth < limits[starts]))
-            starts, states = starts[alive], states[alive]
-
-        is_unknown = np.ones(len(block.data), bool)
-        for size, arcs in enumerate(found[:4], 1):
-            is_unknown[arcs.starts[self.is_character[arcs.ids], None] + np.arange(size)] = False
-        unknown = np.flatnonzero(is_unknown)
-        found.insert(0, Arcs(unknown, unknown + 1, self.byte_ids[block.data[unknown]]))
-        return Arcs(*map(np.concatenate, zip(*found)))
+        pieces = self.trie.matches(block)
+        characters = pieces.select(self.is_character[pieces.ids])
+        edges = np.zeros(len(block.data) + 1, np.int8)
+        edges[characters.starts] = 1
+        edges[characters.ends] -= 1
+        unknown = np.flatnonzero(np.cumsum(edges[:-1], dtype=np.int8) == 0)
+        arcs = Arcs.union(Arcs(unknown, unknown + 1, self.byte_ids[block.data[unknown]]), pieces)
+        return self._through_fixed_pieces(arcs) if self.is_fixed.any() else arcs
+
+    def _through_fixed_pieces(self, arcs: Arcs) -> Arcs:
+        """Choose the fixed pieces from left to right, and remove every arc that overlaps one."""
+        fixed = arcs.select(self.is_fixed[arcs.ids]).leftmost_longest()
+        n_begun = np.searchsorted(fixed.starts, arcs.ends)
+        n_over = np.searchsorted(fixed.ends, arcs.starts, "right")
+        return Arcs.union(arcs.select(n_begun == n_over), fixed)
 
 
 class UnigramWeights:
@@ -92,6 +75,8 @@ class UnigramWeights:
         for byte, piece in enumerate(BYTE_PIECES):
             continues_character = byte >> 6 == 2
             self.costs[fallback[piece]] = 0 if continues_character else unknown
+        for piece, number in model.ids_of(Kind.USER_DEFINED).items():
+            self.costs[number] = -USER_PIECE_BONUS * (len(piece.replace(b" ", SPACE_MARK)) - 1)
 
     def weigh(self, _: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The weight of each piece, whatever came before."""
@@ -113,8 +98,10 @@ class MergeWeights:
         self.left_edges = np.repeat(np.arange(self.size, dtype=np.int32)[:, None], self.n_steps, 1)
         self.right_edges = self.left_edges.copy()
         self.pieces, merges = {}, {}
+        fixed = {piece.decode() for piece in model.ids_of(Kind.USER_DEFINED)}
         for piece, number in vocabulary.items():
-            if self._record_merges(piece, vocabulary, model.scores):
+            can_merge = fixed.isdisjoint(piece.decode())
+            if can_merge and self._record_merges(piece, vocabulary, model.scores):
                 self.pieces[piece] = number
             for cut in range(1, len(piece)):
                 if piece[:cut] in vocabulary and piece[cut:] in vocabulary:
@@ -176,8 +163,9 @@ class Transducer:
         model = model.with_byte_pieces()
         self.normaliser = Normaliser(model)
         self.weights = MergeWeights(model) if model.is_bpe else UnigramWeights(model)
-        self.lexicon = Lexicon(model, self.weights.pieces)
-        self.spans_words = any(b" " in piece.lstrip(b" ") for piece in self.weights.pieces)
+        pieces = self.weights.pieces | model.ids_of(Kind.USER_DEFINED)
+        self.lexicon = Lexicon(model, pieces)
+        self.spans_words = any(b" " in piece.lstrip(b" ") for piece in pieces)
 
     def word_starts(self, normalised: TextBlock) -> np.ndarray:
         """Mark positions that every path goes through, so that the lattice can be cut there."""
@@ -240,6 +228,7 @@ class Speller:
     def __init__(self, model: PieceModel):
         spellings = {
             Kind.NORMAL: lambda piece: piece,
+            Kind.USER_DEFINED: lambda piece: piece,
             Kind.BYTE: lambda piece: bytes([int(piece[3:5], 16)]),
             Kind.CONTROL: lambda _: b"",
             Kind.UNKNOWN: lambda _: model.unknown_text,

@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from shelfcast.llm.arrays import from_lists
 from shelfcast.llm.inputs import PIECE_MODEL, tokenizer_path
 from shelfcast.llm.piece_model import Kind, PieceModel
 from shelfcast.llm.pieces import decode_pieces, encode_block, encode_pieces
-from shelfcast.llm.transducer import Transducer
+from shelfcast.llm.transducer import Speller, Transducer
 from tests.compare import rows, table
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, block, documents, untidy
 
@@ -112,6 +113,23 @@ def test_every_character_is_mapped_like_the_library():
     assert encode_block(content, block(texts)).to_pylist() == expected.encode(texts)
 
 
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("is_bpe", [True, False])
+def test_user_defined_pieces_equal_the_library(rules, is_bpe):
+    # Made up for the test: pieces that overlap, hold a space mark, or that the map would rewrite.
+    added = ["<Tag>", "<Tag>>", "g>ba", "\n", "\n\n\n", "Ａb", "b▁<", "ｶ"]
+    entries = (field(1, field(1, piece.encode()) + field(3, Kind.USER_DEFINED)) for piece in added)
+    base = library()[0] if is_bpe else unigram_model(True, True)
+    content = base + b"".join(entries) + standard_rules(rules) + field(3, field(5, True))
+    parts, draw = [*added[:3], *"aab  <>ＡｶﾞT語", "Tag", "a\n", "b\n\n\n"], random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(3000)]
+    expected = SentencePieceProcessor(model_proto=content)
+    found = encode_block(content, block(texts))
+    assert found.to_pylist() == expected.encode(texts)
+    spelled = Speller(PieceModel.parse(content)).spell(*from_lists(found))
+    assert spelled.strings() == [expected.decode(ids) for ids in found.to_pylist()]
+
+
 def test_a_model_with_only_some_byte_pieces_is_refused():
     with pytest.raises(ValueError, match="incomplete byte fallback"):
         PieceModel.parse(unigram_model(True, True, n_bytes=100))
