@@ -23,6 +23,7 @@ CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public-dom
 LEGAL_FRAGMENTS = (
     "licen", "copyright", "©", "reserved", "reservados", "réservés", "vorbehalten", "permission",
     "redistribut", "warrant", "endorse", "commons", "domain", "gpl", "cc0", "cc by", "cc-by",
+    "acknowledgement", "acknowledgment", "misrepresented",
 )
 
 _GAP = r"(?:\S+ ){0,14}?"
@@ -64,9 +65,20 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
         "ISC": ("permissive", r"isc license|(?:license|identifier) isc"),
         "BSD-2-Clause": ("permissive", r"bsd 2 clause|(?:2 clause|simplified) bsd"),
         "BSD-3-Clause": ("permissive", r"bsd 3 clause|(?:3 clause|new|modified) bsd"),
+        "BSD-4-Clause": ("permissive", r"bsd 4 clause|(?:4 clause|original) bsd"),
+        "0BSD": ("permissive", r"0bsd|bsd zero clause|zero clause bsd"),
+        "Zlib": ("permissive", r"zlib (?:libpng )?license|(?:license|identifier) zlib"),
+        "Artistic-2.0": ("permissive", r"artistic (?:license )?(?:version |v ?)?2"),
         "BSL-1.0": ("permissive", r"boost software license|bsl 1\.0"),
         "MPL-2.0": ("copyleft", r"(?:mozilla public license|mpl) (?:version |v ?)?2"),
         "EPL-2.0": ("copyleft", r"(?:eclipse public license|epl) (?:version |v ?)?2"),
+        "MPL-1.1": ("copyleft", r"(?:mozilla public license|mpl) (?:version |v ?)?1\.1"),
+        "EPL-1.0": ("copyleft", r"(?:eclipse public license|epl) (?:version |v ?)?1"),
+        "EUPL": ("copyleft", r"european union public license|eupl"),
+        "CDDL": ("copyleft", r"common development and distribution license|cddl"),
+        "ODbL-1.0": ("copyleft", r"open database license|odbl"),
+        "SSPL-1.0": ("restricted", r"server side public license|sspl"),
+        "BUSL-1.1": ("restricted", r"business source license|busl"),
         "GFDL": ("copyleft", r"gnu free documentation license"),
         "CC0-1.0": ("public-domain", r"cc0|creative commons zero"),
         "Unlicense": (
@@ -106,9 +118,15 @@ SENTENCES = {
     "IscGrant": (
         "permission to use copy modify and (?:or )?distribute this software for any purpose"
     ),
+    "IscNotice": "copyright notice and this permission notice appear in all copies",
+    "ZlibGrant": "permission is granted to anyone to use this software for any purpose",
+    "ZlibOrigin": "the origin of this software must not be misrepresented",
+    "ZlibThanks": "in the product documentation would be appreciated",
+    "ZlibChanges": "altered source versions must be plainly marked as such",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
     "BsdSource": "redistributions of source code must retain the (?:above )?copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
+    "BsdAdvertising": "advertising materials mentioning features or use of this software",
     "BsdEndorsement": "be used to endorse or promote products derived from this software",
     "ApacheCompliance": "you may not use this file except in compliance with the license",
     "ApacheCopy": "you may obtain a copy of the license at",
@@ -126,12 +144,21 @@ _BSD = (*_HOLDER, "BsdGrant", "BsdSource", "BsdBinary")
 
 # Rules apply in this order, and each consumes the sentences that it matches. So a longer licence
 # goes before one that it contains, and reserved rights count only where no grant follows them.
+# A grant that breaks off before its conditions is read as the licence that has conditions.
 RULES = (
+    Rule("BSD-4-Clause", "permissive", (*_BSD, "BsdAdvertising", "BsdEndorsement", "AsIs?")),
     Rule("BSD-3-Clause", "permissive", (*_BSD, "BsdEndorsement", "AsIs?")),
     Rule("BSD-2-Clause", "permissive", (*_BSD, "AsIs?")),
     Rule("MIT", "permissive", (*_HOLDER, "MitGrant", "MitNotice", "AsIs?")),
     Rule("MIT-0", "permissive", (*_HOLDER, "MitGrant", "AsIs")),
-    Rule("ISC", "permissive", (*_HOLDER, "IscGrant", "AsIs?")),
+    Rule("ISC", "permissive", (*_HOLDER, "IscGrant", "IscNotice", "AsIs?")),
+    Rule("0BSD", "permissive", (*_HOLDER, "IscGrant", "AsIs")),
+    Rule("ISC", "permissive", (*_HOLDER, "IscGrant")),
+    Rule(
+        "Zlib",
+        "permissive",
+        (*_HOLDER, "AsIs?", "ZlibGrant", "ZlibOrigin", "ZlibThanks?", "ZlibChanges"),
+    ),
     *(
         Rule(
             f"{family}-{v}",

@@ -17,6 +17,20 @@ MIT = [
     "The above copyright notice and this permission notice shall be included in all copies. ",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
 ]
+ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: it includes software by the holder.\n"
+)
+ISC = [
+    "Permission to use, copy, modify, and/or distribute this software for any purpose is granted",
+    ", provided that the above copyright notice and this permission notice appear in all copies",
+]
+ZLIB = (
+    "This software is provided 'as-is', without any express or implied warranty. Permission is "
+    "granted to anyone to use this software for any purpose. 1. The origin of this software must "
+    "not be misrepresented. An acknowledgment in the product documentation would be appreciated. "
+    "2. Altered source versions must be plainly marked as such, and must not be misrepresented."
+)
 GNU = (
     "This library is free software; you can redistribute it and/or modify it under the terms of "
     "the GNU Lesser General Public License as published by the Free Software Foundation; either "
@@ -36,6 +50,13 @@ CASES = [
     (HOLDER, ["All-Rights-Reserved"], "proprietary"),
     (HOLDER + "".join(BSD), ["BSD-3-Clause"], "permissive"),
     (HOLDER + "".join(BSD[:3]), ["BSD-2-Clause"], "permissive"),
+    (HOLDER + "".join([*BSD[:3], ADVERTISING, BSD[3]]), ["BSD-4-Clause"], "permissive"),
+    (f"{HOLDER}{ISC[0]}{ISC[1]}. {MIT[2]}", ["ISC"], "permissive"),
+    (f"{HOLDER}{ISC[0]}. {MIT[2]}", ["0BSD"], "permissive"),
+    (ISC[0], ["ISC"], "permissive"),
+    (HOLDER + ZLIB, ["Zlib"], "permissive"),
+    ("Under the EUPL or the Eclipse Public License v1.0", ["EPL-1.0", "EUPL"], "copyleft"),
+    ("Use is governed by the Business Source License 1.1.", ["BUSL-1.1"], "restricted"),
     ("".join(reversed(BSD)), [], "unknown"),
     (HOLDER + "".join(MIT), ["MIT"], "permissive"),
     (MIT[0] + MIT[2], ["MIT-0"], "permissive"),
