@@ -72,6 +72,11 @@ class TextBlock:
             offsets = self.offsets[rows.start : rows.stop + 1]
             yield rows, TextBlock(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def between(self, first: int, end: int) -> "TextBlock":
+        """The parts of the texts that lie between two byte positions."""
+        inside = self.offsets[slice(*np.searchsorted(self.offsets, [first + 1, end]))]
+        return TextBlock(self.data[first:end], np.concatenate([[first], inside, [end]]) - first)
+
     def strings(self) -> list[str]:
         """The texts as Python strings, with broken bytes replaced."""
         return [text.decode(errors="replace") for text in self.to_arrow().to_pylist()]

@@ -14,20 +14,25 @@ piece: the next one weighs 1 if it may follow, and is impossible otherwise.
 A user-defined piece, such as a tag or a line break, weighs next to nothing in a unigram model. In
 a BPE model it is the only arc over its bytes, and merges with nothing.
 
-Every step advances all texts of a block at once.
+Every step advances all texts of a block at once. The lattice is composed a stretch at a time, since
+a long run of spaces or dashes has over a dozen arcs for each of its bytes.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from shelfcast.llm.arrays import GOLDEN, from_lists, offsets_of, row_numbers, run_offsets, to_lists
+from shelfcast.llm.arrays import GOLDEN, from_lists, offsets_of, to_lists
 from shelfcast.llm.normaliser import SPACE, Normaliser
 from shelfcast.llm.piece_model import BYTE_PIECES, SPACE_MARK, Kind, PieceModel
+from shelfcast.llm.shortest_path import ShortestPaths
 from shelfcast.llm.texts import TextBlock
-from shelfcast.llm.trie import Arcs, Trie
+from shelfcast.llm.trie import NO_ARCS, Arcs, Trie
 
 PAIR_CACHE_BITS = 21
+STRETCH_BYTES = 1 << 17
 # In a unigram model, an unknown character weighs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # A user-defined piece weighs this much less than nothing for each byte after its first.
@@ -39,14 +44,16 @@ class Lexicon:
 
     def __init__(self, model: PieceModel, pieces: dict[bytes, int]):
         self.trie = Trie(pieces)
-        self.is_fixed = (np.array(model.kinds) == Kind.USER_DEFINED) & model.is_bpe
+        self.fixed = Trie(model.ids_of(Kind.USER_DEFINED) if model.is_bpe else {})
+        # Neither a piece nor a character is longer than this.
+        self.reach = max(4, *map(len, pieces))
         self.is_character = np.zeros(len(model.pieces), bool)
         self.is_character[[i for piece, i in pieces.items() if len(piece.decode()) == 1]] = True
         fallback = model.ids_of(Kind.BYTE)
         self.byte_ids = np.array([fallback[piece] for piece in BYTE_PIECES], np.int32)
 
-    def compose(self, block: TextBlock) -> Arcs:
-        """The lattice of all ways to spell the block's texts."""
+    def compose(self, block: TextBlock, fixed: Arcs = NO_ARCS) -> Arcs:
+        """The lattice of all ways to spell the block's texts that take the ``fixed`` arcs."""
         pieces = self.trie.matches(block)
         characters = pieces.select(self.is_character[pieces.ids])
         edges = np.zeros(len(block.data) + 1, np.int8)
@@ -54,14 +61,23 @@ class Lexicon:
         edges[characters.ends] -= 1
         unknown = np.flatnonzero(np.cumsum(edges[:-1], dtype=np.int8) == 0)
         arcs = Arcs.union(Arcs(unknown, unknown + 1, self.byte_ids[block.data[unknown]]), pieces)
-        return self._through_fixed_pieces(arcs) if self.is_fixed.any() else arcs
-
-    def _through_fixed_pieces(self, arcs: Arcs) -> Arcs:
-        """Choose the fixed pieces from left to right, and remove every arc that overlaps one."""
-        fixed = arcs.select(self.is_fixed[arcs.ids]).leftmost_longest()
+        if not len(fixed.ids):
+            return arcs
         n_begun = np.searchsorted(fixed.starts, arcs.ends)
         n_over = np.searchsorted(fixed.ends, arcs.starts, "right")
-        return Arcs.union(arcs.select(n_begun == n_over), fixed)
+        inside = (fixed.starts >= 0) & (fixed.ends <= len(block.data))
+        return Arcs.union(arcs.select(n_begun == n_over), fixed.select(inside))
+
+    def stretches(self, block: TextBlock) -> Iterator[tuple[Arcs, np.ndarray]]:
+        """For each stretch of bytes, the arcs that end in it and the positions that none spans."""
+        fixed, n_bytes = self.fixed.matches(block).leftmost_longest(), len(block.data)
+        for first in range(0, n_bytes, STRETCH_BYTES):
+            end = first + STRETCH_BYTES
+            low, high = max(first - self.reach, 0), min(end + self.reach, n_bytes)
+            around = self.compose(block.between(low, high), fixed.shifted(-low))
+            arcs, cuts = around.shifted(low), around.unbridged(high - low) + low
+            own_arcs, own_cuts = ((first < ends) & (ends <= end) for ends in (arcs.ends, cuts))
+            yield arcs.select(own_arcs), cuts[own_cuts]
 
 
 class UnigramWeights:
@@ -173,42 +189,14 @@ class Transducer:
         return is_space & ~np.roll(is_space, 1)
 
     def shortest_paths(self, normalised: TextBlock) -> pa.ListArray:
-        """The ids along the lightest path through the lattice of each normalised text.
-
-        The lattice falls into sections at the positions that no arc passes over. All sections are
-        searched side by side, so a script without spaces takes no more steps than short words.
-        """
-        starts, ends, ids = arcs = self.lexicon.compose(normalised)
-        cuts = arcs.unbridged(len(normalised.data))
-        lengths = np.diff(cuts)
-        sections = row_numbers(lengths)[starts]
-        levels = ends - cuts[sections]
-        order = np.argsort(levels.astype(np.min_scalar_type(levels.max(initial=0))), kind="stable")
-        # Each section gets a state of its own for its end, apart from the start of the next.
-        sources, targets, ids = (starts + sections)[order], (ends + sections)[order], ids[order]
-        initial = cuts[:-1] + np.arange(len(lengths))
-
-        distances = np.full(len(normalised.data) + len(lengths), np.inf)
-        distances[initial] = 0
+        """The ids along the lightest path through the lattice of each normalised text."""
         # Any piece may follow a byte, so a byte id stands for the acceptor's start state. One
         # last id per position is enough, because every prefix has only one BPE encoding.
-        last_ids = np.full(len(distances), self.lexicon.byte_ids[0])
-        came_from = np.full(len(distances), -1)
-        bounds = run_offsets(levels[order]).tolist()
-        for level in map(slice, bounds, bounds[1:]):
-            source, target, piece = sources[level], targets[level], ids[level]
-            totals = distances[source] + self.weights.weigh(last_ids[source], piece)
-            np.minimum.at(distances, target, totals)
-            best = np.flatnonzero(totals == distances[target])
-            last_ids[target[best]], came_from[target[best]] = piece[best], source[best]
-
-        on_path, states = np.zeros(len(distances), bool), initial + lengths
-        while len(states := states[came_from[states] >= 0]):
-            on_path[states] = True
-            states = came_from[states]
-        path = np.flatnonzero(on_path)
-        text_starts = normalised.offsets + np.searchsorted(cuts, normalised.offsets)
-        return to_lists(last_ids[path], np.searchsorted(path, text_starts))
+        paths = ShortestPaths(len(normalised.data), self.weights.weigh, self.lexicon.byte_ids[0])
+        for arcs, cuts in self.lexicon.stretches(normalised):
+            paths.extend(arcs, cuts)
+        ends = paths.piece_ends()
+        return to_lists(paths.last_ids[ends], np.searchsorted(ends, normalised.offsets, "right"))
 
     def fold_unknown(self, paths: pa.ListArray) -> pa.ListArray:
         """Write one unknown id for each run of bytes, if the model itself has no byte pieces."""

@@ -21,10 +21,14 @@ class Arcs(NamedTuple):
         """The arcs of all parts, in their order."""
         return cls(*map(np.concatenate, zip(*parts)))
 
-    def select(self, chosen: np.ndarray) -> "Arcs":
-        """The arcs that a mask or a list of places chooses."""
+    def select(self, chosen: np.ndarray | slice) -> "Arcs":
+        """The arcs that a mask, a slice or a list of places chooses."""
         return Arcs(*(column[chosen] for column in self))
 
+    def shifted(self, n_bytes: int) -> "Arcs":
+        """The same arcs, that many bytes further on."""
+        return Arcs(self.starts + n_bytes, self.ends + n_bytes, self.ids)
+
     def unbridged(self, n_bytes: int) -> np.ndarray:
         """The positions from 0 to ``n_bytes`` that lie inside no arc."""
         entered = np.bincount(self.starts + 1, minlength=n_bytes + 1)
@@ -45,6 +49,9 @@ class Arcs(NamedTuple):
         return longest.select(taken[:-1])
 
 
+NO_ARCS = Arcs(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
+
+
 class Trie:
     """A deterministic transducer from each of the given strings to its id."""
 
@@ -59,6 +66,8 @@ class Trie:
 
     def matches(self, block: TextBlock) -> Arcs:
         """An arc for every occurrence of a string within one text, the shortest first."""
+        if self.transitions.empty:
+            return NO_ARCS
         limits = np.repeat(block.offsets[1:], block.lengths)
         starts, depth = np.arange(len(block.data)), 0
         states, found = np.zeros_like(starts), []

@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -83,6 +84,30 @@ def test_a_long_text_without_spaces_is_searched_in_short_sections():
     assert encode_block(content, block([text])).to_pylist() == expected.encode([text])
 
 
+@pytest.mark.parametrize("stretch_bytes", [97, 1000, 1 << 17])
+def test_unbroken_runs_equal_the_library_wherever_a_stretch_ends(monkeypatch, stretch_bytes):
+    monkeypatch.setattr("shelfcast.llm.transducer.STRETCH_BYTES", stretch_bytes)
+    content = library()[0] + field(1, field(1, b"\n\n\n") + field(3, Kind.USER_DEFINED))
+    texts, draw = [unit * 1201 for unit in ("a", " ", "=", "ha", "\n", "é", "🫠")], random.Random(0)
+    texts += ["", *("".join(draw.choices(parts, k=2000)) for parts in ("acgt", FRAGMENTS))]
+    transducer = Transducer(PieceModel.parse(content))
+    found = transducer.shortest_paths(transducer.normaliser.apply(block(texts)))
+    assert found.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
+def test_the_arcs_of_a_long_run_are_never_all_in_memory(monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.transducer.STRETCH_BYTES", 500)
+    transducer, run = Transducer(PieceModel.parse(library()[0])), block([" " * 20_000])
+    # The model's own hash tables are built on first use.
+    transducer.shortest_paths(block(["a b"]))
+    tracemalloc.start()
+    try:
+        transducer.shortest_paths(run)
+        assert tracemalloc.get_traced_memory()[1] < 150 * len(run.data)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("leading_space", [True, False])
 @pytest.mark.parametrize("squeeze", [True, False])
 def test_unigram_ids_equal_the_library(leading_space, squeeze):
