@@ -17,6 +17,8 @@ SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long model fits checkpoint their rows. Spark frees these files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building wide plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
