@@ -13,6 +13,7 @@ MARCH = {"trees": TREES, "cutoff": QUARTER_CUTOFF}
 
 SETTINGS = {
     "compare_model_kinds": {**MARCH, "forest": ForestSettings(n_trees=2, max_depth=2)},
+    "feature_importance": {"trees": TREES},
 }
 
 # Series times days, where a job does not learn January and February of all 24 series.
