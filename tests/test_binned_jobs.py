@@ -15,6 +15,7 @@ SETTINGS = {
     "compare_model_kinds": {**MARCH, "forest": ForestSettings(n_trees=2, max_depth=2)},
     "feature_importance": {"trees": TREES},
     "log_target_model": MARCH,
+    "promotion_what_if": MARCH,
 }
 
 # Series times days, where a job does not learn January and February of all 24 series.
