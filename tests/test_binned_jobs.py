@@ -16,6 +16,7 @@ SETTINGS = {
     "feature_importance": {"trees": TREES},
     "log_target_model": MARCH,
     "promotion_what_if": MARCH,
+    "stream_scored_sales": {**MARCH, "n_batches": 2},
 }
 
 # Series times days, where a job does not learn January and February of all 24 series.
