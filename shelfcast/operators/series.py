@@ -15,6 +15,7 @@ from shelfcast.functions.dates import date_literal
 from shelfcast.functions.sales import demand, promoted
 from shelfcast.operators.columns import UNKNOWN_FAMILY
 from shelfcast.operators.lookups import join_items, with_known_family
+from shelfcast.operators.partitioning import spread
 
 # The levels at which demand is planned, with the keys of their series.
 LEVEL_KEYS = {
@@ -31,6 +32,7 @@ ALL_ITEMS = -1
 
 # Day rows cross the shuffles packed, with this many consecutive days side by side in one row.
 PACKED_DAYS = 8
+SLOTS = tuple(f"value_{place}" for place in range(PACKED_DAYS))
 
 # Day rows that are partitioned by item can also join a large catalogue without moving again.
 # However much an item sells, it has at most one day row per store and date.
@@ -52,44 +54,37 @@ def daily_totals(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def aggregate_by_day(
-    sales: DataFrame, function: str, value: Column, packed: Column, partition_by: Sequence[str]
+    sales: DataFrame,
+    function: str,
+    value: Column,
+    packed: Column,
+    partition_by: Sequence[str],
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Apply an SQL aggregate ``function`` to a non-null ``value`` per store, item and date.
 
     Bookings are aggregated before the first shuffle, which keeps a flood of them off any single
-    task. A second shuffle partitions the result by series, or `BY_ITEM`, after which windows and
+    task. A second shuffle, `spread`, deals the result by series or `BY_ITEM`, so that windows and
     aggregates over a series need none. Packing several days into one row makes both shuffles
     together cheaper than a single one of plain day rows.
 
     ``packed`` is a further aggregate, taken over all days of such a row. Both it and the result
     can refer to ``slot``, the place of a day within the row.
     """
-    slot = F.pmod(F.unix_date("date"), PACKED_DAYS)
-    bookings = sales.where(" AND ".join(f"{key} IS NOT NULL" for key in SERIES_DAY)).withColumns(
-        {"first_day": F.date_sub("date", slot), "slot": slot, "value": value}
-    )
-    slots = {
-        f"value_{place}": F.expr(f"{function}(if(slot = {place}, value, NULL))")
-        for place in range(PACKED_DAYS)
-    }
-    return (
-        bookings.groupBy(*SERIES, "first_day")
-        .agg(packed.alias("packed"), *[total.alias(name) for name, total in slots.items()])
-        .repartition(*partition_by)
-        .sortWithinPartitions(*SERIES, "first_day")
-        .select("*", F.posexplode(F.array(*slots)).alias("slot", "value"))
-        .where(F.isnotnull("value"))
-        .select(*SERIES, F.date_add("first_day", "slot").alias("date"), "value", "packed", "slot")
-    )
+    bookings = sales.where(" AND ".join(f"{key} IS NOT NULL" for key in SERIES_DAY))
+    dealt = spread(_pack_days(bookings, function, value, packed=packed), partition_by, in_ranges)
+    return _unpack_days(dealt, SERIES).select(*SERIES_DAY, "value", "packed", "slot")
 
 
-def day_rows(sales: DataFrame, partition_by: Sequence[str] = SERIES) -> DataFrame:
+def day_rows(
+    sales: DataFrame, partition_by: Sequence[str] = SERIES, in_ranges: bool = False
+) -> DataFrame:
     """One row per store, item and date: its ``units``, and ``onpromotion`` if any booking is.
 
     The rows are partitioned as `aggregate_by_day` describes.
     """
     promoted_slots = F.bit_or(F.when(promoted(), F.expr("shiftleft(1, slot)")).otherwise(0))
-    return aggregate_by_day(sales, "sum", demand(), promoted_slots, partition_by).select(
+    return aggregate_by_day(sales, "sum", demand(), promoted_slots, partition_by, in_ranges).select(
         *SERIES_DAY,
         F.col("value").alias("units"),
         (F.getbit("packed", "slot") == 1).alias("onpromotion"),
@@ -196,3 +191,25 @@ def series_vectors(
     return collect_days(daily, keys, ["units"]).select(
         *keys, first.alias("first_date"), last.alias("last_date"), values.alias("values")
     )
+
+
+def _pack_days(sales: DataFrame, function: str, value: Column, **others: Column) -> DataFrame:
+    slot = F.pmod(F.unix_date("date"), PACKED_DAYS)
+    bookings = sales.withColumns(
+        {"first_day": F.date_sub("date", slot), "slot": slot, "value": value}
+    )
+    slots = {
+        name: F.expr(f"{function}(if(slot = {place}, value, NULL))")
+        for place, name in enumerate(SLOTS)
+    }
+    totals = [total.alias(name) for name, total in (others | slots).items()]
+    return bookings.groupBy(*SERIES, "first_day").agg(*totals)
+
+
+def _unpack_days(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        packed.sortWithinPartitions(*keys, "first_day")
+        .select("*", F.posexplode(F.array(*SLOTS)).alias("slot", "value"))
+        .where(F.isnotnull("value"))
+        .withColumn("date", F.date_add("first_day", "slot"))
+    )

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,6 +106,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def input_bytes(df: DataFrame, most_lookups: int = 200) -> float:
+    """The size of the files behind ``df``, estimated from evenly spaced ones if they are many."""
+    files = sorted(df.inputFiles())
+    looked_up = files[:: len(files) // most_lookups + 1]
+    n_bytes = sum(size_in_bytes(df.sparkSession, unquote(file)) for file in looked_up)
+    return n_bytes * len(files) / max(len(looked_up), 1)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten or added to."""
     file_system, location = _locate(spark, path)
