@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from shelfcast.models import binned_trees, regression
+from shelfcast.models import binned_trees, regression, tuning
 from shelfcast.models.regression import ForestSettings, TreeSettings, fit_boosted_trees, fit_model
 from shelfcast.models.run_store import Run, RunStore
 from shelfcast.sources.storage import materialize
@@ -71,3 +71,15 @@ def test_settings_that_binning_would_ignore_are_left_to_mllib(spark):
     assert binned_trees.can_fit(TREES.estimator())
     assert not binned_trees.can_fit(TREES.estimator().setLossType("absolute"))
     assert not binned_trees.can_fit(replace(TREES, max_depth=20).estimator())
+
+
+def test_a_binned_search_scores_and_stops_like_mllib(days, count_as_large, monkeypatch):
+    monkeypatch.setattr(tuning, "LEAST_IMPROVEMENT", 0.5)
+    # With this few distinct values, any two folds give the same bin edges as all three.
+    days = days.withColumn("lag_1", (days.lag_1 * 20).cast("int"))
+    candidates = [replace(TREES, n_trees=50)]
+    (expected,) = tuning.random_search(days, FEATURES, candidates)
+    count_as_large()
+    (binned,) = tuning.random_search(days, FEATURES, candidates)
+    assert 1 < binned.useful_trees == expected.useful_trees < 50
+    assert binned.cv_mae == pytest.approx(expected.cv_mae)
