@@ -7,13 +7,16 @@ from shelfcast.defaults import N_BATCHES, SERIES, SERIES_DAY
 from shelfcast.operators.filters import split_by_arrival
 from shelfcast.operators.history import add_history
 from shelfcast.operators.series import day_rows
-from shelfcast.operators.updates import feature_changes, updated_day_rows
+from shelfcast.operators.updates import feature_changes, latest_updates, updated_day_rows
 from shelfcast.sources.bookmark import unapplied_rows
 from shelfcast.sources.keyed_table import DELETED, KeyedTable
 from shelfcast.sources.published import publish
-from shelfcast.sources.storage import output_folder
+from shelfcast.sources.storage import materialize, output_folder
 from shelfcast.sources.tables import read_sales, read_table
 
+# Beyond this many updates, their keys are not expected to fit a broadcast.
+BULK_UPDATES = 200_000
+
 DAY_ROWS = """
     store_nbr bigint, item_nbr bigint, date date, units double, onpromotion boolean,
     origin string, changed_at timestamp, update_id bigint, voided boolean
@@ -29,8 +32,8 @@ def merge_sales_updates(
 ) -> DataFrame:
     """Merge the update feed, batch by batch, into the stored table ``day_rows``.
 
-    The table is started from the sales if it does not exist. A batch reads only the months that it
-    concerns and writes only what it changes, so replaying any part of the feed changes nothing.
+    The table is started from the sales if it does not exist. The days concerned are looked up once.
+    A batch writes only what it changes, so replaying any part of the feed changes nothing.
     A later run takes only the updates since. A merge ends by folding the batches into the table
     unless they are small enough for readers to broadcast.
 
@@ -45,12 +48,17 @@ def merge_sales_updates(
             "update_id": F.lit(None).cast("bigint"),
             "voided": F.lit(False),
         }
-        table.replace(day_rows(read_sales(spark, data_dir)).withColumns(never_updated))
+        days = day_rows(read_sales(spark, data_dir), ["first_day", *SERIES], in_ranges=True)
+        table.replace(days.withColumns(never_updated), arranged=True)
     feed = read_table(spark, data_dir, "sales_updates")
     with unapplied_rows(feed, "update_id", f"{folder}/applied") as fresh:
         if fresh is not None:
+            bulk = fresh.count() > BULK_UPDATES
+            known = materialize(table.lookup(fresh, SERIES_DAY, bulk))
             for batch in split_by_arrival(fresh, "update_id", n_batches):
-                table.upsert(updated_day_rows(batch, table.lookup(batch, SERIES_DAY)))
+                changed = materialize(updated_day_rows(batch, latest_updates(known)))
+                table.upsert(changed)
+                known = known.unionByName(changed)
             table.settle()
     merged = table.read().where(~F.col("voided"))
     return merged.select(*SERIES_DAY, "units", "onpromotion", "origin")

@@ -7,6 +7,7 @@ import pytest
 from shelfcast.catalog import JOBS
 from shelfcast.models.regression import TreeSettings
 from shelfcast.operators import partitioning
+from shelfcast.sources import keyed_table
 from shelfcast.sources.storage import input_bytes
 from shelfcast.sources.tables import read_sales
 from tests.compare import assert_same_rows, definition, run_sql
@@ -37,3 +38,18 @@ def test_series_are_dealt_by_the_size_of_the_sales(spark, odd_dir, name):
     assert max(stage.numTasks for stage in stages if stage) >= N_TASKS
     if not settings:
         assert_same_rows(result, run_sql(odd_dir, definition(name)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_bulk_merge_searches_the_table_once(spark, odd_dir, monkeypatch):
+    searches, lookup = [], keyed_table.KeyedTable.lookup
+
+    def look_up_and_note(table, *arguments):
+        searches.append(table.path)
+        return lookup(table, *arguments)
+
+    monkeypatch.setattr("shelfcast.plans.updates.BULK_UPDATES", 0)
+    monkeypatch.setattr(keyed_table.KeyedTable, "lookup", look_up_and_note)
+    merged = JOBS["merge_sales_updates"](spark, odd_dir)
+    assert_same_rows(merged, run_sql(odd_dir, definition("merge_sales_updates")))
+    assert len(searches) == 1
