@@ -17,6 +17,7 @@ SETTINGS = {
     "log_target_model": MARCH,
     "promotion_what_if": MARCH,
     "stream_scored_sales": {**MARCH, "n_batches": 2},
+    "tune_and_log_model": {"space": {"n_trees": [2], "max_depth": [2]}},
 }
 
 # Series times days, where a job does not learn January and February of all 24 series.
