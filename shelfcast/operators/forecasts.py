@@ -86,9 +86,9 @@ def add_bands(
     group_day, scale = [*by, "date"], F.greatest("y_pred", F.lit(1.0))
     later_days = F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", n_days)))
     residual = (F.col("y_true") - F.col("y_pred")) / scale
-    history = scored.select(*by, later_days.alias("date"), residual.alias("residual"))
+    history = scored.select(*group_day, residual.alias("residual"))
     tail = (1 - Fraction(str(coverage))) / 2
-    edges = nearest_ranks(history, group_day, "residual", {"low": tail, "high": 1 - tail})
+    edges = nearest_ranks(history, by, "residual", {"low": tail, "high": 1 - tail}, n_days)
     daily_counts = scored.groupBy(*group_day).count().withColumn("date", later_days)
     sizes = daily_counts.groupBy(*group_day).agg(F.sum("count").alias("n_history"))
     low, high = (

@@ -11,11 +11,12 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.filters import side_by_side
 from shelfcast.operators.ordering import weight_before, weighted_slices
+from shelfcast.sources.storage import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -25,6 +26,9 @@ MOST_ROWS_IN_MEMORY = 500_000
 # Approximate quantiles are off by at most one part in this many of a group's values.
 SKETCH_ACCURACY = 1_000
 
+# Bands of values per unit of ln(1 + |value|). Their width decides the cost, never the result.
+BANDS_PER_UNIT = 32
+
 
 class Quantile(NamedTuple):
     """The value at position ``share`` * (n - 1) among a column's n sorted non-null values.
@@ -62,14 +66,50 @@ def exact_quantiles(
 
 
 def nearest_ranks(
-    df: DataFrame, by: Sequence[str], column: str, shares: Mapping[str, Fraction]
+    stored: DataFrame, by: Sequence[str], column: str, shares: Mapping[str, Fraction], n_days: int
 ) -> DataFrame:
-    """Per group and share, the value whose rank from 1 is that share of the count, rounded up."""
-    positions = {
-        name: (column, F.expr(f"({share.numerator} * total - 1) div {share.denominator}"))
-        for name, share in shares.items()
-    }
-    return _select_from_slices(df, by, positions, F.lit(1))
+    """Per group, ``date`` and share, a value of the ``n_days`` before that date.
+
+    It is the one whose rank from 1 is that share of their count, rounded up. Only counts per band
+    of values are repeated for every later day. They tell in which band a rank falls, and just
+    that band is ranked. ``stored`` is read twice, so it should come from a stored table.
+    """
+    value, group_day, cell = F.col("value"), [*by, "date"], [*by, "date", "band"]
+    band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * BANDS_PER_UNIT)
+    values = stored.select(*group_day, F.col(column).alias("value")).where(F.isnotnull(value))
+    values = values.withColumn("band", band)
+    offset = F.explode(F.sequence(F.lit(1), F.lit(n_days)))
+    sizes = (
+        values.groupBy(*cell)
+        .count()
+        .withColumn("offset", offset)
+        .groupBy(*by, F.date_add("date", "offset").alias("target"), "band")
+        .agg(F.sum("count").alias("size"))
+    )
+    history, size = Window.partitionBy(*by, "target"), F.col("size")
+    positions = [
+        F.expr(f"({share.numerator} * total - 1) div {share.denominator} - before")
+        for share in shares.values()
+    ]
+    wanted = materialize(
+        sizes.withColumn("total", F.sum(size).over(history))
+        .withColumn("before", F.sum(size).over(history.orderBy("band")) - size)
+        .select("*", F.posexplode(F.array(*positions)).alias("share_no", "place"))
+        .where(F.col("place").between(0, size - 1))
+        .withColumn("offset", offset)
+        .withColumn("date", F.date_sub("target", "offset"))
+        .select(*cell, "target", "share_no", "place")
+    )
+    distinct = values.join(wanted, cell, "semi").groupBy(*cell, "value").count()
+    keys = [*by, "target", "share_no", "place"]
+    candidates = materialize(distinct.join(wanted, cell).select(*keys, "value", "count"))
+    at_place = {"found": ("value", F.col("place"))}
+    ranked = _select_from_slices(candidates, keys, at_place, F.col("count"))
+    found = [
+        F.max(F.when(F.col("share_no") == number, F.col("found"))).alias(name)
+        for number, name in enumerate(shares)
+    ]
+    return ranked.groupBy(*by, F.col("target").alias("date")).agg(*found)
 
 
 def _select_from_slices(
