@@ -19,6 +19,7 @@ SETTINGS = {
     "stream_scored_sales": {**MARCH, "n_batches": 2},
     "tune_and_log_model": {"space": {"n_trees": [2], "max_depth": [2]}},
     "retrain_and_promote": {"trees": TREES},
+    "train_and_log_model": {"trees": TREES},
 }
 
 # Series times days, where a job does not learn January and February of all 24 series.
