@@ -108,24 +108,26 @@ def build_series(sales: DataFrame, items: DataFrame, keep_unknown: bool = False)
     """The daily series of all `LEVEL_KEYS` in the same columns, from one scan and one join.
 
     Items without a family are left out of the family level, unless ``keep_unknown`` sums them as
-    one more family.
+    one more family. Days stay packed until the rows are partitioned by `LEVEL_SERIES`.
     """
-    per_item = join_items(daily_totals(sales, SERIES), items, ["family"])
+    counts = {f"n_{place}": F.count_if(F.col("slot") == place) for place in range(PACKED_DAYS)}
+    packed = spread(_pack_days(sales, "sum", demand(), **counts), BY_ITEM)
+    per_item = join_items(packed, items, ["family"])
     if keep_unknown:
         per_item = per_item.fillna({"family": UNKNOWN_FAMILY})
-    keys = ["date", "store_nbr", "family", "item_nbr"]
+    keys = ["first_day", "store_nbr", "family", "item_nbr"]
     level = F.lit(list(LEVEL_KEYS))[2 - F.grouping("family") - F.grouping("item_nbr")]
-    totals = per_item.groupingSets([keys[:2], keys[:3], keys], *keys).agg(
-        level.alias("series_level"), F.sum("units").alias("units"), F.sum("n_rows").alias("n_rows")
+    levels = per_item.groupingSets([keys[:2], keys[:3], keys], *keys)
+    sums = [F.sum(name).alias(name) for name in (*SLOTS, *counts)]
+    totals = levels.agg(level.alias("series_level"), *sums)
+    named = totals.where(F.isnotnull("family") | (F.col("series_level") != "store_family")).fillna(
+        {"family": UNKNOWN_FAMILY, "item_nbr": ALL_ITEMS}
     )
-    return totals.where(F.isnotnull("family") | (F.col("series_level") != "store_family")).select(
-        "series_level",
-        "store_nbr",
-        F.coalesce("family", F.lit(UNKNOWN_FAMILY)).alias("family"),
-        F.coalesce("item_nbr", F.lit(ALL_ITEMS)).alias("item_nbr"),
+    return _unpack_days(spread(named, LEVEL_SERIES), LEVEL_SERIES).select(
+        *LEVEL_SERIES,
         "date",
-        "units",
-        "n_rows",
+        F.col("value").alias("units"),
+        F.get(F.array(*counts), F.col("slot")).alias("n_rows"),
     )
 
 

@@ -27,6 +27,7 @@ def small_tasks(spark, odd_dir, monkeypatch):
     [
         "export_training_matrices",
         "metadata_features",
+        "compare_aggregation_levels",
     ],
 )
 def test_series_are_dealt_by_the_size_of_the_sales(spark, odd_dir, name):
