@@ -29,6 +29,7 @@ def small_tasks(spark, odd_dir, monkeypatch):
         "metadata_features",
         "compare_aggregation_levels",
         "align_to_manifest",
+        "model_features",
     ],
 )
 def test_series_are_dealt_by_the_size_of_the_sales(spark, odd_dir, name):
