@@ -6,6 +6,7 @@ No feature of a row uses the units of its own or a later date.
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from math import inf
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,7 +92,8 @@ def damp_peaks(
     earlier = {f"back_{k}": F.lag("units", k).over(ordered) for k in range(1, n_rows + 1)}
 
     def median(values: Sequence[Column | str]) -> Column:
-        nulls_last = F.sort_array(F.array(*values), asc=False)
+        # Spark sorts an array without boxing only upwards, and only if it cannot hold nulls.
+        nulls_last = F.sort_array(F.array(*[F.coalesce(value, F.lit(inf)) for value in values]))
         lower, upper = (F.get(nulls_last, F.shiftright(n, 1)) for n in (n_known - 1, n_known))
         return (lower + upper) / 2
 
