@@ -7,6 +7,7 @@ from shelfcast.defaults import SERIES, SERIES_DAY
 from shelfcast.functions.sales import demand, promoted
 from shelfcast.operators.history import HISTORY_FEATURES, add_history
 from shelfcast.operators.ordering import first_rows
+from shelfcast.operators.partitioning import spread
 
 # A refreshed value counts as changed if it moves by more than this.
 CHANGE_TOLERANCE = 1e-9
@@ -62,10 +63,12 @@ def feature_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     ordered = Window.partitionBy(*SERIES).orderBy("date", F.asc_nulls_first("voided"))
     replaced = F.when(F.lag("date").over(ordered) == F.col("date"), F.lag("old").over(ordered))
     is_valid = ~F.lead("date").over(ordered).eqNullSafe(F.col("date"))
+    whole_series = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_updated = F.count("voided").over(whole_series) > 0
     is_new, removed = F.isnull("old"), F.col("removed")
     days = (
-        before.unionByName(stated, allowMissingColumns=True)
-        .withColumns({"old": F.coalesce("old", replaced), "is_valid": is_valid})
+        spread(before.unionByName(stated, allowMissingColumns=True), SERIES)
+        .withColumns({"old": F.coalesce("old", replaced), "is_valid": is_valid & is_updated})
         .where("is_valid")
         .select(
             *SERIES_DAY,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import N_BATCHES, SERIES, SERIES_DAY
 from shelfcast.operators.filters import split_by_arrival
 from shelfcast.operators.history import add_history
-from shelfcast.operators.series import day_rows
+from shelfcast.operators.series import BY_ITEM, day_rows
 from shelfcast.operators.updates import feature_changes, latest_updates, updated_day_rows
 from shelfcast.sources.bookmark import unapplied_rows
 from shelfcast.sources.keyed_table import DELETED, KeyedTable
@@ -75,7 +75,8 @@ def refresh_changed_features(
     folder = output_folder(spark, output_dir, "refresh_changed_features")
     table = KeyedTable(spark, f"{folder}/features", LAG_FEATURES, SERIES_DAY, sorted_by="item_nbr")
     if not table.exists():
-        table.replace(add_history(day_rows(read_sales(spark, data_dir))))
+        days = day_rows(read_sales(spark, data_dir), BY_ITEM, in_ranges=True)
+        table.replace(add_history(days), arranged=True)
     feed = read_table(spark, data_dir, "sales_updates")
     with unapplied_rows(feed, "update_id", f"{folder}/applied") as fresh:
         if fresh is None:
@@ -83,7 +84,9 @@ def refresh_changed_features(
             return publish(nothing, f"{folder}/changes")
         # A new update may be older than one already applied, so all of its day's updates compete.
         competing = feed.join(fresh, list(SERIES_DAY), "semi")
-        changes = feature_changes(table.lookup(fresh, SERIES), competing)
+        # A bulk of updates picks its series in the shuffle that recomputes them, not in a join.
+        stored = table.read() if fresh.count() > BULK_UPDATES else table.lookup(fresh, SERIES)
+        changes = feature_changes(stored, competing)
         changes = publish(changes, f"{folder}/changes")
         table.upsert(changes.withColumn(DELETED, F.col("change_kind") == "removed"))
         return changes

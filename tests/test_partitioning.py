@@ -59,3 +59,11 @@ def test_a_bulk_merge_searches_the_table_once(spark, odd_dir, monkeypatch):
     merged = JOBS["merge_sales_updates"](spark, odd_dir)
     assert_same_rows(merged, run_sql(odd_dir, definition("merge_sales_updates")))
     assert len(searches) == 1
+
+
+def test_a_bulk_refresh_neither_rearranges_nor_joins_the_table(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("shelfcast.plans.updates.BULK_UPDATES", 0)
+    monkeypatch.setattr(keyed_table.KeyedTable, "lookup", lambda *_: pytest.fail("joined"))
+    monkeypatch.setattr(keyed_table, "spread", lambda *_, **__: pytest.fail("rearranged"))
+    changes = JOBS["refresh_changed_features"](spark, odd_dir)
+    assert_same_rows(changes, run_sql(odd_dir, definition("refresh_changed_features")))
