@@ -32,6 +32,7 @@ def small_tasks(spark, odd_dir, monkeypatch):
         "model_features",
         "calendar_lag_features",
         "rolling_origin_backtest",
+        "score_full_history",
     ],
 )
 def test_series_are_dealt_by_the_size_of_the_sales(spark, odd_dir, name):
