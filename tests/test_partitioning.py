@@ -33,6 +33,7 @@ def small_tasks(spark, odd_dir, monkeypatch):
         "calendar_lag_features",
         "rolling_origin_backtest",
         "score_full_history",
+        "score_with_best_run",
     ],
 )
 def test_series_are_dealt_by_the_size_of_the_sales(spark, odd_dir, name):
