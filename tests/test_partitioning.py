@@ -35,6 +35,7 @@ def small_tasks(spark, odd_dir, monkeypatch):
         "score_full_history",
         "score_with_best_run",
         "densify_item_series",
+        "log_baseline_runs",
     ],
 )
 def test_series_are_dealt_by_the_size_of_the_sales(spark, odd_dir, name):
