@@ -206,17 +206,24 @@ def boost(
     return trees, mae
 
 
-def fit_binned(spark: SparkSession, rows: BinnedRows, settings: Estimator) -> Model:
-    """Fit the boosted trees or the random forest that an MLlib estimator describes."""
+def fit_binned(
+    spark: SparkSession, rows: BinnedRows, settings: Estimator
+) -> tuple[Model, np.ndarray | None]:
+    """Fit the boosted trees or the random forest that an MLlib estimator describes.
+
+    Boosted trees that each saw every row come with how much each lowered the mean squared error.
+    """
     if isinstance(settings, RandomForestRegressor):
         rate = settings.getSubsamplingRate()
         poisson = [math.exp(-rate) * rate**k / math.factorial(k) for k in range(8)]
         trees = [Tree(rows, settings, number) for number in range(settings.getNumTrees())]
         _grow(trees, rows.blocks, settings.getMaxDepth(), list(accumulate(poisson)))
-        return _as_model(spark, RandomForestRegressionModel, settings, trees, [1.0] * len(trees))
+        weights = [1.0] * len(trees)
+        return _as_model(spark, RandomForestRegressionModel, settings, trees, weights), None
     trees, _ = boost(rows, settings)
     weights = [_boosting_weight(settings, number) for number in range(len(trees))]
-    return _as_model(spark, GBTRegressionModel, settings, trees, weights)
+    drops = _error_drops(trees, weights) if settings.getSubsamplingRate() == 1 else None
+    return _as_model(spark, GBTRegressionModel, settings, trees, weights), drops
 
 
 def can_fit(estimator: Estimator) -> bool:
@@ -254,6 +261,19 @@ def _boosting_weight(settings: GBTRegressor, number: int) -> float:
     return 2 * settings.getStepSize() if number else 1.0
 
 
+def _error_drops(trees: Sequence[Tree], weights: Sequence[float]) -> np.ndarray:
+    """Taking w times their mean m from residuals lowers their mean square by w * (2 - w) * m * m.
+
+    The first tree is measured against predicting the overall mean.
+    """
+    n_rows, total = trees[0].totals[0][:, 0]
+    drops = []
+    for tree, weight in zip(trees, weights):
+        means = tree.leaf_means() - (0 if drops else total / n_rows)
+        drops.append(weight * (2 - weight) * (tree.totals[-1][0] @ np.square(means)) / n_rows)
+    return np.array(drops)
+
+
 def _bin_edges(sample: np.ndarray) -> np.ndarray:
     values, counts = np.unique(sample, return_counts=True)
     middles, so_far = (values[:-1] + values[1:]) / 2, counts.cumsum()

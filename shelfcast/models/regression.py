@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import takewhile
 
 import numpy as np
@@ -96,11 +96,14 @@ class DemandModel:
     """A fitted regressor, the manifest of its inputs, and the level of the series it learned.
 
     If there were no rows to learn from, there is no regressor and every prediction is 0.
+    ``error_drops`` is how much each tree lowered the error on ``fitted_on``, if the fit told.
     """
 
     regressor: Model | None
     features: tuple[str, ...]
     level: str = "store_item"
+    fitted_on: DataFrame | None = field(default=None, compare=False, repr=False)
+    error_drops: np.ndarray | None = field(default=None, compare=False, repr=False)
 
     def predict(self, df: DataFrame, output: str = "y_pred") -> DataFrame:
         """Add the prediction, after aligning the rows to the manifest. This needs no shuffle."""
@@ -121,11 +124,8 @@ class DemandModel:
         """
         removed = np.zeros(len(self.features))
         if self.regressor is not None:
-            rows = training_rows(train, self.features, F.col("units"))
-            variance = rows.agg(F.var_pop("label")).first()[0]
-            errors = [variance, *self.regressor.evaluateEachIteration(rows, "squared")]
             per_tree = [tree.featureImportances.toArray() for tree in self.regressor.trees]
-            removed = np.maximum(-np.diff(errors), 0) @ np.array(per_tree)
+            removed = np.maximum(self._error_drops(train), 0) @ np.array(per_tree)
         shares = zip(self.features, (removed / (removed.sum() or 1)).tolist())
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
         records = [
@@ -135,6 +135,13 @@ class DemandModel:
         schema = "feature string, importance double, feature_rank int"
         return records_table(train.sparkSession, records, schema)
 
+    def _error_drops(self, train: DataFrame) -> np.ndarray:
+        if train is self.fitted_on and self.error_drops is not None:
+            return self.error_drops
+        rows = training_rows(train, self.features, F.col("units"))
+        variance = rows.agg(F.var_pop("label")).first()[0]
+        return -np.diff([variance, *self.regressor.evaluateEachIteration(rows, "squared")])
+
 
 def with_feature_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the manifest's features as the MLlib vector ``features``.
@@ -203,10 +210,11 @@ def fit_model(
         log.warning("There are no training rows, so nothing is fitted and predictions are 0")
         return DemandModel(None, tuple(features))
     shared_folder(train.sparkSession)
-    label = F.col("units") if label is None else label
+    label, fitted_on = (F.col("units"), train) if label is None else (label, None)
     if needs_binned_fit([estimator], train):
         with training_blocks(train, features, label) as binned:
-            return DemandModel(fit_binned(train.sparkSession, binned, estimator), tuple(features))
+            regressor, drops = fit_binned(train.sparkSession, binned, estimator)
+        return DemandModel(regressor, tuple(features), fitted_on=fitted_on, error_drops=drops)
     rows = training_rows(train, features, label)
     if isinstance(estimator, GBTRegressor) and estimator.getMaxIter() >= LONG_FIT_TREES:
         rows = rows.checkpoint()

@@ -83,3 +83,11 @@ def test_a_binned_search_scores_and_stops_like_mllib(days, count_as_large, monke
     (binned,) = tuning.random_search(days, FEATURES, candidates)
     assert 1 < binned.useful_trees == expected.useful_trees < 50
     assert binned.cv_mae == pytest.approx(expected.cv_mae)
+
+
+def test_importances_of_a_large_fit_need_no_further_pass(days, count_as_large, monkeypatch):
+    count_as_large()
+    model = fit_boosted_trees(days, FEATURES, TREES)
+    measured = dict(rows(model.importances(days.select("*")), "feature", "importance"))
+    monkeypatch.setattr(regression, "training_rows", lambda *_: pytest.fail("read again"))
+    assert dict(rows(model.importances(days), "feature", "importance")) == pytest.approx(measured)
