@@ -40,6 +40,9 @@ MOST_LEVELS = 10
 # Boosting cuts the lineage of its residuals after this many trees.
 CHECKPOINT_TREES = 25
 
+# Gains this close differ only by the order of summing. The first of such cuts is taken.
+TIE_TOLERANCE = 1e-10
+
 # A cut sends right the rows whose code in ``column`` is from ``first`` to before ``end``.
 CUT = [("feature", int), ("threshold", float), ("column", int), ("first", int), ("end", int)]
 
@@ -55,11 +58,11 @@ NODES = """
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """Cached blocks of training rows, and the cuts that a tree can choose from."""
+    """Cached blocks of training rows, the cuts to choose from, and the bins per column."""
 
     blocks: RDD
     cuts: np.ndarray
-    n_columns: int
+    widths: list[int]
     n_features: int
 
 
@@ -81,11 +84,12 @@ def binned_rows(rows: DataFrame, n_numbers: int, n_indicators: int) -> Iterator[
     for number in range(n_indicators):
         column, place = divmod(number, N_BINS - 1)
         cuts.append((n_numbers + number, 0.5, n_numbers + column, place + 1, place + 2))
-    edges += [np.arange(N_BINS - 1)] * math.ceil(n_indicators / (N_BINS - 1))
+    edges += [np.arange(min(left, N_BINS - 1)) for left in range(n_indicators, 0, 1 - N_BINS)]
+    widths = [len(limits) + 1 for limits in edges]
     packed = rows.mapInArrow(partial(blocks.pack, edges=edges), blocks.PACKED)
     cached = packed.rdd.mapPartitionsWithIndex(blocks.unpack).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield BinnedRows(cached, np.array(cuts, CUT), len(edges), n_numbers + n_indicators)
+        yield BinnedRows(cached, np.array(cuts, CUT), widths, n_numbers + n_indicators)
     finally:
         cached.unpersist()
 
@@ -119,7 +123,7 @@ class Tree:
         for node in self.open_nodes:
             if not gains[node].any():
                 continue
-            best = gains[node].argmax()
+            best = (gains[node] >= gains[node].max() * (1 - TIE_TOLERANCE)).argmax()
             feature, threshold, column, first, end = cuts[best].item()
             if right[0, node, best] <= left[0, node, best]:
                 sides, start, span = [2 * node, 2 * node + 1], first, end - first - 1
@@ -243,7 +247,7 @@ def _grow(
     trees: Sequence[Tree], data: RDD, depth: int, chances: list[float], held_out: int | None = None
 ) -> None:
     count = partial(
-        blocks.histograms, n_columns=trees[0].rows.n_columns, chances=chances, held_out=held_out
+        blocks.histograms, widths=trees[0].rows.widths, chances=chances, held_out=held_out
     )
     n_stages = 1 if data.getNumPartitions() <= 32 else 2
     for _ in range(depth):

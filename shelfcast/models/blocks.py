@@ -7,6 +7,7 @@ is at most ``span`` past ``start``, counted modulo 256, go on to node ``2 * node
 always the smaller child. All other rows, those of leaves too, go on to node ``2 * node``.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -21,6 +22,9 @@ N_BINS = 32
 BLOCK_ROWS = 100_000
 PACKED = "codes binary, targets binary, folds binary"
 
+# Columns are counted together in tables of at most this many cells, which fit a core's cache.
+MOST_CELLS = 1 << 14
+
 Block = tuple[tuple[int, int], np.ndarray, np.ndarray, np.ndarray]
 Routes = Sequence[Sequence[tuple[int, int, int, int]]]
 
@@ -61,7 +65,7 @@ def descend(codes: np.ndarray, routes: Routes) -> np.ndarray:
 def histograms(
     blocks: Iterable[Block],
     trees: Sequence[tuple[tuple[int, int], Routes]],
-    n_columns: int,
+    widths: Sequence[int],
     chances: Sequence[float],
     held_out: int | None,
 ) -> Iterator[np.ndarray]:
@@ -69,13 +73,17 @@ def histograms(
 
     Below the root only the smaller children are counted. A tree takes a row at most k times with
     the chance ``chances[k]``, the same on every pass, and without ``chances`` exactly once.
+    ``widths`` are the columns' numbers of bins. A row is counted once for each of `column_groups`.
     """
     n_nodes = max(2 ** len(trees[0][1]) // 2, 1)
-    totals = np.zeros((len(trees), 2, n_columns, n_nodes * N_BINS))
+    groups = column_groups(widths, MOST_CELLS // n_nodes)
+    sizes = [math.prod(group.values()) for group in groups]
+    joint = [[np.zeros((2, n_nodes * size)) for size in sizes] for _ in trees]
     steps = np.diff(np.round(np.array([0, *chances, 1]) * 2**16)).astype(int)
     copies_by_draw = np.repeat(np.arange(len(steps), dtype=float), steps)
     for key, codes, targets, folds in blocks:
-        for (counts, sums), (seed, routes) in zip(totals, trees):
+        lines = [_joint_codes(codes, group) for group in groups]
+        for tables, (seed, routes) in zip(joint, trees):
             nodes = descend(codes, routes)
             wanted = nodes & 1 == bool(routes)
             if held_out is not None:
@@ -87,12 +95,24 @@ def histograms(
             rows = np.flatnonzero(wanted)
             copies = copies_by_draw.take(draws.take(rows)) if len(chances) > 1 else None
             amounts = targets.take(rows) if copies is None else targets.take(rows) * copies
-            first_cells = (nodes.take(rows) >> 1).astype(np.intp) * N_BINS
-            for column, line in enumerate(codes):
-                cells = first_cells + line.take(rows)
-                counts[column] += np.bincount(cells, copies, n_nodes * N_BINS)
-                sums[column] += np.bincount(cells, amounts, n_nodes * N_BINS)
-    yield totals.reshape(len(trees), 2, n_columns, n_nodes, N_BINS).swapaxes(2, 3)
+            parents = (nodes.take(rows) >> 1).astype(np.uint16)
+            for (counts, sums), line, size in zip(tables, lines, sizes):
+                cells = (parents * size + line.take(rows)).astype(np.intp)
+                counts += np.bincount(cells, copies, len(counts))
+                sums += np.bincount(cells, amounts, len(sums))
+    yield np.stack([_by_column(tables, groups, n_nodes) for tables in joint])
+
+
+def column_groups(widths: Sequence[int], most_cells: int) -> list[dict[int, int]]:
+    """Deal columns, with their widths, into groups of at most ``most_cells`` bin combinations."""
+    groups = []
+    for column, width in sorted(enumerate(widths), key=lambda pair: -pair[1]):
+        roomy = [group for group in groups if math.prod(group.values()) * width <= most_cells]
+        if roomy:
+            roomy[0][column] = width
+        else:
+            groups.append({column: width})
+    return groups
 
 
 def subtract(block: Block, routes: Routes, amounts: np.ndarray) -> Block:
@@ -108,6 +128,24 @@ def fold_errors(block: Block, fold: int) -> np.ndarray:
     return np.array([len(errors), np.square(errors).sum(), np.abs(errors).sum()])
 
 
+def _joint_codes(codes: np.ndarray, group: dict[int, int]) -> np.ndarray:
+    line = np.zeros(codes.shape[1], np.uint16)
+    for column, width in group.items():
+        line *= width
+        line += codes[column]
+    return line
+
+
+def _by_column(tables: list[np.ndarray], groups: list[dict[int, int]], n_nodes: int) -> np.ndarray:
+    totals = np.zeros((2, n_nodes, sum(map(len, groups)), N_BINS))
+    for table, group in zip(tables, groups):
+        for column, width in group.items():
+            table = table.reshape(2, n_nodes, width, -1)
+            totals[:, :, column, :width] = table.sum(axis=3)
+            table = table.sum(axis=2)
+    return totals
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, n_rows = [], 0
     for batch in batches:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from shelfcast.models import binned_trees, regression, tuning
+from shelfcast.models import binned_trees, blocks, regression, tuning
 from shelfcast.models.regression import ForestSettings, TreeSettings, fit_boosted_trees, fit_model
 from shelfcast.models.run_store import Run, RunStore
 from shelfcast.sources.storage import materialize
@@ -91,3 +91,17 @@ def test_importances_of_a_large_fit_need_no_further_pass(days, count_as_large, m
     measured = dict(rows(model.importances(days.select("*")), "feature", "importance"))
     monkeypatch.setattr(regression, "training_rows", lambda *_: pytest.fail("read again"))
     assert dict(rows(model.importances(days), "feature", "importance")) == pytest.approx(measured)
+
+
+def test_columns_share_their_counting_and_keep_exact_histograms(monkeypatch):
+    widths, chance = [32, 32, 2, 7, 12, 1, 32, 32, 32], np.random.default_rng(0)
+    codes = np.stack([chance.integers(0, width, 5000, np.uint8) for width in widths])
+    targets, calls, bincount = chance.random(5000), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: calls.append(1) or bincount(*given))
+    block, tree = ((0, 0), codes, targets, None), ((0, 0), [[(0, 3, 5, 1)]])
+    ((counts, sums),) = next(blocks.histograms([block], [tree], widths, [], None))
+    assert len(calls) == 6
+    turned = codes[3] >= 5
+    for column, line in enumerate(codes[:, turned]):
+        np.testing.assert_array_equal(counts[0, column], bincount(line, None, blocks.N_BINS))
+        np.testing.assert_allclose(sums[0, column], bincount(line, targets[turned], blocks.N_BINS))
