@@ -40,6 +40,9 @@ MOST_LEVELS = 10
 # Boosting cuts the lineage of its residuals after this many trees.
 CHECKPOINT_TREES = 25
 
+# Blocks reach the cache as bytes. Serializing these once more would copy them on every pass.
+CACHE = StorageLevel.MEMORY_AND_DISK_DESER
+
 # Gains this close differ only by the order of summing. The first of such cuts is taken.
 TIE_TOLERANCE = 1e-10
 
@@ -67,13 +70,15 @@ class BinnedRows:
 
 
 @contextmanager
-def binned_rows(rows: DataFrame, n_numbers: int, n_indicators: int) -> Iterator[BinnedRows]:
-    """Bin and cache ``rows`` for the duration of the block.
+def binned_rows(
+    rows: DataFrame, n_numbers: int, n_indicators: int, n_rows: int, n_tasks: int
+) -> Iterator[BinnedRows]:
+    """Bin ``n_rows`` rows and cache them in ``n_tasks`` even parts for the duration of the block.
 
     Their columns are the numeric features, the indicators, ``label`` and perhaps ``fold``. Up to
     ``N_BINS - 1`` indicators share a column, which numbers the one that is set from 1, or is 0.
     """
-    share = min(EDGE_SAMPLE_ROWS / rows.count(), 1.0)
+    share = min(EDGE_SAMPLE_ROWS / n_rows, 1.0)
     sample = rows.select(rows.columns[:n_numbers]).sample(share, SEED).toArrow()
     edges = [_bin_edges(column.to_numpy()) for column in sample.columns]
     cuts = [
@@ -87,7 +92,8 @@ def binned_rows(rows: DataFrame, n_numbers: int, n_indicators: int) -> Iterator[
     edges += [np.arange(min(left, N_BINS - 1)) for left in range(n_indicators, 0, 1 - N_BINS)]
     widths = [len(limits) + 1 for limits in edges]
     packed = rows.mapInArrow(partial(blocks.pack, edges=edges), blocks.PACKED)
-    cached = packed.rdd.mapPartitionsWithIndex(blocks.unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = packed.repartitionById(n_tasks, packed["part"] + packed["number"])
+    cached = dealt.rdd.mapPartitions(blocks.unpack).persist(CACHE)
     try:
         yield BinnedRows(cached, np.array(cuts, CUT), widths, n_numbers + n_indicators)
     finally:
@@ -194,7 +200,7 @@ def boost(
                 cached.pop(0).unpersist()
             amounts = _boosting_weight(settings, number) * tree.leaf_means()
             residuals = residuals.map(partial(blocks.subtract, routes=tree.routes, amounts=amounts))
-            cached.append(residuals.persist(StorageLevel.MEMORY_AND_DISK))
+            cached.append(residuals.persist(CACHE))
             if (number + 1) % CHECKPOINT_TREES == 0:
                 residuals.checkpoint()
             if held_out is not None:

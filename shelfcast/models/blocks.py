@@ -13,14 +13,14 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # Tasks get this code with their work, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 N_BINS = 32
 BLOCK_ROWS = 100_000
-PACKED = "codes binary, targets binary, folds binary"
+PACKED = "part int, number int, codes binary, targets binary, folds binary"
 
 # Columns are counted together in tables of at most this many cells, which fit a core's cache.
 MOST_CELLS = 1 << 14
@@ -31,7 +31,7 @@ Routes = Sequence[Sequence[tuple[int, int, int, int]]]
 
 def pack(batches: Iterable[pa.RecordBatch], edges: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Bin the leading columns by their ``edges``, and give a `PACKED` row per block."""
-    for rows in _gathered(batches):
+    for number, rows in enumerate(_gathered(batches)):
         codes = np.zeros((len(edges), rows.num_rows), np.uint8)
         for line, column, limits in zip(codes, rows.columns, edges):
             values = column.to_numpy()
@@ -39,12 +39,13 @@ def pack(batches: Iterable[pa.RecordBatch], edges: list[np.ndarray]) -> Iterator
                 line += values > limit
         folds = rows["fold"].to_numpy() if "fold" in rows.column_names else np.empty(0)
         parts = {"codes": codes, "targets": rows["label"].to_numpy(), "folds": folds}
-        yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+        key = {"part": np.int32([TaskContext.get().partitionId()]), "number": np.int32([number])}
+        yield pa.record_batch(key | {name: [part.tobytes()] for name, part in parts.items()})
 
 
-def unpack(partition: int, packed: Iterable[tuple[bytes, bytes, bytes]]) -> Iterator[Block]:
+def unpack(packed: Iterable[tuple[int, int, bytes, bytes, bytes]]) -> Iterator[Block]:
     """The blocks of a partition of `PACKED` rows."""
-    for number, (codes, targets, folds) in enumerate(packed):
+    for partition, number, codes, targets, folds in packed:
         targets = np.frombuffer(targets)
         codes = np.frombuffer(codes, np.uint8).reshape(-1, len(targets))
         yield (partition, number), codes, targets, np.frombuffer(folds, np.int16)

@@ -34,6 +34,9 @@ LONG_FIT_TREES = 50
 # Trees learn from binned blocks beyond this many rows, which is also a fair load for one task.
 BINNED_FIT_ROWS = 200_000
 
+# The most rows in one cached partition of binned blocks: about 300 MB.
+MOST_BINNED_ROWS = 16_000_000
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -194,7 +197,11 @@ def training_blocks(
     fold = [F.col("fold").cast("smallint")] if "fold" in train.columns else []
     rows = train.select(*inputs, label.cast("double").alias("label"), *fold)
     dealt = _dealt_out(rows, train, BINNED_FIT_ROWS * n_fits)
-    return binned_rows(dealt, len(numbers), len(families))
+    n_rows, n_cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    # A pass lasts as long as its slowest core, so its tasks come in whole waves.
+    wave = min(math.ceil(2 * n_cores / n_fits), n_cores, math.ceil(n_rows / BINNED_FIT_ROWS))
+    n_tasks = wave * math.ceil(n_rows / (wave * MOST_BINNED_ROWS))
+    return binned_rows(dealt, len(numbers), len(families), n_rows, n_tasks)
 
 
 def fit_model(

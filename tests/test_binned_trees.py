@@ -105,3 +105,14 @@ def test_columns_share_their_counting_and_keep_exact_histograms(monkeypatch):
     for column, line in enumerate(codes[:, turned]):
         np.testing.assert_array_equal(counts[0, column], bincount(line, None, blocks.N_BINS))
         np.testing.assert_allclose(sums[0, column], bincount(line, targets[turned], blocks.N_BINS))
+
+
+def test_blocks_of_uneven_input_fill_one_wave_of_tasks(spark, count_as_large):
+    count_as_large()
+    n_cores = spark.sparkContext.defaultParallelism
+    n_bulk = n_cores * blocks.BLOCK_ROWS
+    uneven = spark.range(0, n_bulk, 1, 1).union(spark.range(0, n_cores, 1, n_cores))
+    train = uneven.selectExpr("id % 7 AS weekday")
+    with regression.training_blocks(train, ["weekday"], train.weekday) as binned:
+        sizes = binned.blocks.map(lambda block: len(block[2])).glom().map(sum).collect()
+    assert sizes == [blocks.BLOCK_ROWS + 1] * n_cores
