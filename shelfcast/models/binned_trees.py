@@ -7,8 +7,8 @@ job that sums histograms over all rows, and only these sums reach the driver.
 
 import json
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -103,7 +103,10 @@ def binned_rows(
 class Tree:
     """A regression tree that grows a level at a time. Nodes are numbered as in `blocks`."""
 
-    def __init__(self, rows: BinnedRows, settings: Estimator, number: int):
+    def __init__(
+        self, rows: BinnedRows, settings: Estimator, number: int, held_out: int | None = None
+    ):
+        self.held_out = held_out
         self.rows, self.min_leaf_rows = rows, settings.getMinInstancesPerNode()
         self.n_drawn = math.ceil(float(settings.getFeatureSubsetStrategy()) * rows.n_features)
         self.seed = (settings.getSeed() % 2**32, number)
@@ -181,39 +184,60 @@ class Tree:
         return allowed * n_left * n_right * np.square(apart / (n_left + n_right))
 
 
-def boost(
-    rows: BinnedRows, settings: GBTRegressor, held_out: int | None = None
-) -> tuple[list[Tree], float | None]:
-    """Boost trees on the squared error, and return them with the MAE of the fold ``held_out``.
+class Residuals:
+    """The cached blocks of a boosting fit, which are replaced as its trees are applied."""
 
-    That fold is not learned from. It stops the fit early, by the settings' ``validationTol``.
+    def __init__(self, rows: BinnedRows):
+        self.blocks, self.cached = rows.blocks, []
+
+    def update(self, change: Callable[[blocks.Block], blocks.Block], n_trees: int) -> None:
+        """Apply ``change``, which leaves the residuals of the first ``n_trees`` trees."""
+        while len(self.cached) > 1:
+            self.cached.pop(0).unpersist()
+        self.blocks = self.blocks.map(change).persist(CACHE)
+        self.cached.append(self.blocks)
+        if n_trees % CHECKPOINT_TREES == 0:
+            self.blocks.checkpoint()
+
+    def close(self) -> None:
+        """Free the cache."""
+        for stale in self.cached:
+            stale.unpersist()
+
+
+def boost(rows: BinnedRows, settings: GBTRegressor) -> list[Tree]:
+    """Boost trees on the squared error."""
+    trees = []
+    with closing(Residuals(rows)) as residuals:
+        for number in range(settings.getMaxIter()):
+            trees.append(Tree(rows, settings, number))
+            ((routes, amounts),) = _boosting_steps(trees[-1:], residuals.blocks, settings, number)
+            residuals.update(partial(blocks.subtract, routes=routes, amounts=amounts), len(trees))
+    return trees
+
+
+def cross_validate(
+    rows: BinnedRows, settings: GBTRegressor, n_folds: int
+) -> list[tuple[float, int]]:
+    """For each fold, its MAE under trees boosted on the other folds, and how many were kept.
+
+    The fits share their passes. Each stops early by its own fold and the ``validationTol``.
     """
-    share = settings.getSubsamplingRate()
-    chances = [1 - share] if share < 1 else []
-    trees, residuals, cached = [], rows.blocks, []
-    least_error, mae = math.inf, None
-    try:
+    least_errors, scores = dict.fromkeys(range(n_folds), math.inf), {}
+    with closing(Residuals(rows)) as residuals:
         for number in range(settings.getMaxIter()):
-            tree = Tree(rows, settings, number)
-            _grow([tree], residuals, settings.getMaxDepth(), chances, held_out)
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-            amounts = _boosting_weight(settings, number) * tree.leaf_means()
-            residuals = residuals.map(partial(blocks.subtract, routes=tree.routes, amounts=amounts))
-            cached.append(residuals.persist(CACHE))
-            if (number + 1) % CHECKPOINT_TREES == 0:
-                residuals.checkpoint()
-            if held_out is not None:
-                sums = residuals.map(partial(blocks.fold_errors, fold=held_out)).reduce(add)
+            if not (folds := list(least_errors)):
+                break
+            trees = [Tree(rows, settings, number, fold) for fold in folds]
+            steps = dict(zip(folds, _boosting_steps(trees, residuals.blocks, settings, number)))
+            residuals.update(partial(blocks.subtract_by_fold, steps=steps), number + 1)
+            for fold, sums in zip(folds, residuals.blocks.map(blocks.fold_errors).reduce(add)):
                 squared, absolute = (sums[1:] / sums[0]).tolist()
-                if least_error - squared < settings.getValidationTol() * max(squared, 0.01):
-                    break
-                least_error, mae = squared, absolute
-            trees.append(tree)
-    finally:
-        for stale in cached:
-            stale.unpersist()
-    return trees, mae
+                if least_errors[fold] - squared < settings.getValidationTol() * max(squared, 0.01):
+                    del least_errors[fold]
+                else:
+                    least_errors[fold], scores[fold] = squared, (absolute, number + 1)
+    return list(scores.values())
 
 
 def fit_binned(
@@ -230,7 +254,7 @@ def fit_binned(
         _grow(trees, rows.blocks, settings.getMaxDepth(), list(accumulate(poisson)))
         weights = [1.0] * len(trees)
         return _as_model(spark, RandomForestRegressionModel, settings, trees, weights), None
-    trees, _ = boost(rows, settings)
+    trees = boost(rows, settings)
     weights = [_boosting_weight(settings, number) for number in range(len(trees))]
     drops = _error_drops(trees, weights) if settings.getSubsamplingRate() == 1 else None
     return _as_model(spark, GBTRegressionModel, settings, trees, weights), drops
@@ -249,16 +273,20 @@ def can_fit(estimator: Estimator) -> bool:
     return is_share and is_shallow and dict(changed).keys() <= honoured
 
 
-def _grow(
-    trees: Sequence[Tree], data: RDD, depth: int, chances: list[float], held_out: int | None = None
-) -> None:
-    count = partial(
-        blocks.histograms, widths=trees[0].rows.widths, chances=chances, held_out=held_out
-    )
+def _boosting_steps(
+    trees: Sequence[Tree], residuals: RDD, settings: GBTRegressor, number: int
+) -> list[blocks.Step]:
+    share = settings.getSubsamplingRate()
+    _grow(trees, residuals, settings.getMaxDepth(), [1 - share] if share < 1 else [])
+    return [(tree.routes, _boosting_weight(settings, number) * tree.leaf_means()) for tree in trees]
+
+
+def _grow(trees: Sequence[Tree], data: RDD, depth: int, chances: list[float]) -> None:
+    count = partial(blocks.histograms, widths=trees[0].rows.widths, chances=chances)
     n_stages = 1 if data.getNumPartitions() <= 32 else 2
     for _ in range(depth):
         if growing := [tree for tree in trees if tree.open_nodes]:
-            so_far = [(tree.seed, tree.routes) for tree in growing]
+            so_far = [(tree.seed, tree.routes, tree.held_out) for tree in growing]
             totals = data.mapPartitions(partial(count, trees=so_far)).treeReduce(add, n_stages)
             for tree, counted in zip(growing, totals):
                 tree.grow(counted)

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
-from shelfcast.models.binned_trees import BinnedRows, boost
+from shelfcast.models.binned_trees import cross_validate
 from shelfcast.models.regression import (
     TreeSettings,
     needs_binned_fit,
@@ -73,22 +73,28 @@ def random_search(
     optimistic. Every fit is distributed, and ``parallel_fits`` of them share the cluster and one
     stored copy of the rows. With too few rows to fill the folds, no candidate gets an error; they
     keep their whole budget of trees and the order in which they were drawn. A large table is binned
-    once for all fits, so its bin edges come from the features of all folds.
+    once for all fits, so its bin edges come from the features of all folds. There a candidate's
+    folds share their passes, and count as one of the ``parallel_fits``.
     """
     folded = materialize(row_folds(train, n_folds))
     if folded.count() < n_folds:
         return [Trial(settings, None, settings.n_trees) for settings in candidates]
 
-    def score_all(score: Callable, rows: DataFrame | BinnedRows) -> list[tuple[float, int]]:
-        spark, fits = train.sparkSession, itertools.product(candidates, range(n_folds))
-        return map_concurrently(spark, lambda fit: score(rows, *fit), fits, parallel_fits)
-
-    if needs_binned_fit([settings.estimator() for settings in candidates], folded):
-        with training_blocks(folded, features, F.col("units"), parallel_fits) as binned:
-            scores = score_all(_score_binned_fold, binned)
+    spark, estimators = train.sparkSession, [settings.estimator() for settings in candidates]
+    if needs_binned_fit(estimators, folded):
+        stopping = [trees.setParams(validationTol=LEAST_IMPROVEMENT) for trees in estimators]
+        n_fits = min(parallel_fits, len(candidates)) or 1
+        with training_blocks(folded, features, F.col("units"), n_fits) as binned:
+            by_candidate = map_concurrently(
+                spark, lambda trees: cross_validate(binned, trees, n_folds), stopping, n_fits
+            )
+        scores = list(itertools.chain.from_iterable(by_candidate))
     else:
-        vectors = training_rows(folded, features, F.col("units"), keep=["fold"])
-        scores = score_all(_score_fold, vectors.checkpoint())
+        vectors = training_rows(folded, features, F.col("units"), keep=["fold"]).checkpoint()
+        fits = itertools.product(candidates, range(n_folds))
+        scores = map_concurrently(
+            spark, lambda fit: _score_fold(vectors, *fit), fits, parallel_fits
+        )
     trials = []
     for number, settings in enumerate(candidates):
         errors, tree_counts = zip(*scores[number * n_folds : (number + 1) * n_folds])
@@ -103,8 +109,3 @@ def _score_fold(rows: DataFrame, settings: TreeSettings, fold: int) -> tuple[flo
     model = trees.fit(marked)
     scored = model.transform(marked.where("held_out"))
     return RegressionEvaluator(metricName="mae").evaluate(scored), model.getNumTrees
-
-
-def _score_binned_fold(rows: BinnedRows, settings: TreeSettings, fold: int) -> tuple[float, int]:
-    trees, mae = boost(rows, settings.estimator().setParams(validationTol=LEAST_IMPROVEMENT), fold)
-    return mae, len(trees)

@@ -98,8 +98,8 @@ def test_columns_share_their_counting_and_keep_exact_histograms(monkeypatch):
     codes = np.stack([chance.integers(0, width, 5000, np.uint8) for width in widths])
     targets, calls, bincount = chance.random(5000), [], np.bincount
     monkeypatch.setattr(np, "bincount", lambda *given: calls.append(1) or bincount(*given))
-    block, tree = ((0, 0), codes, targets, None), ((0, 0), [[(0, 3, 5, 1)]])
-    ((counts, sums),) = next(blocks.histograms([block], [tree], widths, [], None))
+    block, tree = ((0, 0), codes, targets, None), ((0, 0), [[(0, 3, 5, 1)]], None)
+    ((counts, sums),) = next(blocks.histograms([block], [tree], widths, []))
     assert len(calls) == 6
     turned = codes[3] >= 5
     for column, line in enumerate(codes[:, turned]):
@@ -116,3 +116,28 @@ def test_blocks_of_uneven_input_fill_one_wave_of_tasks(spark, count_as_large):
     with regression.training_blocks(train, ["weekday"], train.weekday) as binned:
         sizes = binned.blocks.map(lambda block: len(block[2])).glom().map(sum).collect()
     assert sizes == [blocks.BLOCK_ROWS + 1] * n_cores
+
+
+def test_the_folds_of_a_candidate_share_their_passes(days, count_as_large, monkeypatch):
+    count_as_large()
+    together, grow = [], binned_trees._grow
+
+    def grow_and_note(trees, *arguments):
+        together.append(len(trees))
+        grow(trees, *arguments)
+
+    monkeypatch.setattr(binned_trees, "_grow", grow_and_note)
+    tuning.random_search(days, FEATURES, [replace(TREES, n_trees=2)])
+    assert together == [3, 3]
+
+
+def test_wide_levels_send_rows_the_same_way(monkeypatch):
+    codes = np.random.default_rng(0).integers(0, blocks.N_BINS, (9, 5000), np.uint8)
+    sides = [(16, 15), (32, 239), (3, 0), (4, 254)]
+    routes = [
+        [(node, (node + level) % 9, *sides[node % 4]) for node in range(2**level) if node % 7 < 6]
+        for level in range(9)
+    ]
+    looked_up = blocks.descend(codes, routes)
+    monkeypatch.setattr(blocks, "MOST_TESTED_SPLITS", 2**9)
+    np.testing.assert_array_equal(looked_up, blocks.descend(codes, routes))
