@@ -5,25 +5,68 @@ and a fixed number of partitions makes every task grow with the table.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.defaults import SEED
 from shelfcast.sources.storage import input_bytes
 
 # The input files behind one task: about 800,000 bookings in Parquet.
 INPUT_BYTES_PER_TASK = 4 << 20
 
+# The share of the rows that is looked at to find hot keys. It decides the cost, never the result.
+PROBE_SHARE = 0.001
+
+# A key is hot if it alone has more rows than this, about half of what a task should get.
+HOT_KEY_ROWS = 400_000
+
 
 def spread(df: DataFrame, keys: Sequence[str], in_ranges: bool = False) -> DataFrame:
     """Partition by the hash of ``keys``, or ``in_ranges`` of them, into tasks of bounded size.
 
     While the input has no more than one task's load per core, Spark chooses the number of tasks.
     """
+    return _shuffled(df, keys, in_ranges, _task_count(df))
+
+
+def spread_totals(
+    df: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    in_ranges: bool = False,
+) -> DataFrame:
+    """``aggregate(df)``, a grouping by at least ``keys``, partitioned as by `spread`.
+
+    Spark sizes the tasks on both sides of a grouping by compressed bytes, so their hash tables
+    reach gigabytes. The rows of a large input are therefore dealt out first and aggregated where
+    they land. Only hot keys are aggregated before they move, which keeps a flood off any one task.
+    """
+    n_tasks = _task_count(df)
+    if n_tasks is None:
+        return _shuffled(aggregate(df), keys, in_ranges, None)
+    key = F.xxhash64(*keys)
+    sizes = df.select(*keys).sample(PROBE_SHARE, SEED).groupBy(key.alias("key")).count()
+    hot = [row.key for row in sizes.where(F.col("count") > HOT_KEY_ROWS * PROBE_SHARE).collect()]
+    if not hot:
+        return aggregate(_shuffled(df, keys, in_ranges, n_tasks))
+    usual = aggregate(_shuffled(df.where(~key.isin(hot)), keys, False, n_tasks))
+    totals = usual.unionByName(aggregate(df.where(key.isin(hot))))
+    return _shuffled(totals, keys, in_ranges, n_tasks)
+
+
+def _task_count(df: DataFrame) -> int | None:
     spark = df.sparkSession
-    shuffle = df.repartitionByRange if in_ranges else df.repartition
     n_tasks = math.ceil(input_bytes(df) / INPUT_BYTES_PER_TASK)
     n_usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if n_tasks <= min(spark.sparkContext.defaultParallelism, n_usual):
-        return shuffle(*keys)
-    return shuffle(max(n_tasks, n_usual), *keys)
+        return None
+    return max(n_tasks, n_usual)
+
+
+def _shuffled(
+    df: DataFrame, keys: Sequence[str], in_ranges: bool, n_tasks: int | None
+) -> DataFrame:
+    shuffle = df.repartitionByRange if in_ranges else df.repartition
+    return shuffle(n_tasks, *keys) if n_tasks else shuffle(*keys)

@@ -15,7 +15,7 @@ from shelfcast.functions.dates import date_literal
 from shelfcast.functions.sales import demand, promoted
 from shelfcast.operators.columns import UNKNOWN_FAMILY
 from shelfcast.operators.lookups import join_items, with_known_family
-from shelfcast.operators.partitioning import spread
+from shelfcast.operators.partitioning import spread, spread_totals
 
 # The levels at which demand is planned, with the keys of their series.
 LEVEL_KEYS = {
@@ -63,16 +63,15 @@ def aggregate_by_day(
 ) -> DataFrame:
     """Apply an SQL aggregate ``function`` to a non-null ``value`` per store, item and date.
 
-    Bookings are aggregated before the first shuffle, which keeps a flood of them off any single
-    task. A second shuffle, `spread`, deals the result by series or `BY_ITEM`, so that windows and
-    aggregates over a series need none. Packing several days into one row makes both shuffles
-    together cheaper than a single one of plain day rows.
+    `spread_totals` bounds every task, even under a flood of bookings, and deals the result by
+    series or `BY_ITEM`, so that windows and aggregates over a series need no further shuffle.
+    Several days are packed into one row, which makes them cheaper to hold, move and sort.
 
     ``packed`` is a further aggregate, taken over all days of such a row. Both it and the result
     can refer to ``slot``, the place of a day within the row.
     """
     bookings = sales.where(" AND ".join(f"{key} IS NOT NULL" for key in SERIES_DAY))
-    dealt = spread(_pack_days(bookings, function, value, packed=packed), partition_by, in_ranges)
+    dealt = _pack_days(bookings, function, value, partition_by, in_ranges, packed=packed)
     return _unpack_days(dealt, SERIES).select(*SERIES_DAY, "value", "packed", "slot")
 
 
@@ -111,7 +110,7 @@ def build_series(sales: DataFrame, items: DataFrame, keep_unknown: bool = False)
     one more family. Days stay packed until the rows are partitioned by `LEVEL_SERIES`.
     """
     counts = {f"n_{place}": F.count_if(F.col("slot") == place) for place in range(PACKED_DAYS)}
-    packed = spread(_pack_days(sales, "sum", demand(), **counts), BY_ITEM)
+    packed = _pack_days(sales, "sum", demand(), BY_ITEM, **counts)
     per_item = join_items(packed, items, ["family"])
     if keep_unknown:
         per_item = per_item.fillna({"family": UNKNOWN_FAMILY})
@@ -195,7 +194,14 @@ def series_vectors(
     )
 
 
-def _pack_days(sales: DataFrame, function: str, value: Column, **others: Column) -> DataFrame:
+def _pack_days(
+    sales: DataFrame,
+    function: str,
+    value: Column,
+    partition_by: Sequence[str],
+    in_ranges: bool = False,
+    **others: Column,
+) -> DataFrame:
     slot = F.pmod(F.unix_date("date"), PACKED_DAYS)
     bookings = sales.withColumns(
         {"first_day": F.date_sub("date", slot), "slot": slot, "value": value}
@@ -205,7 +211,9 @@ def _pack_days(sales: DataFrame, function: str, value: Column, **others: Column)
         for place, name in enumerate(SLOTS)
     }
     totals = [total.alias(name) for name, total in (others | slots).items()]
-    return bookings.groupBy(*SERIES, "first_day").agg(*totals)
+    return spread_totals(
+        bookings, lambda df: df.groupBy(*SERIES, "first_day").agg(*totals), partition_by, in_ranges
+    )
 
 
 def _unpack_days(packed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,17 +1,20 @@
 """Shuffles get more tasks as the input grows, and the results stay the same."""
 
+import re
 from inspect import signature
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
 from shelfcast.models.regression import TreeSettings
-from shelfcast.operators import partitioning
+from shelfcast.operators import partitioning, series
 from shelfcast.sources import keyed_table
 from shelfcast.sources.storage import input_bytes
 from shelfcast.sources.tables import read_sales
 from tests.compare import assert_same_rows, definition, run_sql
 
+ITEM = "item_nbr"
 N_TASKS = 13
 ONE_STUMP = TreeSettings(n_trees=1, max_depth=1)
 
@@ -71,3 +74,50 @@ def test_a_bulk_refresh_neither_rearranges_nor_joins_the_table(spark, odd_dir, m
     monkeypatch.setattr(keyed_table, "spread", lambda *_, **__: pytest.fail("rearranged"))
     changes = JOBS["refresh_changed_features"](spark, odd_dir)
     assert_same_rows(changes, run_sql(odd_dir, definition("refresh_changed_features")))
+
+
+@pytest.fixture
+def summing_tasks(monkeypatch, capsys):
+    """For every sum of bookings into days, the number of tasks that complete it."""
+    counts, pack = [], series._pack_days
+
+    def pack_and_note(*arguments, **aggregates):
+        packed = pack(*arguments, **aggregates)
+        packed.explain()
+        counts.append(int(re.search(r"Exchange \w+\(.*, (\d+)\)", capsys.readouterr().out)[1]))
+        return packed
+
+    monkeypatch.setattr(series, "_pack_days", pack_and_note)
+    return counts
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "metadata_features",
+    ],
+)
+def test_bookings_are_summed_in_tasks_that_follow_their_size(spark, odd_dir, summing_tasks, name):
+    settings = {"trees": ONE_STUMP} if "trees" in signature(JOBS[name]).parameters else {}
+    JOBS[name](spark, odd_dir, **settings)
+    assert set(summing_tasks) == {N_TASKS}
+
+
+@pytest.mark.parametrize("name", ["metadata_features", "build_level_series", "validate_sales"])
+def test_hot_keys_give_the_same_rows(spark, odd_dir, monkeypatch, name):
+    sizes = sorted(size for _, size in read_sales(spark, odd_dir).groupBy(ITEM).count().collect())
+    monkeypatch.setattr(partitioning, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", sizes[-2] - 1)
+    assert_same_rows(JOBS[name](spark, odd_dir), run_sql(odd_dir, definition(name)))
+
+
+def test_a_flood_of_one_key_is_not_dealt_to_one_task(spark, odd_dir):
+    flood = spark.range(0, 1_000_000, 1, 10).select(F.lit(7).alias(ITEM))
+    sales = read_sales(spark, odd_dir).select(ITEM).union(flood)
+    per_task = partitioning.spread_totals(
+        sales,
+        lambda df: df.withColumn("task", F.spark_partition_id()).groupBy(ITEM, "task").count(),
+        [ITEM],
+    )
+    largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert (largest, total) == (100_000, sales.count())
