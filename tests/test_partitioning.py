@@ -1,13 +1,16 @@
 """Shuffles get more tasks as the input grows, and the results stay the same."""
 
 import re
+from functools import partial
 from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
+from shelfcast.defaults import QUARTER_CUTOFF
 from shelfcast.models.regression import TreeSettings
+from shelfcast.models.run_store import RunStore
 from shelfcast.operators import partitioning, series
 from shelfcast.sources import keyed_table
 from shelfcast.sources.storage import input_bytes
@@ -121,3 +124,15 @@ def test_a_flood_of_one_key_is_not_dealt_to_one_task(spark, odd_dir):
     )
     largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
     assert (largest, total) == (100_000, sales.count())
+
+
+def test_a_streamed_batch_is_summed_in_tasks_that_follow_its_rows(
+    spark, planted_dir, summing_tasks, monkeypatch, tmp_path
+):
+    job = partial(JOBS["stream_scored_sales"], spark, planted_dir, runs_dir=str(tmp_path))
+    expected = job(cutoff=QUARTER_CUTOFF, trees=ONE_STUMP, n_batches=1).toArrow()
+    summing_tasks.clear()
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 80)
+    run_id = RunStore(spark, str(tmp_path)).runs().first().run_id
+    assert_same_rows(job(cutoff=QUARTER_CUTOFF, run_id=run_id, n_batches=2), expected)
+    assert len(summing_tasks) == 2 and min(summing_tasks) >= N_TASKS
