@@ -51,6 +51,12 @@ DECISIONS = """
     champion_quarter date, champion_mae double, promoted boolean, serving_run_id string
 """
 
+# This many challengers are trained side by side.
+PARALLEL_CHALLENGERS = 8
+
+# The champion scores one month at a time, in a task for each file of this many feature rows.
+FEATURE_FILE_ROWS = 200_000
+
 
 def score_with_best_run(
     spark: SparkSession,
@@ -171,8 +177,11 @@ def retrain_and_promote(
     store, features_dir = RunStore.of_job(spark, runs_dir, folder), f"{folder}/features"
     inputs = {"sales": table_fingerprint(spark, data_dir, "daily_sales"), "trees": trees}
     identity, sales = claim_folder(spark, folder, inputs), read_sales(spark, data_dir)
-    table = write_snapshot_once(spark, features_dir, lambda: make_series_features(day_rows(sales)))
+    table = write_snapshot_once(
+        spark, features_dir, lambda: make_series_features(day_rows(sales)), FEATURE_FILE_ROWS
+    )
     quarters = _testable_quarters(table)
+    n_fits = min(len(quarters), PARALLEL_CHALLENGERS)
     runs = {
         first: Run("quarterly-demand", f"from_{first}", stable_run_id(identity, first))
         for first in quarters
@@ -185,7 +194,8 @@ def retrain_and_promote(
 
     def challenge(first: date) -> None:
         if not store.has_run(runs[first].run_id):
-            train_and_record(store, runs[first], *sides(first), SALES_FEATURES, trees)
+            train, test = sides(first)
+            train_and_record(store, runs[first], train, test, SALES_FEATURES, trees, n_fits=n_fits)
 
     def decide(first: date, champion: date | None) -> DataFrame:
         train, test = sides(first)
@@ -202,7 +212,7 @@ def retrain_and_promote(
         return records_table(spark, [quarters[first] | errors | verdict], DECISIONS)
 
     # Challengers do not depend on each other, so only the decisions are taken in turn.
-    map_concurrently(spark, challenge, quarters)
+    map_concurrently(spark, challenge, quarters, PARALLEL_CHALLENGERS)
     own = store.runs().where(F.col("run_id").isin([run.run_id for run in runs.values()]))
     logged = dict(own.select("run_id", logged_metric("MAE")).collect())
     champion, decisions = None, []

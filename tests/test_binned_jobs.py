@@ -7,6 +7,8 @@ from shelfcast.catalog import JOBS
 from shelfcast.defaults import QUARTER_CUTOFF
 from shelfcast.models import regression
 from shelfcast.models.regression import ForestSettings, TreeSettings
+from shelfcast.plans import lifecycle
+from shelfcast.sources.snapshots import read_snapshot
 
 TREES = TreeSettings(n_trees=2, max_depth=2)
 MARCH = {"trees": TREES, "cutoff": QUARTER_CUTOFF}
@@ -44,3 +46,10 @@ def test_a_large_fit_bins_every_training_row(spark, planted_dir, monkeypatch, na
         monkeypatch.setattr(estimator, "fit", lambda *_: pytest.fail("fitted row by row"))
     assert JOBS[name](spark, planted_dir, **SETTINGS[name]).collect()
     assert set(learned) == {N_TRAIN.get(name, 24 * 59)}
+
+
+def test_a_large_month_is_scored_by_several_tasks(spark, planted_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(lifecycle, "FEATURE_FILE_ROWS", 100)
+    lifecycle.retrain_and_promote(spark, planted_dir, output_dir=str(tmp_path), trees=TREES)
+    march = read_snapshot(spark, f"{tmp_path}/features", QUARTER_CUTOFF)
+    assert (march.count(), len(march.inputFiles())) == (24 * 31, 8)
