@@ -141,3 +141,15 @@ def test_wide_levels_send_rows_the_same_way(monkeypatch):
     looked_up = blocks.descend(codes, routes)
     monkeypatch.setattr(blocks, "MOST_TESTED_SPLITS", 2**9)
     np.testing.assert_array_equal(looked_up, blocks.descend(codes, routes))
+
+
+def test_the_last_level_of_a_sampled_tree_is_counted_jointly(monkeypatch):
+    widths, chance = [32, 32, 2, 7, 2, 2, 2, 26, 26, 32, 4], np.random.default_rng(0)
+    codes = np.stack([chance.integers(0, width, 5000, np.uint8) for width in widths])
+    routes = [[(node, node % 2, 3 * level, 9) for node in range(2**level)] for level in range(5)]
+    block = ((0, 0), codes, chance.random(5000), None)
+    given = [block], [((42, 0), routes, None)], widths, [0.2]
+    assert len(blocks.column_groups(widths, blocks.MOST_CELLS // 16)) == 4
+    joint = next(blocks.histograms(*given))
+    monkeypatch.setattr(blocks, "MOST_CELLS", 0)
+    np.testing.assert_allclose(joint, next(blocks.histograms(*given)))
