@@ -99,6 +99,7 @@ def summing_tasks(monkeypatch, capsys):
     [
         "metadata_features",
         "align_to_manifest",
+        "model_features",
     ],
 )
 def test_bookings_are_summed_in_tasks_that_follow_their_size(spark, odd_dir, summing_tasks, name):
