@@ -52,4 +52,5 @@ def test_a_large_month_is_scored_by_several_tasks(spark, planted_dir, monkeypatc
     monkeypatch.setattr(lifecycle, "FEATURE_FILE_ROWS", 100)
     lifecycle.retrain_and_promote(spark, planted_dir, output_dir=str(tmp_path), trees=TREES)
     march = read_snapshot(spark, f"{tmp_path}/features", QUARTER_CUTOFF)
-    assert (march.count(), len(march.inputFiles())) == (24 * 31, 8)
+    files = [file for file in march.inputFiles() if str(QUARTER_CUTOFF) in file]
+    assert (march.count(), len(files)) == (24 * 31, 8)
