@@ -1,8 +1,8 @@
 """Boosted trees and random forests for large tables, by MLlib's method and as MLlib's models.
 
 MLlib keeps several objects per row, so a large table outgrows the cache and every pass reads it
-back from disk. Here a row takes a byte per feature plus its target. Each tree level is one Spark
-job that sums histograms over all rows, and only these sums reach the driver.
+back from disk. Here a row takes a byte per feature plus its target. One Spark job sums histograms
+over all rows for one or two tree levels, and only these sums reach the driver.
 """
 
 import json
@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, combinations
 from operator import add
 
 import numpy as np
@@ -37,6 +37,10 @@ EDGE_SAMPLE_ROWS = 10_000
 # Histograms double with every level. Deeper trees are left to MLlib, which grows them in parts.
 MOST_LEVELS = 10
 
+# A pass grows two levels while a core has at most this many additions to make for them. Beyond
+# that, the extra counting takes longer than the Spark job that it saves.
+MOST_PAIR_ADDITIONS = 40_000_000
+
 # Boosting cuts the lineage of its residuals after this many trees.
 CHECKPOINT_TREES = 25
 
@@ -67,6 +71,7 @@ class BinnedRows:
     cuts: np.ndarray
     widths: list[int]
     n_features: int
+    rows_per_core: float
 
 
 @contextmanager
@@ -94,8 +99,9 @@ def binned_rows(
     packed = rows.mapInArrow(partial(blocks.pack, edges=edges), blocks.PACKED)
     dealt = packed.repartitionById(n_tasks, packed["part"] + packed["number"])
     cached = dealt.rdd.mapPartitions(blocks.unpack).persist(CACHE)
+    load = n_rows / min(n_tasks, cached.context.defaultParallelism)
     try:
-        yield BinnedRows(cached, np.array(cuts, CUT), widths, n_numbers + n_indicators)
+        yield BinnedRows(cached, np.array(cuts, CUT), widths, n_numbers + n_indicators, load)
     finally:
         cached.unpersist()
 
@@ -112,7 +118,7 @@ class Tree:
         self.seed = (settings.getSeed() % 2**32, number)
         self.chance = np.random.default_rng(self.seed).spawn(1)[0]
         self.routes, self.splits, self.totals = [], {}, []
-        self.histograms, self.open_nodes = None, [0]
+        self.histograms, self.pairs, self.open_nodes = None, None, [0]
 
     def grow(self, counted: np.ndarray) -> None:
         """Split each open node where most squared error is removed, given `blocks.histograms`."""
@@ -146,6 +152,18 @@ class Tree:
         self.histograms = counted
         self.open_nodes = [2 * node + side for node, *_ in level for side in (0, 1)]
 
+    def grow_twice(self, pairs: np.ndarray) -> None:
+        """`grow` two levels, given `blocks.pair_histograms`. All levels above must have come so."""
+        if self.routes:
+            counted = pairs.reshape(len(pairs), -1, 3)
+            pairs = np.dstack([self.pairs - counted.sum(axis=2), counted]).reshape(len(pairs), -1)
+        self.pairs, widths = pairs, self.rows.widths
+        smaller = pairs[:, 1::2] if self.routes else pairs
+        all_rows = [(node, 0, 0, 255) for node in range(smaller.shape[1])]
+        self.grow(blocks.turned_histograms(smaller, widths, all_rows))
+        if self.open_nodes:
+            self.grow(blocks.turned_histograms(pairs, widths, self.routes[-1]))
+
     def leaf_means(self) -> np.ndarray:
         """The prediction for each node that `blocks.descend` can end at."""
         counts, sums = self.totals[-1]
@@ -282,16 +300,30 @@ def _boosting_steps(
 
 
 def _grow(trees: Sequence[Tree], data: RDD, depth: int, chances: list[float]) -> None:
-    count = partial(blocks.histograms, widths=trees[0].rows.widths, chances=chances)
+    rows, level = trees[0].rows, 0
+    n_paired = _paired_levels(rows, len(trees), depth)
     n_stages = 1 if data.getNumPartitions() <= 32 else 2
-    for _ in range(depth):
-        if growing := [tree for tree in trees if tree.open_nodes]:
-            so_far = [(tree.seed, tree.routes, tree.held_out) for tree in growing]
-            totals = data.mapPartitions(partial(count, trees=so_far)).treeReduce(add, n_stages)
-            for tree, counted in zip(growing, totals):
-                tree.grow(counted)
+    while level < depth and (growing := [tree for tree in trees if tree.open_nodes]):
+        if level < n_paired:
+            count, grow, level = blocks.pair_histograms, Tree.grow_twice, level + 2
+        else:
+            count, grow, level = blocks.histograms, Tree.grow, level + 1
+        so_far = [(tree.seed, tree.routes, tree.held_out) for tree in growing]
+        sums = data.mapPartitions(partial(count, trees=so_far, widths=rows.widths, chances=chances))
+        for tree, counted in zip(growing, sums.treeReduce(add, n_stages)):
+            grow(tree, counted)
     for tree in trees:
-        tree.histograms = None
+        tree.histograms = tree.pairs = None
+
+
+def _paired_levels(rows: BinnedRows, n_trees: int, depth: int) -> int:
+    """How many of the top levels are grown two to a pass."""
+    _, sizes = blocks.paired_groups(rows.widths)
+    tables = [first * second for first, second in combinations(sizes, 2)] * n_trees
+    if not 0 < len(tables) * rows.rows_per_core <= MOST_PAIR_ADDITIONS:
+        return 0
+    n_cells = [blocks.paired_nodes(level) * sum(tables) for level in range(0, depth - 1, 2)]
+    return 2 * sum(n <= blocks.MOST_PAIR_CELLS for n in n_cells)
 
 
 def _boosting_weight(settings: GBTRegressor, number: int) -> float:

@@ -12,6 +12,7 @@ In a cross-validation, targets become a mapping from each held-out fold to its f
 import math
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ PACKED = "part int, number int, codes binary, targets binary, folds binary"
 # Columns are counted together in tables of at most this many cells, which fit a core's cache.
 MOST_CELLS = 1 << 14
 
+# The cells of a task's `pair_histograms` are numbered in 16 bits, and take 1 MB at most.
+MOST_PAIR_CELLS = 1 << 16
+
 # With more splits in a level, looking up each row's own is faster than testing all rows for each.
 MOST_TESTED_SPLITS = 24
 
@@ -36,6 +40,9 @@ Routes = Sequence[Sequence[tuple[int, int, int, int]]]
 # A boosting step: a tree's routes, and the amount that each of its leaves predicts.
 Step = tuple[Routes, np.ndarray]
 
+# A tree that is still growing: its seed, its routes so far, and the fold it must not learn from.
+Growing = tuple[tuple[int, int], Routes, int | None]
+
 
 def pack(batches: Iterable[pa.RecordBatch], edges: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Bin the leading columns by their ``edges``, and give a `PACKED` row per block."""
@@ -76,7 +83,7 @@ def descend(codes: np.ndarray, routes: Routes) -> np.ndarray:
 
 def histograms(
     blocks: Iterable[Block],
-    trees: Sequence[tuple[tuple[int, int], Routes, int | None]],
+    trees: Sequence[Growing],
     widths: Sequence[int],
     chances: Sequence[float],
 ) -> Iterator[np.ndarray]:
@@ -91,24 +98,12 @@ def histograms(
     groups = column_groups(widths, MOST_CELLS // n_nodes)
     sizes = [math.prod(group.values()) for group in groups]
     joint = [[np.zeros((2, n_nodes * size)) for size in sizes] for _ in trees]
-    steps = np.diff(np.round(np.array([0, *chances, 1]) * 2**16)).astype(int)
-    copies_by_draw = np.repeat(np.arange(len(steps), dtype=float), steps)
+    copies_by_draw = _copies_by_draw(chances)
     for block in blocks:
-        key, codes, _, folds = block
-        lines = [_joint_codes(codes, group) for group in groups]
-        for tables, (seed, routes, held_out) in zip(joint, trees):
-            nodes, targets = descend(codes, routes), _targets(block, held_out)
-            wanted = nodes & 1 == bool(routes)
-            if held_out is not None:
-                wanted &= folds != held_out
-            if chances:
-                bits = np.random.PCG64([*seed, *key]).random_raw(len(nodes) // 4 + 1)
-                draws = bits.view(np.uint16)[: len(nodes)]
-                wanted &= draws >= int(steps[0])
-            rows = np.flatnonzero(wanted)
-            copies = copies_by_draw.take(draws.take(rows)) if len(chances) > 1 else None
-            amounts = targets.take(rows) if copies is None else targets.take(rows) * copies
-            parents = (nodes.take(rows) >> 1).astype(np.uint16)
+        lines = [_joint_codes(block[1], group) for group in groups]
+        for tables, tree in zip(joint, trees):
+            rows, nodes, copies, amounts = _counted_rows(block, tree, copies_by_draw, 2)
+            parents = (nodes >> 1).astype(np.uint16)
             for (counts, sums), line, size in zip(tables, lines, sizes):
                 cells = (parents * size + line.take(rows)).astype(np.intp)
                 counts += np.bincount(cells, copies, len(counts))
@@ -116,6 +111,75 @@ def histograms(
     yield np.stack([_by_column(tables, groups, n_nodes) for tables in joint])
 
 
+def pair_histograms(
+    blocks: Iterable[Block],
+    trees: Sequence[Growing],
+    widths: Sequence[int],
+    chances: Sequence[float],
+) -> Iterator[np.ndarray]:
+    """Like `histograms`, but by the bins of every two `paired_groups`, one table after another.
+
+    However a node is then split, these hold the histograms of its children, so a pass serves two
+    levels. Below the root, the first of every four nodes is left out: it has the remaining rows
+    of their grandparent. A cell's real part is its count, and its imaginary part its sum.
+    """
+    n_nodes = paired_nodes(len(trees[0][1]))
+    groups, sizes = paired_groups(widths)
+    pairs = list(combinations(range(len(groups)), 2))
+    ends = np.cumsum([sizes[first] * sizes[second] for first, second in pairs])
+    tables = np.zeros((len(trees), ends[-1] * n_nodes), complex)
+    copies_by_draw = _copies_by_draw(chances)
+    for block in blocks:
+        lines = [_joint_codes(block[1], group) for group in groups]
+        for table, tree in zip(tables, trees):
+            rows, nodes, copies, amounts = _counted_rows(block, tree, copies_by_draw, 4)
+            values = np.empty(len(rows), complex)
+            values.real, values.imag = 1 if copies is None else copies, amounts
+            places = nodes - (nodes >> 2) - (nodes > 0)
+            taken = [line.take(rows) * n_nodes for line in lines]
+            for (first, second), part in zip(pairs, np.split(table, ends * n_nodes)):
+                cells = taken[first] * sizes[second] + taken[second] + places
+                np.add.at(part, cells.astype(np.intp), values)
+    yield tables.reshape(len(trees), -1, n_nodes)
+
+
+def paired_nodes(level: int) -> int:
+    """How many nodes of a level `pair_histograms` counts."""
+    return max(2**level * 3 // 4, 1)
+
+
+def paired_groups(widths: Sequence[int]) -> tuple[list[dict[int, int]], list[int]]:
+    """The `column_groups` that are no wider than a full column, and their widths."""
+    groups = column_groups(widths, N_BINS)
+    return groups, [math.prod(group.values()) for group in groups]
+
+
+def turned_histograms(
+    pairs: np.ndarray, widths: Sequence[int], level: Sequence[tuple[int, int, int, int]]
+) -> np.ndarray:
+    """The `histograms` of the rows that a level of routes turns, from its `pair_histograms`."""
+    (groups, sizes), n_nodes = paired_groups(widths), pairs.shape[1]
+    turns = [np.zeros((size, n_nodes)) for size in sizes]
+    for group, size, turn in zip(groups, sizes, turns):
+        codes = dict(zip(group, np.unravel_index(np.arange(size), list(group.values()))))
+        for node, column, start, span in level:
+            if column in group:
+                turn[:, node] = (codes[column] - start) % 256 <= span
+    totals, offset = [np.zeros((size, n_nodes), complex) for size in sizes], 0
+    for first, second in combinations(range(len(groups)), 2):
+        n_cells = sizes[first] * sizes[second]
+        table = pairs[offset : offset + n_cells].reshape(sizes[first], sizes[second], n_nodes)
+        offset += n_cells
+        for own, other, cells in ((first, second, table), (second, first, table.swapaxes(0, 1))):
+            if turns[own].any():
+                turned = cells * turns[own][:, None]
+                totals[other] += turned.sum(axis=0)
+                # Any one partner gives the bins of the group that is split.
+                if other == (own + 1) % len(groups):
+                    totals[own] += turned.sum(axis=1)
+    return _by_column([np.stack([part.real.T, part.imag.T]) for part in totals], groups, n_nodes)
+
+
 def column_groups(widths: Sequence[int], most_cells: int) -> list[dict[int, int]]:
     """Deal columns, with their widths, into groups of at most ``most_cells`` bin combinations."""
     groups = []
@@ -156,6 +220,35 @@ def _targets(block: Block, held_out: int | None) -> np.ndarray:
     return targets[held_out] if isinstance(targets, dict) else targets
 
 
+def _copies_by_draw(chances: Sequence[float]) -> np.ndarray:
+    steps = np.diff(np.round(np.array([0, *chances, 1]) * 2**16)).astype(int)
+    return np.repeat(np.arange(len(steps), dtype=float), steps) if chances else np.empty(0)
+
+
+def _counted_rows(
+    block: Block, tree: Growing, copies_by_draw: np.ndarray, n_related: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
+    """The places, nodes, copies and amounts of a tree's rows; no copies if each counts once.
+
+    Below the root, the rows of the first of every ``n_related`` nodes are left out.
+    """
+    (key, codes, _, folds), (seed, routes, held_out) = block, tree
+    nodes = descend(codes, routes)
+    wanted = nodes & (n_related - 1) >= bool(routes)
+    if held_out is not None:
+        wanted &= folds != held_out
+    if len(copies_by_draw):
+        bits = np.random.PCG64([*seed, *key]).random_raw(len(nodes) // 4 + 1)
+        draws = bits.view(np.uint16)[: len(nodes)]
+        wanted &= draws >= int(copies_by_draw.searchsorted(1))
+    rows = np.flatnonzero(wanted)
+    copies, amounts = None, _targets(block, held_out).take(rows)
+    if len(copies_by_draw) and copies_by_draw[-1] > 1:
+        copies = copies_by_draw.take(draws.take(rows))
+        amounts *= copies
+    return rows, nodes.take(rows), copies, amounts
+
+
 def _looked_up_turns(
     codes: np.ndarray, nodes: np.ndarray, level: Sequence[tuple[int, int, int, int]], n_nodes: int
 ) -> np.ndarray:

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from shelfcast.models import binned_trees, blocks, regression, tuning
@@ -153,3 +154,33 @@ def test_the_last_level_of_a_sampled_tree_is_counted_jointly(monkeypatch):
     joint = next(blocks.histograms(*given))
     monkeypatch.setattr(blocks, "MOST_CELLS", 0)
     np.testing.assert_allclose(joint, next(blocks.histograms(*given)))
+
+
+@pytest.fixture
+def fit_and_count_passes(days, count_as_large, monkeypatch):
+    count_as_large()
+    passes, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *given: passes.append(1) or tree_reduce(*given))
+
+    def fit(settings):
+        passes.clear()
+        model = fit_model(settings.estimator(), days, ["item_nbr", "id", *FEATURES])
+        return predictions(model, days), len(passes)
+
+    return fit
+
+
+@pytest.mark.parametrize(
+    ("settings", "n_passes"),
+    [(TreeSettings(n_trees=3), (12, 18)), (ForestSettings(n_trees=2, max_depth=5), (3, 5))],
+    ids=["boosted", "forest"],
+)
+def test_two_levels_in_one_pass_give_the_same_trees(
+    fit_and_count_passes, monkeypatch, settings, n_passes
+):
+    paired, n_paired = fit_and_count_passes(settings)
+    assert n_paired == n_passes[0]
+    monkeypatch.setattr(binned_trees, "MOST_PAIR_ADDITIONS", 1)
+    single, n_single = fit_and_count_passes(settings)
+    assert n_single == n_passes[1]
+    np.testing.assert_allclose(paired, single)
