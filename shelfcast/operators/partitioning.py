@@ -7,7 +7,7 @@ and a fixed number of partitions makes every task grow with the table.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
@@ -17,6 +17,14 @@ from shelfcast.sources.storage import input_bytes
 ROWS_PER_TASK = 800_000
 INPUT_BYTES_PER_TASK = 4 << 20
 
+# By default, Spark writes a shuffle straight to disk only if it goes to at most this many tasks.
+UNBUFFERED_TASKS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+UNBUFFERED_TASKS = 200
+
+# The most that one task reads from files once it has to buffer their rows for a shuffle.
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SPLIT_BYTES = 16 << 20
+
 # The share of the rows that is looked at to find hot keys. It decides the cost, never the result.
 PROBE_SHARE = 0.001
 
@@ -28,6 +36,7 @@ def spread(df: DataFrame, keys: Sequence[str], in_ranges: bool = False) -> DataF
     """Partition by the hash of ``keys``, or ``in_ranges`` of them, into tasks of bounded size.
 
     While the input has no more than one task's load per core, Spark chooses the number of tasks.
+    A very large input lowers the session's `SPLIT_SETTING`, unless that has been set.
     """
     return _shuffled(df, keys, in_ranges, _task_count(df))
 
@@ -73,4 +82,18 @@ def _shuffled(
     df: DataFrame, keys: Sequence[str], in_ranges: bool, n_tasks: int | None
 ) -> DataFrame:
     shuffle = df.repartitionByRange if in_ranges else df.repartition
-    return shuffle(n_tasks, *keys) if n_tasks else shuffle(*keys)
+    if not n_tasks:
+        return shuffle(*keys)
+    _limit_splits(df.sparkSession, n_tasks)
+    return shuffle(n_tasks, *keys)
+
+
+def _limit_splits(spark: SparkSession, n_tasks: int) -> None:
+    """Bound the tasks that feed a wide shuffle, each of which holds all the rows that it reads.
+
+    A split of the default size unpacks to gigabytes. Files are split only when a result is
+    computed, so the setting has to stay on the session.
+    """
+    is_buffered = n_tasks > int(spark.conf.get(UNBUFFERED_TASKS_SETTING, str(UNBUFFERED_TASKS)))
+    if is_buffered and spark.conf.get(SPLIT_SETTING, None) is None:
+        spark.conf.set(SPLIT_SETTING, SPLIT_BYTES)
