@@ -19,6 +19,7 @@ ONE_STUMP = TreeSettings(n_trees=1, max_depth=1)
 
 DAY_JOBS = [
     "align_to_manifest",
+    "model_features",
 ]
 
 
