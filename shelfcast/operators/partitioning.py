@@ -25,7 +25,10 @@ UNBUFFERED_TASKS = 200
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 SPLIT_BYTES = 16 << 20
 
-# The share of the rows that is looked at to find hot keys. It decides the cost, never the result.
+# The most rows that a reading task may buffer, at about 80 bytes each.
+MOST_BUFFERED_ROWS = 8_000_000
+
+# The share of the rows that is looked at to size the tasks. It decides the cost, never the result.
 PROBE_SHARE = 0.001
 
 # A key is hot if it alone has more rows than this, about half of what a task should get.
@@ -47,6 +50,7 @@ def spread_totals(
     keys: Sequence[str],
     in_ranges: bool = False,
     n_streamed: int = 0,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """``aggregate(df)``, a grouping by at least ``keys``, partitioned as by `spread`.
 
@@ -54,21 +58,53 @@ def spread_totals(
     reach gigabytes. The rows of a large input are therefore dealt out first and aggregated where
     they land. Only hot keys are aggregated before they move, which keeps a flood off any one task.
 
+    A key may also be hot because it has many groups, like an item that thousands of stores sell.
+    ``split_by`` names further grouping columns, by which the rows are then dealt for aggregating.
+
     A stream's batch names no files. ``n_streamed`` says how many rows of ``df`` come from one.
     """
     n_tasks = _task_count(df, n_streamed)
     if n_tasks is None:
         return _shuffled(aggregate(df), keys, in_ranges, None)
-    key = F.xxhash64(*keys)
-    sizes = df.select(*keys).sample(PROBE_SHARE, SEED).groupBy(key.alias("key")).count()
-    hot = [row.key for row in sizes.where(F.col("count") > HOT_KEY_ROWS * PROBE_SHARE).collect()]
+    _limit_splits(df.sparkSession, n_tasks)
+    hot, reader_rows = _probe(df, keys)
+    most_read = max(reader_rows, default=0)
     if not hot:
-        return aggregate(_shuffled(df, keys, in_ranges, n_tasks))
-    usual = aggregate(_shuffled(df.where(~key.isin(hot)), keys, False, n_tasks))
-    totals = usual.unionByName(aggregate(df.where(key.isin(hot))))
+        return aggregate(_dealt(df, keys, in_ranges, n_tasks, most_read))
+    if split_by:
+        totals = spread_totals(df, aggregate, [*keys, *split_by], n_streamed=n_streamed)
+    else:
+        is_hot = F.xxhash64(*keys).isin(hot)
+        usual = aggregate(_dealt(df.where(~is_hot), keys, False, n_tasks, most_read))
+        totals = usual.unionByName(aggregate(df.where(is_hot)))
     return _shuffled(totals, keys, in_ranges, n_tasks)
 
 
+def _probe(df: DataFrame, keys: Sequence[str]) -> tuple[list[int], list[float]]:
+    """The hashes of the hot keys and the number of rows in each task, estimated from a sample."""
+    sample = df.select(*keys).sample(PROBE_SHARE, SEED)
+    seen = sample.select(F.xxhash64(*keys).alias("key"), F.spark_partition_id().alias("reader"))
+    groups = seen.groupingSets([["key"], ["reader"]], "key", "reader")
+    sizes = groups.agg((F.count("*") / PROBE_SHARE).alias("n_rows"))
+    found = sizes.where(F.isnull("key") | (F.col("n_rows") > HOT_KEY_ROWS)).collect()
+    hot = [row.key for row in found if row.key is not None]
+    return hot, [row.n_rows for row in found if row.key is None]
+
+
+def _dealt(
+    df: DataFrame, keys: Sequence[str], in_ranges: bool, n_tasks: int, most_read: float
+) -> DataFrame:
+    """Shuffle rows of which one task reads up to ``most_read``, without buffering too many.
+
+    No setting splits a large Parquet row group. Its rows first cross a shuffle that is narrow
+    enough to go straight to disk, and adaptive execution cuts that into parts of the advisory size.
+    """
+    n_unbuffered = _unbuffered_tasks(df.sparkSession)
+    if most_read > MOST_BUFFERED_ROWS and 0 < n_unbuffered < n_tasks:
+        df = df.hint("rebalance", n_unbuffered, *keys)
+    return _shuffled(df, keys, in_ranges, n_tasks)
+
+
 def _task_count(df: DataFrame, n_streamed: int = 0) -> int | None:
     spark = df.sparkSession
     n_tasks = math.ceil(input_bytes(df) / INPUT_BYTES_PER_TASK + n_streamed / ROWS_PER_TASK)
@@ -94,6 +130,9 @@ def _limit_splits(spark: SparkSession, n_tasks: int) -> None:
     A split of the default size unpacks to gigabytes. Files are split only when a result is
     computed, so the setting has to stay on the session.
     """
-    is_buffered = n_tasks > int(spark.conf.get(UNBUFFERED_TASKS_SETTING, str(UNBUFFERED_TASKS)))
-    if is_buffered and spark.conf.get(SPLIT_SETTING, None) is None:
+    if n_tasks > _unbuffered_tasks(spark) and spark.conf.get(SPLIT_SETTING, None) is None:
         spark.conf.set(SPLIT_SETTING, SPLIT_BYTES)
+
+
+def _unbuffered_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get(UNBUFFERED_TASKS_SETTING, str(UNBUFFERED_TASKS)))

@@ -225,7 +225,8 @@ def _pack_days(
     def aggregate(df: DataFrame) -> DataFrame:
         return df.groupBy(*SERIES, "first_day").agg(*totals)
 
-    return spread_totals(bookings, aggregate, partition_by, in_ranges, n_streamed)
+    split_by = [key for key in SERIES if key not in partition_by]
+    return spread_totals(bookings, aggregate, partition_by, in_ranges, n_streamed, split_by)
 
 
 def _unpack_days(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
