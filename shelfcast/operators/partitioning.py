@@ -69,6 +69,8 @@ def spread_totals(
     _limit_splits(df.sparkSession, n_tasks)
     hot, reader_rows = _probe(df, keys)
     most_read = max(reader_rows, default=0)
+    # Sorted or well-encoded files hold several times the rows that their size suggests.
+    n_tasks = max(n_tasks, math.ceil(sum(reader_rows) / ROWS_PER_TASK))
     if not hot:
         return aggregate(_dealt(df, keys, in_ranges, n_tasks, most_read))
     if split_by:

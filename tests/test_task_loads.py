@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.catalog import JOBS
 from shelfcast.models.regression import TreeSettings
 from shelfcast.operators import partitioning, series
+from shelfcast.operators.history import add_calendar_history
 from shelfcast.sources.storage import input_bytes
 from shelfcast.sources.tables import read_sales
 from tests.compare import assert_same_rows, definition, run_sql
@@ -19,6 +20,7 @@ ONE_STUMP = TreeSettings(n_trees=1, max_depth=1)
 
 DAY_JOBS = [
     "model_features",
+    "calendar_lag_features",
 ]
 
 
@@ -111,6 +113,16 @@ def test_hot_series_in_large_row_groups_give_the_same_rows(
     assert_same_rows(series.day_rows(sales, series.BY_ITEM, in_ranges=True), expected)
 
 
+@pytest.mark.parametrize("n_stores", [20, 40])
+def test_dense_files_get_tasks_by_their_rows(spark, count_as_wide, monkeypatch, tmp_path, n_stores):
+    sales = stored_sales(spark, tmp_path, n_stores, 100)
+    count_as_wide(sales, most_buffered=10_000)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    features = add_calendar_history(series.day_rows(sales))
+    assert features.rdd.getNumPartitions() == n_stores
+    assert features.agg(F.sum("lag_1"), F.sum("lag_7")).first() == (99 * n_stores, 93 * n_stores)
+
+
 @pytest.mark.parametrize("name", DAY_JOBS)
 def test_a_large_row_group_is_not_buffered(
     spark, odd_dir, count_as_wide, plan_of, monkeypatch, name
