@@ -213,9 +213,9 @@ def _pack_days(
     **others: Column,
 ) -> DataFrame:
     slot = F.pmod(F.unix_date("date"), PACKED_DAYS)
-    bookings = sales.withColumns(
-        {"first_day": F.date_sub("date", slot), "slot": slot, "value": value}
-    )
+    derived = {"first_day": F.date_sub("date", slot), "slot": slot, "value": value}
+    # A booking moves without what can be derived where it lands, unless it is dealt by that.
+    bookings = sales.withColumns({key: derived.pop(key) for key in partition_by if key in derived})
     slots = {
         name: F.expr(f"{function}(if(slot = {place}, value, NULL))")
         for place, name in enumerate(SLOTS)
@@ -223,7 +223,7 @@ def _pack_days(
     totals = [total.alias(name) for name, total in (others | slots).items()]
 
     def aggregate(df: DataFrame) -> DataFrame:
-        return df.groupBy(*SERIES, "first_day").agg(*totals)
+        return df.withColumns(derived).groupBy(*SERIES, "first_day").agg(*totals)
 
     split_by = [key for key in SERIES if key not in partition_by]
     return spread_totals(bookings, aggregate, partition_by, in_ranges, n_streamed, split_by)

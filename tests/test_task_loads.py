@@ -21,6 +21,7 @@ ONE_STUMP = TreeSettings(n_trees=1, max_depth=1)
 DAY_JOBS = [
     "model_features",
     "calendar_lag_features",
+    "rolling_origin_backtest",
 ]
 
 
@@ -38,8 +39,8 @@ def count_as_wide(configure, monkeypatch):
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(df):
-        df.explain()
+    def explain(df, mode="simple"):
+        df.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -123,6 +124,22 @@ def test_dense_files_get_tasks_by_their_rows(spark, count_as_wide, monkeypatch,
     assert features.agg(F.sum("lag_1"), F.sum("lag_7")).first() == (99 * n_stores, 93 * n_stores)
 
 
+def test_bookings_move_without_derived_columns(spark, odd_dir, count_as_wide, plan_of):
+    count_as_wide(read_sales(spark, odd_dir), most_buffered=10)
+    plan = plan_of(JOBS["rolling_origin_backtest"](spark, odd_dir), "formatted")
+    moved = re.search(r"\) Exchange\nInput \[\d+\]: (.*)", plan)[1]
+    assert sorted(re.findall(r"(\w+)#", moved)) == ["date", "item_nbr", "store_nbr", "unit_sales"]
+
+
+def test_dealing_by_period_needs_no_second_shuffle(spark, count_as_wide, plan_of, tmp_path):
+    sales = stored_sales(spark, tmp_path, 10, 100)
+    expected = series.day_rows(sales).toArrow()
+    count_as_wide(sales, most_buffered=1000)
+    days = series.day_rows(sales, ["first_day", "store_nbr", "item_nbr"], in_ranges=True)
+    assert shuffle_widths(plan_of(days)) == [N_TASKS]
+    assert_same_rows(days, expected)
+
+
 @pytest.mark.parametrize("name", DAY_JOBS)
 def test_a_large_row_group_is_not_buffered(
     spark, odd_dir, count_as_wide, plan_of, monkeypatch, name
