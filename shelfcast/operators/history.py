Sort each row's history once in damp_sales_peaks

Symptom: damp_sales_peaks took 1,437 CPU seconds per GB of sales.
Evidence: 79 of its 85 JVM seconds went to the last stage, which took 28 separate lags and built and sorted an array for each middle value of both medians, four times a row.
Fix: One window frame collects the history, which is sorted once; bisection in that sorted array gives the exact median distance.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1394 -> 973 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7350 -> 4925 s, shuffle 8.30 -> 8.30 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 1359 -> 962 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 88 -> 88 MB.

@@ -89,20 +89,29 @@ def damp_peaks(
     are null until there are seven earlier rows. A peak without promotion is cut to the limit.
     """
     ordered, n_known = in_date_order(keys), F.col("n_known")
-    earlier = {f"back_{k}": F.lag("units", k).over(ordered) for k in range(1, n_rows + 1)}
+    usual, limit = F.col("usual_units"), F.col("peak_limit")
 
-    def median(values: Sequence[Column | str]) -> Column:
+    def ranked(values: Column) -> Column:
         # Spark sorts an array without boxing only upwards, and only if it cannot hold nulls.
-        nulls_last = F.sort_array(F.array(*[F.coalesce(value, F.lit(inf)) for value in values]))
-        lower, upper = (F.get(nulls_last, F.shiftright(n, 1)) for n in (n_known - 1, n_known))
+        return F.sort_array(F.concat(values, F.array_repeat(F.lit(inf), n_rows - F.size(values))))
+
+    def median(ascending: Column) -> Column:
+        lower, upper = (F.get(ascending, F.shiftright(n, 1)) for n in (n_known - 1, n_known))
         return (lower + upper) / 2
 
     known = F.least(F.row_number().over(ordered) - 1, F.lit(n_rows))
-    recent = daily.withColumns({**earlier, "n_known": F.when(known >= HISTORY_ROWS, known)})
-    usual, limit = F.col("usual_units"), F.col("peak_limit")
-    spread = F.greatest(median([F.abs(F.col(name) - usual) for name in earlier]), F.lit(1.0))
-    levelled = with_costly_column(recent, "usual_units", median(list(earlier)))
-    limited = with_costly_column(levelled, "peak_limit", usual + spreads * spread)
+    earlier = F.collect_list("units").over(ordered.rowsBetween(-n_rows, -1))
+    levelled = (
+        daily.withColumns({"earlier": earlier, "n_known": known})
+        .withColumn("n_known", F.when(n_known >= HISTORY_ROWS, n_known))
+        .transform(with_costly_column, "ranked", ranked(F.col("earlier")))
+        .withColumn("usual_units", median(F.col("ranked")))
+        .transform(_add_median_distance, n_rows)
+    )
+    # No units are nearer than others to an infinite median, so its distances have to be sorted.
+    distances = ranked(F.transform("earlier", lambda units: F.abs(units - usual)))
+    spread = F.when(F.abs(usual) == inf, median(distances)).otherwise(F.col("median_distance"))
+    limited = levelled.withColumn("peak_limit", usual + spreads * F.greatest(spread, F.lit(1.0)))
     is_peak = (F.col("units") - limit > PEAK_TOLERANCE).eqNullSafe(True)
     damped = F.when(is_peak & ~F.col("onpromotion"), limit).otherwise(F.col("units"))
     return limited.select(
@@ -136,3 +145,28 @@ def make_sequences(
 def split_sequences(sequences: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Split by target date. The inputs of a test sequence may lie before the cutoff."""
     return split_by_time(sequences, cutoff, "target_date")
+
+
+def _add_median_distance(df: DataFrame, n_rows: int) -> DataFrame:
+    """Add the ``median_distance`` of the first ``n_known`` ``ranked`` units from their median.
+
+    The half of them that is nearest to ``usual_units`` lies side by side, so bisection finds its
+    ``start`` and the distances need no sort of their own.
+    """
+    usual, start, half = F.col("usual_units"), F.col("start"), F.col("half")
+
+    def below(place: Column) -> Column:
+        return usual - F.get("ranked", place)
+
+    def above(place: Column) -> Column:
+        return F.get("ranked", place) - usual
+
+    df = df.withColumns({"start": F.lit(0), "half": F.shiftright(F.col("n_known") + 1, 1)})
+    for power in reversed(range((n_rows // 2).bit_length())):
+        tried = start + (2**power - 1)
+        is_too_low = below(tried) > above(tried + half)
+        df = df.withColumn("start", F.when(is_too_low, start + 2**power).otherwise(start))
+    farthest_in = F.greatest(below(start), above(start + half - 1))
+    nearest_out = F.least(below(start - 1), above(start + half))
+    upper = F.when(2 * half == F.col("n_known"), nearest_out).otherwise(farthest_in)
+    return df.withColumn("median_distance", (farthest_in + upper) / 2)

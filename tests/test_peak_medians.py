@@ -1,9 +1,18 @@
 """The rolling medians behind peak damping."""
 
+import random
+import re
+from datetime import date, timedelta
+from itertools import cycle
+from math import inf, nan
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
-from tests.compare import assert_same_rows, definition, run_sql
+from shelfcast.operators.history import HISTORY_ROWS, damp_peaks
+from tests.compare import assert_same_rows, definition, rows, run_sql, table
 
 
 def test_medians_come_from_upward_sorts_and_stay_exact(spark, odd_dir, monkeypatch):
@@ -17,3 +26,49 @@ def test_medians_come_from_upward_sorts_and_stay_exact(spark, odd_dir, monkeypat
     damped = JOBS["damp_sales_peaks"](spark, odd_dir)
     assert directions == {True}
     assert_same_rows(damped, run_sql(odd_dir, definition("damp_sales_peaks")))
+
+
+def test_the_history_is_one_window_frame_that_is_sorted_once(spark, odd_dir, capsys):
+    JOBS["damp_sales_peaks"](spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("windowspecdefinition") == 2
+    assert "".join(re.findall("Generate .*", plan)).count("sort_array") == 1
+
+
+def levels_by_sorting(earlier: list, n_rows: int) -> tuple:
+    """The usual units and the limit. Unknown units rank as infinite, and NaN above those."""
+    if len(earlier) < HISTORY_ROWS:
+        return None, None
+
+    def median(values):
+        ranked = np.sort(values + [inf] * (n_rows - len(values))).tolist()
+        return (ranked[(len(earlier) - 1) // 2] + ranked[len(earlier) // 2]) / 2
+
+    known = [units for units in earlier if units is not None]
+    usual = median(known)
+    return usual, usual + 5 * max(median([abs(units - usual) for units in known]), 1.0)
+
+
+@pytest.mark.parametrize("n_rows", [1, 7, 28, 33])
+def test_limits_equal_those_of_full_sorts_on_ties_and_odd_units(spark, n_rows):
+    chance, days, expected = random.Random(n_rows), [], []
+    amounts = [
+        [chance.expovariate(0.05) for _ in range(500)],
+        [float(units) for units in range(12)],
+        [0.0, 50.0],
+        [None, 1.0, 9.0, 30.5],
+        [inf, 3.0, 20.0],
+        [nan, 2.0, 40.0],
+        [0.0, 1e308, 1.7e308],
+        [-inf, inf, nan, None, -30.0, 5.0, 11.0, 80.0],
+    ]
+    for item, choices in zip([None, *range(159)], cycle(amounts)):
+        sold = chance.choices(choices, k=chance.randrange(1, 70))
+        for n, units in enumerate(sold):
+            day = date(2014, 1, 1) + timedelta(2 * n)
+            days.append((item, day, units, False))
+            expected.append((item, day, *levels_by_sorting(sold[:n][-n_rows:], n_rows)))
+    daily = table(spark, "item_nbr long, date date, units double, onpromotion boolean", *days)
+    damped = damp_peaks(daily, ["item_nbr"], n_rows)
+    found = rows(damped, "item_nbr", "date", "usual_units", "peak_limit")
+    assert list(map(repr, found)) == list(map(repr, expected))
