@@ -53,12 +53,11 @@ def merge_sales_updates(
     feed = read_table(spark, data_dir, "sales_updates")
     with unapplied_rows(feed, "update_id", f"{folder}/applied") as fresh:
         if fresh is not None:
-            bulk = fresh.count() > BULK_UPDATES
-            known = materialize(table.lookup(fresh, SERIES_DAY, bulk))
-            for batch in split_by_arrival(fresh, "update_id", n_batches):
-                changed = materialize(updated_day_rows(batch, latest_updates(known)))
-                table.upsert(changed)
-                known = known.unionByName(changed)
+            bulk = fresh.n_rows > BULK_UPDATES
+            known = materialize(table.lookup(fresh.rows, SERIES_DAY, bulk))
+            for batch in split_by_arrival(fresh.rows, "update_id", n_batches, fresh.bounds):
+                table.upsert(updated_day_rows(batch, latest_updates(known)))
+                known = known.unionByName(table.last_batch())
             table.settle()
     merged = table.read().where(~F.col("voided"))
     return merged.select(*SERIES_DAY, "units", "onpromotion", "origin")
@@ -83,9 +82,9 @@ def refresh_changed_features(
             nothing = feature_changes(table.read().limit(0), feed.limit(0))
             return publish(nothing, f"{folder}/changes")
         # A new update may be older than one already applied, so all of its day's updates compete.
-        competing = feed.join(fresh, list(SERIES_DAY), "semi")
+        competing = feed.join(fresh.rows, list(SERIES_DAY), "semi")
         # A bulk of updates picks its series in the shuffle that recomputes them, not in a join.
-        stored = table.read() if fresh.count() > BULK_UPDATES else table.lookup(fresh, SERIES)
+        stored = table.read() if fresh.n_rows > BULK_UPDATES else table.lookup(fresh.rows, SERIES)
         changes = feature_changes(stored, competing)
         changes = publish(changes, f"{folder}/changes")
         table.upsert(changes.withColumn(DELETED, F.col("change_kind") == "removed"))

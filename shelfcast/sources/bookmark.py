@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,16 @@ from shelfcast.sources.storage import read_text, write_text
 BOOKMARK_FILE = "bookmark.json"
 
 
+class Unapplied(NamedTuple):
+    """Rows of a feed, with their count and their lowest and highest serial number."""
+
+    rows: DataFrame
+    n_rows: int
+    bounds: tuple[int | None, int | None]
+
+
 @contextmanager
-def unapplied_rows(feed: DataFrame, serial: str, path: str) -> Iterator[DataFrame | None]:
+def unapplied_rows(feed: DataFrame, serial: str, path: str) -> Iterator[Unapplied | None]:
     """Give the rows beyond the bookmark at ``path``, or None, and move it if the block succeeds.
 
     The bookmark is the highest ``serial`` number and the count of rows up to it. If that count
@@ -25,10 +34,20 @@ def unapplied_rows(feed: DataFrame, serial: str, path: str) -> Iterator[DataFram
     if folder := current_version(spark, path):
         last, n_applied = json.loads(read_text(spark, f"{folder}/{BOOKMARK_FILE}"))
     is_old = F.col(serial) <= last
-    highest, n_rows, n_old = feed.agg(F.max(serial), F.count("*"), F.count_if(is_old)).first()
+    new = F.when(~is_old, F.col(serial))
+    n_rows, n_old, n_new, (lowest, highest), new_bounds = feed.agg(
+        F.count("*"),
+        F.count_if(is_old),
+        F.count(new),
+        F.struct(F.min(serial), F.max(serial)),
+        F.struct(F.min(new), F.max(new)),
+    ).first()
     if n_rows == 0 or n_rows == n_old == n_applied:
         yield None
         return
-    yield feed.where(~is_old) if n_old == n_applied else feed
+    if n_old == n_applied:
+        yield Unapplied(feed.where(~is_old), n_new, tuple(new_bounds))
+    else:
+        yield Unapplied(feed, n_rows, (lowest, highest))
     with new_version(spark, path) as version:
         write_text(spark, f"{version}/{BOOKMARK_FILE}", json.dumps([highest, n_rows]))

@@ -1,15 +1,19 @@
 """How often a merge reads its tables, and that large tables merge like small ones."""
 
 from datetime import date, datetime, timezone
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import partitioning
 from shelfcast.plans.updates import merge_sales_updates
+from shelfcast.plans.updates_sql import MERGE_SALES_UPDATES
+from shelfcast.sources import storage
+from shelfcast.sources.bookmark import unapplied_rows
 from shelfcast.sources.keyed_table import DELETED, KeyedTable
 from tests import made_up
-from tests.compare import rows, table
+from tests.compare import assert_same_rows, rows, run_sql, table
 
 STOCK = "date date, item_nbr long, amount long"
 N_TASKS = 12
@@ -81,3 +85,33 @@ def test_null_keys_and_repeats_merge_alike_in_many_tasks(spark, tmp_path, reques
     assert (4, 11) not in {row[:2] for row in expected}
     request.getfixturevalue("many_tasks")
     assert rows(merge_sales_updates(spark, data_dir)) == expected
+
+
+def test_the_feed_is_summarised_once_and_no_batch_is_copied(spark, odd_dir):
+    def watch(owner, name):
+        return patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+    frame = type(spark.range(0))
+    with (
+        watch(frame, "agg") as summaries,
+        watch(frame, "count") as counts,
+        watch(storage, "_write_scratch") as copies,
+    ):
+        merged = merge_sales_updates(spark, odd_dir)
+    assert (summaries.call_count, counts.call_count, copies.call_count) == (1, 0, 1)
+    assert_same_rows(merged, run_sql(odd_dir, MERGE_SALES_UPDATES))
+
+
+def test_unapplied_rows_come_with_their_own_count_and_bounds(spark, tmp_path):
+    def summary(*ids):
+        feed = table(spark, "id long", *zip(ids))
+        with unapplied_rows(feed, "id", str(tmp_path)) as fresh:
+            assert fresh is None or fresh.rows.count() == fresh.n_rows
+            return fresh and (fresh.n_rows, *fresh.bounds)
+
+    assert summary() is None
+    assert summary(3, 3, 5) == (3, 3, 5)
+    assert summary(3, 3, 5) is None
+    assert summary(3, 3, 5, 7, 9) == (2, 7, 9)
+    assert summary(3, 3, 5, 7, 9, None) == (0, None, None)
+    assert summary(-1, 2, 3, 3, 5, 7, 9, None) == (8, -1, 9)
